@@ -26,11 +26,14 @@ CEILING = 100.0
 MODEL_ORDER = ("linear", "exponential", "logistic")
 MIN_POINTS = 3
 
-_EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def _years(date_col) -> Column:
-    return F.datediff(F.col(date_col) if isinstance(date_col, str) else date_col, _EPOCH) / DAYS_PER_YEAR
+    return F.datediff(F.col(date_col) if isinstance(date_col, str) else date_col, _epoch()) / DAYS_PER_YEAR
 
 
 def _logit_ok(v: Column) -> Column:
@@ -65,7 +68,7 @@ def fit_moments(points: DataFrame) -> DataFrame:
         last.alias("_last"),
         *_moments("lin", v, u), *_moments("exp", ln_v, u), *_moments("lgt", logit, u),
     )
-    u0 = F.datediff("first_date", _EPOCH) / DAYS_PER_YEAR
+    u0 = F.datediff("first_date", _epoch()) / DAYS_PER_YEAR
     out = agg.withColumn("last_date", F.col("_last.observation_date")) \
              .withColumn("last_value", F.col("_last.value_numeric")).drop("_last")
     for p in ("lin", "exp", "lgt"):
@@ -162,7 +165,7 @@ def fit_logistic(fits: DataFrame) -> DataFrame:
     days = t0 * DAYS_PER_YEAR
     # Far-off inflections (a nearly flat curve) fall outside the calendar: no date, no overflow.
     shift = F.when(F.abs(days) < 4.0e6, days.cast("long"))
-    day = F.datediff("first_date", _EPOCH) + shift
+    day = F.datediff("first_date", _epoch()) + shift
     inflection = F.when(day.between(_MIN_DAY, _MAX_DAY), F.date_add("first_date", shift.cast("int")))
     ok = F.col(s) == "ok"
 

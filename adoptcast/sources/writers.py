@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -34,12 +33,16 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """A folder of CSV files, each with one header line, quoting fields that need it."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV folder back with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    # Spark's reader maps both an unquoted and a quoted empty field to ``nullValue``
+    # when it is "", so it reads with a marker that cannot occur: then an unquoted
+    # empty field is null and a quoted one the empty string.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0001")
+            .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
 
 
 def write_parameter_documents(docs: DataFrame, path: str, written_at=None) -> None:
