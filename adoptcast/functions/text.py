@@ -5,11 +5,10 @@ from pyspark.sql import Column, functions as F
 # Strict ISO calendar date: four-digit year, two-digit month and day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# White space as Java regex classes, the no-break spaces included
-# (Spark's ``trim`` removes only the ASCII space).
-_SPACE = r"[\s\u00A0\u2007\u202F\u3000]"
-OUTER_WHITE_SPACE = rf"^{_SPACE}+|{_SPACE}+$"
-WHITE_SPACE_RUN = rf"{_SPACE}+"
+# White space characters, the no-break spaces included (Spark's ``trim`` removes
+# only the ASCII space): as a set for ``btrim`` and as a Java regex class.
+WHITE_SPACE_CHARS = " \t\n\r\f\u000b\u00a0\u2007\u202f\u3000"
+WHITE_SPACE_RUN = r"[\s\u00A0\u2007\u202F\u3000]+"
 
 
 def _col(c) -> Column:
@@ -24,7 +23,7 @@ def blank_to_null(c) -> Column:
 
 def strip(c) -> Column:
     """Outer white space removed, no-break spaces included."""
-    return F.regexp_replace(_col(c), OUTER_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def trimmed(c) -> Column:

@@ -18,17 +18,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import adoption, forecast as fc, impact, profile, records as rec, series, trend
 from adoptcast.schema import CLEAN_COLUMNS, CLEAN_RECORDS
-from adoptcast.session import run_folder
+from adoptcast.session import materialize, run_folder
 from adoptcast.sources import records as src, tables, writers
 
 SERIES = rec.SERIES_KEYS
 
 
 class Inputs:
-    """Lazily built inputs shared by the jobs of one data folder."""
+    """Inputs shared by the jobs of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+    With ``stage=False`` everything is one lazy plan, which suits jobs that use
+    the cleaned records once.  With ``stage=True`` (jobs whose plan branches)
+    the cleaned records are written once, partitioned by record type, and the
+    small shared intermediates (events, estimates, fitted trends) are written
+    once too, so no branch recomputes them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage: bool = True):
+        self.spark, self.data_dir, self.stage = spark, data_dir, stage
+
+    def _staged(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+        return materialize(df, self.spark, name, partition_by) if self.stage else df
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -39,7 +49,7 @@ class Inputs:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return src.clean_records(self.raw)
+        return self._staged(src.clean_records(self.raw), "cleaned", ["record_type"])
 
     @cached_property
     def events(self) -> DataFrame:
@@ -47,7 +57,7 @@ class Inputs:
 
     @cached_property
     def events_by_id(self) -> DataFrame:
-        return rec.events_by_id(self.events)
+        return self._staged(rec.events_by_id(self.events), "events_by_id")
 
     @cached_property
     def points(self) -> DataFrame:
@@ -60,11 +70,12 @@ class Inputs:
 
     @cached_property
     def estimates(self) -> DataFrame:
-        return impact.estimate_impacts(self.events_by_id, self.linked, self.table("evidence"))
+        return self._staged(impact.estimate_impacts(self.events_by_id, self.linked, self.table("evidence")),
+                            "estimates")
 
     @cached_property
     def fits(self) -> DataFrame:
-        return trend.fit_all(rec.observation_points(self.cleaned))
+        return self._staged(trend.fit_all(rec.observation_points(self.cleaned)), "fits")
 
     @cached_property
     def best(self) -> DataFrame:
@@ -123,72 +134,73 @@ def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The curated table, its quarantine and the invalid-code report are written
     to one run folder; the result is the curated table read back.
     """
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, stage=False)
     out = run_folder(spark, "ingest_records")
     src.write_curated(x.cleaned, f"{out}/curated")
+    curated = src.read_curated(spark, f"{out}/curated")
     writers.write_table(src.quarantined_records(x.raw), f"{out}/quarantine")
-    writers.write_table(rec.validate_codes(x.cleaned, x.table("reference_codes")), f"{out}/invalid_codes")
-    return src.read_curated(spark, f"{out}/curated")
+    writers.write_table(rec.validate_codes(curated, x.table("reference_codes")), f"{out}/invalid_codes")
+    return curated
 
 
 def clean_dates(spark, data_dir):
-    return rec.clean_dates(Inputs(spark, data_dir).raw)
+    return rec.clean_dates(Inputs(spark, data_dir, stage=False).raw)
 
 
 def standardize_indicators(spark, data_dir):
-    return _cols(rec.standardize_indicators(Inputs(spark, data_dir).cleaned), "record_id indicator indicator_category")
+    return _cols(rec.standardize_indicators(Inputs(spark, data_dir, stage=False).cleaned), "record_id indicator indicator_category")
 
 
 def drop_incomplete(spark, data_dir):
-    return _cols(rec.drop_incomplete(Inputs(spark, data_dir).cleaned),
+    return _cols(rec.drop_incomplete(Inputs(spark, data_dir, stage=False).cleaned),
                  "record_id record_type entity_code indicator_code value_numeric observation_date")
 
 
 def validate_codes(spark, data_dir):
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, stage=False)
     return rec.validate_codes(x.cleaned, x.table("reference_codes"))
 
 
 def validate_records(spark, data_dir):
-    return rec.validate_records(Inputs(spark, data_dir).raw)
+    return rec.validate_records(Inputs(spark, data_dir, stage=False).raw)
 
 
 def records_of_type(spark, data_dir, record_type: str = "event"):
-    return _cols(rec.records_of_type(Inputs(spark, data_dir).cleaned, record_type),
+    return _cols(rec.records_of_type(Inputs(spark, data_dir, stage=False).cleaned, record_type),
                  "record_id record_type entity_code ingested_at")
 
 
 def filter_by_pillar(spark, data_dir, pillar: str = "access"):
-    return _cols(rec.filter_by_pillar(Inputs(spark, data_dir).cleaned, pillar),
+    return _cols(rec.filter_by_pillar(Inputs(spark, data_dir, stage=False).cleaned, pillar),
                  "record_id record_type entity_code pillar indicator_code")
 
 
 def filter_by_indicator(spark, data_dir, indicator_code: str = "ACC_OWNERSHIP"):
-    return _cols(rec.filter_by_indicator(Inputs(spark, data_dir).cleaned, indicator_code),
+    return _cols(rec.filter_by_indicator(Inputs(spark, data_dir, stage=False).cleaned, indicator_code),
                  "record_id record_type entity_code value_numeric observation_date")
 
 
 def filter_observations(spark, data_dir, codes=(), prefixes=("EN_", "INF_"), start_year=2011, end_year=2025):
-    return _cols(rec.filter_observations(Inputs(spark, data_dir).cleaned, codes, prefixes, start_year, end_year),
+    return _cols(rec.filter_observations(Inputs(spark, data_dir, stage=False).cleaned, codes, prefixes, start_year, end_year),
                  "record_id entity_code indicator_code observation_date value_numeric")
 
 
 def cohort_series(spark, data_dir):
-    return _cols(rec.cohort_series(Inputs(spark, data_dir).cleaned),
+    return _cols(rec.cohort_series(Inputs(spark, data_dir, stage=False).cleaned),
                  "record_id cohort entity_code indicator_code observation_date value_numeric")
 
 
 def resolve_events(spark, data_dir):
-    return Inputs(spark, data_dir).events
+    return Inputs(spark, data_dir, stage=False).events
 
 
 def extract_series(spark, data_dir):
-    return Inputs(spark, data_dir).points
+    return Inputs(spark, data_dir, stage=False).points
 
 
 def append_records(spark, data_dir):
     """Records as delivered followed by observations built from peer figures; the result is written."""
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, stage=False)
     out = rec.append_records(x.raw, rec.peer_observations(x.table("peer_figures")))
     folder = run_folder(spark, "append_records")
     writers.write_table(out, folder)
@@ -197,7 +209,7 @@ def append_records(spark, data_dir):
 
 
 def preview_records(spark, data_dir, record_type: str = "event", n: int = 10):
-    return _cols(rec.preview_records(Inputs(spark, data_dir).cleaned, record_type, n),
+    return _cols(rec.preview_records(Inputs(spark, data_dir, stage=False).cleaned, record_type, n),
                  "record_id record_type entity_code indicator_code")
 
 
@@ -207,17 +219,17 @@ def events_timeline(spark, data_dir):
 
 
 def calendar_features(spark, data_dir):
-    return _cols(rec.calendar_features(Inputs(spark, data_dir).cleaned), "record_id observation_date year month quarter")
+    return _cols(rec.calendar_features(Inputs(spark, data_dir, stage=False).cleaned), "record_id observation_date year month quarter")
 
 
 def sample_records(spark, data_dir, n: int = 100, seed: int = 7):
-    return _cols(rec.sample_records(Inputs(spark, data_dir).cleaned, n, seed),
+    return _cols(rec.sample_records(Inputs(spark, data_dir, stage=False).cleaned, n, seed),
                  "record_id record_type entity_code indicator_code")
 
 
 def export_records_csv(spark, data_dir):
     """Write the cleaned records as a CSV folder with header and return them read back."""
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, stage=False)
     folder = run_folder(spark, "export_records_csv")
     writers.write_csv(x.cleaned, folder)
     back = writers.read_csv(spark, folder, CLEAN_RECORDS)
@@ -273,7 +285,7 @@ def data_quality_report(spark, data_dir):
 
 
 def eda_summary_report(spark, data_dir):
-    report = profile.eda_summary(Inputs(spark, data_dir).cleaned)
+    report = profile.eda_summary(Inputs(spark, data_dir, stage=False).cleaned)
     writers.write_json_report(report, run_folder(spark, "eda_summary_report"))
     return report
 
@@ -281,23 +293,23 @@ def eda_summary_report(spark, data_dir):
 # ---------------------------------------------------------------- profiles
 
 def record_counts(spark, data_dir):
-    return profile.record_counts(Inputs(spark, data_dir).cleaned)
+    return profile.record_counts(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def value_distribution(spark, data_dir, column: str = "confidence"):
-    return profile.value_distribution(Inputs(spark, data_dir).cleaned, column)
+    return profile.value_distribution(Inputs(spark, data_dir, stage=False).cleaned, column)
 
 
 def indicator_summary(spark, data_dir):
-    return profile.indicator_summary(Inputs(spark, data_dir).cleaned)
+    return profile.indicator_summary(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def temporal_range(spark, data_dir):
-    return profile.temporal_range(Inputs(spark, data_dir).cleaned)
+    return profile.temporal_range(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def coverage_matrix(spark, data_dir):
-    return profile.coverage_matrix(Inputs(spark, data_dir).cleaned)
+    return profile.coverage_matrix(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def indicator_pivot(spark, data_dir, codes=profile.PANEL_CODES):
@@ -321,7 +333,7 @@ def strong_pairs(spark, data_dir):
 
 
 def link_summary(spark, data_dir):
-    return profile.link_summary(Inputs(spark, data_dir).cleaned)
+    return profile.link_summary(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def distinct_catalog(spark, data_dir):
@@ -353,7 +365,7 @@ def association_matrix(spark, data_dir):
 
 
 def comparable_evidence(spark, data_dir):
-    return impact.comparable_evidence(Inputs(spark, data_dir).table("evidence"))
+    return impact.comparable_evidence(Inputs(spark, data_dir, stage=False).table("evidence"))
 
 
 def match_evidence(spark, data_dir):
@@ -373,14 +385,14 @@ def impact_estimate_matrix(spark, data_dir):
 
 def read_impact_params(spark, data_dir):
     """Stored parameter rows; the unreadable files are listed in a side report, not raised."""
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, stage=False)
     files = x.table("param_files")
     writers.write_json_report(impact.unreadable_param_files(files), run_folder(spark, "read_impact_params"))
     return _cols(x.params, "file_id key event_id indicator_code magnitude lag_months function_type confidence")
 
 
 def merge_impact_params(spark, data_dir):
-    return impact.merge_impact_params(Inputs(spark, data_dir).params)
+    return impact.merge_impact_params(Inputs(spark, data_dir, stage=False).params)
 
 
 def event_impact_lookup(spark, data_dir):
@@ -584,7 +596,7 @@ def series_overview(spark, data_dir):
 
 def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
     """Yearly adoption series per nation from orders, fitted and projected over ``years``."""
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, stage=False)
     points = adoption.adoption_panel(x.table("orders"), x.table("customer"), x.table("nation"))
     best = trend.select_best_trend(trend.fit_all(points))
     base = fc.base_forecast(best, years)

@@ -58,3 +58,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return "/".join([checkpoint_root(spark), "adoptcast", *parts, uuid.uuid4().hex])
+
+
+def materialize(df, spark: SparkSession, name: str, partition_by=None):
+    """Write ``df`` once to a fresh folder under ``spark.checkpoint.dir`` and read it back.
+
+    A job whose plan would otherwise recompute the same input in many branches
+    stages it here: every branch then scans the written table (with column and
+    partition pruning), the lineage is cut, and a lost executor costs a re-read,
+    not a recomputation of the whole chain.
+    """
+    path = run_folder(spark, "stage", name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)

@@ -1,10 +1,13 @@
 """Cleaning raw records into the curated records table.
 
 Cleaning is row-local except for one step, keeping the latest delivery of each
-``record_id``.  That step is a ``row_number() == 1`` window on ``record_id``,
-which Spark turns into a per-partition group limit before the shuffle, so the
-many copies of a re-delivered record are cut down map-side and a hot key never
-reaches one task whole.  Columns not used downstream are pruned through it.
+``record_id``.  That step runs first, on the raw ``record_id`` and
+``ingested_at``: a ``row_number() == 1`` window, which Spark turns into a
+per-partition group limit before the shuffle, so the copies of a re-delivered
+record are cut down map-side and a hot key never reaches one task whole.  The
+string normalisation then runs after the shuffle, on kept rows only and with
+the full shuffle parallelism.  Columns not used downstream are pruned through
+the window down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -72,14 +75,16 @@ def latest_per_record(df: DataFrame) -> DataFrame:
 
 def clean_records(raw: DataFrame) -> DataFrame:
     """The cleaned records: latest delivery per ``record_id`` with a valid type."""
-    latest = latest_per_record(normalize_rows(raw))
-    return latest.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    check_required_columns(raw.columns)
+    cleaned = normalize_rows(latest_per_record(raw))
+    return cleaned.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def quarantined_records(raw: DataFrame) -> DataFrame:
     """Latest deliveries whose record type is missing or invalid, with the raw row and reason."""
-    latest = latest_per_record(normalize_rows(raw, keep_raw=True))
-    return latest.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    check_required_columns(raw.columns)
+    cleaned = normalize_rows(latest_per_record(raw), keep_raw=True)
+    return cleaned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def write_curated(cleaned: DataFrame, path: str, mode: str = "overwrite") -> None:
