@@ -20,6 +20,7 @@ from adoptcast.operators import adoption, forecast as fc, impact, profile, recor
 from adoptcast.schema import CLEAN_COLUMNS, CLEAN_RECORDS
 from adoptcast.session import materialize, run_folder
 from adoptcast.sources import records as src, tables, writers
+from adoptcast.streaming import ingest as stream_ingest, refresh as stream_refresh
 
 SERIES = rec.SERIES_KEYS
 
@@ -594,6 +595,28 @@ def series_overview(spark, data_dir):
                               fc.target_outlook(x.comparison))
 
 
+def stream_ingest_records(spark, data_dir):
+    """Ingest the records file as a stream into the merge-on-read curated table and return the table.
+
+    The stream's checkpoint and table sit in a fresh run folder; rerunning the
+    stream on the same folder picks up where it stopped.
+    """
+    state = run_folder(spark, "stream_ingest_records")
+    q = stream_ingest.start_ingest(spark, data_dir, f"{state}/records", f"{state}/_stream",
+                                   file_glob="records.parquet")
+    q.awaitTermination()
+    return stream_ingest.current_records(spark, f"{state}/records")
+
+
+def refresh_forecasts_incremental(spark, data_dir):
+    """Keep stored forecasts current as records arrive; return the stored forecast table."""
+    state = run_folder(spark, "refresh_forecasts_incremental")
+    evidence = tables.read_table(spark, data_dir, "evidence")
+    q = stream_refresh.start_refresh(spark, data_dir, state, evidence, file_glob="records.parquet")
+    q.awaitTermination()
+    return stream_refresh.stored_forecasts(spark, f"{state}/forecasts")
+
+
 def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
     """Yearly adoption series per nation from orders, fitted and projected over ``years``."""
     x = Inputs(spark, data_dir, stage=False)
@@ -609,4 +632,4 @@ def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "cached_property", "DataFrame", "SparkSession", "F", "adoption", "fc", "impact", "profile",
     "rec", "series", "trend", "CLEAN_COLUMNS", "CLEAN_RECORDS", "run_folder", "src", "tables", "writers",
-    "SERIES", "Inputs"}]
+    "SERIES", "Inputs", "materialize", "stream_ingest", "stream_refresh"}]
