@@ -343,3 +343,259 @@ SELECT f.figure_id, f.entity_code, f.indicator_code, f.reference_year, f.benchma
 FROM peer_figures f JOIN latest l USING (entity_code, indicator_code)"""
 
 RESOLVED_EVENTS = _with(CLEANED_RECORDS, _EVENTS) + "\nSELECT * FROM events"
+
+
+# ---------------------------------------------------------------- trends and forecasts
+
+_EST_TAIL = EVENT_ESTIMATES.split("\n, pairs AS (", 1)[1]
+_ESTIMATES = (_LINKED + ",\npairs AS (" + _EST_TAIL.split("\nSELECT p.event_id", 1)[0]
+              + ",\nestimates AS (\nSELECT p.event_id" + _EST_TAIL.split("\nSELECT p.event_id", 1)[1] + "\n)")
+
+_TRENDS = """
+tpts AS (
+  SELECT entity_code, indicator_code, record_id, observation_date, value_numeric AS v,
+         min(observation_date) OVER (PARTITION BY entity_code, indicator_code) AS first_date
+  FROM cleaned WHERE record_type = 'observation' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL
+    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL
+),
+tt AS (
+  SELECT *, date_diff('day', first_date, observation_date) / 365.25 AS t,
+         CASE WHEN v > 0 THEN ln(v) END AS lv,
+         CASE WHEN v > 0 AND v < 100 THEN ln((100 - v) / v) END AS gv
+  FROM tpts
+),
+coef AS (
+  SELECT entity_code, indicator_code, count(*) AS n, min(first_date) AS first_date,
+         count(DISTINCT observation_date) AS dates, count(*) FILTER (WHERE v <= 0) AS nonpos,
+         count(gv) AS gn, count(DISTINCT observation_date) FILTER (WHERE gv IS NOT NULL) AS gdates,
+         regr_intercept(v, t) AS la, regr_slope(v, t) AS lb,
+         regr_intercept(lv, t) AS ea, regr_slope(lv, t) AS eb,
+         regr_intercept(gv, t) AS ga, regr_slope(gv, t) AS gb,
+         arg_max(v, (observation_date, record_id)) AS last_value, max(observation_date) AS last_date
+  FROM tt GROUP BY 1, 2
+),
+errs AS (
+  SELECT c.entity_code, c.indicator_code,
+    sqrt(avg(power(x.v - (c.la + c.lb * x.t), 2))) AS lrmse, avg(abs(x.v - (c.la + c.lb * x.t))) AS lmae,
+    sqrt(avg(power(x.v - exp(c.ea + c.eb * x.t), 2))) AS ermse, avg(abs(x.v - exp(c.ea + c.eb * x.t))) AS emae,
+    sqrt(avg(power(x.v - 100 / (1 + exp(c.gb * (x.t - CASE WHEN c.gb <> 0 THEN c.ga / -c.gb ELSE 0 END))), 2)))
+      AS grmse,
+    avg(abs(x.v - 100 / (1 + exp(c.gb * (x.t - CASE WHEN c.gb <> 0 THEN c.ga / -c.gb ELSE 0 END))))) AS gmae
+  FROM tt x JOIN coef c USING (entity_code, indicator_code) GROUP BY 1, 2
+),
+cands AS (
+  SELECT c.entity_code, c.indicator_code, 'linear' AS model_type, 0 AS o, c.la AS alpha, c.lb AS beta,
+         e.lrmse AS rmse, e.lmae AS mae, c.n, c.first_date, c.last_date, c.last_value
+  FROM coef c JOIN errs e USING (entity_code, indicator_code) WHERE c.n >= 3 AND c.dates >= 2
+  UNION ALL
+  SELECT c.entity_code, c.indicator_code, 'exponential', 1, c.ea, c.eb, e.ermse, e.emae, c.n, c.first_date,
+         c.last_date, c.last_value
+  FROM coef c JOIN errs e USING (entity_code, indicator_code) WHERE c.n >= 3 AND c.dates >= 2 AND c.nonpos = 0
+  UNION ALL
+  SELECT c.entity_code, c.indicator_code, 'logistic', 2, c.ga, c.gb, e.grmse, e.gmae, c.n, c.first_date,
+         c.last_date, c.last_value
+  FROM coef c JOIN errs e USING (entity_code, indicator_code)
+  WHERE c.n >= 3 AND c.dates >= 2 AND c.gn >= 2 AND c.gdates >= 2
+),
+best AS (
+  SELECT * EXCLUDE (o) FROM cands
+  QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code ORDER BY round(rmse, 9), o) = 1
+),
+months AS (
+  SELECT last_day(DATE '2025-01-01' + to_months(i::INTEGER)) AS month_end FROM range(36) r(i)
+),
+base AS (
+  SELECT b.entity_code, b.indicator_code, m.month_end, b.model_type,
+    CASE b.model_type
+      WHEN 'linear' THEN b.alpha + b.beta * (date_diff('day', b.first_date, m.month_end) / 365.25)
+      WHEN 'exponential' THEN exp(b.alpha + b.beta * (date_diff('day', b.first_date, m.month_end) / 365.25))
+      ELSE 100 / (1 + exp(b.beta * (date_diff('day', b.first_date, m.month_end) / 365.25
+                                    - CASE WHEN b.beta <> 0 THEN b.alpha / -b.beta ELSE 0 END)))
+    END AS base,
+    b.rmse, b.n, b.last_value, b.last_date
+  FROM best b CROSS JOIN months m
+),
+effects AS (
+  SELECT ev.entity_code, es.indicator_code, m.month_end,
+         count(*) FILTER (WHERE m.month_end >= ev.event_date) AS events_applied,
+         sum(CASE WHEN m.month_end >= ev.event_date
+                  THEN es.magnitude / (1 + exp(-0.5 * (date_diff('day', ev.event_date, m.month_end) / 30.44
+                                                       - es.lag_months))) ELSE 0 END) AS impact
+  FROM estimates es JOIN events_by_id ev ON ev.event_id = es.event_id AND ev.entity_code IS NOT NULL
+  CROSS JOIN months m
+  GROUP BY 1, 2, 3
+),
+fc AS (
+  SELECT b.*, coalesce(e.events_applied, 0) AS events_applied, coalesce(e.impact, 0.0) AS impact,
+    CASE WHEN e.entity_code IS NOT NULL THEN least(100, greatest(0, b.base + e.impact)) ELSE b.base END AS forecast,
+    least(100, greatest(0, b.base - 1.959964 * b.rmse / sqrt(b.n))) AS lower,
+    least(100, greatest(0, b.base + 1.959964 * b.rmse / sqrt(b.n))) AS upper
+  FROM base b LEFT JOIN effects e USING (entity_code, indicator_code, month_end)
+)"""
+
+_FORECAST = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES, _TRENDS)
+
+SELECTED_TRENDS = _FORECAST + """
+SELECT entity_code, indicator_code, model_type, alpha, beta, rmse, mae, n, first_date, last_date, last_value
+FROM best"""
+
+MONTHLY_FORECASTS = _FORECAST + """
+SELECT entity_code, indicator_code, month_end, model_type, base, forecast, lower, upper, last_value, last_date
+FROM fc"""
+
+EVENT_ADJUSTED_FORECASTS = _FORECAST + """
+SELECT entity_code, indicator_code, month_end, base, events_applied, impact, forecast FROM fc"""
+
+FORECAST_MILESTONES = _FORECAST + """
+SELECT entity_code, indicator_code, l.level, strftime(min(month_end), '%Y-%m') AS month, 'base' AS scenario
+FROM fc, (VALUES (50), (60), (70), (80)) l(level)
+WHERE forecast >= l.level GROUP BY entity_code, indicator_code, l.level"""
+
+TARGET_FORECASTS = _FORECAST + """
+, tseries AS (
+  SELECT DISTINCT entity_code, indicator_code FROM cleaned
+  WHERE record_type = 'target' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL
+    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL
+)
+SELECT s.entity_code, s.indicator_code, f.month_end, f.model_type, f.forecast, f.lower, f.upper,
+       CASE WHEN f.entity_code IS NULL THEN 'insufficient data' END AS error
+FROM tseries s LEFT JOIN fc f USING (entity_code, indicator_code)"""
+
+_SCENARIOS = """
+, sc AS (SELECT * FROM (VALUES ('optimistic', 1.25, 0.75, true), ('base', 1.0, 1.0, true),
+                               ('pessimistic', 0.75, 1.25, false)) s(scenario, mf, lf, inc)),
+seff AS (
+  SELECT s.scenario, ev.entity_code, es.indicator_code, m.month_end,
+         sum(CASE WHEN m.month_end >= ev.event_date
+                  THEN es.magnitude * s.mf / (1 + exp(-0.5 * (date_diff('day', ev.event_date, m.month_end) / 30.44
+                                                       - es.lag_months * s.lf))) ELSE 0 END) AS impact
+  FROM estimates es JOIN events_by_id ev ON ev.event_id = es.event_id AND ev.entity_code IS NOT NULL
+  CROSS JOIN months m CROSS JOIN sc s WHERE s.inc
+  GROUP BY 1, 2, 3, 4
+),
+sfc AS (
+  SELECT b.entity_code, b.indicator_code, s.scenario, b.month_end, b.base,
+    CASE WHEN e.entity_code IS NOT NULL THEN least(100, greatest(0, b.base + e.impact)) ELSE b.base END AS forecast
+  FROM base b CROSS JOIN sc s
+  LEFT JOIN seff e ON e.scenario = s.scenario AND e.entity_code = b.entity_code
+   AND e.indicator_code = b.indicator_code AND e.month_end = b.month_end
+)"""
+
+SCENARIO_MONTHLY = _FORECAST + _SCENARIOS + """
+SELECT entity_code, indicator_code, scenario, month_end, base, forecast FROM sfc"""
+
+SCENARIO_YEARLY = _FORECAST + _SCENARIOS + """
+, y AS (
+  SELECT entity_code, indicator_code, year(month_end)::INTEGER AS year,
+         avg(forecast) FILTER (WHERE scenario = 'optimistic') AS optimistic,
+         avg(forecast) FILTER (WHERE scenario = 'base') AS base,
+         avg(forecast) FILTER (WHERE scenario = 'pessimistic') AS pessimistic
+  FROM sfc GROUP BY 1, 2, 3
+)
+SELECT y.entity_code, y.indicator_code, y.year, b.model_type,
+  CASE b.model_type WHEN 'linear' THEN b.beta WHEN 'exponential' THEN (exp(b.beta) - 1) * 100 ELSE 0.0 END
+    AS annual_growth,
+  y.optimistic, y.base, y.pessimistic, y.optimistic - y.pessimistic AS spread,
+  printf('%.1f - %.1f%%', round_even(y.pessimistic, 1), round_even(y.optimistic, 1)) AS range_label
+FROM y JOIN best b USING (entity_code, indicator_code)"""
+
+COMPOSITE_CURVES = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + """
+, ev AS (SELECT * FROM events_by_id WHERE entity_code IS NOT NULL),
+starts AS (SELECT entity_code, last_day(min(event_date)) AS start FROM ev GROUP BY 1),
+grid AS (
+  SELECT s.entity_code, i::INTEGER AS month_index, last_day(s.start + to_months(i::INTEGER)) AS month_end
+  FROM starts s, range(36) r(i)
+)
+SELECT g.entity_code, es.indicator_code, g.month_index, g.month_end,
+  count(*) FILTER (WHERE g.month_end >= e.event_date) AS events_applied,
+  least(1.0, sum(CASE WHEN date_diff('day', e.event_date, g.month_end) >= 0
+       THEN es.magnitude / (1 + exp(-0.5 * (date_diff('day', e.event_date, g.month_end) / 30.44 - es.lag_months)))
+       ELSE 0 END)) AS total
+FROM grid g JOIN ev e ON e.entity_code = g.entity_code JOIN estimates es ON es.event_id = e.event_id
+GROUP BY 1, 2, 3, 4"""
+
+PAIRWISE_CORRELATIONS = _with(CLEANED_RECORDS, _POINTS) + """
+, ym AS (
+  SELECT entity_code, year(observation_date) AS year, indicator_code, avg(value_numeric) AS m FROM points
+  WHERE indicator_code IN ('ACC_OWNERSHIP', 'ACC_MM_ACCOUNT', 'USG_DIGITAL_PAYMENT', 'EN_SMARTPHONE', 'INF_AGENTS')
+  GROUP BY 1, 2, 3
+)
+SELECT a.entity_code, a.indicator_code AS code_a, b.indicator_code AS code_b, count(*) AS common_years,
+  CASE WHEN count(*) >= 2 AND var_pop(a.m) > 0 AND var_pop(b.m) > 0 THEN corr(a.m, b.m) END AS correlation
+FROM ym a JOIN ym b ON a.entity_code = b.entity_code AND a.year = b.year
+GROUP BY 1, 2, 3"""
+
+PERIOD_GROWTH = _with(CLEANED_RECORDS, _POINTS) + """
+, s AS (
+  SELECT *, lag(value_numeric) OVER w AS pv, lag(observation_date) OVER w AS pd
+  FROM points WINDOW w AS (PARTITION BY entity_code, indicator_code ORDER BY observation_date, record_id)
+), r AS (
+  SELECT record_id, entity_code, indicator_code, year(pd) || '-' || year(observation_date) AS period,
+         pv AS start_value, value_numeric AS end_value, value_numeric - pv AS change,
+         CASE WHEN date_diff('day', pd, observation_date) = 0 THEN 0.0
+              ELSE (value_numeric - pv) / (date_diff('day', pd, observation_date) / 365.25) END AS annual_rate
+  FROM s WHERE pd IS NOT NULL
+)
+SELECT *, avg(annual_rate) OVER (PARTITION BY entity_code, indicator_code) AS mean_annual_rate FROM r"""
+
+SERIES_ZSCORES = _with(CLEANED_RECORDS, _POINTS) + """
+SELECT record_id, entity_code, indicator_code, value_numeric,
+  CASE WHEN stddev_samp(value_numeric) OVER w > 0
+       THEN (value_numeric - avg(value_numeric) OVER w) / stddev_samp(value_numeric) OVER w END AS value_normalized
+FROM points WINDOW w AS (PARTITION BY entity_code, indicator_code)"""
+
+INDICATOR_CATALOGUE = _with(CLEANED_RECORDS) + """
+, c AS (SELECT * FROM cleaned WHERE indicator_code IS NOT NULL),
+src AS (
+  SELECT indicator_code, string_agg(source_name, ', ' ORDER BY source_name) AS sources FROM (
+    SELECT * FROM (SELECT DISTINCT indicator_code, source_name FROM c WHERE source_name IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY source_name) <= 3) GROUP BY 1
+)
+SELECT c.indicator_code,
+  arg_min(indicator, (observation_date IS NULL, observation_date, record_id)) FILTER (WHERE indicator IS NOT NULL)
+    AS indicator_name,
+  string_agg(DISTINCT record_type, ', ' ORDER BY record_type) AS record_types,
+  count(value_numeric) AS count, round_even(avg(value_numeric), 2) AS mean,
+  round_even(min(value_numeric), 2) AS min, round_even(max(value_numeric), 2) AS max,
+  coalesce(any_value(s.sources), '') AS sources
+FROM c LEFT JOIN src s USING (indicator_code) GROUP BY c.indicator_code"""
+
+DATE_RANGES = _with(CLEANED_RECORDS) + """
+, d AS (
+  SELECT record_type, 'observation_date' AS column_name, observation_date AS d FROM cleaned
+  UNION ALL SELECT record_type, 'event_date', event_date FROM cleaned
+  UNION ALL SELECT record_type, 'collection_date', collection_date FROM cleaned
+)
+SELECT coalesce(record_type, '*') AS scope, column_name, min(d) AS min_date, max(d) AS max_date,
+       date_diff('day', min(d), max(d))::INTEGER AS span_days
+FROM d WHERE d IS NOT NULL GROUP BY GROUPING SETS ((record_type, column_name), (column_name))"""
+
+GENDER_COHORTS = _with(CLEANED_RECORDS) + """
+, o AS (SELECT * FROM cleaned WHERE record_type = 'observation'),
+t AS (
+  SELECT o.*, 'female' AS cohort FROM o
+  WHERE regexp_matches(lower(indicator), '(^|[^\\p{L}])(female|females|women)([^\\p{L}]|$)')
+  UNION ALL
+  SELECT o.*, 'male' FROM o
+  WHERE regexp_matches(lower(indicator), '(^|[^\\p{L}])(male|males|men)([^\\p{L}]|$)')
+)
+SELECT record_id, cohort, entity_code, indicator_code, observation_date, value_numeric FROM t"""
+
+STORED_PARAMETERS = """
+WITH f AS (
+  SELECT file_id, written_at, try_cast(body AS JSON) AS j FROM param_files
+), kv AS (
+  SELECT file_id, written_at, unnest(json_keys(j)) AS key, j FROM f
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+), e AS (SELECT file_id, written_at, key, json_extract(j, '$."' || key || '"') AS v FROM kv)
+SELECT file_id, key,
+  CASE WHEN strpos(key, '_') > 0 THEN split_part(key, '_', 1) END AS event_id,
+  CASE WHEN strpos(key, '_') > 0 THEN substr(key, strpos(key, '_') + 1) END AS indicator_code,
+  CASE WHEN json_type(v, '$.magnitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(v, '$.magnitude')::DOUBLE END
+    AS magnitude,
+  CASE WHEN json_type(v, '$.lag_months') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(v, '$.lag_months')::DOUBLE END
+    AS lag_months,
+  CASE WHEN json_type(v, '$.function_type') = 'VARCHAR' THEN json_extract_string(v, '$.function_type') END
+    AS function_type,
+  CASE WHEN json_type(v, '$.confidence') = 'VARCHAR' THEN json_extract_string(v, '$.confidence') END AS confidence
+FROM e"""

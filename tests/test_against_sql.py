@@ -29,6 +29,21 @@ CASES = [
     ("coverage_matrix", ref.YEARLY_COVERAGE, ["indicator_code", "year"]),
     ("eda_summary_report", ref.ENTITY_SUMMARIES, ["entity_code"]),
     ("benchmark_gap", ref.LATEST_BENCHMARK_GAPS, ["figure_id"]),
+    ("select_best_trend", ref.SELECTED_TRENDS, ["entity_code", "indicator_code"]),
+    ("generate_forecast", ref.MONTHLY_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
+    ("apply_event_impacts", ref.EVENT_ADJUSTED_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
+    ("milestones", ref.FORECAST_MILESTONES, ["entity_code", "indicator_code", "level"]),
+    ("forecast_all", ref.TARGET_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
+    ("scenario_forecasts", ref.SCENARIO_MONTHLY, ["entity_code", "indicator_code", "scenario", "month_end"]),
+    ("scenario_comparison", ref.SCENARIO_YEARLY, ["entity_code", "indicator_code", "year"]),
+    ("composite_impact", ref.COMPOSITE_CURVES, ["entity_code", "indicator_code", "month_index"]),
+    ("correlation_matrix", ref.PAIRWISE_CORRELATIONS, ["entity_code", "code_a", "code_b"]),
+    ("period_growth", ref.PERIOD_GROWTH, ["record_id"]),
+    ("zscore", ref.SERIES_ZSCORES, ["record_id"]),
+    ("indicator_summary", ref.INDICATOR_CATALOGUE, ["indicator_code"]),
+    ("temporal_range", ref.DATE_RANGES, ["scope", "column_name"]),
+    ("cohort_series", ref.GENDER_COHORTS, ["record_id", "cohort"]),
+    ("read_impact_params", ref.STORED_PARAMETERS, ["file_id", "key"]),
 ]
 
 
