@@ -269,30 +269,53 @@ def series_dates(points: DataFrame) -> DataFrame:
     )
 
 
-def historical_impact(pairs: DataFrame, events_by_id: DataFrame, points: DataFrame) -> DataFrame:
+def historical_impact(pairs: DataFrame, events_by_id: DataFrame, points: DataFrame,
+                      pairs_per_task: int = 200_000) -> DataFrame:
     """Nearest observation strictly before and strictly after each pair's event, with rates.
 
-    A two-sided as-of join: pairs join the per-date summary of their series
-    (entity of the event, pair's indicator) and conditional arg-max / arg-min
-    aggregates pick the neighbours.  Points on the event date count on neither side.
+    A two-sided as-of join written as a scan: each series' per-date summary
+    (bounded by the calendar) is unioned with the requested pairs of that
+    series, keyed by event date, and running ``last`` windows ordered forward
+    and backward pick the neighbouring dates.  On equal dates a pair sorts
+    before the points, so points on the event date count on neither side.  A
+    series with many requests is split into salted buckets of about
+    ``pairs_per_task`` pairs, and its date summary is copied into each bucket,
+    so no task holds a hot series' requests whole and no pair meets every date.
     """
+    keys = ["entity_code", "indicator_code"]
     p = pairs.select("event_id", "indicator_code").distinct()
     ev = events_by_id.select("event_id", "entity_code", "event_date", F.lit(True).alias("_known"))
     p = p.join(ev, on="event_id", how="left")
+    known = p.where(F.col("_known").isNotNull())
     d = series_dates(points)
-    x = p.join(d, on=["entity_code", "indicator_code"], how="left")
-    od, ed = F.col("observation_date"), F.col("event_date")
-    before, after = od < ed, od > ed
-    g = x.groupBy("event_id", "indicator_code").agg(
-        F.first("_known", ignorenulls=True).alias("_known"),
-        F.count("observation_date").alias("_dates"),
-        F.max_by(F.struct(od.alias("d"), F.col("last_value").alias("v")), F.when(before, od)).alias("pre"),
-        F.min_by(F.struct(od.alias("d"), F.col("first_value").alias("v")), F.when(after, od)).alias("post"),
-        F.sum(F.when(before, F.col("n")).otherwise(0)).alias("_pre_n"),
-        F.sum(F.when(after, F.col("n")).otherwise(0)).alias("_post_n"),
-    )
+    load = (known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pairs"))
+            .join(d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_dates")), on=keys, how="left")
+            .withColumn("_buckets", F.greatest(F.lit(1), F.ceil(F.col("_pairs") / F.lit(pairs_per_task))).cast("int")))
+    pk = (known.join(load.select(*keys, "_buckets", "_dates"), on=keys, how="inner")
+          .withColumn("_salt", F.pmod(F.xxhash64("event_id"), F.col("_buckets")).cast("int")))
+    dk = (d.join(load.select(*keys, "_buckets"), on=keys, how="inner")
+          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))))
+    null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+    u = pk.select(*keys, "_salt", F.col("event_date").alias("_d"), F.lit(0).alias("_kind"), "event_id",
+                  F.col("_dates"), F.lit(None).cast("long").alias("n"), null_d.alias("first_value"),
+                  null_d.alias("last_value")).unionByName(
+        dk.select(*keys, "_salt", F.col("observation_date").alias("_d"), F.lit(1).alias("_kind"),
+                  null_s.alias("event_id"), F.lit(None).cast("long").alias("_dates"), "n", "first_value",
+                  "last_value"))
+    part = Window.partitionBy(*keys, "_salt")
+    fwd = part.orderBy(F.col("_d").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = part.orderBy(F.col("_d").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    is_point = F.col("_kind") == 1
+    u = (u.withColumn("pre", F.last(F.when(is_point, F.struct(F.col("_d").alias("d"), F.col("last_value").alias("v"))),
+                                    ignorenulls=True).over(fwd))
+          .withColumn("_pre_n", F.sum(F.when(is_point, F.col("n"))).over(fwd))
+          .withColumn("post", F.last(F.when(is_point, F.struct(F.col("_d").alias("d"), F.col("first_value").alias("v"))),
+                                     ignorenulls=True).over(bwd))
+          .withColumn("_post_n", F.sum(F.when(is_point, F.col("n"))).over(bwd)))
+    found = u.where(~is_point).select("event_id", "indicator_code", "_dates", "pre", "post", "_pre_n", "_post_n")
+    g = p.select("event_id", "indicator_code", "_known").join(found, on=["event_id", "indicator_code"], how="left")
     status = (F.when(F.col("_known").isNull(), "unknown event")
-              .when(F.col("_dates") == 0, "no data")
+              .when(F.coalesce(F.col("_dates"), F.lit(0)) == 0, "no data")
               .when(F.col("pre").isNull() | F.col("post").isNull(), "insufficient data")
               .otherwise("ok"))
     g = g.withColumn("status", status)

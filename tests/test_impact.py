@@ -190,3 +190,15 @@ def test_association_sign_ties_to_negative(spark):
         "indicator_code string, direction string, magnitude double, lag_months double")
     r = impact.association_matrix(linked).collect()[0]
     assert r.modal_direction == "negative" and r.signed_magnitude == pytest.approx(-0.3)
+
+
+def test_history_is_the_same_when_a_series_is_split(spark, cleaned, parts):
+    events, _, _ = parts
+    pairs = _pairs(spark, [("EV001", "ACC_MM_ACCOUNT"), ("EV002", "ACC_MM_ACCOUNT"), ("EV003", "ACC_MM_ACCOUNT"),
+                           ("EV001", "ACC_OWNERSHIP"), ("EV002", "ACC_OWNERSHIP")])
+    pts = rec.observation_points(cleaned)
+    whole = impact.historical_impact(pairs, events, pts).collect()
+    split = impact.historical_impact(pairs, events, pts, pairs_per_task=1).collect()
+    def key(r):
+        return (r.event_id, r.indicator_code)
+    assert sorted(whole, key=key) == sorted(split, key=key)
