@@ -59,17 +59,21 @@ def scenario_parameters(estimates: DataFrame, scenarios=SCENARIOS) -> DataFrame:
 
 
 def event_effects(params: DataFrame, events_by_id: DataFrame, years=DEFAULT_YEARS,
-                  group=()) -> DataFrame:
+                  group=(), series: DataFrame | None = None) -> DataFrame:
     """Summed sigmoid effect per (group, series, month end) of every applicable, started event.
 
     ``params`` holds (event_id, indicator_code, magnitude, lag_months[, group
     columns]); an event applies to its own entity's series of that indicator.
     Every applicable event contributes a row for every month (zero before it
-    starts), so a series has rows exactly when it has applicable events.
+    starts), so a series has rows exactly when it has applicable events.  When
+    ``series`` (entity_code, indicator_code) is given, estimates for series
+    without a forecast are dropped before the month grid is expanded.
     """
     ev = events_by_id.where(F.col("entity_code").isNotNull()).select("event_id", "entity_code", "event_date")
-    x = (params.join(ev, on="event_id", how="inner")
-         .withColumn("month_end", F.explode(month_ends(years))))
+    x = params.join(ev, on="event_id", how="inner")
+    if series is not None:
+        x = x.join(series.select(*SERIES_KEYS), on=SERIES_KEYS, how="left_semi")
+    x = x.withColumn("month_end", F.explode(month_ends(years)))
     t = F.datediff("month_end", "event_date") / DAYS_PER_MONTH
     x = x.withColumn("_t", t).withColumn(
         "_effect", sigmoid_effect(F.col("magnitude"), F.col("lag_months"), F.col("_t")))
@@ -90,7 +94,7 @@ def apply_event_impacts(base: DataFrame, events_by_id: DataFrame, estimates: Dat
                         years=DEFAULT_YEARS) -> DataFrame:
     """Base forecast plus the effects of started events, clipped to 0..100 where events apply."""
     eff = event_effects(estimates.select("event_id", "indicator_code", "magnitude", "lag_months"),
-                        events_by_id, years)
+                        events_by_id, years, series=base.select(*SERIES_KEYS).distinct())
     return _with_effects(base, eff, [*SERIES_KEYS, "month_end"]).select(
         *SERIES_KEYS, "month_end", "base", "events_applied", "impact", "forecast")
 
@@ -135,7 +139,7 @@ def scenario_forecasts(best: DataFrame, events_by_id: DataFrame, estimates: Data
     based = base.withColumn("scenario", F.explode(names))
     params = scenario_parameters(estimates, scenarios).where(F.col("include_events"))
     eff = event_effects(params.select("scenario", "event_id", "indicator_code", "magnitude", "lag_months"),
-                        events_by_id, years, group=("scenario",))
+                        events_by_id, years, group=("scenario",), series=best)
     return _with_effects(based, eff, ["scenario", *SERIES_KEYS, "month_end"]).select(
         *SERIES_KEYS, "scenario", "month_end", "base", "forecast")
 
@@ -161,7 +165,7 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
               .select("scenario_id", "event_id", "indicator_code",
                       (F.col("magnitude") * F.col("impact_factor")).alias("magnitude"),
                       (F.col("lag_months") * F.col("lag_factor")).alias("lag_months")))
-    eff = event_effects(params, events_by_id, years, group=("scenario_id",))
+    eff = event_effects(params, events_by_id, years, group=("scenario_id",), series=best)
     base = base_forecast(best, years)
     ids = req.select("scenario_id", F.lit(1).alias("_all"))
     based = base.withColumn("_all", F.lit(1)).join(F.broadcast(ids), on="_all", how="inner").drop("_all")

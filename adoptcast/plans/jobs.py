@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import adoption, forecast as fc, impact, profile, records as rec, series, trend
@@ -132,14 +133,22 @@ def _cols(df: DataFrame, names: str) -> DataFrame:
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, de-duplicate and quarantine raw records; write the curated table by record type.
 
-    The curated table, its quarantine and the invalid-code report are written
-    to one run folder; the result is the curated table read back.
+    The latest delivery of each record is found once and kept for the two
+    writes (curated rows and quarantined rows); the curated table, its
+    quarantine and the invalid-code report go to one run folder, and the
+    result is the curated table read back.
     """
     x = Inputs(spark, data_dir, stage=False)
     out = run_folder(spark, "ingest_records")
-    src.write_curated(x.cleaned, f"{out}/curated")
+    latest = src.latest_per_record(x.raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        normalized = src.normalize_rows(latest)
+        src.write_curated(normalized.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), f"{out}/curated")
+        bad = src.normalize_rows(latest, keep_raw=True).where(F.col("reason").isNotNull())
+        writers.write_table(bad.select(*src.QUARANTINE_COLUMNS), f"{out}/quarantine")
+    finally:
+        latest.unpersist()
     curated = src.read_curated(spark, f"{out}/curated")
-    writers.write_table(src.quarantined_records(x.raw), f"{out}/quarantine")
     writers.write_table(rec.validate_codes(curated, x.table("reference_codes")), f"{out}/invalid_codes")
     return curated
 
@@ -632,4 +641,4 @@ def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "cached_property", "DataFrame", "SparkSession", "F", "adoption", "fc", "impact", "profile",
     "rec", "series", "trend", "CLEAN_COLUMNS", "CLEAN_RECORDS", "run_folder", "src", "tables", "writers",
-    "SERIES", "Inputs", "materialize", "stream_ingest", "stream_refresh"}]
+    "SERIES", "Inputs", "materialize", "StorageLevel", "stream_ingest", "stream_refresh"}]

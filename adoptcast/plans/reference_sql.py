@@ -599,3 +599,49 @@ SELECT file_id, key,
     AS function_type,
   CASE WHEN json_type(v, '$.confidence') = 'VARCHAR' THEN json_extract_string(v, '$.confidence') END AS confidence
 FROM e"""
+
+CUSTOM_SCENARIOS = _FORECAST + """
+, ceff AS (
+  SELECT r.scenario_id, ev.entity_code, es.indicator_code, m.month_end,
+    count(*) FILTER (WHERE m.month_end >= ev.event_date) AS events_applied,
+    sum(CASE WHEN m.month_end >= ev.event_date
+             THEN es.magnitude * r.impact_factor / (1 + exp(-0.5 * (date_diff('day', ev.event_date, m.month_end) / 30.44
+                                                            - es.lag_months * r.lag_factor))) ELSE 0 END) AS impact
+  FROM estimates es JOIN events_by_id ev ON ev.event_id = es.event_id AND ev.entity_code IS NOT NULL
+  JOIN scenario_requests r ON r.include_events AND (r.categories IS NULL OR list_contains(r.categories, ev.category))
+  CROSS JOIN months m
+  GROUP BY 1, 2, 3, 4
+)
+SELECT r.scenario_id, b.entity_code, b.indicator_code, b.month_end, b.base,
+  coalesce(e.events_applied, 0) AS events_applied,
+  CASE WHEN e.scenario_id IS NOT NULL THEN least(100, greatest(0, b.base + e.impact)) ELSE b.base END AS forecast
+FROM base b CROSS JOIN scenario_requests r
+LEFT JOIN ceff e ON e.scenario_id = r.scenario_id AND e.entity_code = b.entity_code
+ AND e.indicator_code = b.indicator_code AND e.month_end = b.month_end"""
+
+TARGET_GAPS = _FORECAST + _SCENARIOS + """
+, y AS (
+  SELECT entity_code, indicator_code, scenario, year(month_end) AS year, avg(forecast) AS mean
+  FROM sfc GROUP BY 1, 2, 3, 4
+), t AS (
+  SELECT record_id, entity_code, indicator_code, year(observation_date) AS target_year, value_numeric AS target_value
+  FROM cleaned WHERE record_type = 'target' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL
+    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL AND year(observation_date) >= 2025
+), g AS (
+  SELECT t.record_id, s.scenario, t.entity_code, t.indicator_code, t.target_year::INTEGER AS target_year,
+    t.target_value,
+    CASE WHEN t.target_year <= 2027 THEN yi.mean
+         WHEN year(b.last_date) <> 2027
+         THEN yf.mean + (yf.mean - b.last_value) / (2027 - year(b.last_date)) * (t.target_year - 2027) END
+      AS projected
+  FROM t JOIN best b USING (entity_code, indicator_code)
+  CROSS JOIN (VALUES ('optimistic'), ('base'), ('pessimistic')) s(scenario)
+  LEFT JOIN y yi ON yi.entity_code = t.entity_code AND yi.indicator_code = t.indicator_code
+   AND yi.scenario = s.scenario AND yi.year = t.target_year
+  JOIN y yf ON yf.entity_code = t.entity_code AND yf.indicator_code = t.indicator_code
+   AND yf.scenario = s.scenario AND yf.year = 2027
+)
+SELECT *, projected - target_value AS gap,
+  CASE WHEN projected - target_value >= 0 THEN 'Above target'
+       WHEN projected - target_value < 0 THEN 'Below target' END AS status
+FROM g"""

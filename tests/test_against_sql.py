@@ -44,6 +44,8 @@ CASES = [
     ("temporal_range", ref.DATE_RANGES, ["scope", "column_name"]),
     ("cohort_series", ref.GENDER_COHORTS, ["record_id", "cohort"]),
     ("read_impact_params", ref.STORED_PARAMETERS, ["file_id", "key"]),
+    ("custom_scenario", ref.CUSTOM_SCENARIOS, ["scenario_id", "entity_code", "indicator_code", "month_end"]),
+    ("target_gap", ref.TARGET_GAPS, ["record_id", "scenario"]),
 ]
 
 
