@@ -10,6 +10,8 @@ with very many events is pre-summed map-side.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adoptcast.functions.curves import sigmoid_effect
@@ -30,12 +32,19 @@ def _clip(c: Column, low: float = 0.0, high: float = 100.0) -> Column:
     return F.when(c.isNotNull(), F.least(F.lit(high), F.greatest(F.lit(low), c)))
 
 
+def month_end_dates(years=DEFAULT_YEARS) -> list:
+    """Month ends from January of the first year to December of the last, as dates."""
+    out = []
+    for y in range(min(years), max(years) + 1):
+        for m in range(1, 13):
+            nxt = _dt.date(y + (m == 12), m % 12 + 1, 1)
+            out.append(nxt - _dt.timedelta(days=1))
+    return out
+
+
 def month_ends(years=DEFAULT_YEARS) -> Column:
-    """Array of month ends from January of the first year to December of the last."""
-    first, last = min(years), max(years)
-    start = F.make_date(F.lit(first), F.lit(1), F.lit(1))
-    n = (last - first + 1) * 12
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.last_day(F.add_months(start, i)))
+    """The forecast month ends as a literal array (computed from the years, not from data)."""
+    return F.array(*[F.lit(d) for d in month_end_dates(years)])
 
 
 def base_forecast(best: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
