@@ -645,3 +645,162 @@ SELECT *, projected - target_value AS gap,
   CASE WHEN projected - target_value >= 0 THEN 'Above target'
        WHEN projected - target_value < 0 THEN 'Below target' END AS status
 FROM g"""
+
+DENSE_PANEL = _with(CLEANED_RECORDS, _POINTS) + """
+, raw AS (SELECT entity_code, observation_date, indicator_code, avg(value_numeric) AS raw FROM points GROUP BY 1, 2, 3),
+grid AS (
+  SELECT d.entity_code, d.observation_date, c.indicator_code
+  FROM (SELECT DISTINCT entity_code, observation_date FROM raw) d
+  JOIN (SELECT DISTINCT entity_code, indicator_code FROM raw) c USING (entity_code)
+), f AS (
+  SELECT g.*, r.raw,
+    last_value(r.raw IGNORE NULLS) OVER (PARTITION BY g.entity_code, g.indicator_code ORDER BY g.observation_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff,
+    first_value(r.raw IGNORE NULLS) OVER (PARTITION BY g.entity_code, g.indicator_code ORDER BY g.observation_date
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS bf
+  FROM grid g LEFT JOIN raw r USING (entity_code, observation_date, indicator_code)
+)
+SELECT entity_code, observation_date, indicator_code, coalesce(ff, bf) AS value FROM f"""
+
+ANALYSIS_READY = _with(CLEANED_RECORDS) + """
+, f AS (
+  SELECT *, CASE WHEN entity_code IS NULL OR indicator_code IS NULL THEN NULL
+       ELSE last_value(value_numeric IGNORE NULLS) OVER (PARTITION BY entity_code, indicator_code
+         ORDER BY observation_date ASC NULLS LAST, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS fv
+  FROM cleaned
+), s AS (
+  SELECT *, count(fv) OVER w AS n, avg(fv) OVER w AS m, stddev_samp(fv) OVER w AS sd
+  FROM f WINDOW w AS (PARTITION BY entity_code, indicator_code)
+)
+SELECT record_id, record_type, entity_code, indicator_code,
+  regexp_replace(regexp_replace(indicator, '[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{3000}]+', ' ', 'g'),
+                 '^ | $', '', 'g') AS indicator,
+  CASE WHEN upper(indicator_code) LIKE 'ACC\\_%' ESCAPE '\\' THEN 'access'
+       WHEN upper(indicator_code) LIKE 'USG\\_%' ESCAPE '\\' THEN 'usage'
+       WHEN upper(indicator_code) LIKE 'EN\\_%' ESCAPE '\\' THEN 'enabler'
+       WHEN upper(indicator_code) LIKE 'INF\\_%' ESCAPE '\\' THEN 'infrastructure' ELSE 'other' END
+    AS indicator_category,
+  observation_date, fv AS value_numeric,
+  CASE WHEN entity_code IS NOT NULL AND indicator_code IS NOT NULL AND n >= 2 AND sd > 0 THEN (fv - m) / sd END
+    AS value_normalized,
+  confidence, year(observation_date)::INTEGER AS year, month(observation_date)::INTEGER AS month,
+  quarter(observation_date)::INTEGER AS quarter
+FROM s"""
+
+EVENT_ASSOCIATIONS = _with(CLEANED_RECORDS, _EVENTS) + """
+, l AS (
+  SELECT l.record_id, CASE WHEN e.event_id IS NULL THEN 'Unknown' ELSE e.event_name END AS event_name,
+         CASE WHEN e.event_id IS NULL THEN 'unknown' ELSE e.category END AS event_category,
+         e.entity_code AS event_entity, l.related_indicator AS indicator_code, l.impact_direction AS direction,
+         coalesce(l.impact_magnitude, 0.1) AS magnitude
+  FROM cleaned l LEFT JOIN events_by_id e ON e.event_id = l.parent_id
+  WHERE l.record_type = 'impact_link' AND l.related_indicator IS NOT NULL
+), modal AS (
+  SELECT event_entity, event_name, event_category, indicator_code, direction FROM (
+    SELECT event_entity, event_name, event_category, indicator_code, direction, count(*) AS c FROM l
+    WHERE direction IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY event_entity, event_name, event_category, indicator_code
+                             ORDER BY c DESC, direction) = 1
+), g AS (
+  SELECT event_entity, event_name, event_category, indicator_code, count(*) AS links, avg(magnitude) AS mean_magnitude
+  FROM l GROUP BY ALL
+)
+SELECT g.*, m.direction AS modal_direction,
+  CASE WHEN m.direction IS NULL OR m.direction = 'positive' THEN g.mean_magnitude ELSE -g.mean_magnitude END
+    AS signed_magnitude
+FROM g LEFT JOIN modal m ON m.event_entity IS NOT DISTINCT FROM g.event_entity AND m.event_name = g.event_name
+  AND m.event_category IS NOT DISTINCT FROM g.event_category AND m.indicator_code = g.indicator_code"""
+
+EVIDENCE_MATCHES = _with(CLEANED_RECORDS, _EVENTS) + """
+, pairs AS (
+  SELECT e.event_id, e.event_name, c.code AS indicator_code FROM events_by_id e,
+    (VALUES ('ACC_OWNERSHIP'), ('ACC_MM_ACCOUNT'), ('USG_DIGITAL_PAYMENT'), ('USG_RECEIVE_WAGES')) c(code)
+), priors AS (
+  SELECT ev.priority, ev.category, ev.keywords, p.indicator_code, p.magnitude, p.lag_months
+  FROM evidence ev, unnest(ev.priors) t(p)
+)
+SELECT pr.event_id, pr.indicator_code, any_value(pr.event_name) AS event_name,
+       arg_min(x.category, x.priority) AS category, arg_min(x.magnitude, x.priority) AS magnitude,
+       arg_min(x.lag_months, x.priority) AS lag_months
+FROM pairs pr JOIN priors x ON x.indicator_code = pr.indicator_code
+ AND len(list_filter(x.keywords, lambda k: contains(lower(pr.event_name), lower(k)))) > 0
+GROUP BY 1, 2"""
+
+_PARAMS = "stored AS (" + STORED_PARAMETERS.strip().replace("WITH f AS (", "SELECT * FROM (WITH f AS (", 1) + "))"
+_PARAMS = _PARAMS.replace("SELECT file_id, key,", "SELECT file_id, written_at, key,", 1)
+
+CURRENT_PARAMETERS = "WITH " + _PARAMS + """
+SELECT key, s.e.event_id, s.e.indicator_code, s.e.magnitude, s.e.lag_months, s.e.function_type, s.e.confidence,
+       s.e.file_id, s.e.written_at
+FROM (SELECT key, arg_max({'event_id': event_id, 'indicator_code': indicator_code, 'magnitude': magnitude,
+        'lag_months': lag_months, 'function_type': function_type, 'confidence': confidence, 'file_id': file_id,
+        'written_at': written_at}, (written_at, file_id)) AS e FROM stored GROUP BY key) s"""
+
+PAIR_PARAMETER_LOOKUP = _with(CLEANED_RECORDS, _EVENTS, _PARAMS) + """
+, cur AS (
+  SELECT event_id, indicator_code, arg_max({'m': magnitude, 'l': lag_months, 'f': function_type, 'c': confidence},
+                                           (written_at, file_id)) AS p
+  FROM stored WHERE event_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.pair_id, r.event_id, r.indicator_code, e.entity_code, e.event_name, e.event_date, e.category,
+       c.p.m AS magnitude, c.p.l AS lag_months, c.p.f AS function_type, c.p.c AS confidence
+FROM review_pairs r LEFT JOIN events_by_id e ON e.event_id = r.event_id
+LEFT JOIN cur c ON c.event_id = r.event_id AND c.indicator_code = r.indicator_code"""
+
+NATION_ADOPTION_FORECAST = """
+WITH codes AS (SELECT * FROM (VALUES ('1-URGENT', 'ACC_OWNERSHIP'), ('2-HIGH', 'ACC_MM_ACCOUNT'),
+    ('3-MEDIUM', 'USG_DIGITAL_PAYMENT'), ('4-NOT SPECIFIED', 'EN_SMARTPHONE'), ('5-LOW', 'INF_AGENTS')) t(p, code)),
+cust AS (SELECT c_custkey, c_nationkey FROM customer),
+sizes AS (SELECT c_nationkey, count(*) AS customers FROM cust GROUP BY 1),
+nat AS (SELECT n.n_nationkey, n.n_name, s.customers FROM nation n JOIN sizes s ON s.c_nationkey = n.n_nationkey),
+years AS (SELECT y::INTEGER AS y FROM range(1995, 2002) r(y)),
+firsts AS (
+  SELECT o.o_custkey, k.code, min(o.o_orderdate::DATE) AS d
+  FROM orders o JOIN codes k ON k.p = o.o_orderpriority GROUP BY 1, 2
+),
+pts AS (
+  SELECT n.n_name AS entity_code, k.code AS indicator_code, make_date(y.y, 12, 31) AS observation_date,
+    100.0 * (SELECT count(*) FROM firsts f JOIN cust c ON c.c_custkey = f.o_custkey
+             WHERE c.c_nationkey = n.n_nationkey AND f.code = k.code AND f.d <= make_date(y.y, 12, 31))
+      / n.customers AS v
+  FROM nat n, codes k, years y
+),
+tt AS (
+  SELECT *, date_diff('day', DATE '1995-12-31', observation_date) / 365.25 AS t,
+         CASE WHEN v > 0 THEN ln(v) END AS lv, CASE WHEN v > 0 AND v < 100 THEN ln((100 - v) / v) END AS gv
+  FROM pts
+),
+coef AS (
+  SELECT entity_code, indicator_code, count(*) FILTER (WHERE v <= 0) AS nonpos,
+         count(gv) AS gn, count(DISTINCT observation_date) FILTER (WHERE gv IS NOT NULL) AS gdates,
+         regr_intercept(v, t) AS la, regr_slope(v, t) AS lb, regr_intercept(lv, t) AS ea, regr_slope(lv, t) AS eb,
+         regr_intercept(gv, t) AS ga, regr_slope(gv, t) AS gb
+  FROM tt GROUP BY 1, 2
+),
+errs AS (
+  SELECT c.entity_code, c.indicator_code,
+    sqrt(avg(power(x.v - (c.la + c.lb * x.t), 2))) AS lr,
+    sqrt(avg(power(x.v - exp(c.ea + c.eb * x.t), 2))) AS er,
+    sqrt(avg(power(x.v - 100 / (1 + exp(c.gb * (x.t - CASE WHEN c.gb <> 0 THEN c.ga / -c.gb ELSE 0 END))), 2))) AS gr
+  FROM tt x JOIN coef c USING (entity_code, indicator_code) GROUP BY 1, 2
+),
+cands AS (
+  SELECT entity_code, indicator_code, 'linear' AS model_type, 0 AS o, la AS a, lb AS b, lr AS r FROM coef JOIN errs USING (entity_code, indicator_code)
+  UNION ALL SELECT entity_code, indicator_code, 'exponential', 1, ea, eb, er FROM coef JOIN errs USING (entity_code, indicator_code) WHERE nonpos = 0
+  UNION ALL SELECT entity_code, indicator_code, 'logistic', 2, ga, gb, gr FROM coef JOIN errs USING (entity_code, indicator_code) WHERE gn >= 2 AND gdates >= 2
+),
+best AS (
+  SELECT * FROM cands QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code ORDER BY round(r, 9), o) = 1
+),
+m AS (SELECT last_day(DATE '2002-01-01' + to_months(i::INTEGER)) AS month_end FROM range(36) r(i)),
+f AS (
+  SELECT b.entity_code, b.indicator_code, b.model_type, m.month_end,
+    CASE b.model_type WHEN 'linear' THEN b.a + b.b * (date_diff('day', DATE '1995-12-31', m.month_end) / 365.25)
+      WHEN 'exponential' THEN exp(b.a + b.b * (date_diff('day', DATE '1995-12-31', m.month_end) / 365.25))
+      ELSE 100 / (1 + exp(b.b * (date_diff('day', DATE '1995-12-31', m.month_end) / 365.25
+                                 - CASE WHEN b.b <> 0 THEN b.a / -b.b ELSE 0 END))) END AS base
+  FROM best b CROSS JOIN m
+)
+SELECT entity_code AS entity, indicator_code, year(month_end)::INTEGER AS year, model_type,
+       avg(base) AS mean, min(base) AS min, max(base) AS max
+FROM f GROUP BY 1, 2, 3, 4"""

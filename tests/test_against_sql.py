@@ -46,6 +46,13 @@ CASES = [
     ("read_impact_params", ref.STORED_PARAMETERS, ["file_id", "key"]),
     ("custom_scenario", ref.CUSTOM_SCENARIOS, ["scenario_id", "entity_code", "indicator_code", "month_end"]),
     ("target_gap", ref.TARGET_GAPS, ["record_id", "scenario"]),
+    ("time_series_panel", ref.DENSE_PANEL, ["entity_code", "observation_date", "indicator_code"]),
+    ("prepare_analysis_dataset", ref.ANALYSIS_READY, ["record_id"]),
+    ("association_matrix", ref.EVENT_ASSOCIATIONS, ["event_entity", "event_name", "event_category", "indicator_code"]),
+    ("match_evidence", ref.EVIDENCE_MATCHES, ["event_id", "indicator_code"]),
+    ("merge_impact_params", ref.CURRENT_PARAMETERS, ["key"]),
+    ("event_impact_lookup", ref.PAIR_PARAMETER_LOOKUP, ["pair_id"]),
+    ("adoption_panel_forecast", ref.NATION_ADOPTION_FORECAST, ["entity", "indicator_code", "year"]),
 ]
 
 
