@@ -45,6 +45,31 @@ def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     ])
 
 
+def read_raw_records_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records from CSV files with a header, read with the declared schema.
+
+    The header is checked first (a small read of the first line of each file),
+    so a missing required column is an error.  Quoted fields may span lines;
+    an unquoted empty field is null, a quoted one the empty string.
+    """
+    header = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
+    check_required_columns(header.columns)
+    present = set(header.columns)
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    text = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
+    raw = (spark.read.schema(text).option("header", "true").option("multiLine", "true").option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("nullValue", "\u0001").option("emptyValue", "").option("enforceSchema", "false").csv(path))
+    # Numbers and times are cast after reading, so a malformed one becomes null instead of failing the file.
+    return raw.select([
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        if f.dataType != T.StringType() else
+        (F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in RAW_RECORDS.fields
+    ])
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of a data folder."""
     return read_raw_records(spark, table_path(data_dir, "records"))

@@ -71,3 +71,11 @@ def test_job_matches_sql(spark, folder, name, sql, keys):
     result = getattr(jobs, name)(spark, folder)
     problems = rows_equal(result, duck(folder), sql, keys)
     assert not problems, "\n".join(problems)
+
+
+def test_csv_export_round_trip_is_exact(spark, folder):
+    from adoptcast.sources import records as src, tables
+    back = jobs.export_records_csv(spark, folder)
+    want = src.clean_records(tables.records(spark, folder)).select(*back.columns)
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

@@ -146,8 +146,8 @@ def test_sample_is_exact_and_repeatable(spark):
 
 
 def test_csv_round_trip(spark):
-    text = 'quote " comma, line\nbreak é ' + "x" * 5000
-    rows = [dict(record_id="1", record_type="observation", indicator=text, source_name="", event_name=None,
+    text = '  quote " comma, line\nbreak é ' + "x" * 5000 + " "
+    rows = [dict(record_id="1", record_type="observation", indicator=text, source_name="", event_name=" padded ",
                  value_numeric=1.5, observation_date="2020-02-29",
                  ingested_at=dt.datetime(2026, 1, 2, 3, 4, 5, 678901))]
     df = clean_rows(spark, rows)
@@ -165,3 +165,22 @@ def test_extract_series_needs_two_points(spark):
             dict(record_id="c", record_type="observation", entity_code="E", indicator_code="D",
                  observation_date="2020-01-01", value_numeric=2.0)]
     assert sorted(r.record_id for r in rec.extract_series(clean_rows(spark, rows)).collect()) == ["a", "b"]
+
+
+def test_raw_records_round_trip_through_csv(spark):
+    from adoptcast.sources import tables
+    rows = [dict(record_id="A", record_type=" Observation", indicator="Name, with comma\nand a line", value_numeric=1.25,
+                 observation_date="2020-02-29", notes='say "hi"', ingested_at=dt.datetime(2026, 1, 2, 3, 4, 5)),
+            dict(record_id="B", record_type=None, indicator="", value_numeric=None, observation_date="n/a")]
+    raw = raw_frame(spark, rows)
+    folder = run_folder(spark, "test_raw_csv")
+    raw.write.option("header", "true").option("escape", '"').option("nullValue", "").option("emptyValue", '""') \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(folder)
+    back = tables.read_raw_records_csv(spark, folder)
+    assert sorted(back.collect()) == sorted(raw.collect())
+    no_type = raw.drop("indicator_code")
+    bad = run_folder(spark, "test_raw_csv_bad")
+    no_type.write.option("header", "true").csv(bad)
+    with pytest.raises(ValueError):
+        tables.read_raw_records_csv(spark, bad)
