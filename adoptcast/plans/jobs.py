@@ -440,11 +440,13 @@ def composite_by_year(spark, data_dir):
 
 
 def moving_average(spark, data_dir):
-    return impact.moving_average(Inputs(spark, data_dir).composite)
+    return _cols(impact.moving_average(Inputs(spark, data_dir).composite),
+                 "entity_code indicator_code month_index month_end total moving_average")
 
 
 def cumulative_impact(spark, data_dir):
-    return impact.cumulative_impact(Inputs(spark, data_dir).composite)
+    return _cols(impact.cumulative_impact(Inputs(spark, data_dir).composite),
+                 "entity_code indicator_code month_index month_end total cumulative")
 
 
 def sensitivity_grid(spark, data_dir):

@@ -804,3 +804,181 @@ f AS (
 SELECT entity_code AS entity, indicator_code, year(month_end)::INTEGER AS year, model_type,
        avg(base) AS mean, min(base) AS min, max(base) AS max
 FROM f GROUP BY 1, 2, 3, 4"""
+
+# ---------------------------------------------------------------- further derived jobs
+
+_FITS = """
+fits AS (
+  SELECT c.entity_code, c.indicator_code, c.n, c.first_date, c.dates, c.nonpos, c.gn, c.gdates,
+    c.la, c.lb, c.ea, c.eb, c.ga, c.gb, e.lrmse, e.lmae, e.ermse, e.emae, e.grmse, e.gmae,
+    CASE WHEN c.n >= 3 AND c.dates >= 2 THEN 'ok' ELSE 'insufficient data' END AS lstatus,
+    CASE WHEN NOT (c.n >= 3 AND c.dates >= 2) THEN 'insufficient data' WHEN c.nonpos > 0 THEN 'non-positive values'
+         ELSE 'ok' END AS estatus,
+    c.n >= 3 AND c.dates >= 2 AND c.gn >= 2 AND c.gdates >= 2 AS is_logistic
+  FROM coef c JOIN errs e USING (entity_code, indicator_code)
+), moments AS (
+  SELECT entity_code, indicator_code, regr_r2(lv, t) AS er2, regr_sxx(lv, t) AS esxx, regr_syy(lv, t) AS esyy,
+         regr_sxy(lv, t) AS esxy, regr_sxx(gv, t) AS gsxx, regr_syy(gv, t) AS gsyy, regr_sxy(gv, t) AS gsxy,
+         regr_sxx(v, t) AS lsxx, regr_syy(v, t) AS lsyy, regr_sxy(v, t) AS lsxy
+  FROM tt GROUP BY 1, 2
+)"""
+
+EXPONENTIAL_TRENDS = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES, _TRENDS, _FITS) + """
+SELECT f.entity_code, f.indicator_code, f.estatus AS status, f.n, f.first_date,
+  CASE WHEN f.estatus = 'ok' THEN exp(f.ea) END AS a, CASE WHEN f.estatus = 'ok' THEN f.eb END AS b,
+  CASE WHEN f.estatus = 'ok' AND m.esyy > 0 THEN m.esxy * m.esxy / (m.esxx * m.esyy) END AS r_squared,
+  CASE WHEN f.estatus = 'ok' THEN sqrt(greatest(0, 1 - coalesce(CASE WHEN m.esyy > 0 THEN m.esxy * m.esxy /
+       (m.esxx * m.esyy) END, 0)) * m.esyy / m.esxx / (f.n - 2)) END AS std_err,
+  CASE WHEN f.estatus = 'ok' THEN f.ermse END AS rmse, CASE WHEN f.estatus = 'ok' THEN f.emae END AS mae,
+  CASE WHEN f.estatus = 'ok' THEN (exp(f.eb) - 1) * 100 END AS annual_growth_rate
+FROM fits f JOIN moments m USING (entity_code, indicator_code)"""
+
+LOGISTIC_TRENDS = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES, _TRENDS, _FITS) + """
+, k AS (
+  SELECT f.*, m.*, -f.gb AS kk, CASE WHEN f.gb <> 0 THEN f.ga / -f.gb ELSE 0 END AS t0 FROM fits f
+  JOIN moments m USING (entity_code, indicator_code)
+)
+SELECT entity_code, indicator_code, lstatus AS status,
+  CASE WHEN is_logistic THEN 'logistic' ELSE 'linear' END AS model_type, n, first_date,
+  CASE WHEN is_logistic THEN kk END AS k, CASE WHEN is_logistic THEN t0 END AS t0,
+  CASE WHEN is_logistic THEN (first_date + to_days(trunc(t0 * 365.25)::INTEGER))::DATE END AS inflection_date,
+  CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN
+       CASE WHEN gsyy > 0 THEN gsxy * gsxy / (gsxx * gsyy) END
+       ELSE CASE WHEN lsyy > 0 THEN lsxy * lsxy / (lsxx * lsyy) END END AS r_squared,
+  CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN grmse ELSE lrmse END AS rmse,
+  CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN gmae ELSE lmae END AS mae,
+  CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN 0.0 ELSE lb END AS annual_growth_rate
+FROM k"""
+
+TREND_RESIDUALS = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES, _TRENDS, _FITS) + """
+, r AS (
+  SELECT x.record_id, x.entity_code, x.indicator_code, 'linear' AS model_type, x.observation_date, x.v,
+         f.la + f.lb * x.t AS fitted FROM tt x JOIN fits f USING (entity_code, indicator_code) WHERE f.lstatus = 'ok'
+  UNION ALL
+  SELECT x.record_id, x.entity_code, x.indicator_code, 'exponential', x.observation_date, x.v, exp(f.ea + f.eb * x.t)
+  FROM tt x JOIN fits f USING (entity_code, indicator_code) WHERE f.estatus = 'ok'
+  UNION ALL
+  SELECT x.record_id, x.entity_code, x.indicator_code, 'logistic', x.observation_date, x.v,
+         100 / (1 + exp(f.gb * (x.t - CASE WHEN f.gb <> 0 THEN f.ga / -f.gb ELSE 0 END)))
+  FROM tt x JOIN fits f USING (entity_code, indicator_code) WHERE f.is_logistic
+)
+SELECT record_id, entity_code, indicator_code, model_type, observation_date, v AS value_numeric, fitted,
+       v - fitted AS residual FROM r"""
+
+FORECAST_ROLLUPS = _FORECAST + """
+SELECT entity_code, indicator_code, year(month_end)::INTEGER AS year, quarter(month_end)::INTEGER AS quarter,
+       avg(forecast) AS mean, min(forecast) AS min, max(forecast) AS max
+FROM fc GROUP BY GROUPING SETS ((entity_code, indicator_code, year(month_end)),
+                                (entity_code, indicator_code, year(month_end), quarter(month_end)))"""
+
+INTERVAL_WIDTHS = _FORECAST + """
+SELECT entity_code, indicator_code, year(month_end)::INTEGER AS year, avg(forecast) AS mean_forecast,
+  avg(lower) AS mean_lower, avg(upper) AS mean_upper, avg(upper) - avg(lower) AS width,
+  CASE WHEN avg(forecast) > 0 THEN 100 * (avg(upper) - avg(lower)) / avg(forecast) ELSE 0.0 END AS relative_width
+FROM fc GROUP BY 1, 2, 3"""
+
+GROWTH_FROM_LATEST = _FORECAST + """
+, latest AS (
+  SELECT entity_code, indicator_code, arg_max(value_numeric, (observation_date, record_id)) AS latest_value
+  FROM cleaned WHERE record_type = 'observation' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL
+    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT f.entity_code, f.indicator_code, year(f.month_end)::INTEGER AS year, avg(f.forecast) AS forecast_mean,
+       any_value(l.latest_value) AS latest_value, avg(f.forecast) - any_value(l.latest_value) AS growth
+FROM fc f JOIN latest l USING (entity_code, indicator_code) GROUP BY 1, 2, 3"""
+
+OUTLOOKS = _FORECAST + _SCENARIOS + """
+SELECT entity_code, indicator_code, avg(forecast) AS base_mean,
+  CASE WHEN avg(forecast) >= 60 THEN 'exceeds target' WHEN avg(forecast) >= 55 THEN 'approaches target'
+       ELSE 'needs intervention' END AS outlook
+FROM sfc WHERE scenario = 'base' AND year(month_end) = 2027 GROUP BY 1, 2"""
+
+EVENT_CONTRIBUTIONS = _FORECAST + """
+SELECT b.entity_code, b.indicator_code, ev.event_id, ev.event_name,
+  date_diff('day', ev.event_date, DATE '2027-12-31') / 30.44 AS months_since,
+  es.magnitude / (1 + exp(-0.5 * (date_diff('day', ev.event_date, DATE '2027-12-31') / 30.44 - es.lag_months)))
+    AS contribution
+FROM best b JOIN events_by_id ev ON ev.entity_code = b.entity_code
+JOIN estimates es ON es.event_id = ev.event_id AND es.indicator_code = b.indicator_code
+WHERE ev.event_date <= DATE '2027-12-31'"""
+
+TOP_CORRELATES = "WITH cm AS (" + PAIRWISE_CORRELATIONS + """)
+SELECT entity_code, rank::INTEGER AS rank, code_b, correlation,
+  CASE WHEN abs(correlation) > 0.7 THEN 'Strong' WHEN abs(correlation) > 0.4 THEN 'Moderate' ELSE 'Weak' END AS strength
+FROM (SELECT *, row_number() OVER (PARTITION BY entity_code ORDER BY correlation DESC, code_b) AS rank
+      FROM cm WHERE code_a = 'ACC_OWNERSHIP' AND correlation IS NOT NULL)
+WHERE rank <= 6"""
+
+STRONG_PAIRS = "WITH cm AS (" + PAIRWISE_CORRELATIONS + """)
+SELECT entity_code, code_a, code_b, correlation,
+  CASE WHEN abs(correlation) > 0.8 THEN 'Strong' ELSE 'Moderate' END AS strength,
+  CASE WHEN correlation > 0 THEN 'positive' ELSE 'negative' END AS sign
+FROM cm WHERE code_a < code_b AND abs(correlation) > 0.7"""
+
+CATALOG_VALUES = _with(CLEANED_RECORDS, _EVENTS) + """
+SELECT DISTINCT 'event_name' AS kind, event_name AS value FROM events WHERE event_name IS NOT NULL
+UNION
+SELECT DISTINCT 'indicator_code', indicator_code FROM cleaned
+WHERE record_type = 'observation' AND indicator_code IS NOT NULL"""
+
+SELECTED_OBSERVATIONS = _with(CLEANED_RECORDS) + """
+SELECT record_id, entity_code, indicator_code, observation_date, value_numeric FROM cleaned
+WHERE record_type = 'observation' AND indicator_code IS NOT NULL
+  AND (starts_with(indicator_code, 'EN_') OR starts_with(indicator_code, 'INF_'))
+  AND year(observation_date) BETWEEN 2011 AND 2025"""
+
+HISTORY_VALIDATION = BEFORE_AFTER_CHANGE.replace(
+    "\nSELECT event_id, indicator_code, status,", "\n, hist AS (SELECT event_id, indicator_code, status,", 1
+) + """)
+, rp AS (SELECT DISTINCT event_id, indicator_code FROM review_pairs),
+""" + _LINKED + """,
+t1 AS (
+  SELECT event_id, indicator_code, f.m FROM (
+    SELECT parent_id AS event_id, indicator_code, arg_min({'m': magnitude}, record_id) AS f
+    FROM linked WHERE parent_id IS NOT NULL AND indicator_code IS NOT NULL GROUP BY 1, 2)
+), priors AS (
+  SELECT ev.priority, ev.keywords, p.indicator_code, p.magnitude FROM evidence ev, unnest(ev.priors) t(p)
+), t2 AS (
+  SELECT rp.event_id, rp.indicator_code, arg_min(x.magnitude, x.priority) AS m
+  FROM rp JOIN events_by_id e ON e.event_id = rp.event_id
+  JOIN priors x ON x.indicator_code = rp.indicator_code
+   AND len(list_filter(x.keywords, lambda k: contains(lower(e.event_name), lower(k)))) > 0
+  GROUP BY 1, 2
+), est AS (
+  SELECT rp.event_id, rp.indicator_code,
+    coalesce(t1.m, t2.m, CASE rp.indicator_code WHEN 'ACC_OWNERSHIP' THEN 0.10 WHEN 'ACC_MM_ACCOUNT' THEN 0.15
+      WHEN 'USG_DIGITAL_PAYMENT' THEN 0.12 WHEN 'USG_RECEIVE_WAGES' THEN 0.08 ELSE 0.10 END) AS estimate
+  FROM rp LEFT JOIN t1 USING (event_id, indicator_code) LEFT JOIN t2 USING (event_id, indicator_code)
+)
+SELECT h.event_id, h.indicator_code, h.change AS historical, e.estimate, abs(h.change - e.estimate) AS difference,
+  CASE WHEN abs(h.change - e.estimate) / greatest(abs(h.change), 0.01) < 0.3 THEN 'good'
+       WHEN abs(h.change - e.estimate) / greatest(abs(h.change), 0.01) < 0.5 THEN 'moderate' ELSE 'poor' END
+    AS match_quality
+FROM hist h JOIN est e USING (event_id, indicator_code) WHERE h.status = 'ok'"""
+
+COMPOSITE_SUMMARIES = "WITH c AS (" + COMPOSITE_CURVES + """)
+, s AS (
+  SELECT entity_code, indicator_code, arg_max(total, month_index) AS final, max(total) AS peak, avg(total) AS mean,
+    stddev_samp(total) AS std, min(total) AS min, quantile_cont(total, 0.25) AS q25, quantile_cont(total, 0.5) AS median,
+    quantile_cont(total, 0.75) AS q75
+  FROM c GROUP BY 1, 2
+)
+SELECT s.*, (SELECT min(month_index) FROM c WHERE c.entity_code = s.entity_code
+             AND c.indicator_code = s.indicator_code AND c.total >= s.peak / 2)::INTEGER AS half_peak_index
+FROM s"""
+
+COMPOSITE_AVERAGES = "WITH c AS (" + COMPOSITE_CURVES + """)
+SELECT entity_code, indicator_code, (floor(month_index / 12) + 1)::INTEGER AS year_index, avg(total) AS mean_total
+FROM c GROUP BY 1, 2, 3"""
+
+COMPOSITE_RUNNING = "WITH c AS (" + COMPOSITE_CURVES + """)
+SELECT entity_code, indicator_code, month_index, month_end, total,
+  sum(total) OVER (PARTITION BY entity_code, indicator_code ORDER BY month_index) AS cumulative
+FROM c"""
+
+COMPOSITE_MOVING = "WITH c AS (" + COMPOSITE_CURVES + """)
+SELECT entity_code, indicator_code, month_index, month_end, total,
+  CASE WHEN month_index >= 5 THEN avg(total) OVER (PARTITION BY entity_code, indicator_code ORDER BY month_index
+       ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) END AS moving_average
+FROM c"""

@@ -53,6 +53,23 @@ CASES = [
     ("merge_impact_params", ref.CURRENT_PARAMETERS, ["key"]),
     ("event_impact_lookup", ref.PAIR_PARAMETER_LOOKUP, ["pair_id"]),
     ("adoption_panel_forecast", ref.NATION_ADOPTION_FORECAST, ["entity", "indicator_code", "year"]),
+    ("fit_exponential", ref.EXPONENTIAL_TRENDS, ["entity_code", "indicator_code"]),
+    ("fit_logistic", ref.LOGISTIC_TRENDS, ["entity_code", "indicator_code"]),
+    ("trend_residuals", ref.TREND_RESIDUALS, ["record_id", "model_type"]),
+    ("forecast_rollup", ref.FORECAST_ROLLUPS, ["entity_code", "indicator_code", "year", "quarter"]),
+    ("uncertainty_summary", ref.INTERVAL_WIDTHS, ["entity_code", "indicator_code", "year"]),
+    ("growth_from_baseline", ref.GROWTH_FROM_LATEST, ["entity_code", "indicator_code", "year"]),
+    ("target_outlook", ref.OUTLOOKS, ["entity_code", "indicator_code"]),
+    ("impact_decomposition", ref.EVENT_CONTRIBUTIONS, ["entity_code", "indicator_code", "event_id"]),
+    ("top_correlates", ref.TOP_CORRELATES, ["entity_code", "code_b"]),
+    ("strong_pairs", ref.STRONG_PAIRS, ["entity_code", "code_a", "code_b"]),
+    ("distinct_catalog", ref.CATALOG_VALUES, ["kind", "value"]),
+    ("filter_observations", ref.SELECTED_OBSERVATIONS, ["record_id"]),
+    ("validate_impacts", ref.HISTORY_VALIDATION, ["event_id", "indicator_code"]),
+    ("composite_summary", ref.COMPOSITE_SUMMARIES, ["entity_code", "indicator_code"]),
+    ("composite_by_year", ref.COMPOSITE_AVERAGES, ["entity_code", "indicator_code", "year_index"]),
+    ("cumulative_impact", ref.COMPOSITE_RUNNING, ["entity_code", "indicator_code", "month_index"]),
+    ("moving_average", ref.COMPOSITE_MOVING, ["entity_code", "indicator_code", "month_index"]),
 ]
 
 
