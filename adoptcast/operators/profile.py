@@ -290,3 +290,44 @@ def approx_reporting_entities(points: DataFrame, rsd: float = 0.01) -> DataFrame
     return points.groupBy("indicator_code", F.year("observation_date").alias("year")).agg(
         F.count(F.lit(1)).alias("points"),
         F.approx_count_distinct("entity_code", rsd).alias("entities"))
+
+
+def hierarchy_rollup(summary: DataFrame, entities: DataFrame) -> DataFrame:
+    """Latest values of district series rolled up to their region and to the national level.
+
+    ``summary`` is the per-series output of :func:`series_summary`.  Each
+    district reports to its parent region and, through the region's parent, to
+    the national entity; the hierarchy is two self-joins of ``entities`` on
+    ``parent_code``, not a recursive walk.  Per (parent, indicator): the number
+    of reporting districts, their simple mean latest value, the mean weighted
+    by adult population over districts whose population is known, the
+    population covered and the most recent date.
+    """
+    ent = entities.select("entity_code", F.lower(F.trim("level")).alias("level"), "parent_code", "adult_population")
+    districts = ent.where(F.col("level") == "district")
+    regions = ent.where(F.col("level") == "region").select(
+        F.col("entity_code").alias("region_code"), F.col("parent_code").alias("national_code"))
+    links = (districts.join(regions, districts["parent_code"] == regions["region_code"], "left")
+             .select("entity_code", "adult_population",
+                     F.array_compact(F.array(
+                         F.struct(F.col("parent_code").alias("parent"), F.lit("region").alias("parent_level")),
+                         F.when(F.col("national_code").isNotNull(),
+                                F.struct(F.col("national_code").alias("parent"),
+                                         F.lit("national").alias("parent_level"))))).alias("ups")))
+    x = (summary.select("entity_code", "indicator_code", "latest_date", "latest_value")
+         .join(links, on="entity_code", how="inner")
+         .withColumn("up", F.explode("ups"))
+         .where(F.col("up.parent").isNotNull()))
+    pop = F.col("adult_population").cast("double")
+    known = pop.isNotNull() & (pop > 0)
+    g = x.groupBy(F.col("up.parent").alias("parent_code"), F.col("up.parent_level").alias("parent_level"),
+                  "indicator_code").agg(
+        F.count(F.lit(1)).alias("districts"),
+        F.avg("latest_value").alias("mean_latest"),
+        F.sum(F.when(known, pop * F.col("latest_value"))).alias("_wsum"),
+        F.sum(F.when(known, pop)).alias("population_covered"),
+        F.max("latest_date").alias("latest_date"))
+    return (g.withColumn("weighted_latest", F.when(F.col("population_covered") > 0,
+                                                   F.col("_wsum") / F.col("population_covered")))
+            .drop("_wsum")
+            .withColumn("population_covered", F.col("population_covered").cast("long")))

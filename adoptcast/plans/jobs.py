@@ -628,6 +628,14 @@ def refresh_forecasts_incremental(spark, data_dir):
     return stream_refresh.stored_forecasts(spark, f"{state}/forecasts")
 
 
+def regional_overview(spark, data_dir):
+    """Latest district values per indicator rolled up to regions and the national level."""
+    x = Inputs(spark, data_dir, stage=False)
+    return profile.hierarchy_rollup(profile.series_summary(x.points), x.table("entities")).select(
+        "parent_code", "parent_level", "indicator_code", "districts", "mean_latest", "weighted_latest",
+        "population_covered", "latest_date")
+
+
 def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
     """Yearly adoption series per nation from orders, fitted and projected over ``years``."""
     x = Inputs(spark, data_dir, stage=False)

@@ -184,3 +184,25 @@ def test_raw_records_round_trip_through_csv(spark):
     no_type.write.option("header", "true").csv(bad)
     with pytest.raises(ValueError):
         tables.read_raw_records_csv(spark, bad)
+
+
+def test_hierarchy_rollup_by_brute_force(spark):
+    from adoptcast.operators import profile
+    # Invented hierarchy: two districts in one region, one district with unknown population.
+    ents = spark.createDataFrame(
+        [("D1", "district", "R1", 100), ("D2", "district", "R1", None), ("D3", "district", "R2", 300),
+         ("R1", "region", "N", None), ("R2", "Region ", "N", None), ("N", "national", None, None)],
+        "entity_code string, level string, parent_code string, adult_population long")
+    pts = points_frame(spark, [("D1", "C", "a", "2020-01-01", 10), ("D1", "C", "b", "2021-01-01", 20),
+                               ("D2", "C", "c", "2020-01-01", 40), ("D2", "C", "d", "2022-01-01", 30),
+                               ("D3", "C", "e", "2019-01-01", 50), ("D3", "C", "f", "2020-01-01", 60),
+                               ("X9", "C", "g", "2020-01-01", 1), ("X9", "C", "h", "2021-01-01", 2)])
+    got = {(r.parent_code, r.indicator_code): r for r in
+           profile.hierarchy_rollup(profile.series_summary(pts), ents).collect()}
+    assert set(got) == {("R1", "C"), ("R2", "C"), ("N", "C")}
+    r1 = got[("R1", "C")]
+    assert (r1.districts, r1.mean_latest, r1.weighted_latest, r1.population_covered) == (2, 25.0, 20.0, 100)
+    assert r1.latest_date == dt.date(2022, 1, 1) and r1.parent_level == "region"
+    n = got[("N", "C")]
+    assert (n.districts, n.mean_latest, n.population_covered) == (3, (20 + 30 + 60) / 3, 400)
+    assert n.weighted_latest == pytest.approx((20 * 100 + 60 * 300) / 400)
