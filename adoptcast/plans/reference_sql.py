@@ -982,3 +982,164 @@ SELECT entity_code, indicator_code, month_index, month_end, total,
   CASE WHEN month_index >= 5 THEN avg(total) OVER (PARTITION BY entity_code, indicator_code ORDER BY month_index
        ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) END AS moving_average
 FROM c"""
+
+# ---------------------------------------------------------------- record-level selections
+
+STANDARD_NAMES = _with(CLEANED_RECORDS) + """
+SELECT record_id,
+  regexp_replace(regexp_replace(indicator, '[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{3000}]+', ' ', 'g'), '^ | $', '', 'g')
+    AS indicator,
+  CASE WHEN upper(indicator_code) LIKE 'ACC\\_%' ESCAPE '\\' THEN 'access'
+       WHEN upper(indicator_code) LIKE 'USG\\_%' ESCAPE '\\' THEN 'usage'
+       WHEN upper(indicator_code) LIKE 'EN\\_%' ESCAPE '\\' THEN 'enabler'
+       WHEN upper(indicator_code) LIKE 'INF\\_%' ESCAPE '\\' THEN 'infrastructure' ELSE 'other' END
+    AS indicator_category
+FROM cleaned"""
+
+COMPLETE_RECORDS = _with(CLEANED_RECORDS) + """
+SELECT record_id, record_type, entity_code, indicator_code, value_numeric, observation_date FROM cleaned
+WHERE indicator_code IS NOT NULL AND value_numeric IS NOT NULL AND observation_date IS NOT NULL"""
+
+EVENT_RECORDS = _with(CLEANED_RECORDS) + """
+SELECT record_id, record_type, entity_code, ingested_at FROM cleaned WHERE record_type = 'event'"""
+
+ACCESS_PILLAR_RECORDS = _with(CLEANED_RECORDS) + """
+SELECT record_id, record_type, entity_code, pillar, indicator_code FROM cleaned WHERE pillar = 'access'"""
+
+OWNERSHIP_RECORDS = _with(CLEANED_RECORDS) + """
+SELECT record_id, record_type, entity_code, value_numeric, observation_date FROM cleaned
+WHERE indicator_code = 'ACC_OWNERSHIP'"""
+
+FIRST_EVENT_RECORDS = _with(CLEANED_RECORDS) + """
+SELECT record_id, record_type, entity_code, indicator_code FROM cleaned WHERE record_type = 'event'
+ORDER BY record_id LIMIT 10"""
+
+CALENDAR_PARTS = _with(CLEANED_RECORDS) + """
+SELECT record_id, observation_date, year(observation_date)::INTEGER AS year, month(observation_date)::INTEGER AS month,
+       quarter(observation_date)::INTEGER AS quarter FROM cleaned"""
+
+YEARLY_PANEL = _with(CLEANED_RECORDS, _POINTS) + """
+SELECT entity_code, year(observation_date)::INTEGER AS year,
+  avg(value_numeric) FILTER (WHERE indicator_code = 'ACC_OWNERSHIP') AS ACC_OWNERSHIP,
+  avg(value_numeric) FILTER (WHERE indicator_code = 'ACC_MM_ACCOUNT') AS ACC_MM_ACCOUNT,
+  avg(value_numeric) FILTER (WHERE indicator_code = 'USG_DIGITAL_PAYMENT') AS USG_DIGITAL_PAYMENT,
+  avg(value_numeric) FILTER (WHERE indicator_code = 'EN_SMARTPHONE') AS EN_SMARTPHONE,
+  avg(value_numeric) FILTER (WHERE indicator_code = 'INF_AGENTS') AS INF_AGENTS
+FROM points
+WHERE indicator_code IN ('ACC_OWNERSHIP', 'ACC_MM_ACCOUNT', 'USG_DIGITAL_PAYMENT', 'EN_SMARTPHONE', 'INF_AGENTS')
+GROUP BY 1, 2"""
+
+FLAT_EVIDENCE = """
+SELECT ev.category, ev.priority, p.indicator_code, p.magnitude, p.lag_months, p.description, ev.peer_contexts,
+       ev.sources
+FROM evidence ev, unnest(ev.priors) t(p)"""
+
+ESTIMATE_MATRIX = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + """
+SELECT e.event_id, e.entity_code, e.event_name,
+  max(es.magnitude) FILTER (WHERE es.indicator_code = 'ACC_OWNERSHIP') AS ACC_OWNERSHIP,
+  max(es.magnitude) FILTER (WHERE es.indicator_code = 'ACC_MM_ACCOUNT') AS ACC_MM_ACCOUNT,
+  max(es.magnitude) FILTER (WHERE es.indicator_code = 'USG_DIGITAL_PAYMENT') AS USG_DIGITAL_PAYMENT,
+  max(es.magnitude) FILTER (WHERE es.indicator_code = 'USG_RECEIVE_WAGES') AS USG_RECEIVE_WAGES
+FROM events_by_id e JOIN estimates es ON es.event_id = e.event_id GROUP BY 1, 2, 3"""
+
+RESPONSE_CURVES = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + """
+SELECT es.event_id, es.indicator_code, s.shape, t.t::INTEGER AS t,
+  CASE s.shape
+    WHEN 'sigmoid' THEN es.magnitude / (1 + exp(-0.5 * (t.t - es.lag_months)))
+    WHEN 'linear' THEN CASE WHEN es.lag_months <= 0 OR t.t >= es.lag_months THEN es.magnitude
+                            ELSE es.magnitude * t.t / es.lag_months END
+    WHEN 'exponential' THEN CASE WHEN es.lag_months <= 0 THEN es.magnitude
+                                 ELSE es.magnitude * (1 - exp(-3.0 * t.t / es.lag_months)) END
+    ELSE es.magnitude END AS effect
+FROM estimates es, (VALUES ('sigmoid'), ('linear'), ('exponential'), ('immediate')) s(shape), range(37) t(t)"""
+
+SENSITIVITY_CELLS = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + """
+, f AS (SELECT * FROM (VALUES (0.5), (1.0), (1.5), (2.0)) v(f))
+SELECT es.event_id, es.indicator_code, mf.f AS magnitude_factor, lf.f AS lag_factor,
+  es.magnitude * mf.f / (1 + exp(-0.5 * (24 - es.lag_months * lf.f))) AS effect,
+  es.magnitude * mf.f / (1 + exp(-0.5 * (24 - es.lag_months * lf.f)))
+    - es.magnitude / (1 + exp(-0.5 * (24 - es.lag_months))) AS variation_from_base
+FROM estimates es, f mf, f lf"""
+
+SCENARIO_PARAMETERS = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + """
+SELECT es.event_id, es.indicator_code, s.scenario, es.magnitude * s.mf AS magnitude, es.lag_months * s.lf AS lag_months,
+       s.inc AS include_events
+FROM estimates es, (VALUES ('optimistic', 1.25, 0.75, true), ('base', 1.0, 1.0, true),
+                           ('pessimistic', 0.75, 1.25, false)) s(scenario, mf, lf, inc)"""
+
+INTERVAL_BANDS = _FORECAST + """
+SELECT entity_code, indicator_code, month_end, 1.959964 * rmse / sqrt(n) AS margin, lower, upper FROM fc"""
+
+TREND_PROJECTIONS = _FORECAST + """
+SELECT entity_code, indicator_code, month_end, model_type, base FROM base"""
+
+STORED_ESTIMATES = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + """
+SELECT entity_code, event_id, indicator_code, event_id || '_' || indicator_code AS key, magnitude, lag_months,
+       'sigmoid' AS function_type, confidence FROM estimates"""
+
+QUALITY_PROFILE = "WITH p AS (" + ANALYSIS_READY + """)
+, cols AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE record_id IS NULL) AS c1, count(*) FILTER (WHERE record_type IS NULL) AS c2,
+    count(*) FILTER (WHERE entity_code IS NULL) AS c3, count(*) FILTER (WHERE indicator_code IS NULL) AS c4,
+    count(*) FILTER (WHERE indicator IS NULL) AS c5, count(*) FILTER (WHERE indicator_category IS NULL) AS c6,
+    count(*) FILTER (WHERE observation_date IS NULL) AS c7, count(*) FILTER (WHERE value_numeric IS NULL) AS c8,
+    count(*) FILTER (WHERE value_normalized IS NULL) AS c9, count(*) FILTER (WHERE confidence IS NULL) AS c10,
+    count(*) FILTER (WHERE year IS NULL) AS c11, count(*) FILTER (WHERE month IS NULL) AS c12,
+    count(*) FILTER (WHERE quarter IS NULL) AS c13
+  FROM p
+), nulls AS (
+  SELECT * FROM (VALUES ('record_id', 1), ('record_type', 2), ('entity_code', 3), ('indicator_code', 4),
+    ('indicator', 5), ('indicator_category', 6), ('observation_date', 7), ('value_numeric', 8),
+    ('value_normalized', 9), ('confidence', 10), ('year', 11), ('month', 12), ('quarter', 13)) v(column_name, i)
+), counted AS (
+  SELECT n.column_name, [c.c1, c.c2, c.c3, c.c4, c.c5, c.c6, c.c7, c.c8, c.c9, c.c10, c.c11, c.c12, c.c13][n.i] AS k,
+         c.n FROM nulls n, cols c
+), numeric AS (
+  SELECT 'value_numeric' AS column_name, min(value_numeric) AS mn, max(value_numeric) AS mx,
+         avg(value_numeric) AS me, stddev_samp(value_numeric) AS sd FROM p
+  UNION ALL SELECT 'value_normalized', min(value_normalized), max(value_normalized), avg(value_normalized),
+         stddev_samp(value_normalized) FROM p
+  UNION ALL SELECT 'year', min(year), max(year), avg(year), stddev_samp(year) FROM p
+  UNION ALL SELECT 'month', min(month), max(month), avg(month), stddev_samp(month) FROM p
+  UNION ALL SELECT 'quarter', min(quarter), max(quarter), avg(quarter), stddev_samp(quarter) FROM p
+)
+SELECT '*' AS column_name, 'rows' AS metric, n::DOUBLE AS value FROM cols
+UNION ALL SELECT column_name, 'null_count', k::DOUBLE FROM counted
+UNION ALL SELECT column_name, 'null_pct', round_even(100.0 * k / n, 2) FROM counted
+UNION ALL SELECT column_name, 'min', mn::DOUBLE FROM numeric
+UNION ALL SELECT column_name, 'max', mx::DOUBLE FROM numeric
+UNION ALL SELECT column_name, 'mean', me FROM numeric
+UNION ALL SELECT column_name, 'std', sd FROM numeric
+UNION ALL SELECT 'confidence', 'share:' || confidence,
+  round_even(100.0 * count(*) / sum(count(*)) OVER (), 2) FROM p WHERE confidence IS NOT NULL GROUP BY confidence"""
+
+SERIES_OVERVIEW = _FORECAST + _SCENARIOS + """
+, pts AS (
+  SELECT * FROM cleaned WHERE record_type = 'observation' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL
+    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL
+), summ AS (
+  SELECT entity_code, indicator_code, count(*) AS points,
+    arg_max(observation_date, (observation_date, record_id)) AS latest_date,
+    arg_max(value_numeric, (observation_date, record_id)) AS latest_value,
+    arg_min(observation_date, (observation_date, record_id)) AS first_date,
+    arg_min(value_numeric, (observation_date, record_id)) AS first_value
+  FROM pts GROUP BY 1, 2 HAVING count(*) >= 2
+), y27 AS (
+  SELECT entity_code, indicator_code, avg(forecast) FILTER (WHERE scenario = 'base') AS base_2027,
+    avg(forecast) FILTER (WHERE scenario = 'optimistic') - avg(forecast) FILTER (WHERE scenario = 'pessimistic')
+      AS spread_2027
+  FROM sfc WHERE year(month_end) = 2027 GROUP BY 1, 2
+), ms AS (
+  SELECT entity_code, indicator_code, count(DISTINCT l.level) AS milestones_reached
+  FROM fc, (VALUES (50), (60), (70), (80)) l(level) WHERE forecast >= l.level GROUP BY 1, 2
+)
+SELECT s.entity_code, s.indicator_code, s.points, s.latest_date, s.latest_value,
+  CASE WHEN s.latest_date = s.first_date THEN 0.0
+       ELSE (s.latest_value - s.first_value) / (date_diff('day', s.first_date, s.latest_date) / 365.25) END
+    AS annual_growth,
+  b.model_type, b.rmse, y.base_2027, y.spread_2027, coalesce(m.milestones_reached, 0) AS milestones_reached,
+  CASE WHEN y.base_2027 IS NULL THEN NULL WHEN y.base_2027 >= 60 THEN 'exceeds target'
+       WHEN y.base_2027 >= 55 THEN 'approaches target' ELSE 'needs intervention' END AS outlook
+FROM summ s LEFT JOIN best b USING (entity_code, indicator_code)
+LEFT JOIN y27 y USING (entity_code, indicator_code) LEFT JOIN ms m USING (entity_code, indicator_code)"""

@@ -70,6 +70,24 @@ CASES = [
     ("composite_by_year", ref.COMPOSITE_AVERAGES, ["entity_code", "indicator_code", "year_index"]),
     ("cumulative_impact", ref.COMPOSITE_RUNNING, ["entity_code", "indicator_code", "month_index"]),
     ("moving_average", ref.COMPOSITE_MOVING, ["entity_code", "indicator_code", "month_index"]),
+    ("standardize_indicators", ref.STANDARD_NAMES, ["record_id"]),
+    ("drop_incomplete", ref.COMPLETE_RECORDS, ["record_id"]),
+    ("records_of_type", ref.EVENT_RECORDS, ["record_id"]),
+    ("filter_by_pillar", ref.ACCESS_PILLAR_RECORDS, ["record_id"]),
+    ("filter_by_indicator", ref.OWNERSHIP_RECORDS, ["record_id"]),
+    ("preview_records", ref.FIRST_EVENT_RECORDS, ["record_id"]),
+    ("calendar_features", ref.CALENDAR_PARTS, ["record_id"]),
+    ("indicator_pivot", ref.YEARLY_PANEL, ["entity_code", "year"]),
+    ("comparable_evidence", ref.FLAT_EVIDENCE, ["category", "indicator_code"]),
+    ("impact_estimate_matrix", ref.ESTIMATE_MATRIX, ["event_id"]),
+    ("impact_curves", ref.RESPONSE_CURVES, ["event_id", "indicator_code", "shape", "t"]),
+    ("sensitivity_grid", ref.SENSITIVITY_CELLS, ["event_id", "indicator_code", "magnitude_factor", "lag_factor"]),
+    ("scenario_parameters", ref.SCENARIO_PARAMETERS, ["event_id", "indicator_code", "scenario"]),
+    ("confidence_intervals", ref.INTERVAL_BANDS, ["entity_code", "indicator_code", "month_end"]),
+    ("base_forecast", ref.TREND_PROJECTIONS, ["entity_code", "indicator_code", "month_end"]),
+    ("build_impact_parameters", ref.STORED_ESTIMATES, ["event_id", "indicator_code"]),
+    ("data_quality_report", ref.QUALITY_PROFILE, ["column_name", "metric"]),
+    ("series_overview", ref.SERIES_OVERVIEW, ["entity_code", "indicator_code"]),
 ]
 
 
