@@ -1143,3 +1143,11 @@ SELECT s.entity_code, s.indicator_code, s.points, s.latest_date, s.latest_value,
        WHEN y.base_2027 >= 55 THEN 'approaches target' ELSE 'needs intervention' END AS outlook
 FROM summ s LEFT JOIN best b USING (entity_code, indicator_code)
 LEFT JOIN y27 y USING (entity_code, indicator_code) LEFT JOIN ms m USING (entity_code, indicator_code)"""
+
+RECORDS_WITH_PEERS = """
+SELECT record_id, record_type, entity_code, indicator_code, value_numeric, observation_date, source_name, ingested_at
+FROM records
+UNION ALL
+SELECT 'PEER_' || figure_id, 'observation', entity_code, indicator_code, benchmark_value,
+       printf('%04d-12-31', reference_year), benchmark_source, NULL::TIMESTAMPTZ
+FROM peer_figures"""

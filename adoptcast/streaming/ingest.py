@@ -82,6 +82,12 @@ def _all_rows(spark: SparkSession, table_path: str) -> DataFrame:
     return out
 
 
+def logged_versions(spark: SparkSession, table_path: str, record_ids: DataFrame) -> DataFrame:
+    """Every logged valid version of the given record ids (all batches and the snapshot)."""
+    rows = _all_rows(spark, table_path).where(F.col("reason").isNull())
+    return rows.join(record_ids.select("record_id"), on="record_id", how="left_semi").select(*CLEAN_COLUMNS)
+
+
 def current_records(spark: SparkSession, table_path: str) -> DataFrame:
     """The curated table as of the last committed batch: latest valid delivery per record_id."""
     latest = latest_per_record(_all_rows(spark, table_path))

@@ -2,11 +2,14 @@
 
 Runs as the ``on_batch`` step of the ingestion stream.  For each micro-batch:
 
-1. the batch's valid rows name the affected keys: an observation or target
-   touches its series ``(entity_code, indicator_code)``; an event or impact
-   link touches every series of its entity (``indicator_code`` null);
-2. the series of the affected entities are re-forecast from the current
-   curated table (only those entities are read past the semi-join);
+1. the batch's valid rows, and every logged version of the same records, name
+   the affected keys: an observation or target touches its series
+   ``(entity_code, indicator_code)``; an event or impact link touches every
+   series of its entity and of the entity of the event it names
+   (``indicator_code`` null);
+2. the affected entities' series are re-forecast from the current curated
+   table: events, links and estimates from the whole table, observations and
+   targets of the affected entities only;
 3. the new rows go to ``rows/batch_id=N`` and the affected keys to
    ``affected/batch_id=N``, both idempotent on replay.
 
@@ -23,29 +26,53 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import forecast as fc, impact, records as rec, trend
 from adoptcast.sources.records import normalize_rows
-from adoptcast.streaming.ingest import current_records, start_ingest
+from adoptcast.streaming.ingest import current_records, logged_versions, start_ingest
 
 SERIES = rec.SERIES_KEYS
 FORECAST_COLUMNS = ["entity_code", "indicator_code", "month_end", "model_type", "forecast", "lower", "upper", "error"]
 
 
-def affected_keys(batch: DataFrame) -> DataFrame:
-    """(entity_code, indicator_code or null for the whole entity) touched by a raw batch."""
-    rows = normalize_rows(batch).where(F.col("reason").isNull() & F.col("entity_code").isNotNull())
-    rt = F.col("record_type")
-    code = F.when(rt.isin("observation", "target"), F.col("indicator_code"))
-    keep = rt.isin("event", "impact_link") | (rt.isin("observation", "target") & F.col("indicator_code").isNotNull())
-    return rows.where(keep).select("entity_code", code.alias("indicator_code")).distinct()
-
+def affected_keys(changed: DataFrame, versions: DataFrame, events_by_id: DataFrame) -> DataFrame:
+    """(entity_code, indicator_code or null for the whole entity) touched by changed records.
 
-def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_YEARS) -> DataFrame:
-    """Forecast rows of every target series in ``cleaned`` (error row when it cannot be fitted)."""
+    ``changed`` holds the batch's valid rows and ``versions`` every logged
+    version of the same record ids, so a record that moved between series or
+    entities touches both.  An observation or target touches its series; an
+    event or link touches its entity and the entity of the event it names.
+    """
+    rows = changed.select("record_type", "entity_code", "indicator_code", "event_id", "parent_id").unionByName(
+        versions.select("record_type", "entity_code", "indicator_code", "event_id", "parent_id"))
+    rt = F.col("record_type")
+    series = (rows.where(rt.isin("observation", "target") & F.col("entity_code").isNotNull()
+                         & F.col("indicator_code").isNotNull())
+              .select("entity_code", "indicator_code"))
+    own = rows.where(rt.isin("event", "impact_link") & F.col("entity_code").isNotNull()).select(
+        "entity_code", F.lit(None).cast("string").alias("indicator_code"))
+    ids = rows.where(rt.isin("event", "impact_link")).select(
+        F.coalesce(F.when(rt == "event", F.col("event_id")), F.col("parent_id")).alias("event_id")).where(
+        F.col("event_id").isNotNull())
+    named = (events_by_id.where(F.col("entity_code").isNotNull()).join(ids, on="event_id", how="left_semi")
+             .select("entity_code", F.lit(None).cast("string").alias("indicator_code")))
+    return series.unionByName(own).unionByName(named).distinct()
+
+
+def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_YEARS,
+                     entities: DataFrame | None = None) -> DataFrame:
+    """Forecast rows of every target series (error row when it cannot be fitted).
+
+    Events, links and estimates always come from the whole of ``cleaned``;
+    with ``entities``, only those entities' observations and targets are
+    fitted and forecast.
+    """
     events = rec.events_by_id(rec.resolve_events(cleaned))
     linked = impact.link_events(cleaned, events)
     estimates = impact.estimate_impacts(events, linked, evidence)
-    best = trend.select_best_trend(trend.fit_all(rec.observation_points(cleaned)))
+    facts = cleaned.where(F.col("record_type").isin("observation", "target"))
+    if entities is not None:
+        facts = facts.join(entities, on="entity_code", how="left_semi")
+    best = trend.select_best_trend(trend.fit_all(rec.observation_points(facts)))
     forecast = fc.generate_forecast(best, events, estimates, years)
-    targets = (cleaned.where(F.col("record_type") == "target")
+    targets = (facts.where(F.col("record_type") == "target")
                .dropna(subset=["entity_code", "indicator_code", "value_numeric", "observation_date"])
                .select(*SERIES).distinct())
     return fc.forecast_all(targets, forecast).select(*FORECAST_COLUMNS)
@@ -54,15 +81,18 @@ def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_Y
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, state_path: str,
                   evidence: DataFrame, years=fc.DEFAULT_YEARS) -> None:
     """Re-forecast the series touched by one batch and log the rows and touched keys."""
-    keys = affected_keys(batch).withColumn("batch_id", F.lit(int(batch_id)))
-    keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-        .parquet(f"{state_path}/affected")
-    entities = keys.select("entity_code").distinct()
-    # The touched entities' records feed several branches of the forecast plan;
-    # they are kept for the duration of this batch only.
-    current = current_records(spark, table_path).join(entities, on="entity_code", how="left_semi").persist()
+    # The current records feed several branches (events, links, facts); they are kept for this batch only.
+    current = current_records(spark, table_path).persist()
     try:
-        rows = forecast_targets(current, evidence, years)
+        changed = normalize_rows(batch).where(F.col("reason").isNull())
+        versions = logged_versions(spark, table_path, changed.select("record_id").distinct())
+        events = rec.events_by_id(rec.resolve_events(current))
+        keys = affected_keys(changed, versions, events).withColumn("batch_id", F.lit(int(batch_id)))
+        keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
+            .parquet(f"{state_path}/affected")
+        keys = spark.read.parquet(f"{state_path}/affected").where(F.col("batch_id") == int(batch_id))
+        entities = keys.select("entity_code").distinct()
+        rows = forecast_targets(current, evidence, years, entities)
         k = keys.select(F.col("entity_code").alias("_e"), F.col("indicator_code").alias("_c"))
         touched = rows.join(k, (rows["entity_code"] == k["_e"])
                             & (k["_c"].isNull() | (rows["indicator_code"] == k["_c"])), "left_semi")

@@ -88,6 +88,9 @@ CASES = [
     ("build_impact_parameters", ref.STORED_ESTIMATES, ["event_id", "indicator_code"]),
     ("data_quality_report", ref.QUALITY_PROFILE, ["column_name", "metric"]),
     ("series_overview", ref.SERIES_OVERVIEW, ["entity_code", "indicator_code"]),
+    ("append_records", ref.RECORDS_WITH_PEERS, None),
+    ("stream_ingest_records", ref.INGESTED_RECORDS, ["record_id"]),
+    ("refresh_forecasts_incremental", ref.TARGET_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
 ]
 
 
@@ -114,3 +117,34 @@ def test_csv_export_round_trip_is_exact(spark, folder):
     want = src.clean_records(tables.records(spark, folder)).select(*back.columns)
     assert back.count() == want.count()
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_approximate_quantiles_are_within_rank_tolerance(spark, folder):
+    got = {r.indicator_code: r for r in jobs.approx_indicator_quantiles(spark, folder).collect()}
+    con = duck(folder)
+    rows = con.execute("WITH " + ref.CLEANED_RECORDS.strip() + ", " + ref._POINTS.strip()
+                       + " SELECT indicator_code, list(value_numeric ORDER BY value_numeric) FROM points GROUP BY 1"
+                       ).fetchall()
+    assert set(got) == {code for code, _ in rows}
+    import math
+    for code, values in rows:
+        n, r = len(values), got[code]
+        assert r.points == n and r.min_value == values[0] and r.max_value == values[-1]
+        for q, v in ((0.25, r.q25), (0.5, r.median), (0.75, r.q75)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, f"{code} q{q}: {v} is not an observed value"
+            assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9, (code, q)
+
+
+def test_approximate_entity_counts_are_within_five_percent(spark, folder):
+    got = {(r.indicator_code, r.year): r for r in jobs.approx_reporting_entities(spark, folder).collect()}
+    con = duck(folder)
+    rows = con.execute("WITH " + ref.CLEANED_RECORDS.strip() + ", " + ref._POINTS.strip()
+                       + " SELECT indicator_code, year(observation_date), count(*), count(DISTINCT entity_code)"
+                       + " FROM points GROUP BY 1, 2").fetchall()
+    assert set(got) == {(c, y) for c, y, _, _ in rows}
+    for c, y, points, entities in rows:
+        r = got[(c, y)]
+        assert r.points == points
+        assert abs(r.entities - entities) <= 0.05 * entities

@@ -15,9 +15,7 @@ from adoptcast.sources import records as src, tables
 from adoptcast.streaming import ingest, refresh
 
 
-@pytest.fixture(scope="module")
-def landing(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+def _land(spark, folder):
     raw = tables.records(spark, folder)
     land = run_folder(spark, "test_landing")
     # Arrival files: rows grouped into four slices by ingestion time, in shuffled order of slices.
@@ -30,6 +28,19 @@ def landing(spark, data_root):
     return folder, land
 
 
+@pytest.fixture(scope="module")
+def landing(spark, data_root):
+    return _land(spark, os.path.join(data_root, "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def odd_landing(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    return _land(spark, folder)
+
+
 def _batch_files(land):
     return [f"{land}/part_{i}" for i in range(4)]
 
@@ -73,8 +84,8 @@ def test_replayed_batch_is_idempotent(spark, landing):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, landing):
-    folder, land = landing
+def test_incremental_refresh_equals_full_rebuild(spark, odd_landing):
+    folder, land = odd_landing
     state = run_folder(spark, "test_refresh")
     source = f"{state}/source"
     for i, path in enumerate(_batch_files(land)):
