@@ -647,8 +647,3 @@ def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
             .agg(F.avg("base").alias("mean"), F.min("base").alias("min"), F.max("base").alias("max"))
             .select("entity", "indicator_code", "year", "model_type", "mean", "min", "max"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "cached_property", "DataFrame", "SparkSession", "F", "adoption", "fc", "impact", "profile",
-    "rec", "series", "trend", "CLEAN_COLUMNS", "CLEAN_RECORDS", "run_folder", "src", "tables", "writers",
-    "SERIES", "Inputs", "materialize", "StorageLevel", "stream_ingest", "stream_refresh"}]

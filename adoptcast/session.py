@@ -46,15 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's reliable checkpoints at ``spark.checkpoint.dir``."""
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    except Exception:
-        pass
-
-
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return "/".join([checkpoint_root(spark), "adoptcast", *parts, uuid.uuid4().hex])

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from adoptcast.operators import records as rec, scan, series
 from adoptcast.schema import CLEAN_RECORDS, RAW_RECORDS

@@ -9,7 +9,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from adoptcast.operators import records as rec
 from adoptcast.session import run_folder
 from adoptcast.sources import records as src, tables
 from adoptcast.streaming import ingest, refresh
