@@ -290,14 +290,12 @@ def prepare_analysis_dataset(spark, data_dir):
 def data_quality_report(spark, data_dir):
     prepared = series.prepare_analysis_dataset(Inputs(spark, data_dir).cleaned)
     report = profile.data_quality_report(prepared)
-    writers.write_json_report(report, run_folder(spark, "data_quality_report"))
-    return report
+    return writers.written_json_report(spark, report, run_folder(spark, "data_quality_report"))
 
 
 def eda_summary_report(spark, data_dir):
     report = profile.eda_summary(Inputs(spark, data_dir, stage=False).cleaned)
-    writers.write_json_report(report, run_folder(spark, "eda_summary_report"))
-    return report
+    return writers.written_json_report(spark, report, run_folder(spark, "eda_summary_report"))
 
 
 # ---------------------------------------------------------------- profiles
@@ -489,8 +487,7 @@ def impact_report(spark, data_dir):
               .join(counts, on="entity_code", how="left")
               .join(assoc, on="event_id", how="left")
               .join(checks, on="event_id", how="left"))
-    writers.write_json_report(report, run_folder(spark, "impact_report"))
-    return report
+    return writers.written_json_report(spark, report, run_folder(spark, "impact_report"))
 
 
 # ---------------------------------------------------------------- trends and forecasts
@@ -596,8 +593,7 @@ def forecast_report(spark, data_dir):
     x = Inputs(spark, data_dir)
     ok = _forecast_all(x).where(F.col("error").isNull())
     report = fc.forecast_report(ok, x.scenarios, x.forecast, x.best)
-    writers.write_json_report(report, run_folder(spark, "forecast_report"))
-    return report
+    return writers.written_json_report(spark, report, run_folder(spark, "forecast_report"))
 
 
 def series_overview(spark, data_dir):

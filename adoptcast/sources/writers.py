@@ -10,6 +10,17 @@ def write_json_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def read_json_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a JSON report back with the schema it was written from."""
+    return spark.read.schema(schema).json(path)
+
+
+def written_json_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a report as JSON and return what reading it back gives."""
+    write_json_report(df, path)
+    return read_json_report(spark, path, df.schema)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:

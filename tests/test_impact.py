@@ -202,3 +202,35 @@ def test_history_is_the_same_when_a_series_is_split(spark, cleaned, parts):
     def key(r):
         return (r.event_id, r.indicator_code)
     assert sorted(whole, key=key) == sorted(split, key=key)
+
+
+def test_parameter_documents_read_back_to_the_same_rows(spark, parts):
+    from adoptcast.session import run_folder
+    from adoptcast.sources import writers
+    _, _, est = parts
+    rows = est.select("entity_code", "event_id", "indicator_code",
+                      F.concat_ws("_", "event_id", "indicator_code").alias("key"), "magnitude", "lag_months",
+                      F.lit("sigmoid").alias("function_type"), "confidence")
+    for limit in (10000, 3):  # one document per entity, then several per entity
+        folder = run_folder(spark, "test_param_docs")
+        writers.write_parameter_documents(impact.parameter_documents(rows, max_keys_per_document=limit), folder)
+        back = impact.read_impact_params(spark.read.parquet(folder))
+        cols = ["event_id", "indicator_code", "key", "magnitude", "lag_months", "function_type", "confidence"]
+        assert back.count() == rows.count()
+        assert back.select(*cols).exceptAll(rows.select(*cols)).count() == 0
+
+
+def test_unreadable_parameter_files_give_no_rows(spark):
+    # Made-up parameter files: one valid, one truncated, one empty, one with a field of the wrong kind.
+    files = spark.createDataFrame(
+        [(1, "a", '{"EV-1_ACC_X": {"magnitude": 0.2, "lag_months": 6.0, "function_type": "linear", "confidence": "low"}}'),
+         (2, "b", '{"EV-2_ACC_X": {"magnitude": 0.2, "lag'),
+         (3, "c", ""),
+         (4, "d", '{"EV-3_USG_Y": {"magnitude": "high", "function_type": "sigmoid"}, "nounderscore": {}}')],
+        "file_id long, path string, body string").withColumn("written_at", F.current_timestamp())
+    got = {(r.file_id, r.key): r for r in impact.read_impact_params(files).collect()}
+    assert set(got) == {(1, "EV-1_ACC_X"), (4, "EV-3_USG_Y"), (4, "nounderscore")}
+    assert got[(1, "EV-1_ACC_X")].indicator_code == "ACC_X" and got[(1, "EV-1_ACC_X")].lag_months == 6.0
+    assert got[(4, "EV-3_USG_Y")].magnitude is None and got[(4, "EV-3_USG_Y")].function_type == "sigmoid"
+    assert got[(4, "nounderscore")].event_id is None
+    assert sorted(r.file_id for r in impact.unreadable_param_files(files).collect()) == [2, 3]
