@@ -118,19 +118,26 @@ def confidence_intervals(base: DataFrame, best: DataFrame, z: float = Z_95) -> D
 
 def generate_forecast(best: DataFrame, events_by_id: DataFrame, estimates: DataFrame,
                       years=DEFAULT_YEARS, include_events: bool = True) -> DataFrame:
-    """Monthly forecast per series: trend, event effects, interval around the trend, last observation."""
-    base = base_forecast(best, years)
+    """Monthly forecast per series: trend, event effects, interval around the trend, last observation.
+
+    The interval margin and the last observation are per-series constants, so
+    they ride along with each series' months from the selected trend; the only
+    join is with the summed event effects, on the unique (series, month) key.
+    """
+    x = best.select(*SERIES_KEYS, "model_type", "alpha", "beta", "first_date", "last_value", "last_date",
+                    (F.lit(Z_95) * F.col("rmse") / F.sqrt("n")).alias("_margin"),
+                    F.explode(month_ends(years)).alias("month_end"))
+    t = F.datediff("month_end", "first_date") / DAYS_PER_YEAR
+    x = x.withColumn("base", predict(F.col("model_type"), F.col("alpha"), F.col("beta"), t))
     if include_events:
-        fc = apply_event_impacts(base, events_by_id, estimates, years).select(*SERIES_KEYS, "month_end", "forecast")
+        eff = event_effects(estimates.select("event_id", "indicator_code", "magnitude", "lag_months"),
+                            events_by_id, years, series=best)
+        x = _with_effects(x, eff, [*SERIES_KEYS, "month_end"])
     else:
-        fc = base.select(*SERIES_KEYS, "month_end", F.col("base").alias("forecast"))
-    ci = confidence_intervals(base, best).select(*SERIES_KEYS, "month_end", "lower", "upper")
-    last = best.select(*SERIES_KEYS, "last_value", "last_date")
-    return (base.join(fc, on=[*SERIES_KEYS, "month_end"], how="inner")
-            .join(ci, on=[*SERIES_KEYS, "month_end"], how="inner")
-            .join(last, on=SERIES_KEYS, how="inner")
-            .select(*SERIES_KEYS, "month_end", "model_type", "base", "forecast", "lower", "upper",
-                    "last_value", "last_date"))
+        x = x.withColumn("forecast", F.col("base"))
+    return x.select(*SERIES_KEYS, "month_end", "model_type", "base", "forecast",
+                    _clip(F.col("base") - F.col("_margin")).alias("lower"),
+                    _clip(F.col("base") + F.col("_margin")).alias("upper"), "last_value", "last_date")
 
 
 def forecast_rollup(forecast: DataFrame, value: str = "forecast") -> DataFrame:
