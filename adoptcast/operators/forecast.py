@@ -285,16 +285,14 @@ def target_outlook(comparison: DataFrame, final_year: int = 2027, exceed: float
 
 
 def forecast_all(target_series: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Forecast rows of every target series; a series that cannot be fitted gets one error row."""
+    """Forecast rows of every target series; a series that cannot be fitted gets one error row.
+
+    One left join from the target series: a series without forecast rows
+    comes through once with null months and values, which is its error row.
+    """
     fc = forecast.select(*SERIES_KEYS, "month_end", "model_type", "forecast", "lower", "upper")
-    done = fc.select(*SERIES_KEYS).distinct()
-    failed = (target_series.join(done, on=SERIES_KEYS, how="left_anti")
-              .select(*SERIES_KEYS, F.lit(None).cast("date").alias("month_end"),
-                      F.lit(None).cast("string").alias("model_type"), F.lit(None).cast("double").alias("forecast"),
-                      F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
-                      F.lit("insufficient data").alias("error")))
-    ok = fc.join(target_series, on=SERIES_KEYS, how="left_semi").withColumn("error", F.lit(None).cast("string"))
-    return ok.unionByName(failed)
+    x = target_series.select(*SERIES_KEYS).join(fc, on=SERIES_KEYS, how="left")
+    return x.withColumn("error", F.when(F.col("month_end").isNull(), F.lit("insufficient data")))
 
 
 def forecast_report(forecast_ok: DataFrame, scen: DataFrame, forecast: DataFrame, best: DataFrame,
