@@ -8,6 +8,7 @@ from pyspark.sql import functions as F, types as T
 from adoptcast.operators import impact, records as rec
 from tests.helpers import clean_rows
 
+# Events, links and observations made up for the test (the names are only labels).
 EVENTS = [("EV001", "Telebirr Launch", "2021-05-01", "product_launch"),
           ("EV002", "M-Pesa Launch", "2023-08-01", "product_launch"),
           ("EV003", "Interoperability", "2024-01-01", "infrastructure")]
@@ -151,6 +152,7 @@ def test_composite_worked_example(parts):
 
 
 def test_estimate_cascade_without_links(spark, evidence):
+    # Event names made up for the test; only their keywords matter.
     names = ["Telebirr Launch", "Safaricom Ethiopia License", "M-Pesa Ethiopia Launch", "EthSwitch Interoperability"]
     rows = [dict(record_id=f"E{i}", record_type="event", entity_code="E", event_id=f"EV{i}", event_name=n,
                  event_date="2022-01-01") for i, n in enumerate(names)]
