@@ -34,8 +34,17 @@ def record_counts(cleaned: DataFrame) -> DataFrame:
             .withColumn("records", F.col("records").cast("long")))
 
 
+DESCRIPTIVE_COLUMNS = ("record_type", "pillar", "confidence", "category")
+
+
 def value_distribution(cleaned: DataFrame, column: str = "confidence") -> DataFrame:
-    """Frequency and share (percent of non-null, half-even to 2 dp) of each value of a column."""
+    """Frequency and share (percent of non-null, half-even to 2 dp) of each value of a column.
+
+    ``column`` is one of the descriptive columns; their values are few, so the
+    total over the aggregated rows is a window over a handful of rows.
+    """
+    if column not in DESCRIPTIVE_COLUMNS:
+        raise ValueError(f"column must be one of {', '.join(DESCRIPTIVE_COLUMNS)}, not {column!r}")
     counts = (cleaned.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
               .agg(F.count(F.lit(1)).alias("records")))
     total = F.sum("records").over(Window.partitionBy())

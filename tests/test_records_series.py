@@ -205,3 +205,13 @@ def test_hierarchy_rollup_by_brute_force(spark):
     n = got[("N", "C")]
     assert (n.districts, n.mean_latest, n.population_covered) == (3, (20 + 30 + 60) / 3, 400)
     assert n.weighted_latest == pytest.approx((20 * 100 + 60 * 300) / 400)
+
+
+def test_value_distribution_shares_and_column_check(spark):
+    from adoptcast.operators import profile
+    rows = [dict(record_id=str(i), record_type="observation", confidence=c)
+            for i, c in enumerate(["high", "high", "low", None, "medium", "high"])]
+    got = {r.value: (r.records, r.pct) for r in profile.value_distribution(clean_rows(spark, rows)).collect()}
+    assert got == {"high": (3, 60.0), "low": (1, 20.0), "medium": (1, 20.0)}
+    with pytest.raises(ValueError):
+        profile.value_distribution(clean_rows(spark, rows), "notes")
