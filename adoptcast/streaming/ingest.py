@@ -127,17 +127,22 @@ def record_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parq
 
 def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                 available_now: bool = True, on_batch=None, recursive: bool = False):
+                 available_now: bool = True, on_batch=None, recursive: bool = False,
+                 compact_every: int | None = None):
     """Start the ingestion stream; returns the ``StreamingQuery``.
 
     ``on_batch(batch_df, batch_id)`` runs after a batch is logged (used by the
-    incremental forecast refresh).  With ``available_now`` the stream processes
+    incremental forecast refresh).  With ``compact_every`` the log is folded
+    into a snapshot after every that many batches, so readers keep scanning one
+    snapshot plus a short tail.  With ``available_now`` the stream processes
     everything present and stops; otherwise it keeps running.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, table_path)
         if on_batch is not None:
             on_batch(batch, batch_id)
+        if compact_every and (int(batch_id) + 1) % int(compact_every) == 0:
+            compact(spark, table_path)
 
     writer = (record_stream(spark, source_dir, file_glob, max_files_per_trigger, recursive).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint_path))

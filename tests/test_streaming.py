@@ -53,7 +53,8 @@ def test_stream_ingest_equals_batch_with_restart(spark, landing):
         df = spark.read.parquet(path)
         df.write.parquet(f"{source}/arrival_{i}")
     table, ckpt = f"{state}/table", f"{state}/ckpt"
-    q = ingest.start_ingest(spark, source, table, ckpt, file_glob="*.parquet", max_files_per_trigger=1, recursive=True)
+    q = ingest.start_ingest(spark, source, table, ckpt, file_glob="*.parquet", max_files_per_trigger=1, recursive=True,
+                            compact_every=3)
     q.awaitTermination()
     first = ingest.current_records(spark, table).count()
     # Replaying from the same checkpoint adds nothing new and changes nothing.
