@@ -160,15 +160,23 @@ def scenario_forecasts(best: DataFrame, events_by_id: DataFrame, estimates: Data
         *SERIES_KEYS, "scenario", "month_end", "base", "forecast")
 
 
+MAX_SCENARIO_REQUESTS = 10_000
+
+
 def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFrame, requests: DataFrame,
                     years=DEFAULT_YEARS) -> DataFrame:
     """Monthly forecasts under caller-defined scenarios (factors, events on or off, categories).
 
     Requests and events meet on an equi-join of a category key: a request lists
     its categories, or '*' for all; an event offers its category and '*'.  The
-    request table is caller configuration and is broadcast.
+    request table is caller configuration: its ids are read once (at most
+    ``MAX_SCENARIO_REQUESTS``, checked) and every base row is repeated per
+    request by exploding them as literals, so no join multiplies the base.
     """
     req = requests.select("scenario_id", "impact_factor", "lag_factor", "include_events", "categories")
+    ids = [r.scenario_id for r in req.select("scenario_id").limit(MAX_SCENARIO_REQUESTS + 1).collect()]
+    if len(ids) > MAX_SCENARIO_REQUESTS:
+        raise ValueError(f"more than {MAX_SCENARIO_REQUESTS} scenario requests")
     req_keys = (req.where(F.col("include_events"))
                 .select("scenario_id", "impact_factor", "lag_factor",
                         F.explode(F.coalesce(F.array_distinct("categories"), F.array(F.lit("*")))).alias("_cat")))
@@ -183,8 +191,9 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
                       (F.col("lag_months") * F.col("lag_factor")).alias("lag_months")))
     eff = event_effects(params, events_by_id, years, group=("scenario_id",), series=best)
     base = base_forecast(best, years)
-    ids = req.select("scenario_id", F.lit(1).alias("_all"))
-    based = base.withColumn("_all", F.lit(1)).join(F.broadcast(ids), on="_all", how="inner").drop("_all")
+    id_type = req.schema["scenario_id"].dataType
+    based = base.withColumn("scenario_id", F.explode(F.array(*[F.lit(i).cast(id_type) for i in ids])
+                                                     if ids else F.array().cast(f"array<{id_type.simpleString()}>")))
     return _with_effects(based, eff, ["scenario_id", *SERIES_KEYS, "month_end"]).select(
         "scenario_id", *SERIES_KEYS, "month_end", "base", "events_applied", "forecast")
 
