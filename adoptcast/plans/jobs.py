@@ -154,57 +154,69 @@ def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dates(spark, data_dir):
+    """Observation and event dates parsed from raw text (bad text to null) with their years, per delivered row."""
     return rec.clean_dates(Inputs(spark, data_dir, stage=False).raw)
 
 
 def standardize_indicators(spark, data_dir):
+    """Indicator names with white space squeezed and the category named by the code prefix."""
     return _cols(rec.standardize_indicators(Inputs(spark, data_dir, stage=False).cleaned), "record_id indicator indicator_category")
 
 
 def drop_incomplete(spark, data_dir):
+    """Cleaned records that have an indicator code, a value and an observation date."""
     return _cols(rec.drop_incomplete(Inputs(spark, data_dir, stage=False).cleaned),
                  "record_id record_type entity_code indicator_code value_numeric observation_date")
 
 
 def validate_codes(spark, data_dir):
+    """Values of coded fields missing from the valid code list, with counts and an example record."""
     x = Inputs(spark, data_dir, stage=False)
     return rec.validate_codes(x.cleaned, x.table("reference_codes"))
 
 
 def validate_records(spark, data_dir):
+    """Rows per missing or invalid record type as delivered; a missing required column is an error."""
     return rec.validate_records(Inputs(spark, data_dir, stage=False).raw)
 
 
 def records_of_type(spark, data_dir, record_type: str = "event"):
+    """Cleaned records of one record type."""
     return _cols(rec.records_of_type(Inputs(spark, data_dir, stage=False).cleaned, record_type),
                  "record_id record_type entity_code ingested_at")
 
 
 def filter_by_pillar(spark, data_dir, pillar: str = "access"):
+    """Cleaned records of one pillar (exact, case-sensitive match on the cleaned value)."""
     return _cols(rec.filter_by_pillar(Inputs(spark, data_dir, stage=False).cleaned, pillar),
                  "record_id record_type entity_code pillar indicator_code")
 
 
 def filter_by_indicator(spark, data_dir, indicator_code: str = "ACC_OWNERSHIP"):
+    """Cleaned records of one indicator code, whatever their record type."""
     return _cols(rec.filter_by_indicator(Inputs(spark, data_dir, stage=False).cleaned, indicator_code),
                  "record_id record_type entity_code value_numeric observation_date")
 
 
 def filter_observations(spark, data_dir, codes=(), prefixes=("EN_", "INF_"), start_year=2011, end_year=2025):
+    """Observations selected by code list or prefix and an inclusive year range."""
     return _cols(rec.filter_observations(Inputs(spark, data_dir, stage=False).cleaned, codes, prefixes, start_year, end_year),
                  "record_id entity_code indicator_code observation_date value_numeric")
 
 
 def cohort_series(spark, data_dir):
+    """Observations tagged female or male by whole words in the indicator name."""
     return _cols(rec.cohort_series(Inputs(spark, data_dir, stage=False).cleaned),
                  "record_id cohort entity_code indicator_code observation_date value_numeric")
 
 
 def resolve_events(spark, data_dir):
+    """One canonical row per event record: name and date unified across the two event layouts."""
     return Inputs(spark, data_dir, stage=False).events
 
 
 def extract_series(spark, data_dir):
+    """Points of every (entity, indicator) series with at least two usable points."""
     return Inputs(spark, data_dir, stage=False).points
 
 
@@ -219,20 +231,24 @@ def append_records(spark, data_dir):
 
 
 def preview_records(spark, data_dir, record_type: str = "event", n: int = 10):
+    """The first records of one type by record id."""
     return _cols(rec.preview_records(Inputs(spark, data_dir, stage=False).cleaned, record_type, n),
                  "record_id record_type entity_code indicator_code")
 
 
 def events_timeline(spark, data_dir):
+    """Events of each entity numbered in date order."""
     return _cols(rec.events_timeline(Inputs(spark, data_dir).events),
                  "entity_code ordinal record_id event_id event_name event_date category source_name confidence")
 
 
 def calendar_features(spark, data_dir):
+    """Year, month and quarter of each record's observation date."""
     return _cols(rec.calendar_features(Inputs(spark, data_dir, stage=False).cleaned), "record_id observation_date year month quarter")
 
 
 def sample_records(spark, data_dir, n: int = 100, seed: int = 7):
+    """An exact-size, seed-repeatable uniform sample of cleaned records without replacement."""
     return _cols(rec.sample_records(Inputs(spark, data_dir, stage=False).cleaned, n, seed),
                  "record_id record_type entity_code indicator_code")
 
@@ -250,32 +266,38 @@ def export_records_csv(spark, data_dir):
 # ---------------------------------------------------------------- series
 
 def forward_fill(spark, data_dir):
+    """Each record's value, or the latest earlier known value of its series."""
     return _cols(series.forward_fill(Inputs(spark, data_dir).cleaned),
                  "record_id entity_code indicator_code observation_date value_filled")
 
 
 def interpolate(spark, data_dir):
+    """Missing observation values filled on straight lines between known neighbours, by row position."""
     return _cols(series.interpolate(Inputs(spark, data_dir).cleaned),
                  "record_id entity_code indicator_code observation_date value_interpolated")
 
 
 def zscore(spark, data_dir):
+    """Each point standardised against its own series."""
     return _cols(series.zscore(Inputs(spark, data_dir).points),
                  "record_id entity_code indicator_code value_numeric value_normalized")
 
 
 def growth_metrics(spark, data_dir):
+    """Step change, percent change and simple annualised percent change between consecutive points."""
     return _cols(series.growth_metrics(Inputs(spark, data_dir).points),
                  "record_id entity_code indicator_code observation_date value_numeric absolute_growth growth_rate "
                  "days_between annualized_growth")
 
 
 def period_growth(spark, data_dir):
+    """Per step between points: a year-span label, values, change, yearly rate and the series' mean rate."""
     return _cols(series.period_growth(Inputs(spark, data_dir).points),
                  "record_id entity_code indicator_code period start_value end_value change annual_rate mean_annual_rate")
 
 
 def time_series_panel(spark, data_dir, codes=None):
+    """Dense per-entity panel of dates by indicators, forward then backward filled, in long form."""
     return series.time_series_panel(Inputs(spark, data_dir).points, codes)
 
 
@@ -288,12 +310,14 @@ def prepare_analysis_dataset(spark, data_dir):
 
 
 def data_quality_report(spark, data_dir):
+    """Profile of the analysis-ready table (null counts and shares, numeric ranges, confidence shares) as JSON."""
     prepared = series.prepare_analysis_dataset(Inputs(spark, data_dir).cleaned)
     report = profile.data_quality_report(prepared)
     return writers.written_json_report(spark, report, run_folder(spark, "data_quality_report"))
 
 
 def eda_summary_report(spark, data_dir):
+    """Per-entity summary (totals by type, codes, year span, mean ownership step) written as JSON."""
     report = profile.eda_summary(Inputs(spark, data_dir, stage=False).cleaned)
     return writers.written_json_report(spark, report, run_folder(spark, "eda_summary_report"))
 
@@ -301,92 +325,113 @@ def eda_summary_report(spark, data_dir):
 # ---------------------------------------------------------------- profiles
 
 def record_counts(spark, data_dir):
+    """Record counts by record type and pillar, zero-filled over the pairs seen."""
     return profile.record_counts(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def value_distribution(spark, data_dir, column: str = "confidence"):
+    """Count and share of each value of one descriptive column."""
     return profile.value_distribution(Inputs(spark, data_dir, stage=False).cleaned, column)
 
 
 def indicator_summary(spark, data_dir):
+    """Catalogue of indicator codes: first name, record types, value statistics, first sources."""
     return profile.indicator_summary(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def temporal_range(spark, data_dir):
+    """Earliest and latest date and day span of each date column, overall and per record type."""
     return profile.temporal_range(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def coverage_matrix(spark, data_dir):
+    """Non-null value counts per indicator code and year, zero-filled."""
     return profile.coverage_matrix(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def indicator_pivot(spark, data_dir, codes=profile.PANEL_CODES):
+    """Yearly mean per entity, one column per selected indicator."""
     return profile.indicator_pivot(Inputs(spark, data_dir).points, codes)
 
 
 def series_summary(spark, data_dir):
+    """Per series: points, range, first and latest value and growth."""
     return profile.series_summary(Inputs(spark, data_dir).points)
 
 
 def correlation_matrix(spark, data_dir):
+    """Pairwise-complete Pearson correlation of yearly means within each entity."""
     return Inputs(spark, data_dir).correlations
 
 
 def top_correlates(spark, data_dir, target: str = "ACC_OWNERSHIP", k: int = 6):
+    """The indicators most positively correlated with a target indicator in each entity."""
     return profile.top_correlates(Inputs(spark, data_dir).correlations, target, k)
 
 
 def strong_pairs(spark, data_dir):
+    """Strongly correlated indicator pairs within each entity, with strength and sign."""
     return profile.strong_pairs(Inputs(spark, data_dir).correlations)
 
 
 def link_summary(spark, data_dir):
+    """Impact-link counts per entity: links, affected indicators and counts by direction."""
     return profile.link_summary(Inputs(spark, data_dir, stage=False).cleaned)
 
 
 def distinct_catalog(spark, data_dir):
+    """Distinct event names and observed indicator codes."""
     x = Inputs(spark, data_dir)
     return profile.distinct_catalog(x.events, x.cleaned)
 
 
 def benchmark_gap(spark, data_dir):
+    """Each external benchmark figure against the latest value of its series."""
     x = Inputs(spark, data_dir)
     return profile.benchmark_gap(x.table("peer_figures"), x.points)
 
 
 def approx_indicator_quantiles(spark, data_dir):
+    """Per indicator: exact count and range, sketched quartiles and median."""
     return profile.approx_indicator_quantiles(Inputs(spark, data_dir).points)
 
 
 def approx_reporting_entities(spark, data_dir):
+    """Per indicator and year: exact point count and a sketched count of reporting entities."""
     return profile.approx_reporting_entities(Inputs(spark, data_dir).points)
 
 
 # ---------------------------------------------------------------- impacts
 
 def link_events(spark, data_dir):
+    """Each impact link with its parent event and defaults for orphans and missing parameters."""
     return Inputs(spark, data_dir).linked
 
 
 def association_matrix(spark, data_dir):
+    """Mean link magnitude per event and indicator, signed by the most common direction."""
     return impact.association_matrix(Inputs(spark, data_dir).linked)
 
 
 def comparable_evidence(spark, data_dir):
+    """The nested comparable-context evidence as one prior per category and indicator."""
     return impact.comparable_evidence(Inputs(spark, data_dir, stage=False).table("evidence"))
 
 
 def match_evidence(spark, data_dir):
+    """Comparable evidence matched to each event and target indicator by keywords in the event name."""
     x = Inputs(spark, data_dir)
     return impact.match_evidence(x.events_by_id, x.table("evidence"))
 
 
 def estimate_impacts(spark, data_dir, use_comparable: bool = True):
+    """Impact estimate of every event on each target indicator: direct link, evidence, or default."""
     x = Inputs(spark, data_dir)
     return impact.estimate_impacts(x.events_by_id, x.linked, x.table("evidence"), use_comparable)
 
 
 def impact_estimate_matrix(spark, data_dir):
+    """Event by indicator matrix of estimated magnitudes."""
     x = Inputs(spark, data_dir)
     return impact.impact_estimate_matrix(x.estimates, x.events_by_id)
 
@@ -400,54 +445,66 @@ def read_impact_params(spark, data_dir):
 
 
 def merge_impact_params(spark, data_dir):
+    """The current parameter store: per key, the entry of the newest file."""
     return impact.merge_impact_params(Inputs(spark, data_dir, stage=False).params)
 
 
 def event_impact_lookup(spark, data_dir):
+    """Per requested pair: event details and the newest stored parameters for it."""
     x = Inputs(spark, data_dir)
     return impact.event_impact_lookup(x.table("review_pairs"), x.events_by_id, x.params)
 
 
 def historical_impact(spark, data_dir):
+    """Observed change across each requested event: nearest points before and after, with rates."""
     return Inputs(spark, data_dir).history
 
 
 def validate_impacts(spark, data_dir):
+    """Estimated against observed change for requested pairs, graded good, moderate or poor."""
     return Inputs(spark, data_dir).validation
 
 
 def validation_metrics(spark, data_dir):
+    """Error metrics and grade counts of the impact validation."""
     return impact.validation_metrics(Inputs(spark, data_dir).validation)
 
 
 def impact_curves(spark, data_dir):
+    """Response of every estimated pair over months since its event, for each curve shape."""
     return impact.impact_curves(Inputs(spark, data_dir).estimates)
 
 
 def composite_impact(spark, data_dir, horizon: int = 36):
+    """Summed, capped sigmoid effect of each entity's events per indicator over a month grid."""
     x = Inputs(spark, data_dir)
     return impact.composite_impact(x.events_by_id, x.estimates, horizon)
 
 
 def composite_summary(spark, data_dir):
+    """Summary statistics of each composite curve, with the first month at half its peak."""
     return impact.composite_summary(Inputs(spark, data_dir).composite)
 
 
 def composite_by_year(spark, data_dir):
+    """Mean composite effect per twelve-month block."""
     return impact.composite_by_year(Inputs(spark, data_dir).composite)
 
 
 def moving_average(spark, data_dir):
+    """Trailing moving average of each composite curve."""
     return _cols(impact.moving_average(Inputs(spark, data_dir).composite),
                  "entity_code indicator_code month_index month_end total moving_average")
 
 
 def cumulative_impact(spark, data_dir):
+    """Running sum of each composite curve."""
     return _cols(impact.cumulative_impact(Inputs(spark, data_dir).composite),
                  "entity_code indicator_code month_index month_end total cumulative")
 
 
 def sensitivity_grid(spark, data_dir):
+    """Sigmoid effect at month 24 under scaled magnitude and lag, against the unscaled cell."""
     return impact.sensitivity_grid(Inputs(spark, data_dir).estimates)
 
 
@@ -493,89 +550,109 @@ def impact_report(spark, data_dir):
 # ---------------------------------------------------------------- trends and forecasts
 
 def fit_linear(spark, data_dir):
+    """Least-squares linear trend of every series."""
     return trend.fit_linear(Inputs(spark, data_dir).fits)
 
 
 def fit_exponential(spark, data_dir):
+    """Exponential trend of every series, fitted on the logarithm of its values."""
     return trend.fit_exponential(Inputs(spark, data_dir).fits)
 
 
 def fit_logistic(spark, data_dir):
+    """Logistic trend (ceiling 100) of every series, with inflection date and linear fallback."""
     return trend.fit_logistic(Inputs(spark, data_dir).fits)
 
 
 def trend_residuals(spark, data_dir):
+    """Fitted value and residual of each usable trend model at every point."""
     x = Inputs(spark, data_dir)
     return trend.trend_residuals(rec.observation_points(x.cleaned), x.fits)
 
 
 def select_best_trend(spark, data_dir):
+    """The trend model with the lowest error for each series."""
     return Inputs(spark, data_dir).best
 
 
 def base_forecast(spark, data_dir, years=fc.DEFAULT_YEARS):
+    """The selected trend at every month end of the forecast years."""
     return fc.base_forecast(Inputs(spark, data_dir).best, years)
 
 
 def apply_event_impacts(spark, data_dir):
+    """Base forecast plus the effects of every event already started, clipped where events apply."""
     x = Inputs(spark, data_dir)
     return fc.apply_event_impacts(fc.base_forecast(x.best), x.events_by_id, x.estimates)
 
 
 def confidence_intervals(spark, data_dir):
+    """Constant-width 95% band around each series' base forecast."""
     x = Inputs(spark, data_dir)
     return fc.confidence_intervals(fc.base_forecast(x.best), x.best)
 
 
 def forecast_rollup(spark, data_dir):
+    """Yearly and quarterly mean, min and max of the monthly forecasts."""
     return fc.forecast_rollup(Inputs(spark, data_dir).forecast)
 
 
 def generate_forecast(spark, data_dir):
+    """Monthly forecast per series with event effects, interval and last observation."""
     return Inputs(spark, data_dir).forecast
 
 
 def scenario_parameters(spark, data_dir):
+    """Estimated parameters scaled for the optimistic, base and pessimistic scenarios."""
     return fc.scenario_parameters(Inputs(spark, data_dir).estimates)
 
 
 def scenario_forecasts(spark, data_dir):
+    """Monthly forecasts under the three built-in scenarios from one trend fit."""
     return Inputs(spark, data_dir).scenarios
 
 
 def custom_scenario(spark, data_dir):
+    """Monthly forecasts under caller-defined scenarios from the scenario request table."""
     x = Inputs(spark, data_dir)
     return fc.custom_scenario(x.best, x.events_by_id, x.estimates, x.table("scenario_requests"))
 
 
 def scenario_comparison(spark, data_dir):
+    """Yearly scenario means side by side with spread and range label."""
     return Inputs(spark, data_dir).comparison
 
 
 def milestones(spark, data_dir):
+    """First forecast month at which each series reaches 50, 60, 70 and 80."""
     return fc.milestones(Inputs(spark, data_dir).forecast)
 
 
 def impact_decomposition(spark, data_dir, at_date: str = "2027-12-31"):
+    """Each event's own contribution to a series at a chosen future date."""
     x = Inputs(spark, data_dir)
     return fc.impact_decomposition(x.best, x.events_by_id, x.estimates, at_date)
 
 
 def uncertainty_summary(spark, data_dir):
+    """Yearly mean forecast, interval bounds and relative interval width."""
     return fc.uncertainty_summary(Inputs(spark, data_dir).forecast)
 
 
 def target_gap(spark, data_dir):
+    """Forecast against each recorded target per scenario, extended straight past the horizon."""
     x = Inputs(spark, data_dir)
     return fc.target_gap(x.targets, x.scenarios, x.best)
 
 
 def growth_from_baseline(spark, data_dir):
+    """Yearly forecast mean minus each series' latest observed value."""
     x = Inputs(spark, data_dir)
     return fc.growth_from_baseline(fc.forecast_rollup(x.forecast), profile.series_summary(x.points))
 
 
 def target_outlook(spark, data_dir):
+    """Each series' final-year base forecast classified against policy thresholds."""
     return fc.target_outlook(Inputs(spark, data_dir).comparison)
 
 
@@ -585,6 +662,7 @@ def _forecast_all(x: Inputs) -> DataFrame:
 
 
 def forecast_all(spark, data_dir):
+    """Forecasts of every series with a target; an error row for series that cannot be fitted."""
     return _forecast_all(Inputs(spark, data_dir))
 
 
@@ -597,6 +675,7 @@ def forecast_report(spark, data_dir):
 
 
 def series_overview(spark, data_dir):
+    """One overview row per series: history, trend, final-year forecast, milestones, outlook."""
     x = Inputs(spark, data_dir)
     return fc.series_overview(profile.series_summary(x.points), x.best, x.comparison, fc.milestones(x.forecast),
                               fc.target_outlook(x.comparison))
