@@ -49,3 +49,25 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20):
         size += n
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def mark_possible(rows: DataFrame, key: str, keys: DataFrame, flag: str, bits: int = 1 << 26) -> DataFrame:
+    """Add a boolean ``flag``: whether ``key`` may occur in the single column of ``keys``.
+
+    True for all that do and for few others.  The keys are marked in a bitmap of fixed size (8 MB by default),
+    which alone is broadcast.  Part large rows with it before a join that would shuffle them; the join then
+    decides exactly.  Null keys are never marked.
+    """
+    place = F.pmod(F.xxhash64(F.col(keys.columns[0])), F.lit(bits))
+    maps = (keys.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("_map"))
+            .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("_bits")))
+    placed = rows.withColumn("_place", F.pmod(F.xxhash64(key), F.lit(bits)))
+    found = placed.join(F.broadcast(maps), F.shiftright("_place", 15) == F.col("_map"), "left")
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_place % 32768 div 8 + 1 as int), 1)")), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1, F.lit(False)) & F.col(key).isNotNull()
+    return found.select(*rows.columns, held.alias(flag))
+
+
+def possible_matches(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may occur in ``keys``: all that do, and few others."""
+    return mark_possible(rows, key, keys, "_possible").where("_possible").drop("_possible")

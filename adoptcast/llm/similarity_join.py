@@ -206,7 +206,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                           spark, "band_members")
     near = materialize(classes.join(members.select("set_hash").distinct(), "set_hash", "left_semi")
                        .select("set_hash", "id", "copies", "bands"), spark, "near_classes")
-    sets = _sets(docs.join(near.select("id"), "id", "left_semi"), n)
+    sets = _sets(common.possible_matches(docs, "id", near.select("id")).join(near.select("id"), "id", "left_semi"), n)
     compared = members.join(near.join(sets, "set_hash"), "set_hash").drop("set_hash")
     found = materialize(_verified(compared, threshold, block_bytes), spark, "verified_links")
     groups = connected_groups(found.select("id", "link"))

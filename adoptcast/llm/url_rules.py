@@ -110,8 +110,8 @@ def filter_urls(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", d
     if wanted:
         held = (pages.select(F.explode(F.array_distinct(F.regexp_extract_all(F.concat(host, path, rest),
                                                                              F.lit("([A-Za-z0-9]+)")))).alias("token"))
-                .join(spark.createDataFrame([(t,) for t in wanted], "token string"), "token", "left_semi")
-                .groupBy("token").count())
+                .groupBy("token").count()
+                .join(spark.createDataFrame([(t,) for t in wanted], "token string"), "token", "left_semi"))
         counts = {r["token"]: r["count"] for r in held.collect()}
     index = spark.sparkContext.broadcast(([(r.pattern, r.action, r.site) for r in rules], counts))
     ready = []  # the index of this process, built on first use
