@@ -38,7 +38,7 @@ def sentences(text: str | None) -> list[tuple[int, int, list[bytes]]]:
             found[-1] = (found[-1][0], end, found[-1][2])
 
     def cut(pattern: re.Pattern, start: int, end: int) -> Iterator[tuple[int, int]]:
-        for m in pattern.finditer(text, start, end):
+        for m in pattern.finditer(text or "", start, end):
             yield start, m.end()
             start = m.end()
         if start < end:
