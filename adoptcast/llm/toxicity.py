@@ -182,16 +182,14 @@ def fit_weights(rows: list[tuple[int, list[int]]], n_features: int, steps: int =
     return bias, w
 
 
-def fit(docs: DataFrame, labelled: DataFrame, most_rows: int = LABELLED_ROWS):
-    """Count the language model over ``docs`` (text) and fit the classifier on ``labelled`` (id, text, toxic).
+def fit(docs: DataFrame, labelled: DataFrame):
+    """Count the language model over ``docs`` (text) and fit the classifier on ``labelled`` (text, toxic).
 
-    At most ``most_rows`` labelled documents are used, picked by a hash of their id.  Returns shared letter counts, the
-    bias and the weights by feature.  Without labels of both kinds every text scores low.
+    ``labelled`` is a sample of bounded size.  Returns shared letter counts, the bias and the weights by feature.  Without labels of both kinds every text scores low.
     """
     spark = docs.sparkSession
     letters = spark.sparkContext.broadcast(count_letters(docs))
-    sample = materialize(labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(most_rows)
-                         .repartition(16).select("text", F.col("toxic").cast("int").alias("toxic")), spark, "labelled_sample")
+    sample = materialize(labelled.select("text", F.col("toxic").cast("int").alias("toxic")), spark, "labelled_sample")
     chosen = select_features(sample, letters)
     number = {f: i for i, f in enumerate(chosen)}
     if not chosen:
@@ -236,12 +234,15 @@ def held_out(doc_id) -> F.Column:
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame, most_rows: int = LABELLED_ROWS):
-    """Fit on ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text), without the held-out documents."""
+    """Fit on ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text), without the held-out documents.
+
+    At most ``most_rows`` labels are used, picked by a hash of their id.
+    """
     known = (labels.select("doc_id", "toxic").where("toxic in (0, 1)").where(~held_out(F.col("doc_id")))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     # At most most_rows pairs of numbers, so they can be sent to every task.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").withColumnRenamed("doc_id", "id")
-    return fit(docs, labelled, most_rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    return fit(docs, labelled)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
