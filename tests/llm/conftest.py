@@ -1,0 +1,8 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_root):
+    return os.path.join(data_root, "sf0.001")
