@@ -76,10 +76,9 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     if symbols > BUCKETS:
         return _by_doubling(s)
     changes = np.flatnonzero(s[1:] != s[:-1])
-    ahead = changes[np.minimum(np.searchsorted(changes, np.arange(n)), len(changes) - 1)] + 1 if n > 1 else np.zeros(1, int)
-    smaller = s < s[ahead]
-    smaller[-1] = True
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    rises = np.append(s[changes] < s[changes + 1], True)  # a run of one symbol is smaller if a larger one follows
+    smaller = np.repeat(rises, np.diff(np.concatenate([[-1], changes, [n - 1]])))
+    leftmost = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
     if len(leftmost) < 2:
         return _induce(s, smaller, leftmost, symbols)
     rough = _induce(s, smaller, leftmost, symbols)
@@ -106,10 +105,10 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
 
 def _induce(s: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, symbols: int) -> np.ndarray:
     """Order all suffixes from the given order of the leftmost smaller ones, one bucket after another."""
-    n = len(s)
-    ends = np.cumsum(np.bincount(s, minlength=symbols))
-    heads = ends - np.bincount(s, minlength=symbols)
-    out = np.full(n, -1, np.int64)
+    n, counts = len(s), np.bincount(s, minlength=symbols)
+    ends = np.cumsum(counts)
+    heads = ends - counts
+    out = np.full(n, -1, np.int32)
     by_symbol = seeds[np.argsort(s[seeds].astype(np.uint16), kind="stable")]  # 16 bits: sorted by radix
     seed_at = np.searchsorted(s[by_symbol], np.arange(symbols + 1))
     larger_end = heads.copy()  # where the larger suffixes of each bucket end so far
@@ -164,18 +163,27 @@ def _groups(sorted_symbols: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 
 def _by_doubling(s: np.ndarray) -> np.ndarray:
-    """Suffix array of a string with a large alphabet: rank pairs of halves that double in length."""
-    n, k, rank = len(s), 1, s.astype(np.int64)
-    while True:
-        key = rank * (n + 1 + int(s.max()))
-        key[:-k] += rank[k:] + 1
+    """Suffix array of a string with a large alphabet: rank pairs of halves that double in length.
+
+    A suffix's rank is the place where its group of equals starts; only groups of several are sorted again.
+    """
+    n, k = len(s), 2
+    key = s.astype(np.int64) * (int(s.max()) + 1)
+    key[:-1] += s[1:]
+    rank, open_ = np.zeros(n, np.int64), np.arange(n)
+    while len(open_):
         order = np.argsort(key)
-        new = np.append(0, np.cumsum(np.diff(key[order]) != 0))
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        if new[-1] == n - 1 or k >= n:
-            return order
+        open_, key = open_[order], key[order]
+        at, old = np.arange(len(open_)), rank[open_]
+        start = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), at, 0))
+        new = np.append(True, key[1:] != key[:-1])
+        rank[open_] = np.maximum.accumulate(np.where(new, old + at - start, 0))
+        open_ = open_[~(new & np.append(new[1:], True))]
+        key = rank[open_] * n + rank[np.minimum(open_ + k, n - 1)]
         k *= 2
+    order = np.empty(n, np.int64)
+    order[rank] = np.arange(n)
+    return order
 
 
 def common_prefixes(s: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -190,25 +198,29 @@ def common_prefixes(s: np.ndarray, order: np.ndarray) -> np.ndarray:
     above[order[0]] = -1
     compare = np.flatnonzero((np.arange(n) == 0) | (above <= 0) | (s[np.arange(n) - 1] != s[above - 1]))
     lengths = np.zeros(len(compare), np.int64)
-    left = np.flatnonzero(above[compare] >= 0)
-    while len(left):
-        a = compare[left] + lengths[left]
-        b = above[compare[left]] + lengths[left]
-        inside = np.maximum(a, b) < n
-        left, a, b = left[inside], a[inside], b[inside]
-        same = s[a] == s[b]
-        left = left[same]
-        lengths[left] += 1
+    compared = np.flatnonzero(above[compare] >= 0)
+    # The closing 0 occurs once, so suffixes differ before either ends.  Bytes are compared eight at a time first.
+    steps = [(1, s)]
+    if s.dtype == np.uint8:
+        padded = np.append(s, np.zeros(8, np.uint8))
+        steps.insert(0, (8, np.ndarray(n, np.uint64, padded, strides=(1,))))
+    for step, symbols in steps:
+        a, b, left = compare[compared], above[compare[compared]], compared
+        a, b = a + lengths[left], b + lengths[left]
+        while len(left):
+            same = symbols[a] == symbols[b]
+            left, a, b = left[same], a[same] + step, b[same] + step
+            lengths[left] += step
     last = np.searchsorted(compare, np.arange(n), side="right") - 1
     return np.maximum(0, lengths[last] - (np.arange(n) - compare[last]))
 
 
 def repeated_windows(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """For each text, which of its windows of ``length`` bytes also start elsewhere in these texts."""
-    joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 2
+    joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8) + np.uint8(2)  # UTF-8 ends at 0xF4
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     joined[ends] = 1
-    s = np.append(joined, 0)
+    s = np.append(joined, np.uint8(0))
     order = suffix_array(s)
     shared = common_prefixes(s, order)
     below = np.zeros(len(s), np.int64)
