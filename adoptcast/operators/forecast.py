@@ -160,7 +160,7 @@ def scenario_forecasts(best: DataFrame, events_by_id: DataFrame, estimates: Data
         *SERIES_KEYS, "scenario", "month_end", "base", "forecast")
 
 
-MAX_SCENARIO_REQUESTS = 10_000
+REQUEST_COPIES = 64  # parts of the base forecast that meet the requests side by side
 
 
 def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFrame, requests: DataFrame,
@@ -168,15 +168,11 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
     """Monthly forecasts under caller-defined scenarios (factors, events on or off, categories).
 
     Requests and events meet on an equi-join of a category key: a request lists
-    its categories, or '*' for all; an event offers its category and '*'.  The
-    request table is caller configuration: its ids are read once (at most
-    ``MAX_SCENARIO_REQUESTS``, checked) and every base row is repeated per
-    request by exploding them as literals, so no join multiplies the base.
+    its categories, or '*' for all; an event offers its category and '*'.  Base
+    rows are dealt into ``REQUEST_COPIES`` parts by series and each part joins its
+    own copy of the requests, so any number of either is spread over tasks.
     """
     req = requests.select("scenario_id", "impact_factor", "lag_factor", "include_events", "categories")
-    ids = [r.scenario_id for r in req.select("scenario_id").limit(MAX_SCENARIO_REQUESTS + 1).collect()]
-    if len(ids) > MAX_SCENARIO_REQUESTS:
-        raise ValueError(f"more than {MAX_SCENARIO_REQUESTS} scenario requests")
     req_keys = (req.where(F.col("include_events"))
                 .select("scenario_id", "impact_factor", "lag_factor",
                         F.explode(F.coalesce(F.array_distinct("categories"), F.array(F.lit("*")))).alias("_cat")))
@@ -185,15 +181,15 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
            .join(ev, on="event_id", how="inner")
            .withColumn("_cat", F.explode(F.array_compact(F.array(F.col("category"), F.lit("*"))))))
     # Request categories are made distinct, so each event meets a request at most once.
-    params = (est.join(F.broadcast(req_keys), on="_cat", how="inner")
+    params = (est.join(req_keys, on="_cat", how="inner")
               .select("scenario_id", "event_id", "indicator_code",
                       (F.col("magnitude") * F.col("impact_factor")).alias("magnitude"),
                       (F.col("lag_months") * F.col("lag_factor")).alias("lag_months")))
     eff = event_effects(params, events_by_id, years, group=("scenario_id",), series=best)
     base = base_forecast(best, years)
-    id_type = req.schema["scenario_id"].dataType
-    based = base.withColumn("scenario_id", F.explode(F.array(*[F.lit(i).cast(id_type) for i in ids])
-                                                     if ids else F.array().cast(f"array<{id_type.simpleString()}>")))
+    copies = req.select("scenario_id", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_COPIES - 1))).alias("_part"))
+    based = (base.withColumn("_part", F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(REQUEST_COPIES)).cast("int"))
+             .join(copies, on="_part", how="inner").drop("_part"))
     return _with_effects(based, eff, ["scenario_id", *SERIES_KEYS, "month_end"]).select(
         "scenario_id", *SERIES_KEYS, "month_end", "base", "events_applied", "forecast")
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adoptcast.functions.curves import SHAPES, response, sigmoid_effect
-from adoptcast.schema import PARAM_ENTRY
 
 # Indicators every event is estimated against, in report order.
 TARGET_INDICATORS = ("ACC_OWNERSHIP", "ACC_MM_ACCOUNT", "USG_DIGITAL_PAYMENT", "USG_RECEIVE_WAGES")
@@ -183,26 +182,35 @@ def read_impact_params(param_files: DataFrame) -> DataFrame:
     """One row per (file, key) of stored parameter documents; unreadable bodies give no rows.
 
     Keys are ``{event_id}_{indicator_code}``, split at the first underscore.
-    Each entry is parsed on its own, so a field of the wrong kind nulls only
-    that field.
+    A field that is absent or not of the expected kind is null.
     """
-    as_text = F.from_json(F.col("body"), "map<string,string>")
-    entries = (param_files.select("file_id", "written_at", F.explode(as_text).alias("key", "entry"))
-               .withColumn("e", F.from_json("entry", PARAM_ENTRY)))
+    entries = (param_files.select("file_id", "written_at", F.explode(_complete_object(F.col("body"))).alias("key", "entry"))
+               .withColumn("e", F.try_parse_json("entry")))
     has_sep = F.instr("key", "_") > 0
+
+    def field(name: str, type_: str) -> F.Column:
+        kind = F.schema_of_variant(F.try_variant_get("e", f"$.{name}", "variant"))
+        fits = kind == "STRING" if type_ == "string" else kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+        return F.when(fits, F.try_variant_get("e", f"$.{name}", type_)).alias(name)
+
     return entries.select(
         "file_id", "key",
         F.when(has_sep, F.substring_index("key", "_", 1)).alias("event_id"),
         F.when(has_sep, F.expr("substr(key, instr(key, '_') + 1)")).alias("indicator_code"),
-        F.col("e.magnitude").alias("magnitude"), F.col("e.lag_months").alias("lag_months"),
-        F.col("e.function_type").alias("function_type"), F.col("e.confidence").alias("confidence"),
-        "written_at",
+        field("magnitude", "double"), field("lag_months", "double"), field("function_type", "string"),
+        field("confidence", "string"), "written_at",
     )
 
 
+def _complete_object(body) -> F.Column:
+    """The top-level entries of a body that is exactly one JSON object, else null."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
 def unreadable_param_files(param_files: DataFrame) -> DataFrame:
     """Files whose body is empty or not one complete JSON object (reported, not fatal)."""
-    return param_files.where(F.from_json(F.col("body"), "map<string,string>").isNull()).select("file_id", "path")
+    return param_files.where(_complete_object(F.col("body")).isNull()).select("file_id", "path")
 
 
 def merge_impact_params(params: DataFrame) -> DataFrame:
@@ -239,19 +247,13 @@ def event_impact_lookup(review_pairs: DataFrame, events_by_id: DataFrame, params
                     "p.magnitude", "p.lag_months", "p.function_type", "p.confidence")
 
 
-def parameter_documents(params: DataFrame, max_keys_per_document: int = 10000) -> DataFrame:
-    """Keyed JSON documents ``{key: {magnitude, lag_months, function_type, confidence}}`` per entity.
+def parameter_documents(params: DataFrame) -> DataFrame:
+    """Keyed JSON documents ``{key: {magnitude, lag_months, function_type, confidence}}``, one per event.
 
-    An entity with more keys than ``max_keys_per_document`` is split over
-    several documents by a hash of the key, so no document (and no task)
-    collects an unbounded group.  Reading the documents back yields every row.
+    An event has one key per target indicator, so no document grows with the data.
     """
-    sized = params.groupBy("entity_code").agg(F.count(F.lit(1)).alias("_keys"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_keys") / F.lit(max_keys_per_document)))
-    x = params.join(sized, on="entity_code", how="left").withColumn(
-        "part", F.pmod(F.xxhash64("key"), parts).cast("int"))
     entry = F.struct("magnitude", "lag_months", "function_type", "confidence")
-    return (x.groupBy("entity_code", "part")
+    return (params.groupBy("entity_code", "event_id")
             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", entry)))).alias("body")))
 
 

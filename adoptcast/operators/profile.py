@@ -19,19 +19,23 @@ PANEL_CODES = ("ACC_OWNERSHIP", "ACC_MM_ACCOUNT", "USG_DIGITAL_PAYMENT", "EN_SMA
 DATE_COLUMNS = ("observation_date", "event_date", "collection_date")
 
 
-def _unpivot_counts(wide: DataFrame, id_col: str, name: str, value: str) -> DataFrame:
-    cols = [c for c in wide.columns if c != id_col]
-    if not cols:
-        return wide.select(id_col, F.lit(None).cast("string").alias(name), F.lit(0).cast("long").alias(value)).limit(0)
-    return wide.unpivot([id_col], cols, name, value)
+def _fill_zeros(counts: DataFrame, key: str, name: str, value: str) -> DataFrame:
+    """A row for every ``key`` and every ``name`` seen, with 0 where ``counts`` has none.
+
+    ``name`` has few values at any size (record types, years); ``key`` may have any number.
+    """
+    seen = sorted(r[0] for r in counts.select(name).distinct().collect())
+    held = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(name, value))).alias("_held"))
+    names = F.array(*[F.lit(v) for v in seen]).cast(f"array<{counts.schema[name].dataType.simpleString()}>")
+    return (held.withColumn(name, F.explode(names))
+            .select(key, name, F.coalesce(F.element_at("_held", F.col(name)), F.lit(0)).cast("long").alias(value)))
 
 
 def record_counts(cleaned: DataFrame) -> DataFrame:
-    """Counts per (record_type, pillar) over the types and pillars occurring together, zero-filled."""
-    with_pillar = cleaned.where(F.col("pillar").isNotNull())
-    wide = with_pillar.groupBy("record_type").pivot("pillar").count().na.fill(0)
-    return (_unpivot_counts(wide, "record_type", "pillar", "records")
-            .withColumn("records", F.col("records").cast("long")))
+    """Counts per (record_type, pillar) over the types and pillars that occur, zero-filled."""
+    counts = (cleaned.where(F.col("pillar").isNotNull() & F.col("record_type").isNotNull())
+              .groupBy("record_type", "pillar").agg(F.count(F.lit(1)).alias("records")))
+    return _fill_zeros(counts, "pillar", "record_type", "records").select("record_type", "pillar", "records")
 
 
 DESCRIPTIVE_COLUMNS = ("record_type", "pillar", "confidence", "category")
@@ -94,11 +98,9 @@ def coverage_matrix(cleaned: DataFrame) -> DataFrame:
     """Non-null value counts per (indicator_code, year) over all codes and years seen, zero-filled."""
     obs = cleaned.where((F.col("record_type") == "observation") & F.col("indicator_code").isNotNull()
                         & F.col("observation_date").isNotNull())
-    wide = (obs.withColumn("year", F.year("observation_date").cast("string"))
-            .groupBy("indicator_code").pivot("year").agg(F.count("value_numeric")).na.fill(0))
-    long = _unpivot_counts(wide, "indicator_code", "year", "values")
-    return long.select("indicator_code", F.col("year").cast("int").alias("year"),
-                       F.col("values").cast("long").alias("values"))
+    counts = (obs.groupBy("indicator_code", F.year("observation_date").alias("year"))
+              .agg(F.count("value_numeric").alias("values")))
+    return _fill_zeros(counts, "indicator_code", "year", "values")
 
 
 def yearly_means(points: DataFrame, codes=PANEL_CODES) -> DataFrame:
@@ -145,10 +147,13 @@ def correlation_matrix(points: DataFrame, codes=PANEL_CODES) -> DataFrame:
     a = means.select("entity_code", "year", F.col("indicator_code").alias("code_a"), F.col("mean").alias("x"))
     b = means.select("entity_code", "year", F.col("indicator_code").alias("code_b"), F.col("mean").alias("y"))
     pairs = a.join(b, on=["entity_code", "year"], how="inner").where(F.col("code_a") <= F.col("code_b"))
+    # Means of equal values can differ by rounding; such a side is constant.
+    varies = lambda c: F.max(c) - F.min(c) > 1e-12 * F.max(F.abs(c))
     agg = pairs.groupBy("entity_code", "code_a", "code_b").agg(
         F.count(F.lit(1)).alias("common_years"),
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    corr = F.when((F.col("common_years") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        varies("x").alias("x_varies"), varies("y").alias("y_varies"))
+    corr = F.when((F.col("common_years") >= 2) & F.col("x_varies") & F.col("y_varies"),
                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     upper = agg.select("entity_code", "code_a", "code_b", "common_years", corr.alias("correlation"))
     mirrored = upper.where(F.col("code_a") != F.col("code_b")).select(

@@ -77,7 +77,7 @@ class Inputs:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return self._staged(trend.fit_all(rec.observation_points(self.cleaned)), "fits")
+        return self._staged(trend.fit_all(self.points), "fits")
 
     @cached_property
     def best(self) -> DataFrame:
@@ -688,8 +688,8 @@ def stream_ingest_records(spark, data_dir):
     stream on the same folder picks up where it stopped.
     """
     state = run_folder(spark, "stream_ingest_records")
-    q = stream_ingest.start_ingest(spark, data_dir, f"{state}/records", f"{state}/_stream",
-                                   file_glob="records.parquet")
+    source, files = tables.stream_source(spark, data_dir, "records")
+    q = stream_ingest.start_ingest(spark, source, f"{state}/records", f"{state}/_stream", file_glob=files)
     q.awaitTermination()
     return stream_ingest.current_records(spark, f"{state}/records")
 
@@ -697,8 +697,9 @@ def stream_ingest_records(spark, data_dir):
 def refresh_forecasts_incremental(spark, data_dir):
     """Keep stored forecasts current as records arrive; return the stored forecast table."""
     state = run_folder(spark, "refresh_forecasts_incremental")
+    source, files = tables.stream_source(spark, data_dir, "records")
     evidence = tables.read_table(spark, data_dir, "evidence")
-    q = stream_refresh.start_refresh(spark, data_dir, state, evidence, file_glob="records.parquet")
+    q = stream_refresh.start_refresh(spark, source, state, evidence, file_glob=files)
     q.awaitTermination()
     return stream_refresh.stored_forecasts(spark, f"{state}/forecasts")
 

@@ -278,7 +278,7 @@ f AS (
          count(DISTINCT observation_date) AS dates,
          regr_intercept(v, t) AS intercept, regr_slope(v, t) AS slope,
          regr_sxx(v, t) AS sxx, regr_syy(v, t) AS syy, regr_sxy(v, t) AS sxy
-  FROM t GROUP BY 1, 2
+  FROM t GROUP BY 1, 2 HAVING count(*) >= 2
 ), e AS (
   SELECT t.entity_code, t.indicator_code, sqrt(avg(power(t.v - (f.intercept + f.slope * t.t), 2))) AS rmse,
          avg(abs(t.v - (f.intercept + f.slope * t.t))) AS mae
@@ -372,7 +372,7 @@ coef AS (
          regr_intercept(lv, t) AS ea, regr_slope(lv, t) AS eb,
          regr_intercept(gv, t) AS ga, regr_slope(gv, t) AS gb,
          arg_max(v, (observation_date, record_id)) AS last_value, max(observation_date) AS last_date
-  FROM tt GROUP BY 1, 2
+  FROM tt GROUP BY 1, 2 HAVING count(*) >= 2
 ),
 errs AS (
   SELECT c.entity_code, c.indicator_code,

@@ -42,8 +42,3 @@ CLEAN_RECORDS = T.StructType([
     T.StructField("ingested_at", TS),
 ])
 CLEAN_COLUMNS = [f.name for f in CLEAN_RECORDS.fields]
-
-PARAM_ENTRY = T.StructType([
-    T.StructField("magnitude", D), T.StructField("lag_months", D),
-    T.StructField("function_type", S), T.StructField("confidence", S),
-])

@@ -16,6 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) for streaming a table that is one file or a folder of part files."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table)
+    return (table_path(data_dir, name), "*.parquet") if status.isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def check_required_columns(columns, required=REQUIRED_RECORD_COLUMNS) -> None:
     """Raise when a column the records must carry is missing."""
     missing = [c for c in required if c not in set(columns)]

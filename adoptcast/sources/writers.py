@@ -63,8 +63,8 @@ def write_parameter_documents(docs: DataFrame, path: str, written_at=None) -> No
     """Store keyed parameter documents in the shape of the parameter-file table."""
     ts = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
     out = docs.select(
-        F.xxhash64("entity_code", "part").alias("file_id"),
+        F.xxhash64("entity_code", "event_id").alias("file_id"),
         F.concat_ws("/", F.lit("params"), F.coalesce("entity_code", F.lit("none")),
-                    F.concat(F.lit("part-"), F.col("part").cast("string"), F.lit(".json"))).alias("path"),
+                    F.concat("event_id", F.lit(".json"))).alias("path"),
         ts.alias("written_at"), "body", "entity_code")
     out.write.mode("overwrite").parquet(path)

@@ -70,7 +70,7 @@ def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_Y
     facts = cleaned.where(F.col("record_type").isin("observation", "target"))
     if entities is not None:
         facts = facts.join(entities, on="entity_code", how="left_semi")
-    best = trend.select_best_trend(trend.fit_all(rec.observation_points(facts)))
+    best = trend.select_best_trend(trend.fit_all(rec.extract_series(facts)))
     forecast = fc.generate_forecast(best, events, estimates, years)
     targets = (facts.where(F.col("record_type") == "target")
                .dropna(subset=["entity_code", "indicator_code", "value_numeric", "observation_date"])

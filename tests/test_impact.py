@@ -213,13 +213,23 @@ def test_parameter_documents_read_back_to_the_same_rows(spark, parts):
     rows = est.select("entity_code", "event_id", "indicator_code",
                       F.concat_ws("_", "event_id", "indicator_code").alias("key"), "magnitude", "lag_months",
                       F.lit("sigmoid").alias("function_type"), "confidence")
-    for limit in (10000, 3):  # one document per entity, then several per entity
-        folder = run_folder(spark, "test_param_docs")
-        writers.write_parameter_documents(impact.parameter_documents(rows, max_keys_per_document=limit), folder)
-        back = impact.read_impact_params(spark.read.parquet(folder))
-        cols = ["event_id", "indicator_code", "key", "magnitude", "lag_months", "function_type", "confidence"]
-        assert back.count() == rows.count()
-        assert back.select(*cols).exceptAll(rows.select(*cols)).count() == 0
+    folder = run_folder(spark, "test_param_docs")
+    documents = impact.parameter_documents(rows)
+    assert documents.count() == rows.select("event_id").distinct().count()
+    writers.write_parameter_documents(documents, folder)
+    back = impact.read_impact_params(spark.read.parquet(folder))
+    cols = ["event_id", "indicator_code", "key", "magnitude", "lag_months", "function_type", "confidence"]
+    assert back.count() == rows.count()
+    assert back.select(*cols).exceptAll(rows.select(*cols)).count() == 0
+
+
+def test_only_complete_objects_and_fitting_kinds_are_read(spark):
+    # Made-up parameter files: trailing text, two objects, and fields of the wrong kind.
+    entry = '{"E_X": {"magnitude": 0.2, "lag_months": 6, "function_type": 5, "confidence": {"a": 1}}}'
+    files = spark.createDataFrame([(1, entry), (2, entry + " trailing"), (3, entry + "," + entry), (4, "[]"), (5, None)],
+                                  "file_id long, body string").withColumn("written_at", F.current_timestamp())
+    row, = impact.read_impact_params(files).collect()
+    assert (row.file_id, row.magnitude, row.lag_months, row.function_type, row.confidence) == (1, 0.2, 6.0, None, None)
 
 
 def test_unreadable_parameter_files_give_no_rows(spark):
