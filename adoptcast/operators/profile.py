@@ -345,3 +345,22 @@ def hierarchy_rollup(summary: DataFrame, entities: DataFrame) -> DataFrame:
                                                    F.col("_wsum") / F.col("population_covered")))
             .drop("_wsum")
             .withColumn("population_covered", F.col("population_covered").cast("long")))
+
+
+def entity_coverage_gaps(cleaned: DataFrame, entities: DataFrame) -> DataFrame:
+    """Entities missing from the entity list, and entities silent in the last reported year.
+
+    A report is a dated, valued observation that is not dated after its arrival.  One
+    row per entity and gap (``unlisted``, ``silent``); an entity can have both.
+    """
+    reported = ((F.col("record_type") == "observation") & F.col("value_numeric").isNotNull()
+                & (F.col("observation_date") <= F.to_date("ingested_at")))
+    seen = cleaned.where(F.col("entity_code").isNotNull()).groupBy("entity_code").agg(
+        F.count(F.lit(1)).alias("records"), F.max(F.when(reported, F.col("observation_date"))).alias("last_report"))
+    last_year = F.lit(seen.agg(F.max(F.year("last_report"))).first()[0]).cast("int")
+    listed = entities.select("entity_code", "entity_name", "level", F.lit(True).alias("_listed")).distinct()
+    silent = F.coalesce(F.year("last_report") < last_year, F.lit(True))
+    gaps = F.array_compact(F.array(F.when(F.col("_listed").isNull(), F.lit("unlisted")), F.when(silent, F.lit("silent"))))
+    return (seen.join(listed, on="entity_code", how="full").withColumn("gap", F.explode(gaps))
+            .select("entity_code", "gap", "entity_name", "level",
+                    F.coalesce("records", F.lit(0)).cast("long").alias("records"), "last_report"))

@@ -712,6 +712,12 @@ def regional_overview(spark, data_dir):
         "population_covered", "latest_date")
 
 
+def entity_coverage_gaps(spark, data_dir):
+    """Entities that the entity list lacks, and entities without a report in the last reported year."""
+    x = Inputs(spark, data_dir, stage=False)
+    return profile.entity_coverage_gaps(x.cleaned, x.table("entities"))
+
+
 def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
     """Yearly adoption series per nation from orders, fitted and projected over ``years``."""
     x = Inputs(spark, data_dir, stage=False)

@@ -215,3 +215,26 @@ def test_value_distribution_shares_and_column_check(spark):
     assert got == {"high": (3, 60.0), "low": (1, 20.0), "medium": (1, 20.0)}
     with pytest.raises(ValueError):
         profile.value_distribution(clean_rows(spark, rows), "notes")
+
+
+def test_entity_coverage_gaps(spark):
+    from adoptcast.operators import profile
+
+    def row(entity, date, value=1.0, kind="observation"):
+        return {"record_type": kind, "entity_code": entity, "observation_date": date, "value_numeric": value}
+    cleaned = clean_rows(spark, [row("A", "2024-05-01"), row("A", "2030-01-01"), row("B", "2023-05-01"),
+                                 row("C", None, None, "event"), row("X", "2024-01-01"), row(None, "2025-01-01")])
+    entities = spark.createDataFrame([(c, c.lower(), "district") for c in "ABCD"], "entity_code string, entity_name string, level string")
+    got = {(r.entity_code, r.gap, r.records, str(r.last_report)) for r in profile.entity_coverage_gaps(cleaned, entities).collect()}
+    assert got == {("B", "silent", 1, "2023-05-01"), ("C", "silent", 1, "None"), ("D", "silent", 0, "None"),
+                   ("X", "unlisted", 1, "2024-01-01")}
+
+
+def test_zero_filled_counts_and_constant_series(spark):
+    from adoptcast.operators import profile
+    rows = spark.createDataFrame([("event", "a.b"), ("event", "a.b"), ("target", "c")], "record_type string, pillar string")
+    assert {tuple(r) for r in profile.record_counts(rows).collect()} == {
+        ("event", "a.b", 2), ("event", "c", 0), ("target", "a.b", 0), ("target", "c", 1)}
+    points = points_frame(spark, [("E", "ACC_OWNERSHIP", f"r{i}", d, 0.1) for i, d in enumerate(
+        ("2020-01-01", "2020-02-01", "2020-03-01", "2021-01-01"))])
+    assert [r.correlation for r in profile.correlation_matrix(points).collect()] == [None]
