@@ -82,10 +82,10 @@ def _all_rows(spark: SparkSession, table_path: str) -> DataFrame:
     return out
 
 
-def logged_versions(spark: SparkSession, table_path: str, record_ids: DataFrame) -> DataFrame:
-    """Every logged valid version of the given record ids (all batches and the snapshot)."""
+def logged_versions(spark: SparkSession, table_path: str, ids: DataFrame, key: str = "record_id") -> DataFrame:
+    """Every logged valid row whose ``key`` is among ``ids`` (all batches and the snapshot)."""
     rows = _all_rows(spark, table_path).where(F.col("reason").isNull())
-    return rows.join(record_ids.select("record_id"), on="record_id", how="left_semi").select(*CLEAN_COLUMNS)
+    return rows.join(ids.select(key), on=key, how="left_semi").select(*CLEAN_COLUMNS)
 
 
 def current_records(spark: SparkSession, table_path: str) -> DataFrame:

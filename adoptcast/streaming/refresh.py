@@ -2,7 +2,7 @@
 
 Runs as the ``on_batch`` step of the ingestion stream.  For each micro-batch:
 
-1. the batch's valid rows, and every logged version of the same records, name
+1. the batch's valid rows, and every logged version of the same records and events, name
    the affected keys: an observation or target touches its series
    ``(entity_code, indicator_code)``; an event or impact link touches every
    series of its entity and of the entity of the event it names
@@ -84,8 +84,14 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pa
     # The current records feed several branches (events, links, facts); they are kept for this batch only.
     current = current_records(spark, table_path).persist()
     try:
-        changed = normalize_rows(batch).where(F.col("reason").isNull())
-        versions = logged_versions(spark, table_path, changed.select("record_id").distinct())
+        # An invalid delivery also replaces its record, and a smaller record id can move an event to another entity.
+        arrived = normalize_rows(batch)
+        changed = arrived.where(F.col("reason").isNull())
+        versions = logged_versions(spark, table_path, arrived.select("record_id").distinct())
+        is_event = F.col("record_type") == "event"
+        event_ids = (changed.where(is_event).select("event_id")
+                     .unionByName(versions.where(is_event).select("event_id")).distinct())
+        versions = versions.unionByName(logged_versions(spark, table_path, event_ids, "event_id").where(is_event))
         events = rec.events_by_id(rec.resolve_events(current))
         keys = affected_keys(changed, versions, events).withColumn("batch_id", F.lit(int(batch_id)))
         keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \

@@ -4,6 +4,7 @@ The tests split a real records table into arrival files by ingestion time,
 stream them in several batches, stop and restart, and compare with batch runs.
 """
 
+import datetime as dt
 import os
 
 import pytest
@@ -101,3 +102,34 @@ def test_incremental_refresh_equals_full_rebuild(spark, odd_landing):
     joined = got.alias("g").join(want.alias("w"), on=["entity_code", "indicator_code", "month_end"], how="inner")
     worst = joined.select(F.max(F.abs(F.col("g.forecast") - F.col("w.forecast"))).alias("d")).first().d
     assert worst is None or worst < 1e-9
+
+
+def test_refresh_follows_invalid_redeliveries_and_moved_events(spark):
+    # Made-up deliveries: the second batch voids one observation and gives an event to another entity.
+    from adoptcast.schema import RAW_RECORDS
+    names = [f.name for f in RAW_RECORDS.fields]
+
+    def deliver(folder, day, *rows):
+        full = [{"ingested_at": dt.datetime(2026, 1, day), **r} for r in rows]
+        (spark.createDataFrame([tuple(r.get(n) for n in names) for r in full], RAW_RECORDS).coalesce(1)
+         .write.parquet(folder))
+
+    def fact(i, entity, date, value, kind="observation"):
+        return {"record_id": i, "record_type": kind, "entity_code": entity, "indicator": "Ownership",
+                "indicator_code": "ACC_OWNERSHIP", "observation_date": date, "value_numeric": value}
+
+    def event(i, entity):
+        return {"record_id": i, "record_type": "event", "entity_code": entity, "event_id": "EV-1", "event_name": "Launch",
+                "event_date": "2024-01-01"}
+    state = run_folder(spark, "test_refresh_moves")
+    series = [fact(f"R{e}{y}", e, f"{y}-12-31", 10.0 + y - 2018 + (y == 2021) * 9) for e in "AB" for y in range(2018, 2024)]
+    targets = [fact(f"T{e}", e, "2027-12-31", 60.0, "target") for e in "AB"]
+    deliver(f"{state}/source/arrival_0", 1, *series, *targets, event("V9", "A"))
+    deliver(f"{state}/source/arrival_1", 2, {**fact("RB2021", "B", "2021-12-31", 1.0), "record_type": "obs"}, event("V1", "B"))
+    evidence = spark.createDataFrame([], tables.read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "evidence").schema)
+    refresh.start_refresh(spark, f"{state}/source", state, evidence, max_files_per_trigger=1, recursive=True).awaitTermination()
+    got = refresh.stored_forecasts(spark, f"{state}/forecasts")
+    raw = spark.read.schema(RAW_RECORDS).parquet(f"{state}/source/*")
+    want = refresh.forecast_targets(src.clean_records(raw), evidence)
+    key = lambda df: sorted((r.entity_code, str(r.month_end), round(r.forecast, 9)) for r in df.collect())
+    assert key(got) == key(want) and got.count() == 72
