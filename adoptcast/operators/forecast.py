@@ -82,12 +82,15 @@ def event_effects(params: DataFrame, events_by_id: DataFrame, years=DEFAULT_YEAR
     x = params.join(ev, on="event_id", how="inner")
     if series is not None:
         x = x.join(series.select(*SERIES_KEYS), on=SERIES_KEYS, how="left_semi")
-    x = x.withColumn("month_end", F.explode(month_ends(years)))
+    # An effect is proportional to its magnitude: events of one date and lag are summed before the months.
+    x = (x.groupBy(*group, *SERIES_KEYS, "event_date", "lag_months")
+         .agg(F.sum("magnitude").alias("magnitude"), F.count(F.lit(1)).alias("_events"))
+         .withColumn("month_end", F.explode(month_ends(years))))
     t = F.datediff("month_end", "event_date") / DAYS_PER_MONTH
     x = x.withColumn("_t", t).withColumn(
         "_effect", sigmoid_effect(F.col("magnitude"), F.col("lag_months"), F.col("_t")))
     return x.groupBy(*group, *SERIES_KEYS, "month_end").agg(
-        F.count_if(F.col("_t") >= 0).alias("events_applied"), F.sum("_effect").alias("impact"))
+        F.sum(F.when(F.col("_t") >= 0, F.col("_events")).otherwise(0)).alias("events_applied"), F.sum("_effect").alias("impact"))
 
 
 def _with_effects(base: DataFrame, effects: DataFrame, keys) -> DataFrame:
@@ -300,24 +303,26 @@ def forecast_all(target_series: DataFrame, forecast: DataFrame) -> DataFrame:
     return x.withColumn("error", F.when(F.col("month_end").isNull(), F.lit("insufficient data")))
 
 
-def forecast_report(forecast_ok: DataFrame, scen: DataFrame, forecast: DataFrame, best: DataFrame,
-                    final_year: int = 2027) -> DataFrame:
-    """One nested row per series: model, yearly scenario means, base milestones, outlook.
+def base_scenario(scen: DataFrame) -> DataFrame:
+    """The monthly forecast among the scenarios: the one with unscaled event effects."""
+    return scen.where(F.col("scenario") == "base").drop("scenario")
+
+
+def forecast_report(scen: DataFrame, best: DataFrame, final_year: int = 2027) -> DataFrame:
+    """One nested row per series of ``best``: model, yearly scenario means, base milestones, outlook.
 
     The nested arrays are bounded by the forecast years and milestone levels.
     """
-    series = forecast_ok.select(*SERIES_KEYS).distinct()
     comp = scenario_comparison(scen, best)
     yearly = (comp.groupBy(*SERIES_KEYS)
               .agg(F.array_sort(F.collect_list(F.struct(F.col("year").cast("int").alias("year"), "optimistic",
                                                         "base", "pessimistic"))).alias("yearly")))
-    ms = (milestones(forecast).groupBy(*SERIES_KEYS)
+    ms = (milestones(base_scenario(scen)).groupBy(*SERIES_KEYS)
           .agg(F.array_sort(F.collect_list(F.struct(F.col("level").cast("int").alias("level"), "month")))
                .alias("milestones")))
     outlook = target_outlook(comp, final_year).select(*SERIES_KEYS, "outlook")
     models = best.select(*SERIES_KEYS, "model_type")
-    return (series.join(models, on=SERIES_KEYS, how="inner")
-            .join(yearly, on=SERIES_KEYS, how="left")
+    return (models.join(yearly, on=SERIES_KEYS, how="left")
             .join(ms, on=SERIES_KEYS, how="left")
             .join(outlook, on=SERIES_KEYS, how="left")
             .withColumn("milestones", F.coalesce("milestones", F.array().cast(

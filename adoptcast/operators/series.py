@@ -2,8 +2,8 @@
 
 A series is ``(entity_code, indicator_code)``; rows are ordered by
 ``observation_date`` then ``record_id`` (undated rows last).  Ordered scans go
-through :mod:`adoptcast.operators.scan`, which spreads a hot series over its
-dates; per-series statistics are partial aggregates joined back.
+through :mod:`adoptcast.operators.scan`, which spreads a hot series over ranges
+of rows; per-series statistics are partial aggregates joined back.
 """
 
 from __future__ import annotations
@@ -23,15 +23,14 @@ DAYS_PER_YEAR = 365.25
 
 def forward_fill(cleaned: DataFrame, value: str = "value_numeric", name: str = "value_filled") -> DataFrame:
     """Carry the last known value forward within each series; rows with a null key get null."""
-    keyed, unkeyed = scan.split_keyed(cleaned, SERIES_KEYS)
-    filled = scan.forward_fill(keyed, SERIES_KEYS, "observation_date", ORDER_TIES, value, name)
-    return filled.unionByName(unkeyed.withColumn(name, F.lit(None).cast("double")))
+    return scan.forward_fill(cleaned, SERIES_KEYS, "observation_date", ORDER_TIES, value, name)
 
 
 def interpolate(cleaned: DataFrame, value: str = "value_numeric", name: str = "value_interpolated") -> DataFrame:
     """Linear fill of null observation values by row position between known neighbours."""
     obs = (cleaned.where(F.col("record_type") == "observation")
-           .dropna(subset=["entity_code", "indicator_code", "observation_date"]))
+           .dropna(subset=["entity_code", "indicator_code", "observation_date"])
+           .select("record_id", *SERIES_KEYS, "observation_date", value))
     return scan.interpolate_by_position(obs, SERIES_KEYS, "observation_date", ORDER_TIES, value, name)
 
 
@@ -109,7 +108,8 @@ def time_series_panel(points: DataFrame, codes=None) -> DataFrame:
 
 def prepare_analysis_dataset(cleaned: DataFrame) -> DataFrame:
     """Analysis-ready records: forward-filled values, standard names and categories, z-scores, calendar parts."""
-    filled = forward_fill(cleaned, name="_filled")
+    filled = forward_fill(cleaned.select("record_id", "record_type", *SERIES_KEYS, "indicator", "observation_date",
+                                         "value_numeric", "confidence"), name="_filled")
     stats = filled.where(F.col("_filled").isNotNull()).groupBy(*SERIES_KEYS).agg(
         F.count("_filled").alias("_n"), F.avg("_filled").alias("_mean"), F.stddev_samp("_filled").alias("_std"))
     z = F.when((F.col("_n") >= 2) & (F.col("_std") > 0) & F.col("entity_code").isNotNull()

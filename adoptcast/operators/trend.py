@@ -53,14 +53,14 @@ def _moments(prefix: str, y: Column, u: Column):
     ]
 
 
-def fit_moments(points: DataFrame) -> DataFrame:
+def fit_moments(points: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Per series: point count, first and last point, and the regression moments of each model."""
     v = F.col("value_numeric")
     u = _years("observation_date")
     ln_v = F.when(v > 0, F.log(v))
     logit = F.when(_logit_ok(v), F.log((CEILING - v) / v))
     last = F.max_by(F.struct("observation_date", "value_numeric"), F.struct("observation_date", "record_id"))
-    agg = points.groupBy(*SERIES_KEYS).agg(
+    agg = points.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("observation_date").alias("first_date"),
         (F.max("observation_date") > F.min("observation_date")).alias("two_dates"),
@@ -111,22 +111,25 @@ def _status(m: DataFrame) -> DataFrame:
              .withColumn("lgt_model", F.when(enough & lgt_ok, "logistic").otherwise("linear")))
 
 
-def fit_all(points: DataFrame) -> DataFrame:
-    """One wide row per series with every model's coefficients, status and original-scale errors."""
-    m = _status(fit_moments(points))
-    coef = m.select(*SERIES_KEYS, "first_date", "lin_alpha", "lin_beta", "exp_alpha", "exp_beta",
+def fit_all(points: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """One wide row per series with every model's coefficients, status and original-scale errors.
+
+    ``keys`` tell the series apart.
+    """
+    m = _status(fit_moments(points, keys))
+    coef = m.select(*keys, "first_date", "lin_alpha", "lin_beta", "exp_alpha", "exp_beta",
                     "lgt_alpha", "lgt_beta", "lin_status", "exp_status", "lgt_model")
-    x = points.join(coef, on=SERIES_KEYS, how="inner")
+    x = points.join(coef, on=keys, how="inner")
     t, v = _t(), F.col("value_numeric")
     lin = predict(F.lit("linear"), F.col("lin_alpha"), F.col("lin_beta"), t)
     exp = predict(F.lit("exponential"), F.col("exp_alpha"), F.col("exp_beta"), t)
     lgt = predict(F.lit("logistic"), F.col("lgt_alpha"), F.col("lgt_beta"), t)
-    errs = x.groupBy(*SERIES_KEYS).agg(
+    errs = x.groupBy(*keys).agg(
         F.sqrt(F.avg((v - lin) * (v - lin))).alias("lin_rmse"), F.avg(F.abs(v - lin)).alias("lin_mae"),
         F.sqrt(F.avg((v - exp) * (v - exp))).alias("exp_rmse"), F.avg(F.abs(v - exp)).alias("exp_mae"),
         F.sqrt(F.avg((v - lgt) * (v - lgt))).alias("lgt_rmse"), F.avg(F.abs(v - lgt)).alias("lgt_mae"),
     )
-    return m.join(errs, on=SERIES_KEYS, how="left")
+    return m.join(errs, on=keys, how="left")
 
 
 def _ok(status: str, c: Column) -> Column:
@@ -182,7 +185,7 @@ def fit_logistic(fits: DataFrame) -> DataFrame:
         pick(F.lit(0.0), F.col("lin_beta")).alias("annual_growth_rate"))
 
 
-def select_best_trend(fits: DataFrame) -> DataFrame:
+def select_best_trend(fits: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Per series with an ok linear fit: the model with the smallest RMSE (9 dp), ties in model order."""
     ok_lin = fits.where(F.col("lin_status") == "ok")
     cands = F.array(
@@ -200,7 +203,7 @@ def select_best_trend(fits: DataFrame) -> DataFrame:
     )
     best = F.array_min(F.filter(cands, lambda c: c.isNotNull() & c["r"].isNotNull()))
     return ok_lin.withColumn("_b", best).select(
-        *SERIES_KEYS, "_b.model_type", "_b.alpha", "_b.beta", "_b.rmse", "_b.mae", "n", "first_date",
+        *keys, "_b.model_type", "_b.alpha", "_b.beta", "_b.rmse", "_b.mae", "n", "first_date",
         "last_date", "last_value")
 
 

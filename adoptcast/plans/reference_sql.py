@@ -1151,3 +1151,100 @@ UNION ALL
 SELECT 'PEER_' || figure_id, 'observation', entity_code, indicator_code, benchmark_value,
        printf('%04d-12-31', reference_year), benchmark_source, NULL::TIMESTAMPTZ
 FROM peer_figures"""
+
+PEER_RANKS = _with(CLEANED_RECORDS, _POINTS) + """
+, latest AS (
+  SELECT * FROM obs_points
+  QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code ORDER BY observation_date DESC, record_id DESC) = 1
+)
+SELECT l.entity_code, l.indicator_code, l.observation_date AS latest_date, l.value_numeric AS latest_value,
+       count(p.figure_id) AS peers,
+       CASE WHEN count(p.figure_id) > 0
+            THEN 1 + count(*) FILTER (WHERE p.benchmark_value > l.value_numeric) END AS rank,
+       100.0 * count(*) FILTER (WHERE p.benchmark_value < l.value_numeric) / nullif(count(p.figure_id), 0) AS percent_below
+FROM latest l LEFT JOIN peer_figures p
+  ON p.indicator_code = l.indicator_code AND p.reference_year = year(l.observation_date) AND p.benchmark_value IS NOT NULL
+GROUP BY ALL"""
+
+_COMPARED = ("category", "collected_by", "collection_date", "confidence", "entity_code", "event_date", "event_id",
+             "event_name", "evidence_basis", "impact_direction", "impact_magnitude", "indicator", "indicator_code",
+             "lag_months", "notes", "observation_date", "parent_id", "pillar", "record_type", "related_indicator",
+             "source_name", "source_url", "unit", "value_numeric", "value_type")
+RECORD_CHANGES = """
+WITH deliveries AS (
+  SELECT *, count(*) OVER (PARTITION BY record_id, ingested_at) AS copies FROM records
+  QUALIFY row_number() OVER (PARTITION BY record_id, ingested_at) = 1
+), compared AS (
+  SELECT record_id, ingested_at, copies, value_numeric AS new_value, lag(value_numeric) OVER w AS old_value,
+         row_number() OVER w AS version,
+         list_filter([""" + ", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED) + """], lambda x: x IS NOT NULL) AS differ
+  FROM deliveries WINDOW w AS (PARTITION BY record_id ORDER BY ingested_at)
+)
+SELECT record_id, ingested_at, version,
+       CASE WHEN version = 1 THEN 'added' WHEN len(differ) > 0 THEN 'corrected' ELSE 'resent' END AS change,
+       CASE WHEN version = 1 THEN [] ELSE differ END AS changed_columns, old_value, new_value, copies
+FROM compared"""
+
+SOURCE_DIFFERENCES = _with(CLEANED_RECORDS, _POINTS) + f"""
+, sourced AS (
+  SELECT p.indicator_code, p.entity_code, year(p.observation_date) AS year, {_low('c.source_name')} AS source,
+         avg(p.value_numeric) AS mean
+  FROM obs_points p JOIN cleaned c USING (record_id) WHERE {_low('c.source_name')} IS NOT NULL GROUP BY ALL
+)
+SELECT indicator_code, a.source AS source_a, b.source AS source_b, count(*) AS cells,
+       avg(a.mean - b.mean) AS mean_difference, avg(abs(a.mean - b.mean)) AS mean_abs_difference
+FROM sourced a JOIN sourced b USING (indicator_code, entity_code, year) WHERE a.source < b.source
+GROUP BY ALL"""
+
+GENDER_GAPS = "WITH c AS (" + GENDER_COHORTS + """)
+, means AS (
+  SELECT entity_code, year(observation_date) AS year, avg(value_numeric) FILTER (WHERE cohort = 'female') AS female,
+         avg(value_numeric) FILTER (WHERE cohort = 'male') AS male
+  FROM c WHERE indicator_code LIKE 'ACC\\_OWNERSHIP%' ESCAPE '\\' AND entity_code IS NOT NULL AND observation_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, male - female AS gap,
+       male - female - lag(male - female) OVER (PARTITION BY entity_code ORDER BY year) AS change
+FROM means WHERE female IS NOT NULL AND male IS NOT NULL"""
+
+# Each series is repeated for every year it reports in, with only the points before that year, and
+# the trends are then selected as for whole series; ``#`` parts the entity from the year.
+YEARLY_BACKTESTS = _with(CLEANED_RECORDS, _POINTS) + """
+, folds AS (SELECT DISTINCT entity_code, indicator_code, year(observation_date) AS year FROM points)
+""" + "," + _TRENDS.split("months AS (")[0].rstrip().rstrip(",").replace(
+    "FROM cleaned WHERE record_type = 'observation' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL\n"
+    "    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL",
+    "FROM (SELECT p.* REPLACE (p.entity_code || '#' || f.year AS entity_code) FROM points p JOIN folds f\n"
+    "        ON f.entity_code = p.entity_code AND f.indicator_code = p.indicator_code AND year(p.observation_date) < f.year)") + """
+, tested AS (
+  SELECT p.entity_code, p.indicator_code, year(p.observation_date) AS year, b.n, b.model_type, b.last_value,
+         p.value_numeric AS v, date_diff('day', b.first_date, p.observation_date) / 365.25 AS t, b.alpha, b.beta
+  FROM points p JOIN best b
+    ON b.entity_code = p.entity_code || '#' || year(p.observation_date) AND b.indicator_code = p.indicator_code
+), errors AS (
+  SELECT *, v - CASE model_type WHEN 'linear' THEN alpha + beta * t WHEN 'exponential' THEN exp(alpha + beta * t)
+                ELSE 100 / (1 + exp(beta * (t - CASE WHEN beta <> 0 THEN alpha / -beta ELSE 0 END))) END AS e
+  FROM tested
+)
+SELECT entity_code, indicator_code, year, n AS train_points, count(*) AS test_points, model_type,
+       avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(e) AS bias, avg(abs(v - last_value)) AS naive_mae
+FROM errors GROUP BY entity_code, indicator_code, year, n, model_type"""
+
+EVENT_DEPARTURES = _with(CLEANED_RECORDS, _EVENTS, _POINTS) + """
+, lines AS (
+  SELECT e.event_id, p.indicator_code, regr_slope(value_numeric, date_diff('day', e.event_date, observation_date)) AS b,
+         regr_intercept(value_numeric, date_diff('day', e.event_date, observation_date)) AS a
+  FROM events_by_id e JOIN points p ON p.entity_code = e.entity_code AND p.observation_date < e.event_date
+  GROUP BY ALL HAVING count(*) >= 3 AND count(DISTINCT observation_date) > 1
+), effects AS (
+  SELECT coalesce(e.category, 'unknown') AS category, l.indicator_code, e.event_id,
+         (date_diff('day', e.event_date, p.observation_date) - 1) // 365 + 1 AS year_after,
+         avg(p.value_numeric - l.a - l.b * date_diff('day', e.event_date, p.observation_date)) AS effect
+  FROM lines l JOIN events_by_id e USING (event_id)
+  JOIN points p ON p.entity_code = e.entity_code AND p.indicator_code = l.indicator_code
+   AND date_diff('day', e.event_date, p.observation_date) BETWEEN 1 AND 1095
+  GROUP BY ALL
+)
+SELECT category, indicator_code, year_after::INTEGER AS year_after, count(*) AS events, median(effect) AS median_effect
+FROM effects GROUP BY ALL"""

@@ -89,6 +89,12 @@ CASES = [
     ("data_quality_report", ref.QUALITY_PROFILE, ["column_name", "metric"]),
     ("series_overview", ref.SERIES_OVERVIEW, ["entity_code", "indicator_code"]),
     ("append_records", ref.RECORDS_WITH_PEERS, None),
+    ("peer_benchmark_ranking", ref.PEER_RANKS, ["entity_code", "indicator_code"]),
+    ("record_change_log", ref.RECORD_CHANGES, ["record_id", "ingested_at"]),
+    ("source_agreement", ref.SOURCE_DIFFERENCES, ["indicator_code", "source_a", "source_b"]),
+    ("gender_gap", ref.GENDER_GAPS, ["entity_code", "year"]),
+    ("forecast_backtest", ref.YEARLY_BACKTESTS, ["entity_code", "indicator_code", "year"]),
+    ("event_study", ref.EVENT_DEPARTURES, ["category", "indicator_code", "year_after"]),
     ("stream_ingest_records", ref.INGESTED_RECORDS, ["record_id"]),
     ("refresh_forecasts_incremental", ref.TARGET_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
 ]
