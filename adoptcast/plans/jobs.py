@@ -21,7 +21,7 @@ from adoptcast.operators import (adoption, backtest, crosscheck, forecast as fc,
                                  series, trend)
 from adoptcast.schema import CLEAN_COLUMNS, CLEAN_RECORDS
 from adoptcast.session import materialize, run_folder
-from adoptcast.sources import records as src, tables, writers
+from adoptcast.sources import parameter_store, records as src, tables, writers
 from adoptcast.streaming import ingest as stream_ingest, refresh as stream_refresh
 
 SERIES = rec.SERIES_KEYS
@@ -477,9 +477,13 @@ def read_impact_params(spark, data_dir):
     return _cols(x.params, "file_id key event_id indicator_code magnitude lag_months function_type confidence")
 
 
-def merge_impact_params(spark, data_dir):
-    """The current parameter store: per key, the entry of the newest file."""
-    return impact.merge_impact_params(Inputs(spark, data_dir).params)
+def merge_impact_params(spark, data_dir, store: str | None = None):
+    """Upsert the stored parameter files into the parameter store; per key the newest file's entry is in force.
+
+    ``store`` is the folder of a lasting store; without it the store starts empty.
+    """
+    store = store or run_folder(spark, "merge_impact_params")
+    return parameter_store.update(spark, store, Inputs(spark, data_dir).params)
 
 
 def event_impact_lookup(spark, data_dir):

@@ -12,6 +12,9 @@ Parquet and no deletes:
   reduction is idempotent, associative and commutative, so batch boundaries,
   arrival order, replays and restarts cannot change the result: it equals
   :func:`adoptcast.sources.records.clean_records` over the same rows;
+* invalid deliveries also go, with their raw row, to ``quarantine/batch_id=N``,
+  which compaction leaves alone, so each stays on record when a later delivery
+  replaces it;
 * :func:`compact` folds the log into ``snapshot/upto=N`` so readers scan one
   compacted table plus the batches after it.
 
@@ -24,9 +27,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.schema import CLEAN_COLUMNS, RAW_RECORDS
-from adoptcast.sources.records import latest_per_record, normalize_rows
+from adoptcast.sources.records import QUARANTINE_COLUMNS, latest_per_record, normalize_rows
+from adoptcast.sources.tables import finished_versions
 
 LOG_COLUMNS = CLEAN_COLUMNS + ["reason", "raw_record_type"]
+QUARANTINE_SCHEMA = "record_id string, ingested_at timestamp, reason string, raw_record_type string, raw string"
 
 
 def _log_path(table_path: str) -> str:
@@ -37,27 +42,21 @@ def _snapshot_root(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/snapshot"
 
 
+def _quarantine_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/quarantine"
+
+
 def append_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Normalise one micro-batch and write it as log partition ``batch_id`` (idempotent)."""
-    rows = normalize_rows(batch).select(*LOG_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(_log_path(table_path)))
-
-
-def _latest_snapshot(spark: SparkSession, table_path: str):
-    root = _snapshot_root(table_path)
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+    """Normalise one micro-batch and write it as partition ``batch_id`` of log and quarantine (idempotent)."""
+    invalid = normalize_rows(batch, keep_raw=True).where(F.col("reason").isNotNull())
+    for rows, path in ((invalid.select(*QUARANTINE_COLUMNS), _quarantine_path(table_path)),
+                       (normalize_rows(batch).select(*LOG_COLUMNS), _log_path(table_path))):
+        (rows.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    return max(finished_versions(spark, _snapshot_root(table_path), "upto"), default=None)
 
 
 def _all_rows(spark: SparkSession, table_path: str) -> DataFrame:
@@ -95,14 +94,16 @@ def current_records(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, table_path: str) -> DataFrame:
-    """Invalid deliveries, each (record_id, ingested_at) once, with the reason."""
-    rows = _all_rows(spark, table_path).where(F.col("reason").isNotNull())
-    return rows.select("record_id", "ingested_at", "reason", "raw_record_type").dropDuplicates(
-        ["record_id", "ingested_at"])
+    """Invalid deliveries, each (record_id, ingested_at) once, with the reason and the raw row as JSON."""
+    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(_quarantine_path(table_path))
+    return rows.select(*QUARANTINE_COLUMNS).dropDuplicates(["record_id", "ingested_at"])
 
 
 def compact(spark: SparkSession, table_path: str) -> int | None:
-    """Fold the log into a snapshot of the latest delivery per record (invalid ones kept for quarantine)."""
+    """Fold the log into a snapshot of the latest delivery per record.
+
+    An invalid latest delivery is kept: it still replaces the earlier ones.
+    """
     try:
         upto = spark.read.parquet(_log_path(table_path)).agg(F.max("batch_id")).first()[0]
     except Exception:
