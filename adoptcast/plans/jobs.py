@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import (adoption, backtest, crosscheck, forecast as fc, impact, profile, records as rec,
@@ -164,22 +163,13 @@ def _cols(df: DataFrame, names: str) -> DataFrame:
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, de-duplicate and quarantine raw records; write the curated table by record type.
 
-    The latest delivery of each record is found once and kept for the two
-    writes (curated rows and quarantined rows); the curated table, its
-    quarantine and the invalid-code report go to one run folder, and the
-    result is the curated table read back.
+    One pass writes valid and invalid records side by side.  The invalid-code
+    report goes to the same run folder, and the result is the curated table read back.
     """
     x = Inputs(spark, data_dir)
     out = run_folder(spark, "ingest_records")
-    latest = src.latest_per_record(x.raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        normalized = src.normalize_rows(latest)
-        src.write_curated(normalized.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), f"{out}/curated")
-        bad = src.normalize_rows(latest, keep_raw=True).where(F.col("reason").isNotNull())
-        writers.write_table(bad.select(*src.QUARANTINE_COLUMNS), f"{out}/quarantine")
-    finally:
-        latest.unpersist()
-    curated = src.read_curated(spark, f"{out}/curated")
+    src.write_ingested(x.raw, f"{out}/records")
+    curated = src.read_curated(spark, f"{out}/records")
     writers.write_table(rec.validate_codes(curated, x.table("reference_codes")), f"{out}/invalid_codes")
     return curated
 

@@ -64,4 +64,5 @@ def materialize(df, spark: SparkSession, name: str, partition_by=None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    # With its schema given, an empty table reads back too, and no file is opened to infer one.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

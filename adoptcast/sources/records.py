@@ -12,18 +12,21 @@ the window down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from adoptcast.functions.text import blank_to_null, lower_code, parse_iso_date, strip, upper_code
-from adoptcast.schema import CLEAN_COLUMNS, VALID_RECORD_TYPES
+from adoptcast.schema import CLEAN_COLUMNS, CLEAN_RECORDS, VALID_RECORD_TYPES
 from adoptcast.sources.tables import check_required_columns
 
+QUARANTINE = "quarantine"  # part of an ingested table that holds its invalid records
 QUARANTINE_COLUMNS = ["record_id", "ingested_at", "reason", "raw_record_type", "raw"]
 
 
 def normalize_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Row-level cleaning of raw records; adds ``reason`` (null when the row is valid).
 
+    With ``keep_raw`` an invalid row also keeps its delivered form, as JSON.
+
     ``record_type``, ``pillar``, ``category``, ``confidence`` and
     ``impact_direction`` are trimmed and lower-cased; ``indicator_code`` and
     ``related_indicator`` trimmed and upper-cased; ids trimmed; empty strings
@@ -59,7 +62,7 @@ def normalize_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     out = [cols[c].alias(c) for c in CLEAN_COLUMNS]
     out += [reason.alias("reason"), F.col("record_type").alias("raw_record_type")]
     if keep_raw:
-        out.append(F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("raw"))
+        out.append(F.when(reason.isNotNull(), F.to_json(F.struct(*[F.col(c) for c in raw.columns]))).alias("raw"))
     return raw.select(*out)
 
 
@@ -87,11 +90,23 @@ def quarantined_records(raw: DataFrame) -> DataFrame:
     return cleaned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def write_curated(cleaned: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write cleaned records partitioned by ``record_type`` (readers prune whole types)."""
-    cleaned.write.mode(mode).partitionBy("record_type").parquet(path)
+def write_ingested(raw: DataFrame, path: str) -> None:
+    """Clean and de-duplicate raw records in one pass and write them by record type, invalid ones in a part of their own."""
+    rows = normalize_rows(latest_per_record(raw), keep_raw=True)
+    part = F.when(F.col("reason").isNull(), F.col("record_type")).otherwise(F.lit(QUARANTINE))
+    rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+
+
+def _ingested(spark, path: str) -> DataFrame:
+    extra = [T.StructField(c, T.StringType()) for c in ("reason", "raw_record_type", "raw", "part")]
+    return spark.read.schema(T.StructType([*CLEAN_RECORDS.fields, *extra])).parquet(path)
 
 
 def read_curated(spark, path: str) -> DataFrame:
-    """Read a curated table back in the cleaned column order."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    """The valid records of an ingested table, in the cleaned column order."""
+    return _ingested(spark, path).where(F.col("part") != QUARANTINE).select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """The invalid records of an ingested table, with the reason and the raw row."""
+    return _ingested(spark, path).where(F.col("part") == QUARANTINE).select(*QUARANTINE_COLUMNS)

@@ -6,7 +6,7 @@ import pytest
 
 from adoptcast.operators import backtest, crosscheck
 from adoptcast.schema import RAW_RECORDS
-from adoptcast.sources import parameter_store
+from adoptcast.sources import parameter_store, records as src
 from adoptcast.streaming import ingest
 from tests.helpers import clean_rows, points_frame
 
@@ -109,3 +109,12 @@ def test_quarantine_keeps_replaced_deliveries_through_compaction(spark, tmp_path
 def test_quarantine_is_empty_when_all_rows_are_valid(spark, tmp_path):
     ingest.append_batch(_raw(spark, [dict(record_id="a", record_type="event")]), 0, str(tmp_path / "records"))
     assert ingest.quarantine(spark, str(tmp_path / "records")).isEmpty()
+
+
+def test_ingested_table_parts_valid_from_invalid_records(spark, tmp_path):
+    rows = [dict(record_id="a", record_type=" Event "), dict(record_id="b", record_type="quarantine"), dict(record_id="c")]
+    src.write_ingested(_raw(spark, rows), str(tmp_path / "some"))
+    assert [(r.record_id, r.record_type) for r in src.read_curated(spark, str(tmp_path / "some")).collect()] == [("a", "event")]
+    assert {r.record_id: r.raw_record_type for r in src.read_quarantine(spark, str(tmp_path / "some")).collect()} == {"b": "quarantine", "c": None}
+    src.write_ingested(_raw(spark, []), str(tmp_path / "none"))
+    assert src.read_curated(spark, str(tmp_path / "none")).isEmpty()
