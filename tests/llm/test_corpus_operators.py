@@ -67,6 +67,26 @@ def test_repeated_sentences_go_but_the_first(docs):
     assert out[3].text is None and out[4].text == ""
 
 
+def test_repeated_passages_go_wherever_they_start(spark):
+    draw = np.random.default_rng(5)
+    plain = lambda n: " ".join(f"w{x}" for x in draw.integers(0, 10**9, n))
+    han = lambda n: "".join(map(chr, draw.integers(0x4E00, 0x9000, n)))
+    rows, shared = [], {}
+    for k in range(0, 80, 2):  # one long sentence without commas; one that begins and ends inside others; one without spaces
+        make, gap = (plain, " ") if k % 4 else (han, "")
+        inner = make(25) + (". " if make is plain else "。") + make(26) if k % 8 > 3 else make(51)
+        shared[k + 1] = inner
+        rows += [(k, make(9) + gap + inner + gap + make(8)), (k + 1, make(14) + gap + inner + gap + make(5))]
+    rows.append((100, "For " * 200))
+    out = {r.id: r for r in sentence_spans.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows[:-1]:
+        assert out[k].n_removed > 0 if k in shared else out[k].text == text
+        if k in shared:
+            start = text.index(shared[k])
+            assert out[k].text.startswith(text[:start]) and out[k].text.endswith(text[start + len(shared[k]):])
+    assert 20 <= len(out[100].text.split()) <= 30  # the first occurrence stays whole
+
+
 def test_repeated_bytes_match_brute_force(docs):
     texts = [(t or "").encode() for _, t in ROWS]
     seen = {}
