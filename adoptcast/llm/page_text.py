@@ -18,6 +18,7 @@ from html import unescape
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from adoptcast.session import materialize
 
 MERGE_WAYS = 16
 ENOUGH_PAGES = 3
+NEARLY_ALL = 0.9  # of a host's pages have a text that belongs to their frame
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|<[a-z/][^>]*$", re.S | re.I)
@@ -125,26 +127,22 @@ def align(a: list, b: list) -> list:
     return out
 
 
-def main_part(wrapper: list, pages: int) -> tuple[str, list[str]]:
-    """(path of the part that varies, texts that are the same on every page outside of an article).
+def main_part(wrapper: list, pages: int) -> str:
+    """Path of the part that varies.
 
-    An article or main element is that part.  Without one it is the deepest element with most of the varying text;
-    fewer than ``ENOUGH_PAGES`` pages don't show what varies, so then all but the frame counts.
+    An article or main element is that part.  Without one it is the smallest element with all text that differs or that only
+    some pages have; fewer than ``ENOUGH_PAGES`` pages don't show what varies, so then all but the frame counts.
     """
-    fixed: list[str] = []
-
-    def walk(items: list, path: str) -> tuple[int, str, int, str]:
-        """Varying text below, the deepest element with most of it; the same for articles only."""
+    def walk(items: list, path: str, optional: int) -> tuple[int, str, int, str]:
+        """Varying text below, the smallest element with all of it; the same for articles only."""
         mass, best, held, article = 0, path, 0, ""
         below = []
-        for key, text, size, _, _, inner in items:
+        for key, text, size, some, _, inner in items:
             if key == "#":
-                mass += size if text is None else 0
-                if text is not None:
-                    fixed.append(text)
+                mass += size if text is None or optional or some else 0
             else:
                 here = f"{path}/{key}"
-                m, b, h, a = walk(inner, here)
+                m, b, h, a = walk(inner, here, optional or some)
                 if key.split(".")[0] in _MAIN:
                     h, a = m + 1, here
                 below.append((m, b))
@@ -152,25 +150,49 @@ def main_part(wrapper: list, pages: int) -> tuple[str, list[str]]:
                 if h > held:
                     held, article = h, a
         top = max(below, default=(0, path))
-        if top[0] > 0.8 * mass and top[1].count("/") > path.count("/") and not top[1].rsplit("/", 1)[-1].startswith(("p", "h")):
+        if 0 < top[0] == mass and not re.match(r"(p|h\d)\b", top[1][len(path) + 1:]):
             best = top[1]
         return mass, best, held, article
 
-    _, best, _, article = walk(wrapper, "")
-    if article:
-        return article, []
-    return (best, fixed) if pages >= ENOUGH_PAGES else ("", [])
+    _, best, _, article = walk(wrapper, "", 0)
+    return article or (best if pages >= ENOUGH_PAGES else "")
+
+
+def _text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(text.split()).encode("utf-8", "replace")) - (1 << 63)
+
+
+def frame_texts(pages: DataFrame) -> DataFrame:
+    """``host``, ``text`` (a hash) and ``found_on``, the number of its pages (host, html) that have the text."""
+    def texts(nodes: list) -> Iterator[int]:
+        for node in nodes:
+            if isinstance(node, str):
+                if not node.isspace():
+                    yield _text_hash(node)
+            elif not node[1]:
+                yield from texts(node[2])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in common.slices(batch, "html"):
+                rows = [(host, t) for host, html in zip(*(c.to_pylist() for c in part.columns)) for t in set(texts(parse(html)))]
+                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
+                                                  pa.array([r[1] for r in rows], pa.int64())], ["host", "text"])
+
+    return pages.mapInArrow(listed, "host string, text long").groupBy("host", "text").agg(F.count("*").alias("found_on"))
 
 
-def extract(html: str | None, part: str | None, fixed: list[str] | None) -> str:
-    """The blocks of a page's main part, joined by blank lines.  A page without that part gives all but its frame."""
+def extract(html: str | None, part: str | None, fixed: list[int] | None) -> str:
+    """The blocks of a page's main part without the texts whose hashes are ``fixed``, joined by blank lines.
+
+    A page without that part gives all but its frame."""
     nodes, ignored = parse(html), set(fixed if fixed is not None else ())
     blocks: list[list[str]] = [[]]
 
     def walk(nodes: list, path: str, inside: bool) -> None:
         for node in nodes:
             if isinstance(node, str):
-                if inside and " ".join(node.split()) not in ignored:
+                if inside and not (ignored and _text_hash(node) in ignored):
                     blocks[-1].append(node)
                 continue
             key, framed, inner = node
@@ -200,7 +222,7 @@ def extract(html: str | None, part: str | None, fixed: list[str] | None) -> str:
 
 
 def host_wrappers(pages: DataFrame, ways: int = MERGE_WAYS) -> DataFrame:
-    """``host``, ``part`` and ``fixed`` (see ``main_part``) from all pages (host, html) of each host."""
+    """``host``, ``part`` (see ``main_part``) and ``fixed``, hashes of the texts on nearly all pages, from all pages (host, html) of each host."""
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
         pages: Counter[str] = Counter()
@@ -209,7 +231,7 @@ def host_wrappers(pages: DataFrame, ways: int = MERGE_WAYS) -> DataFrame:
                 for host, html in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     new = wrapper_of(parse(html))
                     wrappers[host] = align(wrappers[host], new) if host in wrappers else new
-                    pages[host] += 1
+                    pages[host] += bool(html)
         run = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([run] * len(wrappers), pa.int64()),
                                           pa.array(map(json.dumps, wrappers.values()), pa.string()),
@@ -229,11 +251,17 @@ def host_wrappers(pages: DataFrame, ways: int = MERGE_WAYS) -> DataFrame:
         found = (found.withColumn("run", F.floor(F.col("run") / ways)).groupBy("host", "run")
                  .applyInPandas(merge, "host string, run long, wrapper string, pages long"))
 
-    @F.pandas_udf("part string, fixed array<string>")
-    def parts(wrappers: pd.Series, pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([main_part(json.loads(w), n) for w, n in zip(wrappers, pages)], columns=["part", "fixed"])
-
-    return found.select("host", parts("wrapper", "pages").alias("w")).select("host", "w.*")
+    @F.pandas_udf("string")
+    def parts(wrappers: pd.Series, pages: pd.Series) -> pd.Series:
+        return pd.Series([main_part(json.loads(w), n) for w, n in zip(wrappers, pages)], dtype=object)
+
+    hosts = materialize(found.select("host", "pages", parts("wrapper", "pages").alias("part")), spark, "main_parts")
+    # An article is taken whole; only other parts are rid of what the pages share.
+    shared = hosts.where((F.col("pages") >= ENOUGH_PAGES) & ~F.col("part").rlike(rf"/({'|'.join(_MAIN)})(\.[^/]*)?$"))
+    asked = pages.join(shared.select("host"), "host", "left_semi").select("host", "html")
+    fixed = (frame_texts(asked).join(shared, "host").where(F.col("found_on") >= NEARLY_ALL * F.col("pages"))
+             .groupBy("host").agg(F.collect_list("text").alias("fixed")))
+    return hosts.join(fixed, "host", "left").select("host", "part", "fixed")
 
 
 def page_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", result: str = "main_text") -> DataFrame:

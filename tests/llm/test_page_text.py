@@ -30,3 +30,13 @@ def test_pages_without_article_lose_what_all_pages_of_the_host_share(spark):
     assert got[1] == "green is one text\n\nand green more of it"
     assert (got[9], got[10], got[11]) == ("", "", "alone <3")
     assert pt.page_texts(pages.limit(0)).count() == 0
+
+
+def test_text_of_a_single_page_and_titles_beside_the_body_stay(spark):
+    body = ("<body><div class=top><ul><li>Start</li><li>Contact</li></ul></div><h1>Title {0}</h1>"
+            "<div class=body><p>{0} begins a long text about {0} things</p>{1}</div></body>")
+    words = ("red", "green", "blue", "black")
+    rows = [(w, "http://a.example/" + w, body.format(w, "<blockquote>only here</blockquote>" if w == "blue" else "")) for w in words]
+    got = {r.name: r.main_text for r in pt.page_texts(spark.createDataFrame(rows, "name string, url string, html string")).collect()}
+    for w in words:
+        assert got[w] == f"Title {w}\n\n{w} begins a long text about {w} things" + ("\n\nonly here" if w == "blue" else "")
