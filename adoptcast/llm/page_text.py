@@ -38,17 +38,22 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var wbr img".split())
 _SPACES = {"br", "td", "th"}
-# Elements, and words in their class, id or role, that never hold an article's own text.
+# Elements, and whole names in their class, id or role, that hold no text of an article's own.
 _FRAME_TAGS = set("head nav footer aside form button select iframe dialog menu".split())
 _FRAME_WORDS = set("""nav navbar navigation menu footer sidebar ad ads advert adverts advertisement advertising sponsor
     sponsored promo promotion banner cookie cookies consent notice notices popup modal newsletter subscribe signup login
-    share sharing social comment comments reply replies respond disqus breadcrumb breadcrumbs pagination pager related
+    cookie-notice cookie-banner share-buttons related-posts comment-list comments-area share sharing social comment comments reply replies respond disqus breadcrumb breadcrumbs pagination pager related
     recommended masthead search""".split())
 _MAIN = ("article", "main")
+_NEVER_FRAME = {"html", "body", *_MAIN, "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def parse(html: str | None) -> list:
-    """A page as nested nodes ``[key, framed, children]``; texts are strings.  Scripts, styles and comments are left out."""
+    """A page as nested nodes ``[key, framed, children]``; texts are strings.  Scripts, styles and comments are left out.
+
+    An element with most of the page's text is no frame, whatever its name.
+    """
+    by_name: set[int] = set()
     root: list = ["", False, []]
     stack, end, html = [root], 0, html or ""
 
@@ -75,14 +80,36 @@ def parse(html: str | None) -> list:
                     break
                 if open_tag not in _INLINE:
                     break
-        names = sorted({w for n in _NAMES.findall(m[4]) for w in re.findall("[a-z]+", "".join(n).lower())}) if m[4] else []
-        framed = tag in _FRAME_TAGS or tag not in ("html", "body") and not _FRAME_WORDS.isdisjoint(names)
+        given = " ".join("".join(n) for n in _NAMES.findall(m[4])).lower() if m[4] else ""
+        names = sorted(set(re.findall("[a-z]+", given)))
+        framed = tag in _FRAME_TAGS
+        named = not framed and tag not in _NEVER_FRAME and not _FRAME_WORDS.isdisjoint(given.split())
         framed = framed or tag == "header" and not any(n[0].split(".")[0] in _MAIN for n in stack)
-        node = [".".join([tag, *names]), framed, []]
+        node = [".".join([tag, *names]), framed or named, []]
+        if named and not framed:
+            by_name.add(id(node))
         stack[-1][2].append(node)
         if tag not in _VOID and not m[4].endswith("/"):
             stack.append(node)
     text(html[end:])
+    if by_name:
+        sizes: list[tuple[int, list]] = []
+
+        def size(nodes: list) -> int:
+            total = 0
+            for node in nodes:
+                if isinstance(node, str):
+                    total += len(node.strip())
+                elif not node[1] or id(node) in by_name:
+                    inner = size(node[2])
+                    total += inner
+                    if node[1]:
+                        sizes.append((inner, node))
+            return total
+
+        total = size(root[2])
+        for inner, node in sizes:
+            node[1] = 2 * inner <= total
     return root[2]
 
 

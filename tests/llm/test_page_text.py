@@ -40,3 +40,11 @@ def test_text_of_a_single_page_and_titles_beside_the_body_stay(spark):
     got = {r.name: r.main_text for r in pt.page_texts(spark.createDataFrame(rows, "name string, url string, html string")).collect()}
     for w in words:
         assert got[w] == f"Title {w}\n\n{w} begins a long text about {w} things" + ("\n\nonly here" if w == "blue" else "")
+
+
+def test_names_that_only_contain_a_frame_word_hide_no_text():
+    page = ('<body><div class="ad">buy</div><article class="post comments-open"><h1 class="search">Title</h1><p>one text</p>'
+            '<section id="related-work"><p>others</p></section><div class="share">send</div></article></body>')
+    assert pt.extract(page, None, None) == "Title\n\none text\n\nothers"
+    most = '<body><div class="sidebar">links</div><div class="content search"><p>nearly all text of this page</p></div></body>'
+    assert pt.extract(most, None, None) == "nearly all text of this page"
