@@ -69,8 +69,9 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of an integer string in sorted order; its last symbol must be its only 0.
 
     Suffixes are classed as smaller or larger than their successor.  The leftmost smaller ones cut the string
-    into substrings; these are sorted by induction and named, the string of names is sorted recursively, and
-    its order induces the order of all suffixes.
+    into substrings; these are sorted by induction and named, the string of names is sorted in turn, and
+    its order induces the order of all suffixes.  A string of more than ``BUCKETS`` symbols, as names mostly are, is
+    sorted by prefix doubling instead: going through so many buckets one by one is far slower.
     """
     n, symbols = len(s), int(s.max()) + 1
     if symbols > BUCKETS:
