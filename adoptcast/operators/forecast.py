@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adoptcast.functions.curves import sigmoid_effect
+from adoptcast.functions.curves import response, sigmoid_effect
 from adoptcast.operators.records import SERIES_KEYS
 from adoptcast.operators.trend import DAYS_PER_YEAR, annual_growth, predict
 
@@ -67,50 +67,86 @@ def scenario_parameters(estimates: DataFrame, scenarios=SCENARIOS) -> DataFrame:
                     F.col("_s.include_events").alias("include_events"))
 
 
-def event_effects(params: DataFrame, events_by_id: DataFrame, years=DEFAULT_YEARS,
-                  group=(), series: DataFrame | None = None) -> DataFrame:
-    """Summed sigmoid effect per (group, series, month end) of every applicable, started event.
+def scaled_parameters(params: DataFrame, magnitude_scale: float = 1.0, signed: bool = False) -> DataFrame:
+    """Impact parameters with their magnitudes times ``magnitude_scale``: 100 makes fractions percentage points.
 
-    ``params`` holds (event_id, indicator_code, magnitude, lag_months[, group
-    columns]); an event applies to its own entity's series of that indicator.
-    Every applicable event contributes a row for every month (zero before it
-    starts), so a series has rows exactly when it has applicable events.  When
-    ``series`` (entity_code, indicator_code) is given, estimates for series
-    without a forecast are dropped before the month grid is expanded.
+    With ``signed`` an effect counts as negative when its pair has a direction other than positive.
     """
-    ev = events_by_id.where(F.col("entity_code").isNotNull()).select("event_id", "entity_code", "event_date")
-    x = params.join(ev, on="event_id", how="inner")
+    m = F.col("magnitude") * F.lit(float(magnitude_scale))
+    if signed:
+        m = F.when(F.coalesce(F.col("direction"), F.lit("positive")) == "positive", m).otherwise(-m)
+    return params.withColumn("magnitude", m)
+
+
+def dated_effects(params: DataFrame, events_by_id: DataFrame, series: DataFrame | None = None, by=(),
+                  amounts=("magnitude",)) -> DataFrame:
+    """The summed magnitudes of a series' events for each date, lag and response shape.
+
+    ``params`` holds (event_id, indicator_code, lag_months, the amounts and maybe function_type); an event applies to
+    its own entity's series of that indicator.  An effect is proportional to its magnitude, so events that share the
+    rest are one row from here on, however many they are.  ``by`` names event columns that tell further rows apart.
+    With ``series`` only parameters of these series count.
+    """
+    ev = events_by_id.where(F.col("entity_code").isNotNull()).select("event_id", "entity_code", "event_date", *by)
+    shape = ["function_type"] if "function_type" in params.columns else []
+    x = params.select("event_id", "indicator_code", "lag_months", *shape, *amounts).join(ev, on="event_id", how="inner")
     if series is not None:
         x = x.join(series.select(*SERIES_KEYS), on=SERIES_KEYS, how="left_semi")
-    # An effect is proportional to its magnitude: events of one date and lag are summed before the months.
-    x = (x.groupBy(*group, *SERIES_KEYS, "event_date", "lag_months")
-         .agg(F.sum("magnitude").alias("magnitude"), F.count(F.lit(1)).alias("_events"))
-         .withColumn("month_end", F.explode(month_ends(years))))
-    t = F.datediff("month_end", "event_date") / DAYS_PER_MONTH
-    x = x.withColumn("_t", t).withColumn(
-        "_effect", sigmoid_effect(F.col("magnitude"), F.col("lag_months"), F.col("_t")))
+    return x.groupBy(*SERIES_KEYS, *by, *shape, "event_date", "lag_months").agg(
+        *[F.sum(a).alias(a) for a in amounts], F.count(F.lit(1)).alias("events"))
+
+
+def monthly_effects(dated: DataFrame, years=DEFAULT_YEARS, group=(), amounts=(("magnitude", "impact"),)) -> DataFrame:
+    """Events started and their summed effect per (group, series, month end), from ``dated_effects``.
+
+    Effects follow each row's ``function_type``, or a sigmoid without one.  A row adds to every month (0 before its
+    event), so a series has months exactly when it has applicable events.  ``amounts`` pairs magnitudes with results.
+    """
+    x = dated.withColumn("month_end", F.explode(month_ends(years)))
+    x = x.withColumn("_t", F.datediff("month_end", "event_date") / DAYS_PER_MONTH)
+
+    def effect(amount: str) -> Column:
+        if "function_type" in dated.columns:
+            return response(F.col("function_type"), F.col(amount), F.col("lag_months"), F.col("_t"))
+        return sigmoid_effect(F.col(amount), F.col("lag_months"), F.col("_t"))
+
     return x.groupBy(*group, *SERIES_KEYS, "month_end").agg(
-        F.sum(F.when(F.col("_t") >= 0, F.col("_events")).otherwise(0)).alias("events_applied"), F.sum("_effect").alias("impact"))
+        F.sum(F.when(F.col("_t") >= 0, F.col("events")).otherwise(0)).alias("events_applied"),
+        *[F.sum(effect(amount)).alias(name) for amount, name in amounts])
 
 
-def _with_effects(base: DataFrame, effects: DataFrame, keys) -> DataFrame:
+def _with_effects(base: DataFrame, effects: DataFrame, keys, results=(("impact", "forecast"),)) -> DataFrame:
+    """``base`` plus each impact, clipped to 0..100 where a series has applicable events."""
     x = base.join(effects.withColumn("_has_events", F.lit(True)), on=keys, how="left")
-    has = F.col("_has_events").isNotNull()
-    return (x.withColumn("events_applied", F.coalesce("events_applied", F.lit(0)).cast("long"))
-            .withColumn("impact", F.coalesce("impact", F.lit(0.0)))
-            .withColumn("forecast", F.when(has, _clip(F.col("base") + F.col("impact"))).otherwise(F.col("base")))
-            .drop("_has_events"))
+    x = x.withColumn("events_applied", F.coalesce("events_applied", F.lit(0)).cast("long"))
+    for impact, name in results:
+        x = x.withColumn(impact, F.coalesce(impact, F.lit(0.0)))
+        x = x.withColumn(name, F.when(F.col("_has_events"), _clip(F.col("base") + F.col(impact))).otherwise(F.col("base")))
+    return x.drop("_has_events")
 
 
 def apply_event_impacts(base: DataFrame, events_by_id: DataFrame, estimates: DataFrame,
                         years=DEFAULT_YEARS) -> DataFrame:
     """Base forecast plus the effects of started events, clipped to 0..100 where events apply."""
-    eff = event_effects(estimates.select("event_id", "indicator_code", "magnitude", "lag_months"),
-                        events_by_id, years, series=base.select(*SERIES_KEYS).distinct())
+    eff = monthly_effects(dated_effects(estimates, events_by_id, base.select(*SERIES_KEYS).distinct()), years)
     return _with_effects(base, eff, [*SERIES_KEYS, "month_end"]).select(
         *SERIES_KEYS, "month_end", "base", "events_applied", "impact", "forecast")
 
 
+def stored_parameter_forecasts(base: DataFrame, events_by_id: DataFrame, params: DataFrame,
+                               years=DEFAULT_YEARS) -> DataFrame:
+    """Base forecast plus event effects by stored parameters, each pair with its own response shape.
+
+    ``params`` comes from ``impact.stored_parameters``.  ``impact`` and ``forecast`` take magnitudes as stored, that is
+    as fractions; ``impact_points`` and ``forecast_points`` as signed percentage points.
+    """
+    both = scaled_parameters(params.withColumn("stored", F.col("magnitude")), 100.0, signed=True)
+    dated = dated_effects(both, events_by_id, base.select(*SERIES_KEYS).distinct(), amounts=("stored", "magnitude"))
+    eff = monthly_effects(dated, years, amounts=(("stored", "impact"), ("magnitude", "impact_points")))
+    x = _with_effects(base, eff, [*SERIES_KEYS, "month_end"], (("impact", "forecast"), ("impact_points", "forecast_points")))
+    return x.select(*SERIES_KEYS, "month_end", "base", "events_applied", "impact", "forecast", "impact_points", "forecast_points")
+
+
 def confidence_intervals(base: DataFrame, best: DataFrame, z: float = Z_95) -> DataFrame:
     """Constant band ``base ± z * rmse / sqrt(n)`` per series, clipped to 0..100."""
     m = best.select(*SERIES_KEYS, (F.lit(z) * F.col("rmse") / F.sqrt("n")).alias("margin"))
@@ -123,6 +159,8 @@ def generate_forecast(best: DataFrame, events_by_id: DataFrame, estimates: DataF
                       years=DEFAULT_YEARS, include_events: bool = True) -> DataFrame:
     """Monthly forecast per series: trend, event effects, interval around the trend, last observation.
 
+    ``estimates`` are fresh estimates or stored parameters; the latter keep their response shapes.
+
     The interval margin and the last observation are per-series constants, so
     they ride along with each series' months from the selected trend; the only
     join is with the summed event effects, on the unique (series, month) key.
@@ -133,8 +171,7 @@ def generate_forecast(best: DataFrame, events_by_id: DataFrame, estimates: DataF
     t = F.datediff("month_end", "first_date") / DAYS_PER_YEAR
     x = x.withColumn("base", predict(F.col("model_type"), F.col("alpha"), F.col("beta"), t))
     if include_events:
-        eff = event_effects(estimates.select("event_id", "indicator_code", "magnitude", "lag_months"),
-                            events_by_id, years, series=best)
+        eff = monthly_effects(dated_effects(estimates, events_by_id, best), years)
         x = _with_effects(x, eff, [*SERIES_KEYS, "month_end"])
     else:
         x = x.withColumn("forecast", F.col("base"))
@@ -156,9 +193,12 @@ def scenario_forecasts(best: DataFrame, events_by_id: DataFrame, estimates: Data
     base = base_forecast(best, years)
     names = F.array(*[F.lit(n) for n, *_ in scenarios])
     based = base.withColumn("scenario", F.explode(names))
-    params = scenario_parameters(estimates, scenarios).where(F.col("include_events"))
-    eff = event_effects(params.select("scenario", "event_id", "indicator_code", "magnitude", "lag_months"),
-                        events_by_id, years, group=("scenario",), series=best)
+    scaled = F.array(*[F.struct(F.lit(n).alias("scenario"), F.lit(float(m)).alias("m"), F.lit(float(lag)).alias("lag"))
+                       for n, m, lag, events in scenarios if events])
+    dated = dated_effects(estimates, events_by_id, best).withColumn("_s", F.explode(scaled)).withColumns({
+        "scenario": F.col("_s.scenario"), "magnitude": F.col("magnitude") * F.col("_s.m"),
+        "lag_months": F.col("lag_months") * F.col("_s.lag")})
+    eff = monthly_effects(dated, years, group=("scenario",))
     return _with_effects(based, eff, ["scenario", *SERIES_KEYS, "month_end"]).select(
         *SERIES_KEYS, "scenario", "month_end", "base", "forecast")
 
@@ -170,8 +210,9 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
                     years=DEFAULT_YEARS) -> DataFrame:
     """Monthly forecasts under caller-defined scenarios (factors, events on or off, categories).
 
-    Requests and events meet on an equi-join of a category key: a request lists
-    its categories, or '*' for all; an event offers its category and '*'.  Base
+    Events are summed per series, date, lag and category first, so what requests meet does not grow with
+    the events of a day.  They meet on an equi-join of a category key: a request lists its categories, or
+    '*' for all; an event offers its category and '*'.  Base
     rows are dealt into ``REQUEST_COPIES`` parts by series and each part joins its
     own copy of the requests, so any number of either is spread over tasks.
     """
@@ -179,16 +220,13 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
     req_keys = (req.where(F.col("include_events"))
                 .select("scenario_id", "impact_factor", "lag_factor",
                         F.explode(F.coalesce(F.array_distinct("categories"), F.array(F.lit("*")))).alias("_cat")))
-    ev = events_by_id.select("event_id", F.col("category"))
-    est = (estimates.select("event_id", "indicator_code", "magnitude", "lag_months")
-           .join(ev, on="event_id", how="inner")
-           .withColumn("_cat", F.explode(F.array_compact(F.array(F.col("category"), F.lit("*"))))))
     # Request categories are made distinct, so each event meets a request at most once.
-    params = (est.join(req_keys, on="_cat", how="inner")
-              .select("scenario_id", "event_id", "indicator_code",
-                      (F.col("magnitude") * F.col("impact_factor")).alias("magnitude"),
-                      (F.col("lag_months") * F.col("lag_factor")).alias("lag_months")))
-    eff = event_effects(params, events_by_id, years, group=("scenario_id",), series=best)
+    dated = (dated_effects(estimates, events_by_id, best, by=("category",))
+             .withColumn("_cat", F.explode(F.array_compact(F.array(F.col("category"), F.lit("*")))))
+             .join(req_keys, on="_cat", how="inner")
+             .withColumns({"magnitude": F.col("magnitude") * F.col("impact_factor"),
+                           "lag_months": F.col("lag_months") * F.col("lag_factor")}))
+    eff = monthly_effects(dated, years, group=("scenario_id",))
     base = base_forecast(best, years)
     copies = req.select("scenario_id", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_COPIES - 1))).alias("_part"))
     based = (base.withColumn("_part", F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(REQUEST_COPIES)).cast("int"))

@@ -85,25 +85,23 @@ def _keyword_hit(name: Column, keywords: Column) -> Column:
     return F.exists(keywords, lambda k: F.instr(low, F.lower(k)) > 0)
 
 
-def match_pairs(pairs: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Comparable-evidence match of (event_id, event_name, indicator_code) pairs.
+def with_evidence(pairs: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add ``evidence``: (category, magnitude, lag_months) of the comparable evidence for each pair, or null.
 
-    Candidates are evidence rows with a keyword in the event name (any case) and
-    a prior for the indicator; the smallest priority wins.  The join is an
-    equi-join on the indicator against the broadcast rule table (fixed size)
-    with the keyword test as a residual condition.
+    A rule fits when one of its keywords is in the event name (any case) and it has a prior for the indicator; the
+    smallest priority wins.  The rules are a fixed-size dimension: they are gathered per indicator and broadcast, so
+    each pair picks its own without being grouped or joined again.
     """
-    priors = comparable_evidence(evidence).join(
-        evidence.select("category", "keywords"), on="category", how="inner").select(
-        F.col("indicator_code").alias("_code"), "priority", "category", "keywords",
-        F.col("magnitude").alias("_m"), F.col("lag_months").alias("_l"))
-    cand = pairs.join(F.broadcast(priors),
-                      (pairs["indicator_code"] == priors["_code"]) & _keyword_hit(pairs["event_name"], priors["keywords"]),
-                      "inner")
-    best = cand.groupBy("event_id", "indicator_code").agg(
-        F.min_by(F.struct(F.col("event_name"), F.col("category"), F.col("_m").alias("magnitude"),
-                          F.col("_l").alias("lag_months")), F.col("priority")).alias("b"))
-    return best.select("event_id", "indicator_code", "b.event_name", "b.category", "b.magnitude", "b.lag_months")
+    prior = evidence.select("priority", "category", "keywords", F.explode("priors").alias("p"))
+    rules = prior.groupBy(F.col("p.indicator_code").alias("indicator_code")).agg(F.array_sort(F.collect_list(F.struct(
+        "priority", "category", "keywords", F.col("p.magnitude").alias("magnitude"), F.col("p.lag_months").alias("lag_months"))))
+        .alias("_rules"))
+    fitting = F.filter("_rules", lambda r: _keyword_hit(F.col("event_name"), r["keywords"]))
+    first = F.get(fitting, 0)
+    return (pairs.join(F.broadcast(rules), on="indicator_code", how="left")
+            .withColumn("evidence", F.when(first.isNotNull(), F.struct(first["category"].alias("category"),
+                        first["magnitude"].alias("magnitude"), first["lag_months"].alias("lag_months"))))
+            .drop("_rules"))
 
 
 def event_indicator_pairs(events_by_id: DataFrame, indicators=TARGET_INDICATORS) -> DataFrame:
@@ -113,7 +111,9 @@ def event_indicator_pairs(events_by_id: DataFrame, indicators=TARGET_INDICATORS)
 
 
 def match_evidence(events_by_id: DataFrame, evidence: DataFrame, indicators=TARGET_INDICATORS) -> DataFrame:
-    return match_pairs(event_indicator_pairs(events_by_id, indicators), evidence)
+    """Comparable evidence of every event and indicator that has some."""
+    found = with_evidence(event_indicator_pairs(events_by_id, indicators), evidence).where(F.col("evidence").isNotNull())
+    return found.select("event_id", "indicator_code", "event_name", "evidence.*")
 
 
 def _default_magnitude(code: Column) -> Column:
@@ -134,16 +134,16 @@ def estimate_pairs(pairs: DataFrame, events_by_id: DataFrame, linked: DataFrame,
                    use_comparable: bool = True) -> DataFrame:
     """Three-tier estimate for (event_id, indicator_code) pairs: direct link, comparable evidence, default.
 
+    Pairs that carry their event's entity and name are not joined with the events again.
+
     Tier 1 is the event's first link to the indicator; tier 2 (if enabled) the
     keyword match; tier 3 the indicator's default with a 12-month lag.
     """
-    ev = events_by_id.select("event_id", "entity_code", "event_name")
-    p = pairs.select("event_id", "indicator_code").join(ev, on="event_id", how="left")
+    p = pairs if "event_name" in pairs.columns else pairs.select("event_id", "indicator_code").join(
+        events_by_id.select("event_id", "entity_code", "event_name"), on="event_id", how="left")
     p = p.join(first_links(linked), on=["event_id", "indicator_code"], how="left")
     if use_comparable:
-        m = match_pairs(p.where(F.col("event_name").isNotNull()), evidence).select(
-            "event_id", "indicator_code", F.struct("category", "magnitude", "lag_months").alias("c"))
-        p = p.join(m, on=["event_id", "indicator_code"], how="left")
+        p = with_evidence(p, evidence).withColumnRenamed("evidence", "c")
     else:
         p = p.withColumn("c", F.lit(None).cast("struct<category:string,magnitude:double,lag_months:double>"))
     tier1, tier2 = F.col("l").isNotNull(), F.col("c").isNotNull()
@@ -233,6 +233,16 @@ def upsert_impact_params(store: DataFrame, arriving: DataFrame) -> DataFrame:
     return merge_impact_params(store.select(*cols).unionByName(arriving.select(*cols)))
 
 
+def stored_parameters(current: DataFrame, linked: DataFrame) -> DataFrame:
+    """The parameters in force, ready for forecasts: defaults for what is missing, and the direction of the pair's first link."""
+    return (current.where(F.col("event_id").isNotNull()).select(
+                "event_id", "indicator_code", F.coalesce("magnitude", F.lit(0.0)).alias("magnitude"),
+                F.coalesce("lag_months", F.lit(DEFAULT_LAG_MONTHS)).alias("lag_months"),
+                F.coalesce("function_type", F.lit("sigmoid")).alias("function_type"))
+            .join(first_links(linked).select("event_id", "indicator_code", "l.direction"),
+                  on=["event_id", "indicator_code"], how="left"))
+
+
 def event_impact_lookup(review_pairs: DataFrame, events_by_id: DataFrame, params: DataFrame) -> DataFrame:
     """Per requested pair: event details and the newest stored parameters for it, if any."""
     current = (params.where(F.col("event_id").isNotNull())
@@ -360,13 +370,14 @@ def validation_metrics(validation: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.avg(F.abs(r)).alias("_mae"), F.sqrt(F.avg(r * r)).alias("_rmse"),
         F.sum(r * r).alias("_sse"), F.var_pop("historical").alias("_var"),
+        (F.max("historical") > F.min("historical")).alias("_varies"),
         F.count_if(F.col("match_quality") == "good").alias("good"),
         F.count_if(F.col("match_quality") == "moderate").alias("moderate"),
         F.count_if(F.col("match_quality") == "poor").alias("poor"),
     )
     enough = F.col("pairs") >= 2
     sst = F.col("_var") * F.col("pairs")
-    r2 = F.when(enough & (sst > 0), 1.0 - F.col("_sse") / sst)
+    r2 = F.when(enough & F.col("_varies"), 1.0 - F.col("_sse") / sst)
     some = F.col("pairs") > 0
     return g.select(
         "pairs", F.when(enough, F.col("_mae")).alias("mae"), F.when(enough, F.col("_rmse")).alias("rmse"),
@@ -420,14 +431,13 @@ def composite_summary(composite: DataFrame) -> DataFrame:
     s = composite.groupBy(*keys).agg(
         F.max_by("total", "month_index").alias("final"), F.max("total").alias("peak"),
         F.avg("total").alias("mean"), F.stddev_samp("total").alias("std"), F.min("total").alias("min"),
-        F.percentile("total", [0.25, 0.5, 0.75]).alias("_q"))
-    half = (composite.join(s.select(*keys, "peak"), on=keys, how="inner")
-            .where(F.col("total") >= F.col("peak") / 2).groupBy(*keys)
-            .agg(F.min("month_index").alias("half_peak_index")))
-    return (s.join(half, on=keys, how="left")
-            .select(*keys, "final", "peak", "mean", "std", "min", F.col("_q")[0].alias("q25"),
+        F.percentile("total", [0.25, 0.5, 0.75]).alias("_q"),
+        # A curve has as many points as its grid has months, so it fits an array.
+        F.collect_list(F.struct("month_index", "total")).alias("_curve"))
+    half = F.array_min(F.transform(F.filter("_curve", lambda p: p["total"] >= F.col("peak") / 2), lambda p: p["month_index"]))
+    return s.select(*keys, "final", "peak", "mean", "std", "min", F.col("_q")[0].alias("q25"),
                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
-                    F.coalesce("half_peak_index", F.lit(0)).cast("int").alias("half_peak_index")))
+                    F.coalesce(half, F.lit(0)).cast("int").alias("half_peak_index"))
 
 
 def composite_by_year(composite: DataFrame) -> DataFrame:

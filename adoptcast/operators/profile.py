@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from adoptcast.operators.records import SERIES_KEYS
+from adoptcast.session import materialize
 
 DAYS_PER_YEAR = 365.25
 
@@ -24,9 +25,9 @@ def _fill_zeros(counts: DataFrame, key: str, name: str, value: str) -> DataFrame
 
     ``name`` has few values at any size (record types, years); ``key`` may have any number.
     """
-    seen = sorted(r[0] for r in counts.select(name).distinct().collect())
+    counts = materialize(counts, counts.sparkSession, "counts")
+    names = counts.agg(F.array_sort(F.collect_set(name))).scalar()
     held = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(name, value))).alias("_held"))
-    names = F.array(*[F.lit(v) for v in seen]).cast(f"array<{counts.schema[name].dataType.simpleString()}>")
     return (held.withColumn(name, F.explode(names))
             .select(key, name, F.coalesce(F.element_at("_held", F.col(name)), F.lit(0)).cast("long").alias(value)))
 
@@ -353,11 +354,13 @@ def entity_coverage_gaps(cleaned: DataFrame, entities: DataFrame) -> DataFrame:
     A report is a dated, valued observation that is not dated after its arrival.  One
     row per entity and gap (``unlisted``, ``silent``); an entity can have both.
     """
+    arrived = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ingested_at").cast("timestamp_ntz")))
     reported = ((F.col("record_type") == "observation") & F.col("value_numeric").isNotNull()
-                & (F.col("observation_date") <= F.to_date("ingested_at")))
+                & (F.col("observation_date") <= arrived))
     seen = cleaned.where(F.col("entity_code").isNotNull()).groupBy("entity_code").agg(
         F.count(F.lit(1)).alias("records"), F.max(F.when(reported, F.col("observation_date"))).alias("last_report"))
-    last_year = F.lit(seen.agg(F.max(F.year("last_report"))).first()[0]).cast("int")
+    seen = materialize(seen, cleaned.sparkSession, "entities_seen")
+    last_year = seen.agg(F.max(F.year("last_report"))).scalar()
     listed = entities.select("entity_code", "entity_name", "level", F.lit(True).alias("_listed")).distinct()
     silent = F.coalesce(F.year("last_report") < last_year, F.lit(True))
     gaps = F.array_compact(F.array(F.when(F.col("_listed").isNull(), F.lit("unlisted")), F.when(silent, F.lit("silent"))))

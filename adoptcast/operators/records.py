@@ -146,6 +146,11 @@ def observation_points(cleaned: DataFrame) -> DataFrame:
             .select("entity_code", "indicator_code", "record_id", "observation_date", "value_numeric"))
 
 
+def target_series(cleaned: DataFrame) -> DataFrame:
+    """The series (entity_code, indicator_code) with a target record, whether or not that has a value and a date."""
+    return cleaned.where(F.col("record_type") == "target").select(*SERIES_KEYS).dropna().distinct()
+
+
 def extract_series(cleaned: DataFrame, min_points: int = 2) -> DataFrame:
     """Points of every series (entity_code, indicator_code) with at least ``min_points`` points.
 

@@ -34,16 +34,20 @@ def interpolate(cleaned: DataFrame, value: str = "value_numeric", name: str = "v
     return scan.interpolate_by_position(obs, SERIES_KEYS, "observation_date", ORDER_TIES, value, name)
 
 
-def _series_stats(df: DataFrame, value: str) -> DataFrame:
-    return df.groupBy(*SERIES_KEYS).agg(
-        F.count(value).alias("_n"), F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_std"))
+def _standardized(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` less its series' mean, over the sample deviation; null for a series of equal values.
+
+    Deviations merged from several partitions can be above 0 for equal values, so the range decides.
+    """
+    stats = df.where(F.col(value).isNotNull()).groupBy(*SERIES_KEYS).agg(
+        (F.max(value) > F.min(value)).alias("_varies"), F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_std"))
+    z = F.when(F.col("_varies"), (F.col(value) - F.col("_mean")) / F.col("_std"))
+    return df.join(stats, on=SERIES_KEYS, how="left").withColumn(name, z).drop("_varies", "_mean", "_std")
 
 
 def zscore(points: DataFrame, value: str = "value_numeric", name: str = "value_normalized") -> DataFrame:
     """(value - series mean) / series sample deviation; null for a zero or undefined deviation."""
-    stats = _series_stats(points, value)
-    z = F.when((F.col("_n") >= 2) & (F.col("_std") > 0), (F.col(value) - F.col("_mean")) / F.col("_std"))
-    return points.join(stats, on=SERIES_KEYS, how="left").withColumn(name, z).drop("_n", "_mean", "_std")
+    return _standardized(points, value, name)
 
 
 def _with_previous_point(points: DataFrame) -> DataFrame:
@@ -110,12 +114,7 @@ def prepare_analysis_dataset(cleaned: DataFrame) -> DataFrame:
     """Analysis-ready records: forward-filled values, standard names and categories, z-scores, calendar parts."""
     filled = forward_fill(cleaned.select("record_id", "record_type", *SERIES_KEYS, "indicator", "observation_date",
                                          "value_numeric", "confidence"), name="_filled")
-    stats = filled.where(F.col("_filled").isNotNull()).groupBy(*SERIES_KEYS).agg(
-        F.count("_filled").alias("_n"), F.avg("_filled").alias("_mean"), F.stddev_samp("_filled").alias("_std"))
-    z = F.when((F.col("_n") >= 2) & (F.col("_std") > 0) & F.col("entity_code").isNotNull()
-               & F.col("indicator_code").isNotNull(), (F.col("_filled") - F.col("_mean")) / F.col("_std"))
-    out = (filled.join(stats, on=SERIES_KEYS, how="left")
-           .withColumn("value_normalized", z)
+    out = (_standardized(filled, "_filled", "value_normalized")
            .withColumn("value_numeric", F.col("_filled"))
            .withColumn("indicator", squeeze_spaces("indicator"))
            .withColumn("indicator_category", indicator_category()))

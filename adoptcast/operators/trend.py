@@ -48,6 +48,7 @@ def _moments(prefix: str, y: Column, u: Column):
         F.regr_sxx(y, u).alias(f"{prefix}_sxx"),
         F.regr_syy(y, u).alias(f"{prefix}_syy"),
         F.regr_sxy(y, u).alias(f"{prefix}_sxy"),
+        (F.max(y) > F.min(y)).alias(f"{prefix}_varies"),
         (F.max(F.when(y.isNotNull(), F.col("observation_date")))
          > F.min(F.when(y.isNotNull(), F.col("observation_date")))).alias(f"{prefix}_two_dates"),
     ]
@@ -79,8 +80,9 @@ def fit_moments(points: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
 
 def _r_squared(p: str) -> Column:
+    """Null for equal values: moments merged from several partitions can be above 0 for these, so the range decides."""
     sxx, syy, sxy = F.col(f"{p}_sxx"), F.col(f"{p}_syy"), F.col(f"{p}_sxy")
-    return F.when((syy > 0) & (sxx > 0), sxy * sxy / (sxx * syy))
+    return F.when(F.col(f"{p}_varies") & (sxx > 0), sxy * sxy / (sxx * syy))
 
 
 def _std_err(p: str, n: Column) -> Column:

@@ -12,7 +12,7 @@ pushed down, shuffles are shared).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -49,11 +49,17 @@ class Inputs:
     cleaned records once.  A job whose plan branches names the record types it
     reads: their rows, with only the columns read of each type, are written once,
     partitioned by record type, and so are the small shared intermediates (events,
-    estimates, fitted trends), so no branch recomputes them.
+    estimates, fitted trends), so no branch recomputes them.  ``columns`` replaces the columns read.
+
+    A ``CuratedFolder`` has cleaned records already: jobs read the record types they need from it and clean nothing.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, types: tuple[str, ...] = ()):
-        self.spark, self.data_dir, self.types = spark, data_dir, types
+    def __init__(self, spark: SparkSession, data_dir: str | tables.CuratedFolder, types: tuple[str, ...] = (),
+                 columns: tuple[str, ...] = ()):
+        self.curated = None
+        if isinstance(data_dir, tables.CuratedFolder):
+            data_dir, self.curated = data_dir.tables, data_dir.records
+        self.spark, self.data_dir, self.types, self.columns = spark, data_dir, types, columns
 
     def staged(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         return materialize(df, self.spark, name, partition_by) if self.types else df
@@ -61,6 +67,8 @@ class Inputs:
     def _read_part(self, cleaned: DataFrame) -> DataFrame:
         """Rows of the job's record types; a column is null in types of which it is not read."""
         kind = F.col("record_type")
+        if self.columns:
+            return cleaned.where(kind.isin(*self.types)).select("record_id", "record_type", *self.columns)
         readers = {c: [t for t in self.types if c in READ_COLUMNS[t]] for c in CLEAN_COLUMNS}
         return cleaned.where(kind.isin(*self.types)).select("record_id", "record_type", *[
             F.col(c) if len(readers[c]) == len(self.types) else F.when(kind.isin(*readers[c]), F.col(c)).alias(c)
@@ -75,6 +83,9 @@ class Inputs:
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        if self.curated:
+            stored = src.read_curated(self.spark, self.curated)
+            return stored.where(F.col("record_type").isin(*self.types)) if self.types else stored
         cleaned = src.clean_records(self.raw)
         return self.staged(self._read_part(cleaned), "cleaned", ["record_type"]) if self.types else cleaned
 
@@ -123,7 +134,7 @@ class Inputs:
     @cached_property
     def history(self) -> DataFrame:
         pts = rec.observation_points(self.cleaned)
-        return impact.historical_impact(self.table("review_pairs"), self.events_by_id, pts)
+        return self.staged(impact.historical_impact(self.table("review_pairs"), self.events_by_id, pts), "history")
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -139,19 +150,24 @@ class Inputs:
     def params(self) -> DataFrame:
         return impact.read_impact_params(self.table("param_files"))
 
+    @cached_property
+    def stored_parameters(self) -> DataFrame:
+        return self.staged(impact.stored_parameters(impact.merge_impact_params(self.params), self.linked), "stored_parameters")
+
     @cached_property
     def correlations(self) -> DataFrame:
         return profile.correlation_matrix(self.points)
 
     @cached_property
     def targets(self) -> DataFrame:
+        """Target records with a value and a date."""
         return (self.cleaned.where(F.col("record_type") == "target")
                 .dropna(subset=["entity_code", "indicator_code", "value_numeric", "observation_date"]))
 
     @cached_property
     def targeted(self) -> DataFrame:
         """Selected trends of the series that have a target."""
-        return self.best.join(self.targets.select(*SERIES).distinct(), on=SERIES, how="left_semi")
+        return self.best.join(rec.target_series(self.cleaned), on=SERIES, how="left_semi")
 
 
 def _cols(df: DataFrame, names: str) -> DataFrame:
@@ -161,14 +177,14 @@ def _cols(df: DataFrame, names: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest and records
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, de-duplicate and quarantine raw records; write the curated table by record type.
+    """Clean, de-duplicate and quarantine raw records; return the curated table as written, by record type.
 
-    One pass writes valid and invalid records side by side.  The invalid-code
-    report goes to the same run folder, and the result is the curated table read back.
+    The report of invalid codes goes to the same run folder.  Other jobs read the curated table when they are given
+    ``CuratedFolder(data_dir, that folder)`` in place of ``data_dir``.
     """
     x = Inputs(spark, data_dir)
     out = run_folder(spark, "ingest_records")
-    src.write_ingested(x.raw, f"{out}/records")
+    src.write_curated(x.raw, f"{out}/records")
     curated = src.read_curated(spark, f"{out}/records")
     writers.write_table(rec.validate_codes(curated, x.table("reference_codes")), f"{out}/invalid_codes")
     return curated
@@ -240,7 +256,7 @@ def resolve_events(spark, data_dir):
 
 def extract_series(spark, data_dir):
     """Points of every (entity, indicator) series with at least two usable points."""
-    return Inputs(spark, data_dir).points
+    return Inputs(spark, data_dir, OBSERVED).points
 
 
 def append_records(spark, data_dir):
@@ -359,7 +375,8 @@ def value_distribution(spark, data_dir, column: str = "confidence"):
 
 def indicator_summary(spark, data_dir):
     """Catalogue of indicator codes: first name, record types, value statistics, first sources."""
-    return profile.indicator_summary(Inputs(spark, data_dir).cleaned)
+    columns = ("indicator", "indicator_code", "observation_date", "value_numeric", "source_name")
+    return profile.indicator_summary(Inputs(spark, data_dir, ALL_TYPES, columns).cleaned)
 
 
 def temporal_range(spark, data_dir):
@@ -404,7 +421,7 @@ def link_summary(spark, data_dir):
 
 def distinct_catalog(spark, data_dir):
     """Distinct event names and observed indicator codes."""
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, OBSERVED + HAPPENED)
     return profile.distinct_catalog(x.events, x.cleaned)
 
 
@@ -624,10 +641,22 @@ def forecast_rollup(spark, data_dir):
     return fc.forecast_rollup(Inputs(spark, data_dir, ALL_BUT_TARGETS).forecast)
 
 
-def generate_forecast(spark, data_dir, years=fc.DEFAULT_YEARS, include_events: bool = True):
-    """Monthly forecast per series with event effects, interval and last observation."""
+def generate_forecast(spark, data_dir, years=fc.DEFAULT_YEARS, include_events: bool = True, stored: bool = False,
+                      magnitude_scale: float = 1.0, signed: bool = False):
+    """Monthly forecast per series with event effects, interval and last observation.
+
+    With ``stored`` effects follow the stored parameters and their response shapes instead of fresh estimates.
+    ``magnitude_scale`` and ``signed``: see ``forecast.scaled_parameters``.
+    """
+    x = Inputs(spark, data_dir, ALL_BUT_TARGETS)
+    params = fc.scaled_parameters(x.stored_parameters if stored else x.estimates, magnitude_scale, signed)
+    return fc.generate_forecast(x.best, x.events_by_id, params, years, include_events)
+
+
+def stored_parameter_forecasts(spark, data_dir):
+    """Every series' forecast with the stored impact parameters, as stored and as signed percentage points."""
     x = Inputs(spark, data_dir, ALL_BUT_TARGETS)
-    return fc.generate_forecast(x.best, x.events_by_id, x.estimates, years, include_events)
+    return fc.stored_parameter_forecasts(fc.base_forecast(x.best), x.events_by_id, x.stored_parameters)
 
 
 def scenario_parameters(spark, data_dir):
@@ -688,7 +717,7 @@ def forecast_all(spark, data_dir):
     """Forecasts of every series with a target; an error row for series that cannot be fitted."""
     x = Inputs(spark, data_dir, ALL_TYPES)
     forecast = fc.generate_forecast(x.targeted, x.events_by_id, x.estimates)
-    return fc.forecast_all(x.targets.select(*SERIES).distinct(), forecast)
+    return fc.forecast_all(rec.target_series(x.cleaned), forecast)
 
 
 def forecast_report(spark, data_dir):
@@ -708,8 +737,26 @@ def series_overview(spark, data_dir):
                               fc.milestones(fc.base_scenario(scenarios)), fc.target_outlook(comparison))
 
 
+def publish_outputs(spark, data_dir):
+    """Clean the records once and rebuild every stored output from the curated table; count what was stored.
+
+    One row per table.  A run writes to a folder of its own, so a rerun never adds to the tables of the run before.
+    """
+    out = run_folder(spark, "publish_outputs")
+    src.write_curated(Inputs(spark, data_dir).raw, f"{out}/records")
+    folder = tables.CuratedFolder(data_dir, f"{out}/records")
+    stored = {"ingest_records": src.read_curated(spark, folder.records)}
+    for job in (prepare_analysis_dataset, eda_summary_report, build_impact_parameters, impact_report, forecast_all, forecast_report):
+        rows = job(spark, folder)
+        writers.write_table(rows, f"{out}/{job.__name__}")
+        stored[job.__name__] = spark.read.schema(rows.schema).parquet(f"{out}/{job.__name__}")
+    counts = [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                       F.count_distinct("entity_code").alias("entities")) for name, rows in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def stream_ingest_records(spark, data_dir):
-    """Ingest the records file as a stream into the merge-on-read curated table and return the table.
+    """Ingest the records file as a stream into a table of deliveries and return the current records.
 
     The stream's checkpoint and table sit in a fresh run folder; rerunning the
     stream on the same folder picks up where it stopped.
@@ -733,7 +780,7 @@ def refresh_forecasts_incremental(spark, data_dir):
 
 def regional_overview(spark, data_dir):
     """Latest district values per indicator rolled up to regions and the national level."""
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, OBSERVED)
     return profile.hierarchy_rollup(profile.series_summary(x.points), x.table("entities")).select(
         "parent_code", "parent_level", "indicator_code", "districts", "mean_latest", "weighted_latest",
         "population_covered", "latest_date")

@@ -277,7 +277,8 @@ f AS (
   SELECT entity_code, indicator_code, count(*) AS n, min(first_date) AS first_date,
          count(DISTINCT observation_date) AS dates,
          regr_intercept(v, t) AS intercept, regr_slope(v, t) AS slope,
-         regr_sxx(v, t) AS sxx, regr_syy(v, t) AS syy, regr_sxy(v, t) AS sxy
+         regr_sxx(v, t) AS sxx, regr_syy(v, t) AS syy, regr_sxy(v, t) AS sxy,
+         max(v) > min(v) AS varies
   FROM t GROUP BY 1, 2 HAVING count(*) >= 2
 ), e AS (
   SELECT t.entity_code, t.indicator_code, sqrt(avg(power(t.v - (f.intercept + f.slope * t.t), 2))) AS rmse,
@@ -288,9 +289,9 @@ SELECT f.entity_code, f.indicator_code,
   CASE WHEN n >= 3 AND dates >= 2 THEN 'ok' ELSE 'insufficient data' END AS status, n, first_date,
   CASE WHEN n >= 3 AND dates >= 2 THEN intercept END AS intercept,
   CASE WHEN n >= 3 AND dates >= 2 THEN slope END AS slope,
-  CASE WHEN n >= 3 AND dates >= 2 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r_squared,
+  CASE WHEN n >= 3 AND dates >= 2 AND varies THEN sxy * sxy / (sxx * syy) END AS r_squared,
   CASE WHEN n >= 3 AND dates >= 2 THEN
-    sqrt(greatest(0, 1 - coalesce(CASE WHEN syy > 0 THEN sxy * sxy / (sxx * syy) END, 0)) * syy / sxx / (n - 2))
+    sqrt(greatest(0, 1 - coalesce(CASE WHEN varies THEN sxy * sxy / (sxx * syy) END, 0)) * syy / sxx / (n - 2))
   END AS std_err,
   CASE WHEN n >= 3 AND dates >= 2 THEN rmse END AS rmse, CASE WHEN n >= 3 AND dates >= 2 THEN mae END AS mae,
   CASE WHEN n >= 3 AND dates >= 2 THEN slope END AS annual_growth_rate
@@ -455,7 +456,6 @@ TARGET_FORECASTS = _FORECAST + """
 , tseries AS (
   SELECT DISTINCT entity_code, indicator_code FROM cleaned
   WHERE record_type = 'target' AND entity_code IS NOT NULL AND indicator_code IS NOT NULL
-    AND value_numeric IS NOT NULL AND observation_date IS NOT NULL
 )
 SELECT s.entity_code, s.indicator_code, f.month_end, f.model_type, f.forecast, f.lower, f.upper,
        CASE WHEN f.entity_code IS NULL THEN 'insufficient data' END AS error
@@ -540,7 +540,7 @@ SELECT *, avg(annual_rate) OVER (PARTITION BY entity_code, indicator_code) AS me
 
 SERIES_ZSCORES = _with(CLEANED_RECORDS, _POINTS) + """
 SELECT record_id, entity_code, indicator_code, value_numeric,
-  CASE WHEN stddev_samp(value_numeric) OVER w > 0
+  CASE WHEN max(value_numeric) OVER w > min(value_numeric) OVER w
        THEN (value_numeric - avg(value_numeric) OVER w) / stddev_samp(value_numeric) OVER w END AS value_normalized
 FROM points WINDOW w AS (PARTITION BY entity_code, indicator_code)"""
 
@@ -669,7 +669,8 @@ ANALYSIS_READY = _with(CLEANED_RECORDS) + """
          ORDER BY observation_date ASC NULLS LAST, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS fv
   FROM cleaned
 ), s AS (
-  SELECT *, count(fv) OVER w AS n, avg(fv) OVER w AS m, stddev_samp(fv) OVER w AS sd
+  SELECT *, count(fv) OVER w AS n, avg(fv) OVER w AS m, stddev_samp(fv) OVER w AS sd,
+         max(fv) OVER w > min(fv) OVER w AS varies
   FROM f WINDOW w AS (PARTITION BY entity_code, indicator_code)
 )
 SELECT record_id, record_type, entity_code, indicator_code,
@@ -681,7 +682,7 @@ SELECT record_id, record_type, entity_code, indicator_code,
        WHEN upper(indicator_code) LIKE 'INF\\_%' ESCAPE '\\' THEN 'infrastructure' ELSE 'other' END
     AS indicator_category,
   observation_date, fv AS value_numeric,
-  CASE WHEN entity_code IS NOT NULL AND indicator_code IS NOT NULL AND n >= 2 AND sd > 0 THEN (fv - m) / sd END
+  CASE WHEN entity_code IS NOT NULL AND indicator_code IS NOT NULL AND varies THEN (fv - m) / sd END
     AS value_normalized,
   confidence, year(observation_date)::INTEGER AS year, month(observation_date)::INTEGER AS month,
   quarter(observation_date)::INTEGER AS quarter
@@ -736,6 +737,39 @@ FROM (SELECT key, arg_max({'event_id': event_id, 'indicator_code': indicator_cod
         'lag_months': lag_months, 'function_type': function_type, 'confidence': confidence, 'file_id': file_id,
         'written_at': written_at}, (written_at, file_id)) AS e FROM stored GROUP BY key) s"""
 
+STORED_PARAMETER_FORECASTS = _FORECAST + ", " + _PARAMS + """
+, cur AS (
+  SELECT key, arg_max({'e': event_id, 'i': indicator_code, 'm': magnitude, 'l': lag_months, 'f': function_type},
+                      (written_at, file_id)) AS p
+  FROM stored GROUP BY key
+), direction AS (
+  SELECT parent_id, related_indicator, arg_min({'d': impact_direction}, record_id) AS d
+  FROM cleaned WHERE record_type = 'impact_link' GROUP BY 1, 2
+), pairs2 AS (
+  SELECT ev.entity_code, c.p.i AS indicator_code, ev.event_date, coalesce(c.p.m, 0) AS m, coalesce(c.p.l, 12) AS l,
+         coalesce(c.p.f, 'sigmoid') AS f, coalesce(d.d.d, 'positive') AS direction
+  FROM cur c JOIN events_by_id ev ON ev.event_id = c.p.e
+  LEFT JOIN direction d ON d.parent_id = c.p.e AND d.related_indicator = c.p.i
+), timed AS (
+  SELECT p.*, m.month_end, date_diff('day', p.event_date, m.month_end) / 30.44 AS t FROM pairs2 p CROSS JOIN months m
+), shaped AS (
+  SELECT *, CASE WHEN t < 0 THEN 0 WHEN f = 'sigmoid' THEN m / (1 + exp(-0.5 * (t - l)))
+                 WHEN f = 'linear' THEN CASE WHEN t < l THEN m * t / l ELSE m END
+                 WHEN f = 'exponential' THEN CASE WHEN l <= 0 THEN m ELSE m * (1 - exp(-3 * t / l)) END
+                 ELSE m END AS effect
+  FROM timed
+), summed AS (
+  SELECT entity_code, indicator_code, month_end, count(*) FILTER (WHERE t >= 0) AS n, sum(effect) AS impact,
+         sum(CASE WHEN direction = 'positive' THEN 100 * effect ELSE -100 * effect END) AS points
+  FROM shaped GROUP BY 1, 2, 3
+)
+SELECT b.entity_code, b.indicator_code, b.month_end, b.base, coalesce(s.n, 0) AS events_applied,
+  coalesce(s.impact, 0) AS impact,
+  CASE WHEN s.n IS NULL THEN b.base ELSE least(100, greatest(0, b.base + s.impact)) END AS forecast,
+  coalesce(s.points, 0) AS impact_points,
+  CASE WHEN s.n IS NULL THEN b.base ELSE least(100, greatest(0, b.base + s.points)) END AS forecast_points
+FROM base b LEFT JOIN summed s USING (entity_code, indicator_code, month_end)"""
+
 PAIR_PARAMETER_LOOKUP = _with(CLEANED_RECORDS, _EVENTS, _PARAMS) + """
 , cur AS (
   SELECT event_id, indicator_code, arg_max({'m': magnitude, 'l': lag_months, 'f': function_type, 'c': confidence},
@@ -819,15 +853,16 @@ fits AS (
 ), moments AS (
   SELECT entity_code, indicator_code, regr_r2(lv, t) AS er2, regr_sxx(lv, t) AS esxx, regr_syy(lv, t) AS esyy,
          regr_sxy(lv, t) AS esxy, regr_sxx(gv, t) AS gsxx, regr_syy(gv, t) AS gsyy, regr_sxy(gv, t) AS gsxy,
-         regr_sxx(v, t) AS lsxx, regr_syy(v, t) AS lsyy, regr_sxy(v, t) AS lsxy
+         regr_sxx(v, t) AS lsxx, regr_syy(v, t) AS lsyy, regr_sxy(v, t) AS lsxy,
+         max(v) > min(v) AS varies, max(gv) > min(gv) AS gvaries
   FROM tt GROUP BY 1, 2
 )"""
 
 EXPONENTIAL_TRENDS = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES, _TRENDS, _FITS) + """
 SELECT f.entity_code, f.indicator_code, f.estatus AS status, f.n, f.first_date,
   CASE WHEN f.estatus = 'ok' THEN exp(f.ea) END AS a, CASE WHEN f.estatus = 'ok' THEN f.eb END AS b,
-  CASE WHEN f.estatus = 'ok' AND m.esyy > 0 THEN m.esxy * m.esxy / (m.esxx * m.esyy) END AS r_squared,
-  CASE WHEN f.estatus = 'ok' THEN sqrt(greatest(0, 1 - coalesce(CASE WHEN m.esyy > 0 THEN m.esxy * m.esxy /
+  CASE WHEN f.estatus = 'ok' AND m.varies THEN m.esxy * m.esxy / (m.esxx * m.esyy) END AS r_squared,
+  CASE WHEN f.estatus = 'ok' THEN sqrt(greatest(0, 1 - coalesce(CASE WHEN m.varies THEN m.esxy * m.esxy /
        (m.esxx * m.esyy) END, 0)) * m.esyy / m.esxx / (f.n - 2)) END AS std_err,
   CASE WHEN f.estatus = 'ok' THEN f.ermse END AS rmse, CASE WHEN f.estatus = 'ok' THEN f.emae END AS mae,
   CASE WHEN f.estatus = 'ok' THEN (exp(f.eb) - 1) * 100 END AS annual_growth_rate
@@ -843,8 +878,8 @@ SELECT entity_code, indicator_code, lstatus AS status,
   CASE WHEN is_logistic THEN kk END AS k, CASE WHEN is_logistic THEN t0 END AS t0,
   CASE WHEN is_logistic THEN (first_date + to_days(trunc(t0 * 365.25)::INTEGER))::DATE END AS inflection_date,
   CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN
-       CASE WHEN gsyy > 0 THEN gsxy * gsxy / (gsxx * gsyy) END
-       ELSE CASE WHEN lsyy > 0 THEN lsxy * lsxy / (lsxx * lsyy) END END AS r_squared,
+       CASE WHEN gvaries THEN gsxy * gsxy / (gsxx * gsyy) END
+       ELSE CASE WHEN varies THEN lsxy * lsxy / (lsxx * lsyy) END END AS r_squared,
   CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN grmse ELSE lrmse END AS rmse,
   CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN gmae ELSE lmae END AS mae,
   CASE WHEN lstatus <> 'ok' THEN NULL WHEN is_logistic THEN 0.0 ELSE lb END AS annual_growth_rate

@@ -18,7 +18,6 @@ from adoptcast.functions.text import blank_to_null, lower_code, parse_iso_date,
 from adoptcast.schema import CLEAN_COLUMNS, CLEAN_RECORDS, VALID_RECORD_TYPES
 from adoptcast.sources.tables import check_required_columns
 
-QUARANTINE = "quarantine"  # part of an ingested table that holds its invalid records
 QUARANTINE_COLUMNS = ["record_id", "ingested_at", "reason", "raw_record_type", "raw"]
 
 
@@ -90,23 +89,33 @@ def quarantined_records(raw: DataFrame) -> DataFrame:
     return cleaned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def write_ingested(raw: DataFrame, path: str) -> None:
-    """Clean and de-duplicate raw records in one pass and write them by record type, invalid ones in a part of their own."""
-    rows = normalize_rows(latest_per_record(raw), keep_raw=True)
-    part = F.when(F.col("reason").isNull(), F.col("record_type")).otherwise(F.lit(QUARANTINE))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+def write_deliveries(rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Normalise raw rows and write them in one pass: valid ones to ``path/table=records`` in a folder for each
+    ``record_type``, invalid ones with reason and raw row to ``path/table=quarantine``."""
+    valid = F.col("reason").isNull()
+    (normalize_rows(rows, keep_raw=True)
+     .withColumn("table", F.when(valid, "records").otherwise("quarantine"))
+     .withColumn("record_type", F.when(valid, F.col("record_type")))
+     .write.mode(mode).partitionBy("table", "record_type").parquet(path))
 
 
-def _ingested(spark, path: str) -> DataFrame:
-    extra = [T.StructField(c, T.StringType()) for c in ("reason", "raw_record_type", "raw", "part")]
+def write_curated(raw: DataFrame, path: str) -> None:
+    """Write the curated table: the latest delivery of every record, the invalid ones in quarantine."""
+    check_required_columns(raw.columns)
+    write_deliveries(latest_per_record(raw), path, "errorifexists")
+
+
+def read_deliveries(spark, path: str) -> DataFrame:
+    """All rows written to ``path``, valid or not; filters on ``table`` and ``record_type`` skip whole folders."""
+    extra = [T.StructField(c, T.StringType()) for c in ("reason", "raw_record_type", "raw", "table")]
     return spark.read.schema(T.StructType([*CLEAN_RECORDS.fields, *extra])).parquet(path)
 
 
 def read_curated(spark, path: str) -> DataFrame:
-    """The valid records of an ingested table, in the cleaned column order."""
-    return _ingested(spark, path).where(F.col("part") != QUARANTINE).select(*CLEAN_COLUMNS)
+    """The valid records of a curated table, in the cleaned column order."""
+    return read_deliveries(spark, path).where(F.col("table") == "records").select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    """The invalid records of an ingested table, with the reason and the raw row."""
-    return _ingested(spark, path).where(F.col("part") == QUARANTINE).select(*QUARANTINE_COLUMNS)
+    """The invalid records of a curated table, with the reason and the raw row."""
+    return read_deliveries(spark, path).where(F.col("table") == "quarantine").select(*QUARANTINE_COLUMNS)

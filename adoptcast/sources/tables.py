@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptcast.schema import RAW_RECORDS, REQUIRED_RECORD_COLUMNS
 
 
+@dataclass(frozen=True)
+class CuratedFolder:
+    """A data folder whose records were cleaned before.
+
+    Every job takes one in place of the folder's path.  It then reads the curated table at ``records`` instead of
+    cleaning the raw records again, and only the record types that it needs.
+    """
+
+    tables: str
+    records: str
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -23,16 +37,6 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     return (table_path(data_dir, name), "*.parquet") if status.isDirectory() else (data_dir, f"{name}.parquet")
 
 
-def finished_versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Numbers N of the completely written folders ``root/name=N``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path(root)):
-        return []
-    folders = [st.getPath() for st in fs.listStatus(path(root)) if st.getPath().getName().startswith(f"{name}=")]
-    return [int(f.getName().split("=", 1)[1]) for f in folders if fs.exists(path(f, "_SUCCESS"))]
-
-
 def check_required_columns(columns, required=REQUIRED_RECORD_COLUMNS) -> None:
     """Raise when a column the records must carry is missing."""
     missing = [c for c in required if c not in set(columns)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 def write_json_report(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines (nested columns stay nested)."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("errorifexists").json(path)
 
 
 def read_json_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -22,7 +22,7 @@ def written_json_report(spark: SparkSession, df: DataFrame, path: str) -> DataFr
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -47,7 +47,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """A folder of CSV files, each with one header line, quoting fields that need it."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -67,4 +67,4 @@ def write_parameter_documents(docs: DataFrame, path: str, written_at=None) -> No
         F.concat_ws("/", F.lit("params"), F.coalesce("entity_code", F.lit("none")),
                     F.concat("event_id", F.lit(".json"))).alias("path"),
         ts.alias("written_at"), "body", "entity_code")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)

@@ -1,25 +1,10 @@
 """Continuous ingestion of records with upsert-by-``record_id`` semantics.
 
-The curated table is kept merge-on-read, which needs no table format beyond
-Parquet and no deletes:
+Every micro-batch appends its normalised rows to one Parquet table.  The current records are the latest delivery of each
+``record_id`` in it.  That reduction does not depend on batch boundaries, arrival order or repeats, so a batch that is
+replayed after a failure changes nothing, and the result equals a batch ingestion of the same rows.
 
-* each micro-batch appends its normalised rows (valid and invalid) to
-  ``log/batch_id=N``.  The folder is written with dynamic partition overwrite,
-  so a batch replayed after a failure rewrites the same folder with the same
-  rows instead of adding a second copy;
-* the current table is the latest delivery per ``record_id`` over the log
-  (``max(ingested_at)``, rows equal in id and time being identical).  That
-  reduction is idempotent, associative and commutative, so batch boundaries,
-  arrival order, replays and restarts cannot change the result: it equals
-  :func:`adoptcast.sources.records.clean_records` over the same rows;
-* invalid deliveries also go, with their raw row, to ``quarantine/batch_id=N``,
-  which compaction leaves alone, so each stays on record when a later delivery
-  replaces it;
-* :func:`compact` folds the log into ``snapshot/upto=N`` so readers scan one
-  compacted table plus the batches after it.
-
-The stream's checkpoint (offsets and commits) lives under the caller's folder,
-which should sit under ``spark.checkpoint.dir`` on shared storage.
+The stream's checkpoint lies in the caller's folder, which should be on shared storage.
 """
 
 from __future__ import annotations
@@ -27,92 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.schema import CLEAN_COLUMNS, RAW_RECORDS
-from adoptcast.sources.records import QUARANTINE_COLUMNS, latest_per_record, normalize_rows
-from adoptcast.sources.tables import finished_versions
-
-LOG_COLUMNS = CLEAN_COLUMNS + ["reason", "raw_record_type"]
-QUARANTINE_SCHEMA = "record_id string, ingested_at timestamp, reason string, raw_record_type string, raw string"
-
-
-def _log_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/log"
-
-
-def _snapshot_root(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/snapshot"
-
-
-def _quarantine_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/quarantine"
-
-
-def append_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Normalise one micro-batch and write it as partition ``batch_id`` of log and quarantine (idempotent)."""
-    invalid = normalize_rows(batch, keep_raw=True).where(F.col("reason").isNotNull())
-    for rows, path in ((invalid.select(*QUARANTINE_COLUMNS), _quarantine_path(table_path)),
-                       (normalize_rows(batch).select(*LOG_COLUMNS), _log_path(table_path))):
-        (rows.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
-    return max(finished_versions(spark, _snapshot_root(table_path), "upto"), default=None)
-
-
-def _all_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """Every logged row after the latest snapshot, plus that snapshot."""
-    upto = _latest_snapshot(spark, table_path)
-    try:
-        log = spark.read.parquet(_log_path(table_path)).select(*LOG_COLUMNS, "batch_id")
-    except Exception:
-        log = None
-    if log is not None and upto is not None:
-        log = log.where(F.col("batch_id") > upto)
-    parts = []
-    if upto is not None:
-        parts.append(spark.read.parquet(f"{_snapshot_root(table_path)}/upto={upto}").select(*LOG_COLUMNS))
-    if log is not None:
-        parts.append(log.select(*LOG_COLUMNS))
-    if not parts:
-        raise FileNotFoundError(f"no ingested rows under {table_path}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def logged_versions(spark: SparkSession, table_path: str, ids: DataFrame, key: str = "record_id") -> DataFrame:
-    """Every logged valid row whose ``key`` is among ``ids`` (all batches and the snapshot)."""
-    rows = _all_rows(spark, table_path).where(F.col("reason").isNull())
-    return rows.join(ids.select(key), on=key, how="left_semi").select(*CLEAN_COLUMNS)
+from adoptcast.sources.records import latest_per_record, read_deliveries, read_quarantine, write_deliveries
 
 
 def current_records(spark: SparkSession, table_path: str) -> DataFrame:
-    """The curated table as of the last committed batch: latest valid delivery per record_id."""
-    latest = latest_per_record(_all_rows(spark, table_path))
+    """The curated table as of the last batch: every record's latest delivery, if that is valid."""
+    latest = latest_per_record(read_deliveries(spark, table_path))
     return latest.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """Invalid deliveries, each (record_id, ingested_at) once, with the reason and the raw row as JSON."""
-    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(_quarantine_path(table_path))
-    return rows.select(*QUARANTINE_COLUMNS).dropDuplicates(["record_id", "ingested_at"])
-
-
-def compact(spark: SparkSession, table_path: str) -> int | None:
-    """Fold the log into a snapshot of the latest delivery per record.
-
-    An invalid latest delivery is kept: it still replaces the earlier ones.
-    """
-    try:
-        upto = spark.read.parquet(_log_path(table_path)).agg(F.max("batch_id")).first()[0]
-    except Exception:
-        return None
-    if upto is None or upto == _latest_snapshot(spark, table_path):
-        return upto
-    rows = latest_per_record(_all_rows(spark, table_path))
-    rows.write.mode("overwrite").parquet(f"{_snapshot_root(table_path)}/upto={int(upto)}")
-    return int(upto)
+    return read_quarantine(spark, table_path).dropDuplicates(["record_id", "ingested_at"])
 
 
 def record_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -128,22 +39,16 @@ def record_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parq
 
 def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                 available_now: bool = True, on_batch=None, recursive: bool = False,
-                 compact_every: int | None = None):
+                 available_now: bool = True, on_batch=None, recursive: bool = False):
     """Start the ingestion stream; returns the ``StreamingQuery``.
 
-    ``on_batch(batch_df, batch_id)`` runs after a batch is logged (used by the
-    incremental forecast refresh).  With ``compact_every`` the log is folded
-    into a snapshot after every that many batches, so readers keep scanning one
-    snapshot plus a short tail.  With ``available_now`` the stream processes
-    everything present and stops; otherwise it keeps running.
+    ``on_batch(batch_df, batch_id)`` runs after a batch is written (used by the incremental forecast refresh).  With
+    ``available_now`` the stream processes everything present and stops; otherwise it keeps running.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, table_path)
+        write_deliveries(batch, table_path)
         if on_batch is not None:
             on_batch(batch, batch_id)
-        if compact_every and (int(batch_id) + 1) % int(compact_every) == 0:
-            compact(spark, table_path)
 
     writer = (record_stream(spark, source_dir, file_glob, max_files_per_trigger, recursive).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint_path))

@@ -2,126 +2,98 @@
 
 Runs as the ``on_batch`` step of the ingestion stream.  For each micro-batch:
 
-1. the batch's valid rows, and every logged version of the same records and events, name
-   the affected keys: an observation or target touches its series
-   ``(entity_code, indicator_code)``; an event or impact link touches every
-   series of its entity and of the entity of the event it names
-   (``indicator_code`` null);
-2. the affected entities' series are re-forecast from the current curated
-   table: events, links and estimates from the whole table, observations and
-   targets of the affected entities only;
-3. the new rows go to ``rows/batch_id=N`` and the affected keys to
-   ``affected/batch_id=N``, both idempotent on replay.
-
-The stored table is read through :func:`stored_forecasts`: a series keeps the
-rows of the latest batch that touched it, so a series that stops forecasting
-disappears.  Because every series' forecast depends only on its own points and
-its entity's events, the result equals a full rebuild over the same records,
-whatever the batch boundaries.
+1. all deliveries of the records that arrived name what is affected: an observation or target its series; an event or
+   impact link every series of its entity, and of the entities that have the event it names;
+2. the affected entities' records are read, with the events and links that share an event with them, and their series
+   are forecast anew;
+3. the new forecast rows, then the affected keys, are appended under a version of their own.
+
+A series keeps the rows of the last version that affected it, so one that can no longer be forecast disappears.  A series'
+forecast depends on nothing but the records read in step 2, so the result equals a full rebuild over the same records,
+whatever the batch boundaries.  Rows of an attempt that failed before its keys were written are never read.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import forecast as fc, impact, records as rec, trend
-from adoptcast.sources.records import normalize_rows
-from adoptcast.streaming.ingest import current_records, logged_versions, start_ingest
+from adoptcast.schema import CLEAN_COLUMNS
+from adoptcast.session import materialize
+from adoptcast.sources.records import latest_per_record, read_deliveries
+from adoptcast.streaming.ingest import start_ingest
 
 SERIES = rec.SERIES_KEYS
 FORECAST_COLUMNS = ["entity_code", "indicator_code", "month_end", "model_type", "forecast", "lower", "upper", "error"]
+_IS_EVENT = "record_type = 'event'"
 
 
-def affected_keys(changed: DataFrame, versions: DataFrame, events_by_id: DataFrame) -> DataFrame:
-    """(entity_code, indicator_code or null for the whole entity) touched by changed records.
+def affected_keys(deliveries: DataFrame, record_ids: DataFrame) -> DataFrame:
+    """(entity_code, indicator_code or null for all of the entity's) that deliveries of the given records touch.
 
-    ``changed`` holds the batch's valid rows and ``versions`` every logged
-    version of the same record ids, so a record that moved between series or
-    entities touches both.  An observation or target touches its series; an
-    event or link touches its entity and the entity of the event it names.
+    All deliveries of a record count, so one that moved between series or entities touches both.
     """
-    rows = changed.select("record_type", "entity_code", "indicator_code", "event_id", "parent_id").unionByName(
-        versions.select("record_type", "entity_code", "indicator_code", "event_id", "parent_id"))
-    rt = F.col("record_type")
-    series = (rows.where(rt.isin("observation", "target") & F.col("entity_code").isNotNull()
-                         & F.col("indicator_code").isNotNull())
-              .select("entity_code", "indicator_code"))
-    own = rows.where(rt.isin("event", "impact_link") & F.col("entity_code").isNotNull()).select(
-        "entity_code", F.lit(None).cast("string").alias("indicator_code"))
-    ids = rows.where(rt.isin("event", "impact_link")).select(
-        F.coalesce(F.when(rt == "event", F.col("event_id")), F.col("parent_id")).alias("event_id")).where(
-        F.col("event_id").isNotNull())
-    named = (events_by_id.where(F.col("entity_code").isNotNull()).join(ids, on="event_id", how="left_semi")
-             .select("entity_code", F.lit(None).cast("string").alias("indicator_code")))
-    return series.unionByName(own).unionByName(named).distinct()
+    rows = deliveries.join(record_ids, on="record_id", how="left_semi")
+    is_fact = F.col("record_type").isin("observation", "target")
+    series = rows.where(is_fact).select(*SERIES).dropna()
+    own = rows.where(~is_fact).select("entity_code")
+    named = rows.where(~is_fact).select(F.when(F.expr(_IS_EVENT), F.col("event_id")).otherwise(F.col("parent_id")).alias("event_id"))
+    sharing = deliveries.where(_IS_EVENT).join(named, on="event_id", how="left_semi").select("entity_code")
+    whole = own.unionByName(sharing).dropna().withColumn("indicator_code", F.lit(None).cast("string"))
+    return series.unionByName(whole).distinct()
+
+
+def records_behind(deliveries: DataFrame, entities: DataFrame) -> DataFrame:
+    """The current records that the forecasts of ``entities`` depend on: their own, and events and links of the same events."""
+    own = deliveries.join(entities, on="entity_code", how="left_semi")
+    events = own.where(_IS_EVENT).select("event_id").dropna().distinct()
+    sharing = deliveries.where(_IS_EVENT).join(events, on="event_id", how="left_semi")
+    links = (deliveries.where(F.col("record_type") == "impact_link")
+             .join(events.withColumnRenamed("event_id", "parent_id"), on="parent_id", how="left_semi"))
+    ids = own.select("record_id").unionByName(sharing.select("record_id")).unionByName(links.select("record_id")).distinct()
+    latest = latest_per_record(deliveries.join(ids, on="record_id", how="left_semi"))
+    return latest.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_YEARS,
                      entities: DataFrame | None = None) -> DataFrame:
-    """Forecast rows of every target series (error row when it cannot be fitted).
-
-    Events, links and estimates always come from the whole of ``cleaned``;
-    with ``entities``, only those entities' observations and targets are
-    fitted and forecast.
-    """
+    """Forecast rows of every series with a target (error row when it cannot be fitted), or only those of ``entities``."""
     events = rec.events_by_id(rec.resolve_events(cleaned))
     linked = impact.link_events(cleaned, events)
     estimates = impact.estimate_impacts(events, linked, evidence)
-    facts = cleaned.where(F.col("record_type").isin("observation", "target"))
-    if entities is not None:
-        facts = facts.join(entities, on="entity_code", how="left_semi")
+    facts = cleaned if entities is None else cleaned.join(entities, on="entity_code", how="left_semi")
     best = trend.select_best_trend(trend.fit_all(rec.extract_series(facts)))
     forecast = fc.generate_forecast(best, events, estimates, years)
-    targets = (facts.where(F.col("record_type") == "target")
-               .dropna(subset=["entity_code", "indicator_code", "value_numeric", "observation_date"])
-               .select(*SERIES).distinct())
-    return fc.forecast_all(targets, forecast).select(*FORECAST_COLUMNS)
+    return fc.forecast_all(rec.target_series(facts), forecast).select(*FORECAST_COLUMNS)
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, state_path: str,
                   evidence: DataFrame, years=fc.DEFAULT_YEARS) -> None:
-    """Re-forecast the series touched by one batch and log the rows and touched keys."""
-    # The current records feed several branches (events, links, facts); they are kept for this batch only.
-    current = current_records(spark, table_path).persist()
-    try:
-        # An invalid delivery also replaces its record, and a smaller record id can move an event to another entity.
-        arrived = normalize_rows(batch)
-        changed = arrived.where(F.col("reason").isNull())
-        versions = logged_versions(spark, table_path, arrived.select("record_id").distinct())
-        is_event = F.col("record_type") == "event"
-        event_ids = (changed.where(is_event).select("event_id")
-                     .unionByName(versions.where(is_event).select("event_id")).distinct())
-        versions = versions.unionByName(logged_versions(spark, table_path, event_ids, "event_id").where(is_event))
-        events = rec.events_by_id(rec.resolve_events(current))
-        keys = affected_keys(changed, versions, events).withColumn("batch_id", F.lit(int(batch_id)))
-        keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(f"{state_path}/affected")
-        keys = spark.read.parquet(f"{state_path}/affected").where(F.col("batch_id") == int(batch_id))
-        entities = keys.select("entity_code").distinct()
-        rows = forecast_targets(current, evidence, years, entities)
-        k = keys.select(F.col("entity_code").alias("_e"), F.col("indicator_code").alias("_c"))
-        touched = rows.join(k, (rows["entity_code"] == k["_e"])
-                            & (k["_c"].isNull() | (rows["indicator_code"] == k["_c"])), "left_semi")
-        touched.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state_path}/rows")
-    finally:
-        current.unpersist()
+    """Forecast the series touched by one batch anew and append the rows and the touched keys."""
+    # Versions sort by batch, then by attempt.
+    version = F.lit(f"{int(batch_id):012d}.{time.time_ns():020d}")
+    deliveries = read_deliveries(spark, table_path)
+    keys = materialize(affected_keys(deliveries, batch.select("record_id").distinct()), spark, "affected_series")
+    entities = keys.select("entity_code").distinct()
+    behind = materialize(records_behind(deliveries, entities), spark, "affected_records")
+    rows = forecast_targets(behind, evidence, years, entities)
+    whole = keys.where("indicator_code is null").select("entity_code", F.lit(True).alias("_whole"))
+    single = keys.dropna().withColumn("_single", F.lit(True))
+    touched = (rows.join(whole, on="entity_code", how="left").join(single, on=SERIES, how="left")
+               .where("_whole or _single").select(*FORECAST_COLUMNS))
+    touched.withColumn("version", version).write.mode("append").parquet(f"{state_path}/rows")
+    keys.withColumn("version", version).write.mode("append").parquet(f"{state_path}/affected")
 
 
 def stored_forecasts(spark: SparkSession, state_path: str) -> DataFrame:
-    """The stored forecast table: each series' rows from the latest batch that touched it."""
-    aff = spark.read.parquet(f"{state_path}/affected")
-    try:
-        rows = spark.read.parquet(f"{state_path}/rows")
-    except Exception:
-        return spark.createDataFrame([], "entity_code string, indicator_code string, month_end date, "
-                                         "model_type string, forecast double, lower double, upper double, error string")
-    by_series = (aff.where(F.col("indicator_code").isNotNull()).groupBy(*SERIES)
-                 .agg(F.max("batch_id").alias("_s")))
-    by_entity = aff.where(F.col("indicator_code").isNull()).groupBy("entity_code").agg(F.max("batch_id").alias("_e"))
+    """The stored forecast table: each series' rows of the last version that affected it."""
+    affected, rows = (spark.read.parquet(f"{state_path}/{name}") for name in ("affected", "rows"))
+    by_series = affected.dropna().groupBy(*SERIES).agg(F.max("version").alias("_series"))
+    by_entity = affected.where("indicator_code is null").groupBy("entity_code").agg(F.max("version").alias("_entity"))
     x = rows.join(by_series, on=SERIES, how="left").join(by_entity, on="entity_code", how="left")
-    last = F.greatest(F.coalesce("_s", F.lit(-1)), F.coalesce("_e", F.lit(-1)))
-    return x.where(F.col("batch_id") == last).select(*FORECAST_COLUMNS)
+    return x.where(F.col("version") == F.greatest("_series", "_entity")).select(*FORECAST_COLUMNS)
 
 
 def start_refresh(spark: SparkSession, source_dir: str, state_path: str, evidence: DataFrame,

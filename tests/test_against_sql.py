@@ -32,6 +32,7 @@ CASES = [
     ("select_best_trend", ref.SELECTED_TRENDS, ["entity_code", "indicator_code"]),
     ("generate_forecast", ref.MONTHLY_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
     ("apply_event_impacts", ref.EVENT_ADJUSTED_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
+    ("stored_parameter_forecasts", ref.STORED_PARAMETER_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
     ("milestones", ref.FORECAST_MILESTONES, ["entity_code", "indicator_code", "level"]),
     ("forecast_all", ref.TARGET_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
     ("scenario_forecasts", ref.SCENARIO_MONTHLY, ["entity_code", "indicator_code", "scenario", "month_end"]),

@@ -95,26 +95,27 @@ def test_parameter_store_does_not_depend_on_the_order_of_updates(spark, tmp_path
         assert {r.key: r.magnitude for r in stored.collect()} == {"a": 0.4, "b": 0.2, "c": 0.5}
 
 
-def test_quarantine_keeps_replaced_deliveries_through_compaction(spark, tmp_path):
+def test_quarantine_keeps_replaced_deliveries(spark, tmp_path):
     table = str(tmp_path / "records")
     bad = dict(record_id="a", record_type="obs", notes="as sent", ingested_at=dt.datetime(2024, 1, 1))
-    ingest.append_batch(_raw(spark, [bad, bad]), 0, table)
-    ingest.append_batch(_raw(spark, [{**bad, "record_type": "event", "ingested_at": dt.datetime(2024, 1, 2)}]), 1, table)
-    ingest.compact(spark, table)
+    src.write_deliveries(_raw(spark, [bad, bad]), table)
+    src.write_deliveries(_raw(spark, [{**bad, "record_type": "event", "ingested_at": dt.datetime(2024, 1, 2)}]), table)
     kept, = ingest.quarantine(spark, table).collect()
     assert kept.reason == "invalid record_type: obs" and '"notes":"as sent"' in kept.raw
     assert [r.record_type for r in ingest.current_records(spark, table).collect()] == ["event"]
 
 
 def test_quarantine_is_empty_when_all_rows_are_valid(spark, tmp_path):
-    ingest.append_batch(_raw(spark, [dict(record_id="a", record_type="event")]), 0, str(tmp_path / "records"))
+    src.write_deliveries(_raw(spark, [dict(record_id="a", record_type="event")]), str(tmp_path / "records"))
     assert ingest.quarantine(spark, str(tmp_path / "records")).isEmpty()
 
 
 def test_ingested_table_parts_valid_from_invalid_records(spark, tmp_path):
     rows = [dict(record_id="a", record_type=" Event "), dict(record_id="b", record_type="quarantine"), dict(record_id="c")]
-    src.write_ingested(_raw(spark, rows), str(tmp_path / "some"))
+    src.write_curated(_raw(spark, rows), str(tmp_path / "some"))
     assert [(r.record_id, r.record_type) for r in src.read_curated(spark, str(tmp_path / "some")).collect()] == [("a", "event")]
     assert {r.record_id: r.raw_record_type for r in src.read_quarantine(spark, str(tmp_path / "some")).collect()} == {"b": "quarantine", "c": None}
-    src.write_ingested(_raw(spark, []), str(tmp_path / "none"))
+    # Read on its own, the folder of valid records holds nothing else.
+    assert [r.record_id for r in spark.read.parquet(str(tmp_path / "some" / "table=records")).collect()] == ["a"]
+    src.write_curated(_raw(spark, []), str(tmp_path / "none"))
     assert src.read_curated(spark, str(tmp_path / "none")).isEmpty()

@@ -54,8 +54,7 @@ def test_stream_ingest_equals_batch_with_restart(spark, landing):
         df = spark.read.parquet(path)
         df.write.parquet(f"{source}/arrival_{i}")
     table, ckpt = f"{state}/table", f"{state}/ckpt"
-    q = ingest.start_ingest(spark, source, table, ckpt, file_glob="*.parquet", max_files_per_trigger=1, recursive=True,
-                            compact_every=3)
+    q = ingest.start_ingest(spark, source, table, ckpt, file_glob="*.parquet", max_files_per_trigger=1, recursive=True)
     q.awaitTermination()
     first = ingest.current_records(spark, table).count()
     # Replaying from the same checkpoint adds nothing new and changes nothing.
@@ -65,10 +64,6 @@ def test_stream_ingest_equals_batch_with_restart(spark, landing):
     want = src.clean_records(tables.records(spark, folder))
     assert got.count() == first == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    upto = ingest.compact(spark, table)
-    assert upto is not None
-    compacted = ingest.current_records(spark, table)
-    assert compacted.exceptAll(want).count() == 0 and want.exceptAll(compacted).count() == 0
     qn = ingest.quarantine(spark, table).count()
     assert qn == src.quarantined_records(tables.records(spark, folder)).count()
 
@@ -77,9 +72,8 @@ def test_replayed_batch_is_idempotent(spark, landing):
     folder, land = landing
     table = run_folder(spark, "test_replay")
     batch = spark.read.parquet(_batch_files(land)[0])
-    ingest.append_batch(batch, 0, table)
-    ingest.append_batch(batch, 0, table)
-    ingest.append_batch(batch, 1, table)  # the same rows arriving again later change nothing
+    for _ in range(3):  # a replayed batch, and the same rows arriving again later, change nothing
+        src.write_deliveries(batch, table)
     got = ingest.current_records(spark, table)
     want = src.clean_records(batch)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
