@@ -31,86 +31,134 @@ MERGE_WAYS = 16
 ENOUGH_PAGES = 3
 NEARLY_ALL = 0.9  # of a host's pages have a text that belongs to their frame
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|<[a-z/][^>]*$", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# The rest of a tag: a quote opens a value only after "=", so a stray one ends nothing.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
+_TOKEN = re.compile(rf"""<!--.*?(?:(?P<end_comment>-->)|\Z)
+    |<(?P<raw>script|style|textarea|title)\b{_ATTRIBUTES}>.*?(?:(?P<end_raw></(?P=raw)\s*+>)|\Z)
+    |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>{_ATTRIBUTES})>
+    |<[!?/][^>]*+>""", re.S | re.I | re.X)
+_NAMES = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var wbr img".split())
 _SPACES = {"br", "td", "th"}
 # Elements, and whole names in their class, id or role, that hold no text of an article's own.
-_FRAME_TAGS = set("head nav footer aside form button select iframe dialog menu".split())
-_FRAME_WORDS = set("""nav navbar navigation menu footer sidebar ad ads advert adverts advertisement advertising sponsor
-    sponsored promo promotion banner cookie cookies consent notice notices popup modal newsletter subscribe signup login
-    cookie-notice cookie-banner share-buttons related-posts comment-list comments-area share sharing social comment comments reply replies respond disqus breadcrumb breadcrumbs pagination pager related
-    recommended masthead search""".split())
+_FRAME_TAGS = set("head nav footer aside form button select iframe dialog menu noscript template svg".split())
+_FRAME_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies
+    consent notice notices popup modal newsletter subscribe signup login cookie-notice cookie-banner share-buttons
+    related-posts sharing share social breadcrumb breadcrumbs pagination pager related recommended masthead""".split())
+# Names of the page's layout; an element that is also named as content, or holds the article or its heading, is no frame for one.
+_LAYOUT_WORDS = set("nav navbar navigation menu footer sidebar search".split())
+_CONTENT_WORDS = set("content main article post entry story".split())
+_COMMENTS = re.compile(r"(?:(?:reader|user|post|article|page|blog)-)?comments?(?:-?(?:list|area|section|body|content|thread|wrapper"
+                       r"|container|form|text|item|box))?|repl(?:y|ies)|respond|disqus(?:_thread)?")
 _MAIN = ("article", "main")
-_NEVER_FRAME = {"html", "body", *_MAIN, "h1", "h2", "h3", "h4", "h5", "h6"}
+_NEVER_FRAME = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+MAX_DEPTH = 200  # elements nested deeper lie side by side
+
+
+def _is_frame(tag: str, names: list[str], in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is outside of articles, and whether only a layout name says so."""
+    if tag in _FRAME_TAGS or tag == "header" and not in_article:
+        return True, False
+    if tag in _NEVER_FRAME:
+        return False, False
+    if any(_COMMENTS.fullmatch(n) for n in names) or tag != "article" and not _FRAME_WORDS.isdisjoint(names):
+        return True, False
+    layout = tag != "article" and not _LAYOUT_WORDS.isdisjoint(names) and _CONTENT_WORDS.isdisjoint(names)
+    return layout, layout
+
+
+class _Tree:
+    """The elements of a page, built from its tags in order."""
+
+    def __init__(self):
+        self.root: list = ["", False, []]
+        self.stack, self.tags = [self.root], [""]
+        self.deep: list[list] = []  # open elements below MAX_DEPTH: tag, node
+        self.deep_tags: Counter[str] = Counter()
+        self.layout: dict[int, list] = {}
+
+    def text(self, part: str) -> None:
+        if not part:
+            return
+        if self.deep:
+            inside = self.stack[-1][2]
+            if inside[-1] is not self.deep[-1][1]:  # text after a nested element goes on in a node of its own
+                self.deep[-1][1] = [*self.deep[-1][1][:2], []]
+                inside.append(self.deep[-1][1])
+            self.deep[-1][1][2].append(unescape(part))
+        else:
+            self.stack[-1][2].append(unescape(part))
+
+    def close(self, tag: str) -> None:
+        if self.deep_tags[tag]:
+            while True:
+                closed = self.deep.pop()[0]
+                self.deep_tags[closed] -= 1
+                if closed == tag:
+                    return
+        depth = next((k for k in range(len(self.tags) - 1, 0, -1) if self.tags[k] == tag), 0)
+        if depth:
+            self._cut(depth)
+
+    def _cut(self, depth: int) -> None:
+        del self.stack[depth:], self.tags[depth:]
+        self.deep.clear()
+        self.deep_tags.clear()
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag not in _INLINE and tag not in _VOID and not self.deep:
+            for k in range(len(self.tags) - 1, 0, -1):  # a block ends an open paragraph, and an item the one before
+                above = self.tags[k]
+                if above == "p" or above == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
+                    self._cut(k)
+                    break
+                if above not in _INLINE:
+                    break
+        given = " ".join("".join(n) for n in _NAMES.findall(attributes)).lower().split() if attributes else []
+        framed, layout = _is_frame(tag, given, any(t in _MAIN for t in self.tags))
+        if self.deep:
+            framed = framed or self.deep[-1][1][1]
+        node = [".".join([tag, *sorted(set(re.findall("[a-z]+", " ".join(given))))]), framed, []]
+        if layout:
+            self.layout[id(node)] = node
+        if self.layout and tag in (*_MAIN, "h1") and not framed:
+            for above in self.stack:
+                if id(above) in self.layout:
+                    above[1] = False
+        self.stack[-1][2].append(node)
+        if tag in _VOID or attributes.endswith("/"):
+            return
+        if len(self.stack) < MAX_DEPTH:
+            self.stack.append(node)
+            self.tags.append(tag)
+        else:
+            self.deep.append([tag, node])
+            self.deep_tags[tag] += 1
 
 
 def parse(html: str | None) -> list:
     """A page as nested nodes ``[key, framed, children]``; texts are strings.  Scripts, styles and comments are left out.
 
-    An element with most of the page's text is no frame, whatever its name.
+    Takes time in proportion to the page, whatever its faults: nothing after the last ">" can be a tag, so no tag is
+    looked for in vain.
     """
-    by_name: set[int] = set()
-    root: list = ["", False, []]
-    stack, end, html = [root], 0, html or ""
-
-    def text(part: str) -> None:
-        if part:
-            stack[-1][2].append(unescape(part))
-
-    for m in _TOKEN.finditer(html):
-        text(html[end:m.start()])
+    tree, end, html = _Tree(), 0, html or ""
+    last, cut_off = html.rfind(">") + 1, False
+    for m in _TOKEN.finditer(html, 0, last):
+        tree.text(html[end:m.start()])
         end = m.end()
-        if not m[3]:
-            continue
-        tag = m[3].lower()
-        if m[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0].split(".")[0] == tag), 0)
-            if depth:
-                del stack[depth:]
-            continue
-        if tag not in _INLINE and tag not in _VOID:  # a block ends an open paragraph, and an item the one before
-            for k in range(len(stack) - 1, 0, -1):
-                open_tag = stack[k][0].split(".")[0]
-                if open_tag == "p" or open_tag == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
-                    del stack[k:]
-                    break
-                if open_tag not in _INLINE:
-                    break
-        given = " ".join("".join(n) for n in _NAMES.findall(m[4])).lower() if m[4] else ""
-        names = sorted(set(re.findall("[a-z]+", given)))
-        framed = tag in _FRAME_TAGS
-        named = not framed and tag not in _NEVER_FRAME and not _FRAME_WORDS.isdisjoint(given.split())
-        framed = framed or tag == "header" and not any(n[0].split(".")[0] in _MAIN for n in stack)
-        node = [".".join([tag, *names]), framed or named, []]
-        if named and not framed:
-            by_name.add(id(node))
-        stack[-1][2].append(node)
-        if tag not in _VOID and not m[4].endswith("/"):
-            stack.append(node)
-    text(html[end:])
-    if by_name:
-        sizes: list[tuple[int, list]] = []
-
-        def size(nodes: list) -> int:
-            total = 0
-            for node in nodes:
-                if isinstance(node, str):
-                    total += len(node.strip())
-                elif not node[1] or id(node) in by_name:
-                    inner = size(node[2])
-                    total += inner
-                    if node[1]:
-                        sizes.append((inner, node))
-            return total
-
-        total = size(root[2])
-        for inner, node in sizes:
-            node[1] = 2 * inner <= total
-    return root[2]
+        if m["tag"]:
+            if m["close"]:
+                tree.close(m["tag"].lower())
+            else:
+                tree.open(m["tag"].lower(), m["attributes"])
+        else:
+            cut_off = end == last and not (m["end_comment"] or m["end_raw"]) and (m["raw"] or m[0].startswith("<!--"))
+    if not cut_off:
+        tree.text(re.split(r"<[a-zA-Z/!?]", html[end:], maxsplit=1)[0])
+    return tree.root[2]
 
 
 # A wrapper item is [key, text, mass, optional, repeated, items]; key "#" is a text, its text null for a slot.

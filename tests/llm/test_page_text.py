@@ -1,5 +1,9 @@
 """Main text of pages: parsing, wrappers, and whole tables.  All pages here are made up for the tests."""
 
+import time
+
+import pytest
+
 from adoptcast.llm import page_text as pt
 
 
@@ -48,3 +52,41 @@ def test_names_that_only_contain_a_frame_word_hide_no_text():
     assert pt.extract(page, None, None) == "Title\n\none text\n\nothers"
     most = '<body><div class="sidebar">links</div><div class="content search"><p>nearly all text of this page</p></div></body>'
     assert pt.extract(most, None, None) == "nearly all text of this page"
+
+
+@pytest.mark.parametrize("comments", ['<div class="comments">{}</div>', '<section id="reader-comments">{}</section>',
+                                      '<article class="comment-body">{}</article>', '<ol class="comment-list">{}</ol>'])
+def test_comments_are_never_text(comments):
+    said = "".join(f"<p>Reader {i} says that this is made up.</p>" for i in range(50))
+    html = f"<main><h1>Title</h1><p>Short article.</p>{comments.format(said)}</main>"
+    assert pt.extract(html, None, None) == "Title\n\nShort article."
+
+
+def test_layout_names_of_elements_that_hold_the_article():
+    html = '<div class="page sidebar"><div id="menu">Home</div><article class="post comments-open"><p>Text.</p></article></div>'
+    assert pt.extract(html, None, None) == "Text."
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<p class="a"">First</p>', "First"), ("<p title=it's>First</p><p>It's second.</p>", "First\n\nIt's second."),
+    ('<p class="a>b" id=c>One</p', "One"), ("<p>a < b</p><a href=x?a=1>c</a", "a < b\n\nc"), ("<p>One<!-- two", "One"),
+    ("<p>One</p><script>two</p>three", "One"), ("<p>One<script>x > y</script> two", "One two"), ("<p>1 &lt; 2<br>3</p>", "1 < 2 3"),
+    ("<svg><p>drawn</p></svg><p>Text", "Text"), ("<p a='x>One</p>", "One"), (None, ""), ("", ""), ("plain", "plain")])
+def test_faulty_html_keeps_its_text(html, text):
+    assert pt.extract(html, None, None) == text
+
+
+@pytest.mark.parametrize("part", ["<a b=", '<p class="', "<div ", "<!-", "</", "<script ", "<a b='c' ", "=\"'<", "<b>", "</i>", "<div><b>"])
+def test_long_faulty_pages_take_little_time(part):
+    began = time.process_time()
+    pt.wrapper_of(pt.parse(part * (1_000_000 // len(part)) + "<p>end</p>"))
+    assert time.process_time() - began < 20
+
+
+def test_deeply_nested_elements(spark):
+    for tag in ("div", "span", "ul><li"):
+        html = f"<{tag}>x " * 10_000 + '<div class="comments">no</div>y' + "</div>" * 10_000 + "<p>after</p>"
+        text = pt.extract(html, None, None).split()
+        assert text.count("x") == 10_000 and text[-2:] == ["y", "after"]
+    pages = spark.createDataFrame([(f"https://a.example/{i}", "<div>x" * 10_000 + str(i)) for i in range(4)], "url string, html string")
+    assert all(r.main_text for r in pt.page_texts(pages).collect())
