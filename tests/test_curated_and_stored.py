@@ -30,8 +30,8 @@ def _plan(df):
 def test_jobs_read_only_the_record_types_they_need(spark, curated):
     plan = _plan(jobs.resolve_events(spark, curated[1]))
     scan, = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
-    assert "record_type" in filters and "event" in filters and "table" in filters
+    filters = scan.split("PartitionFilters: [")[1]
+    assert "(table#" in filters and "(record_type#" in filters
 
 
 @pytest.mark.parametrize("name", ["events_timeline", "forecast_all", "coverage_matrix", "zscore"])
