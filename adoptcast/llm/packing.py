@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -42,9 +43,21 @@ def text_encoder(ranks: str):
                              mergeable_ranks={base64.b64decode(token): int(i) for token, i in pairs})
 
 
+# A run of white space that the splitting expression would need too much memory for.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 def encode(encoder, text: str) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit integers."""
-    return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    parts, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # White space is one piece, but for its last character where a text follows: that belongs to the next piece.
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[start:run.start()], allowed_special="all"),
+                  encoder._encode_single_piece(text[run.start():end])]
+        start = end
+    parts.append(encoder.encode_to_numpy(text[start:], allowed_special="all"))
+    return b"".join(np.asarray(p).astype("<u4").tobytes() for p in parts)
 
 
 def filling_combinations(histogram: np.ndarray, window: int, most: int = 2048) -> list[tuple[int, ...]]:
@@ -119,13 +132,30 @@ def pack_lengths(lengths: list[int], window: int) -> list[list[tuple[int, int, i
     return packed + [now] if now else packed
 
 
+def cut_to_powers(places: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """An unfilled window as sequences whose lengths are powers of two, largest first: these need no padding."""
+    total, out, left = sum(n for *_, n in places), [], places[::-1]
+    for bit in reversed(range(total.bit_length())):
+        if total >> bit & 1:
+            room, sequence = 1 << bit, []
+            while room:
+                item, start, n = left.pop()
+                if n > room:
+                    left.append((item, start + room, n - room))
+                    n = room
+                sequence.append((item, start, n))
+                room -= n
+            out.append(sequence)
+    return out
+
+
 def pack_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
                    window: int = WINDOW, buffer: int = BUFFER) -> DataFrame:
     """Cut all documents into pieces and lay the pieces out in sequences of ``window`` tokens.
 
     Returns per piece: ``id``, ``start`` (tokens of its document before it), ``ids`` (little-endian unsigned
-    32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  Only the last sequence of a
-    partition may be shorter than the window.  Null and empty texts are one closing id; repeated documents are
+    32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  Only a partition's last
+    sequences are shorter than the window; their lengths are powers of two.  Null and empty texts are one closing id; repeated documents are
     packed one by one; an empty table gives no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -151,11 +181,13 @@ def pack_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col
             nonlocal rest
             items, rest = rest, []
             for places in pack_lengths([len(x[2]) // 4 for x in items], window):
-                pieces = [(items[k][0], items[k][1] + a, items[k][2][4 * a:4 * (a + n)], items[k][3]) for k, a, n in places]
-                if final or sum(n for *_, n in places) == window:
-                    put(pieces)
-                else:
-                    rest = pieces
+                full = sum(n for *_, n in places) == window
+                for sequence in [places] if full or not final else cut_to_powers(places):
+                    pieces = [(items[k][0], items[k][1] + a, items[k][2][4 * a:4 * (a + n)], items[k][3]) for k, a, n in sequence]
+                    if final or full:
+                        put(pieces)
+                    else:
+                        rest = pieces
 
         def written() -> pa.RecordBatch:
             columns = list(zip(*out))

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows.  All texts here are made up for the tests."""
 
 import hashlib
+import os
 import re
 
 import numpy as np
@@ -170,3 +171,23 @@ def test_held_out_accuracy(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     asked = scores.where("held_out").join(labels, "doc_id")
     assert asked.where("predicted = toxic").count() >= 0.9 * asked.count()
+
+
+@pytest.mark.parametrize("text", [
+    " " * 2_000_000, "a" + " " * 1_000_000 + "b  c", "x " + "\n\t " * 500_000 + " ", " " * 150_000 + "\x1c" + "　" * 150_000 + "!",
+    "é" * 300_000, "it's 3.14  <|endoftext|> ünï 漢字\n\n  end ", "7" * 300_000, "?" * 300_000, ""],
+    ids=["spaces", "between", "mixed", "unicode", "letters", "special", "digits", "signs", "empty"])
+def test_token_ids_equal_those_of_the_vocabulary_file(text):
+    import tokenizers
+
+    ids = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(
+        text, add_special_tokens=False).ids
+    found = np.frombuffer(packing.encode(packing.text_encoder(packing.read_ranks()), text), "<u4")
+    assert found.tolist() == ids
+
+
+def test_unfilled_windows_are_cut_to_powers_of_two():
+    cut = packing.cut_to_powers([(0, 5, 300), (1, 0, 1), (2, 7, 399)])
+    assert [sum(n for *_, n in s) for s in cut] == [512, 128, 32, 16, 8, 4]
+    assert [(i, p) for s in cut for i, start, n in s for p in range(start, start + n)] == [
+        (i, p) for i, start, n in [(0, 5, 300), (1, 0, 1), (2, 7, 399)] for p in range(start, start + n)]
