@@ -146,11 +146,19 @@ _FOUND = pa.struct([("n_words", pa.int64()),
                     ("items", pa.list_(pa.string()))])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents without any benchmark passage, with their columns unchanged."""
-    found = common.free_name(docs, "contamination")
-    return (find_contamination(docs, benchmark, text_col, result=found)
-            .where(F.size(F.col(found)["runs"]) == 0).drop(found))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW_WORDS,
+                      short_share: float = 0.0) -> DataFrame:
+    """The documents without any benchmark passage, with their columns unchanged.
+
+    Passages shorter than a window, which come from short items, count only if the hit words are more than
+    ``short_share`` of the document.
+    """
+    name = common.free_name(docs, "contamination")
+    found = F.col(name)
+    size = lambda r: r["last"] - r["first"] + 1
+    hit = F.aggregate(found["runs"], F.lit(0).cast("long"), lambda n, r: n + size(r))
+    leaks = F.exists(found["runs"], lambda r: size(r) >= window) | (hit > short_share * found["n_words"])
+    return find_contamination(docs, benchmark, text_col, window=window, result=name).where(~leaks).drop(name)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

@@ -3,7 +3,8 @@
 Sentences are cut at commas and the like, and long pieces further at words whose hashes are the smallest around
 them.  Such cuts depend on nearby words only, so the pieces of a passage line up wherever it starts.  A span is a
 run of several consecutive pieces, just long enough to hold a minimum of words.  Every span that starts or ends at
-any piece is hashed; pieces that lie in a repeated span go, except in the span's first occurrence.
+any piece is hashed; pieces that lie in a repeated span go, except in the span's first occurrence.  Spans are counted by
+a 64-bit hash and count as equal only where a second, independent one agrees.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFA
              (0x20000, 0x3FFFF)]
 _LETTER, _ALONE, _SPACE, _STOP, _PAUSE, _WIDE_STOP, _WIDE_PAUSE = (1 << k for k in range(7))
 _BASE = 0x9E3779B97F4A7C15
-_UNBASE = pow(_BASE, -1, 1 << 64)
+_CHECK_BASE = 0xD6E8FEB86659FD93
 
 
 def _character_kinds() -> np.ndarray:
@@ -58,6 +59,7 @@ class Pieces(NamedTuple):
     sentence: np.ndarray  # number of the sentence, counted through all texts
     words: np.ndarray  # number of the first word, counted through all texts
     hashes: np.ndarray  # of all words
+    checks: np.ndarray  # of all words, independent of the hashes
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -93,7 +95,7 @@ def pieces(texts: list[str | None]) -> Pieces:
     starts = np.flatnonzero(heads)
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return Pieces(none, none, none, np.zeros(1, np.int64), none.astype(np.uint64))
+        return Pieces(none, none, none, np.zeros(1, np.int64), none.astype(np.uint64), none.astype(np.uint64))
 
     # A word's hash sums those of its characters, each with its place in the word.
     inside = np.flatnonzero(letter | heads)
@@ -101,7 +103,9 @@ def pieces(texts: list[str | None]) -> Pieces:
     folded = chars[inside].astype(np.uint64)
     folded[(folded >= 65) & (folded <= 90)] += np.uint64(32)
     place = (inside - starts[word]).astype(np.uint64)
-    hashes = _mixed(np.add.reduceat(_mixed((place << np.uint64(21)) + folded + np.uint64(1)), np.flatnonzero(heads[inside])))
+    letters, opens_word = (place << np.uint64(21)) + folded + np.uint64(1), np.flatnonzero(heads[inside])
+    hashes = _mixed(np.add.reduceat(_mixed(letters), opens_word))
+    checks = _mixed(np.add.reduceat(_mixed(letters * np.uint64(_CHECK_BASE)), opens_word))
 
     before_space = np.append(space[1:], True)
     stops = np.flatnonzero((chars == 10) | (kinds & _WIDE_STOP > 0) | (kinds & _STOP > 0) & before_space) + 1
@@ -123,11 +127,11 @@ def pieces(texts: list[str | None]) -> Pieces:
     is_cut[-1] = True
     words = np.flatnonzero(is_cut)
     first = words[:-1]
-    return Pieces(text_of_word[first], at[first] - begins[text_of_word[first]], np.cumsum(is_sentence)[first], words, hashes)
+    return Pieces(text_of_word[first], at[first] - begins[text_of_word[first]], np.cumsum(is_sentence)[first], words, hashes, checks)
 
 
 def spans(texts: list[str | None], least: int = SPAN_PIECES, least_words: int = SPAN_WORDS) -> tuple[np.ndarray, ...]:
-    """Number of the text, first piece, last piece and hash of the shortest spans that start, and that end, at each piece."""
+    """Text number, first piece, last piece, hash and check of the shortest spans that start, and that end, at each piece."""
     found = pieces(texts)
     n, words = len(found.text), found.words
     each = np.arange(n)
@@ -137,11 +141,16 @@ def spans(texts: list[str | None], least: int = SPAN_PIECES, least_words: int =
     first, end = np.divmod(runs, n + 1)
     one_text = found.text[first] == found.text[end - 1]
     first, end = first[one_text], end[one_text]
-    powers, back = (np.cumprod(np.full(len(found.hashes) + 1, b, np.uint64)) for b in (_BASE, _UNBASE))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * powers[:-1])])
-    hashes = _mixed((sums[words[end]] - sums[words[first]]) * back[words[first]])
     opening = np.searchsorted(found.text, found.text[first])
-    return found.text[first], first - opening, end - 1 - opening, hashes.view(np.int64)
+    named = (_span_hashes(h, words[first], words[end], base) for h, base in ((found.hashes, _BASE), (found.checks, _CHECK_BASE)))
+    return found.text[first], first - opening, end - 1 - opening, *named
+
+
+def _span_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+    """Hashes of runs of words, from sums of all words' hashes times growing powers of ``base``."""
+    powers, back = (np.cumprod(np.full(len(words) + 1, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[:-1])])
+    return _mixed((sums[end] - sums[first]) * back[first]).view(np.int64)
 
 
 def repeated_pieces(docs: DataFrame, least: int = SPAN_PIECES, least_words: int = SPAN_WORDS) -> DataFrame:
@@ -154,24 +163,25 @@ def repeated_pieces(docs: DataFrame, least: int = SPAN_PIECES, least_words: int
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in common.slices(batch, "text", SLICE_BYTES):
-                text, first, last, span = spans(part.column("text").to_pylist(), least, least_words)
+                text, first, last, span, check = spans(part.column("text").to_pylist(), least, least_words)
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)),
-                                                  pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(span)],
-                                                 ["id", "key", "first", "last", "span"])
+                                                  pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(span), pa.array(check)],
+                                                 ["id", "key", "first", "last", "span", "check"])
 
     spark = docs.sparkSession
     # Counting needs the hashes alone; places are only kept of spans that may be repeated.
     repeated = materialize(docs.select("text").mapInArrow(hashes, "span long").groupBy("span").count().where("count > 1")
                            .select("span"), spark, "repeated_spans")
-    found = docs.select("id", "key", "text").mapInArrow(placed, "id long, key long, first int, last int, span long")
+    found = docs.select("id", "key", "text").mapInArrow(
+        placed, f"id {docs.schema['id'].dataType.simpleString()}, key binary, first int, last int, span long, check long")
     found = materialize(common.possible_matches(found, "span", repeated), spark, "places_of_spans")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "first", "last")
     # Written out first, so that the join can split the rows of a very common span.
-    kept = materialize(found.groupBy("span").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-                       .select("span", "kept"), spark, "first_occurrences")
+    kept = materialize(found.groupBy("span", "check").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+                       .select("span", "check", "kept"), spark, "first_occurrences")
     # In a text that repeats itself at once, a span can overlap its own first occurrence, which stays whole.
     first = F.when(F.col("key") == F.col("kept.key"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
-    again = found.join(kept, "span").where(place != F.col("kept")).withColumn("first", first).where("first <= last")
+    again = found.join(kept, ["span", "check"]).where(place != F.col("kept")).withColumn("first", first).where("first <= last")
     return again.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
 
 
@@ -181,11 +191,13 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns ``id``, ``text`` (what is left), ``n_sentences`` and ``n_removed``, the sentences that are gone in whole or in
     part.  The first occurrence is the one in the
-    document with the smallest id, and there the first.  Null texts stay null and have no sentences.  Rows that repeat
+    document with the smallest id, and there the first.  Ids may be of any type that sorts.  Null texts stay null and have no sentences.  Rows that repeat
     both id and text are one document and are treated alike.
     """
-    docs = common.columns(docs, id=id_col, text=text_col).select(
-        F.col("id").cast("long").alias("id"), F.xxhash64("id", "text").alias("key"), "text")
+    # Null ids and texts are marked, so that the key tells them from empty ones.
+    named = F.concat_ws("\n", *[F.concat(F.lit("="), F.col(c).cast("string")) for c in ("id", "text")])
+    docs = common.columns(docs, id=id_col, text=text_col).select("id", F.unhex(F.md5(named)).alias("key"), "text")
+    id_kind = docs.schema["id"].dataType.simpleString()
     cuts = materialize(repeated_pieces(docs, least, least_words), docs.sparkSession, "repeated_pieces")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +227,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = common.mark_possible(docs, "key", cuts.select("key"), "touched")
     both = (marked.where("touched").join(cuts, "key", "left").select("id", "text", "cuts").unionByName(
         marked.where("not touched").select("id", "text", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))))
-    return both.mapInArrow(cut, "id long, text string, n_sentences long, n_removed long")
+    return both.mapInArrow(cut, f"id {id_kind}, text string, n_sentences long, n_removed long")
 
 
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

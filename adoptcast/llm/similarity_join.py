@@ -219,12 +219,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("partners", F.lit(0)).cast("long").alias("partners"))
 
 
-def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without those similar to one with a smaller id; columns unchanged."""
-    groups = similar_documents(docs, id_col, text_col, **options)
-    dropped = materialize(groups.where("id != group_id").select(F.col("id").alias(id_col)).distinct(),
-                          docs.sparkSession, "similar_documents")
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+def drop_similar(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The documents without those similar to an earlier row; columns unchanged.
+
+    Rows are told apart by their place, so null and repeated ids matter to none.
+    """
+    row = common.free_name(docs, "row_number")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), docs.sparkSession, "numbered_documents")
+    groups = similar_documents(numbered, row, text_col, **options)
+    dropped = materialize(groups.where("id != group_id").select(F.col("id").alias(row)), docs.sparkSession, "similar_documents")
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
