@@ -26,8 +26,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return decontamination.drop_contaminated(docs, common.table(spark, data_dir, "benchmark"))
+    """Drop documents that hold a passage of the benchmark, or that consist mostly of a short item."""
+    return decontamination.drop_contaminated(docs, common.table(spark, data_dir, "benchmark"), short_share=0.5)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
