@@ -116,23 +116,25 @@ class ZFastTrie:
 
 def numbered_turns(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                    text_col: str = "text") -> DataFrame:
-    """``conv_id``, ``position`` (from 1), ``role`` and ``text`` of all turns, null roles and texts as empty strings.
+    """All turns without their texts: ``conv_id``, ``position`` (from 1), ``digest`` of role and text, ``size`` of the text.
 
-    Turns are in the order of their number, null first, then of role and text.  Rows without a conversation are left out.
+    Null roles and texts are empty; sizes are UTF-8 bytes.  Turns are in the order of their number, null first, then of role
+    and text.  Rows without a conversation are left out.
     """
     turns = common.columns(conversations, conv_id=conv_col, turn=turn_col, role=role_col, text=text_col)
-    turns = (turns.where("conv_id is not null").withColumn("conv_id", F.col("conv_id").cast("long"))
-             .fillna("", ["role", "text"]).withColumn("_one", F.lit(1).cast("long"))
-             .withColumn("_head", F.substring("text", 1, 64)).withColumn("_digest", F.sha2("text", 256)))
-    before = running_total(turns, ["conv_id"], ["turn", "role", "_head", "_digest"], "_one")
-    return before.select("conv_id", (F.col("before") + 1).alias("position"), "role", "text")
+    turns = turns.where("conv_id is not null").fillna("", ["role", "text"]).select(
+        F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", F.substring("text", 1, 32).alias("head"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).alias("digest"),
+        F.octet_length("text").cast("long").alias("size"), F.lit(1).cast("long").alias("one"))
+    before = running_total(turns, ["conv_id"], ["turn", "role", "head", "digest"], "one")
+    return before.select("conv_id", (F.col("before") + 1).alias("position"), "digest", "size")
 
 
 def _segments(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
     """Segments (conv_id, first depth, key parts before it, digests and sizes of its turns); each conversation has one."""
-    named = F.sha2(F.concat_ws(":", F.col("position"), F.length("role"), "role", "text"), 256)
+    named = F.sha2(F.concat(F.encode(F.col("position").cast("string"), "UTF-8"), "digest"), 256)
     part = [F.conv(F.substring(named, 8 * i + 1, 8), 16, 10).cast("long").alias(p) for i, p in enumerate(_PARTS)]
-    rows = turns.select("conv_id", "position", *part, F.octet_length("text").cast("long").alias("size"))
+    rows = turns.select("conv_id", "position", *part, "size")
     if ids is not None:
         rows = rows.unionByName(ids.select(F.col(ids.columns[0]).cast("long").alias("conv_id")).where("conv_id is not null"),
                                 allowMissingColumns=True)
@@ -221,7 +223,7 @@ def _ends(conversations: DataFrame) -> DataFrame:
 def prefix_nodes(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """One row for every distinct sequence of first turns, from the empty one (depth 0) on.
 
-    ``turns`` is a result of ``numbered_turns``; the first column of ``ids`` may name conversations without turns.
+    ``turns`` has the columns of ``numbered_turns``; the first column of ``ids`` may name conversations without turns.
     Returns ``conv_id`` (the smallest conversation that starts so), ``depth``, ``parent_conv_id`` (null for the root),
     ``n_convs``, ``n_children``, ``n_leaves`` (nodes below or here without children), ``saved_tokens`` (bytes of text that
     need not be repeated below or here if every node is stored once) and ``ends_sha256`` (of the conversations that
