@@ -316,21 +316,20 @@ def host_wrappers(pages: DataFrame, ways: int = MERGE_WAYS) -> DataFrame:
         first, *others = map(json.loads, rows.sort_values("run")["wrapper"])
         for other in others:
             first = align(first, other)
-        return pd.DataFrame({"host": [key[0]], "run": [key[1]], "wrapper": [json.dumps(first)], "pages": [rows["pages"].sum()]})
+        pages = rows["pages"].sum()
+        return pd.DataFrame({"host": [key[0]], "run": [key[1]], "wrapper": [json.dumps(first)], "pages": [pages],
+                             "part": [main_part(first, pages)]})
 
     spark = pages.sparkSession
     found = materialize(pages.mapInArrow(infer, "host string, run long, wrapper string, pages long"), spark, "page_wrappers")
     last = found.agg(F.max("run")).first()[0] or 0
-    while last:
+    while True:
         last //= ways
         found = (found.withColumn("run", F.floor(F.col("run") / ways)).groupBy("host", "run")
-                 .applyInPandas(merge, "host string, run long, wrapper string, pages long"))
-
-    @F.pandas_udf("string")
-    def parts(wrappers: pd.Series, pages: pd.Series) -> pd.Series:
-        return pd.Series([main_part(json.loads(w), n) for w, n in zip(wrappers, pages)], dtype=object)
-
-    hosts = materialize(found.select("host", "pages", parts("wrapper", "pages").alias("part")), spark, "main_parts")
+                 .applyInPandas(merge, "host string, run long, wrapper string, pages long, part string"))
+        if not last:
+            break
+    hosts = materialize(found.select("host", "pages", "part"), spark, "main_parts")
     # An article is taken whole; only other parts are rid of what the pages share.
     shared = hosts.where((F.col("pages") >= ENOUGH_PAGES) & ~F.col("part").rlike(rf"/({'|'.join(_MAIN)})(\.[^/]*)?$"))
     asked = pages.join(shared.select("host"), "host", "left_semi").select("host", "html")
