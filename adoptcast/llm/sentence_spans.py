@@ -59,7 +59,7 @@ class Pieces(NamedTuple):
     sentence: np.ndarray  # number of the sentence, counted through all texts
     words: np.ndarray  # number of the first word, counted through all texts
     hashes: np.ndarray  # of all words
-    checks: np.ndarray  # of all words, independent of the hashes
+    checks: np.ndarray | None = None  # of all words, independent of the hashes, where asked for
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -83,7 +83,7 @@ def _inner_cuts(hashes: np.ndarray, piece: np.ndarray) -> np.ndarray:
     return len(hashes) - np.unique(least[1:][whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def pieces(texts: list[str | None]) -> Pieces:
+def pieces(texts: list[str | None], checked: bool = False) -> Pieces:
     """Cut texts after sentences, after commas and the like, and where the words say so."""
     begins = np.cumsum([0, *(len(t or "") + 1 for t in texts)])
     chars = np.frombuffer("".join(f"{t or ''}\n" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -95,7 +95,7 @@ def pieces(texts: list[str | None]) -> Pieces:
     starts = np.flatnonzero(heads)
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return Pieces(none, none, none, np.zeros(1, np.int64), none.astype(np.uint64), none.astype(np.uint64))
+        return Pieces(none, none, none, np.zeros(1, np.int64), none.astype(np.uint64), none.astype(np.uint64) if checked else None)
 
     # A word's hash sums those of its characters, each with its place in the word.
     inside = np.flatnonzero(letter | heads)
@@ -105,7 +105,7 @@ def pieces(texts: list[str | None]) -> Pieces:
     place = (inside - starts[word]).astype(np.uint64)
     letters, opens_word = (place << np.uint64(21)) + folded + np.uint64(1), np.flatnonzero(heads[inside])
     hashes = _mixed(np.add.reduceat(_mixed(letters), opens_word))
-    checks = _mixed(np.add.reduceat(_mixed(letters * np.uint64(_CHECK_BASE)), opens_word))
+    checks = _mixed(np.add.reduceat(_mixed(letters * np.uint64(_CHECK_BASE)), opens_word)) if checked else None
 
     before_space = np.append(space[1:], True)
     stops = np.flatnonzero((chars == 10) | (kinds & _WIDE_STOP > 0) | (kinds & _STOP > 0) & before_space) + 1
@@ -130,9 +130,10 @@ def pieces(texts: list[str | None]) -> Pieces:
     return Pieces(text_of_word[first], at[first] - begins[text_of_word[first]], np.cumsum(is_sentence)[first], words, hashes, checks)
 
 
-def spans(texts: list[str | None], least: int = SPAN_PIECES, least_words: int = SPAN_WORDS) -> tuple[np.ndarray, ...]:
-    """Text number, first piece, last piece, hash and check of the shortest spans that start, and that end, at each piece."""
-    found = pieces(texts)
+def spans(texts: list[str | None], least: int = SPAN_PIECES, least_words: int = SPAN_WORDS,
+          checked: bool = False) -> tuple[np.ndarray | None, ...]:
+    """Text number, first piece, last piece, hash and, if ``checked``, check of the shortest spans that start, and that end, at each piece."""
+    found = pieces(texts, checked)
     n, words = len(found.text), found.words
     each = np.arange(n)
     ends = np.maximum(np.searchsorted(words, words[:-1] + least_words), each + least)
@@ -142,7 +143,8 @@ def spans(texts: list[str | None], least: int = SPAN_PIECES, least_words: int =
     one_text = found.text[first] == found.text[end - 1]
     first, end = first[one_text], end[one_text]
     opening = np.searchsorted(found.text, found.text[first])
-    named = (_span_hashes(h, words[first], words[end], base) for h, base in ((found.hashes, _BASE), (found.checks, _CHECK_BASE)))
+    named = (None if h is None else _span_hashes(h, words[first], words[end], base)
+             for h, base in ((found.hashes, _BASE), (found.checks, _CHECK_BASE)))
     return found.text[first], first - opening, end - 1 - opening, *named
 
 
@@ -163,7 +165,7 @@ def repeated_pieces(docs: DataFrame, least: int = SPAN_PIECES, least_words: int
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in common.slices(batch, "text", SLICE_BYTES):
-                text, first, last, span, check = spans(part.column("text").to_pylist(), least, least_words)
+                text, first, last, span, check = spans(part.column("text").to_pylist(), least, least_words, True)
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)), part.column("key").take(pa.array(text)),
                                                   pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(span), pa.array(check)],
                                                  ["id", "key", "first", "last", "span", "check"])
@@ -173,7 +175,7 @@ def repeated_pieces(docs: DataFrame, least: int = SPAN_PIECES, least_words: int
     repeated = materialize(docs.select("text").mapInArrow(hashes, "span long").groupBy("span").count().where("count > 1")
                            .select("span"), spark, "repeated_spans")
     found = docs.select("id", "key", "text").mapInArrow(
-        placed, f"id {docs.schema['id'].dataType.simpleString()}, key binary, first int, last int, span long, check long")
+        placed, f"id {docs.schema['id'].dataType.simpleString()}, key struct<a:long,b:long>, first int, last int, span long, check long")
     found = materialize(common.possible_matches(found, "span", repeated), spark, "places_of_spans")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "first", "last")
     # Written out first, so that the join can split the rows of a very common span.
@@ -190,13 +192,13 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Every document without the passages that repeat an earlier one.
 
     Returns ``id``, ``text`` (what is left), ``n_sentences`` and ``n_removed``, the sentences that are gone in whole or in
-    part.  The first occurrence is the one in the
-    document with the smallest id, and there the first.  Ids may be of any type that sorts.  Null texts stay null and have no sentences.  Rows that repeat
-    both id and text are one document and are treated alike.
+    part.  The first occurrence is the one in the document with the smallest id, and there the first.  Ids may be of any
+    type that sorts.  Null texts stay null and have no sentences.  Rows that repeat both id and text are one document
+    and are treated alike.
     """
-    # Null ids and texts are marked, so that the key tells them from empty ones.
-    named = F.concat_ws("\n", *[F.concat(F.lit("="), F.col(c).cast("string")) for c in ("id", "text")])
-    docs = common.columns(docs, id=id_col, text=text_col).select("id", F.unhex(F.md5(named)).alias("key"), "text")
+    # Two hashes that begin with different seeds name a document.
+    key = F.struct(F.xxhash64("id", "text").alias("a"), F.xxhash64("text", "id").alias("b"))
+    docs = common.columns(docs, id=id_col, text=text_col).select("id", key.alias("key"), "text")
     id_kind = docs.schema["id"].dataType.simpleString()
     cuts = materialize(repeated_pieces(docs, least, least_words), docs.sparkSession, "repeated_pieces")
 
