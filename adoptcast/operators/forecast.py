@@ -225,7 +225,10 @@ def custom_scenario(best: DataFrame, events_by_id: DataFrame, estimates: DataFra
              .withColumn("_cat", F.explode(F.array_compact(F.array(F.col("category"), F.lit("*")))))
              .join(req_keys, on="_cat", how="inner")
              .withColumns({"magnitude": F.col("magnitude") * F.col("impact_factor"),
-                           "lag_months": F.col("lag_months") * F.col("lag_factor")}))
+                           "lag_months": F.col("lag_months") * F.col("lag_factor")})
+             # Summed over categories, and spread over tasks again, before every row becomes a row for each month.
+             .groupBy("scenario_id", *SERIES_KEYS, "event_date", "lag_months")
+             .agg(F.sum("magnitude").alias("magnitude"), F.sum("events").alias("events")))
     eff = monthly_effects(dated, years, group=("scenario_id",))
     base = base_forecast(best, years)
     copies = req.select("scenario_id", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_COPIES - 1))).alias("_part"))
