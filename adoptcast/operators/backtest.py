@@ -1,13 +1,18 @@
-"""Tests of trends on data they were not fitted on: each year against its past, and each event's aftermath."""
+"""Tests of trends on data they were not fitted on: each year against its past, forecasts
+as they stood in earlier years, and each event's aftermath."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from adoptcast.operators import scan, trend
-from adoptcast.operators.records import SERIES_KEYS
+from adoptcast.operators.forecast import month_ends
+from adoptcast.operators.records import SERIES_KEYS, observation_points
+from adoptcast.sources.records import normalize_rows
 
 LEAST_POINTS = 3
+VINTAGES = (2020, 2021, 2022, 2023, 2024, 2025)
+FORECAST_YEAR = 2027
 DAYS_AFTER = ((1, 1, 365), (2, 366, 730), (3, 731, 1095))  # year after an event, first and last day
 
 
@@ -34,6 +39,33 @@ def forecast_backtest(points: DataFrame) -> DataFrame:
         *fold, "train_points", "test_points", "model_type", "mae", "rmse", "bias", "naive_mae")
 
 
+def known_points(raw: DataFrame, vintages=VINTAGES) -> DataFrame:
+    """The series points as known at the end of each year, in ``vintage``, from the records as delivered.
+
+    Of each record the latest delivery by then (UTC) counts.  It stays in force until the year of the next one, so a
+    delivery is cleaned once and its point repeated at most once for each vintage.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    w = Window.partitionBy("record_id").orderBy("ingested_at")
+    dated = raw.withColumn("_from", F.year(day)).where(F.col("_from") <= max(vintages))
+    last = dated.withColumn("_until", F.coalesce(F.lead("_from").over(w) - 1, F.lit(max(vintages)))).where("_from <= _until")
+    valid = normalize_rows(last, also=("_from", "_until")).where(F.col("reason").isNull())
+    in_force = F.filter(F.array(*[F.lit(v) for v in vintages]), lambda v: v.between(F.col("_from"), F.col("_until")))
+    return observation_points(valid, ("_from", "_until")).withColumn("vintage", F.explode(in_force)).drop("_from", "_until")
+
+
+def forecast_revisions(points: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
+    """Each series' forecast of one year as it stood at every vintage of ``known_points``, and its change since the one before."""
+    keys = [*SERIES_KEYS, "vintage"]
+    best = trend.select_best_trend(trend.fit_all(points, keys), keys)
+    months = F.transform(month_ends((year,)), lambda day: trend.predict(
+        F.col("model_type"), F.col("alpha"), F.col("beta"), F.datediff(day, "first_date") / trend.DAYS_PER_YEAR))
+    mean = F.aggregate(months, F.lit(0.0), lambda total, v: total + v) / F.size(months)
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("vintage")
+    return best.select(*keys, F.col("n").alias("points"), "model_type", mean.alias("forecast")).withColumn(
+        "revision", F.round(F.col("forecast") - F.lag("forecast").over(w), 4))
+
+
 def departures(events_by_id: DataFrame, points: DataFrame) -> DataFrame:
     """Mean departure of each series from its earlier straight line, per event date and year after it.
 

@@ -383,3 +383,27 @@ def series_overview(summary: DataFrame, best: DataFrame, comparison: DataFrame,
             .join(counts, on=SERIES_KEYS, how="left")
             .join(outlook.select(*SERIES_KEYS, "outlook"), on=SERIES_KEYS, how="left")
             .withColumn("milestones_reached", F.coalesce("milestones_reached", F.lit(0)).cast("long")))
+
+
+def bottom_up_forecasts(forecast: DataFrame, entities: DataFrame) -> DataFrame:
+    """Yearly forecasts of regions and nations built from their districts', weighted by adult population, beside their own.
+
+    Districts without a known population count as ``unweighted`` and stay out of the mean.  The national sums are taken
+    from the regional ones, so the districts are shuffled once.
+    """
+    key = ["indicator_code", "year"]
+    yearly = forecast.groupBy(*SERIES_KEYS, F.year("month_end").alias("year")).agg(F.avg("forecast").alias("own_forecast"))
+    level, people = F.col("level"), F.col("adult_population")
+    weight = F.when(people > 0, people.cast("double"))
+    districts = entities.where(level == "district").select("entity_code", "parent_code", weight.alias("_w"))
+    regional = yearly.join(districts, on="entity_code", how="inner").groupBy("parent_code", *key).agg(
+        F.count(F.lit(1)).alias("districts"), F.count_if(F.col("_w").isNull()).alias("unweighted"),
+        F.sum(F.col("_w") * F.col("own_forecast")).alias("_wf"), F.sum("_w").alias("_w"))
+    national = regional.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("districts", "unweighted", "_wf", "_w")])
+    areas = regional.withColumnRenamed("parent_code", "entity_code").join(
+        entities.where(level == "region").select("entity_code"), on="entity_code", how="inner").unionByName(
+        national.withColumn("level", F.lit("national")).join(
+            entities.where(level == "national").select("entity_code", "level"), on="level", how="inner").drop("level"))
+    x = areas.join(yearly, on=["entity_code", *key], how="left").withColumn("bottom_up", F.try_divide("_wf", "_w"))
+    return x.select("entity_code", *key, "districts", "unweighted", "bottom_up", "own_forecast",
+                    (F.col("bottom_up") - F.col("own_forecast")).alias("difference"))

@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adoptcast.functions.curves import SHAPES, response, sigmoid_effect
+from adoptcast.functions.text import strip
 
 # Indicators every event is estimated against, in report order.
 TARGET_INDICATORS = ("ACC_OWNERSHIP", "ACC_MM_ACCOUNT", "USG_DIGITAL_PAYMENT", "USG_RECEIVE_WAGES")
 
+# Indicators whose estimates the impact report sets against what was observed.
+REPORTED_INDICATORS = ("ACC_OWNERSHIP", "ACC_MM_ACCOUNT", "USG_DIGITAL_PAYMENT")
+
 # Default magnitudes (fractions) when neither a link nor comparable evidence applies;
 # any other indicator defaults to 0.10.  The default lag is 12 months.
 DEFAULT_MAGNITUDES = (("ACC_OWNERSHIP", 0.10), ("ACC_MM_ACCOUNT", 0.15),
@@ -60,8 +64,11 @@ def association_matrix(linked: DataFrame) -> DataFrame:
     Ties in the mode go to the alphabetically first direction, so 'negative'
     beats 'positive'.
     """
-    x = linked.where(F.col("indicator_code").isNotNull())
-    g = x.groupBy("event_entity", "event_name", "event_category", "indicator_code").agg(
+    return _associations(linked.where(F.col("indicator_code").isNotNull()), "event_entity", "event_name", "event_category")
+
+
+def _associations(linked: DataFrame, *by: str) -> DataFrame:
+    g = linked.groupBy(*by, "indicator_code").agg(
         F.count(F.lit(1)).alias("links"),
         F.avg("magnitude").alias("mean_magnitude"),
         F.mode("direction", deterministic=True).alias("modal_direction"),
@@ -213,6 +220,20 @@ def unreadable_param_files(param_files: DataFrame) -> DataFrame:
     return param_files.where(_complete_object(F.col("body")).isNull()).select("file_id", "path")
 
 
+def parameter_file_report(param_files: DataFrame) -> DataFrame:
+    """What each parameter file holds and how many of its entries are still in force.
+
+    A file is ``empty`` (nothing but white space), ``damaged`` (not one complete JSON object) or ``loaded``.
+    """
+    entries = F.size(F.array_distinct(F.map_keys(_complete_object(F.col("body")))))
+    in_force = merge_impact_params(read_impact_params(param_files)).groupBy("file_id").agg(F.count(F.lit(1)).alias("current"))
+    files = param_files.select(
+        "file_id", "path", "written_at",
+        F.when(strip("body") == "", "empty").when(entries.isNull(), "damaged").otherwise("loaded").alias("status"),
+        F.coalesce(entries, F.lit(0)).cast("long").alias("entries"))
+    return files.join(in_force, on="file_id", how="left").withColumn("current", F.coalesce("current", F.lit(0)).cast("long"))
+
+
 def merge_impact_params(params: DataFrame) -> DataFrame:
     """Current parameter store: per key the entry of the latest file (written_at, then file_id).
 
@@ -351,16 +372,66 @@ def historical_impact(pairs: DataFrame, events_by_id: DataFrame, points: DataFra
     )
 
 
-def validate_impacts(history: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Estimated against observed change for pairs with history, graded good / moderate / poor."""
+def validate_impacts(history: DataFrame, estimates: DataFrame, also=()) -> DataFrame:
+    """Estimated against observed change for pairs with history, graded good / moderate / poor.
+
+    ``also`` names columns of the estimates to keep."""
     h = history.where(F.col("status") == "ok").select("event_id", "indicator_code",
                                                         F.col("change").alias("historical"))
-    e = estimates.select("event_id", "indicator_code", F.col("magnitude").alias("estimate"))
+    e = estimates.select("event_id", "indicator_code", F.col("magnitude").alias("estimate"), *also)
     x = h.join(e, on=["event_id", "indicator_code"], how="inner")
     diff = F.abs(F.col("historical") - F.col("estimate"))
     rel = diff / F.greatest(F.abs(F.col("historical")), F.lit(0.01))
     return x.select("event_id", "indicator_code", "historical", "estimate", diff.alias("difference"),
-                    F.when(rel < 0.3, "good").when(rel < 0.5, "moderate").otherwise("poor").alias("match_quality"))
+                    F.when(rel < 0.3, "good").when(rel < 0.5, "moderate").otherwise("poor").alias("match_quality"), *also)
+
+
+def impact_calibration(history: DataFrame, estimates: DataFrame, events_by_id: DataFrame) -> DataFrame:
+    """The factor by which estimates must be scaled to fit the changes seen after events, per category and indicator.
+
+    It has the least squared error over all pairs with history; both errors are in percentage points.
+    """
+    group = ["category", "indicator_code"]
+    m = 100.0 * F.col("magnitude")
+    expected = F.when(F.coalesce("direction", F.lit("positive")) == "positive", m).otherwise(-m)
+    x = (history.where(F.col("status") == "ok").select("event_id", "indicator_code", F.col("change").alias("observed"))
+         .join(estimates.select("event_id", "indicator_code", expected.alias("expected")), on=["event_id", "indicator_code"], how="inner")
+         .join(events_by_id.select("event_id", F.coalesce("category", F.lit("unknown")).alias("category")), on="event_id", how="inner"))
+    factors = x.groupBy(*group).agg(
+        F.try_divide(F.sum(F.col("expected") * F.col("observed")), F.sum(F.col("expected") * F.col("expected"))).alias("factor"))
+    error = F.abs(F.col("observed") - F.col("factor") * F.col("expected"))
+    return x.join(factors, on=group, how="inner").groupBy(*group, "factor").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.abs(F.col("observed") - F.col("expected"))).alias("mae_before"),
+        F.avg(error).alias("mae_after")).select(*group, "pairs", "factor", "mae_before", "mae_after")
+
+
+def impact_report(cleaned: DataFrame, events_by_id: DataFrame, linked: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per entity with its record counts, and one per event with what is known of its impacts.
+
+    ``checks`` holds the graded pairs with history: event_id, indicator_code, the columns of ``validate_impacts``,
+    confidence, lag_months and ``requested``, true for pairs on the review list.  Arrays are in order of the indicator
+    code and hold at most one element for each indicator, so no row grows with an entity's events.
+    """
+    kind = F.col("record_type")
+    entities = cleaned.where(F.col("entity_code").isNotNull()).groupBy("entity_code").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(kind == "event").alias("events"),
+        F.count_if(kind == "impact_link").alias("links"))
+
+    def elements(condition, *fields):
+        return F.array_sort(F.collect_list(F.when(condition, F.struct("indicator_code", *fields))))
+
+    code = F.col("indicator_code")
+    links = (_associations(linked.where(F.col("parent_id").isNotNull()), "parent_id")
+             .groupBy(F.col("parent_id").alias("event_id")).agg(
+                 F.sum("links").alias("links"), elements(code.isNotNull(), "mean_magnitude", "signed_magnitude").alias("associations")))
+    checked = checks.groupBy("event_id").agg(
+        elements(F.col("requested"), "historical", "estimate", "difference", "match_quality").alias("validation"),
+        elements(code.isin(*REPORTED_INDICATORS), "estimate", F.col("historical").alias("actual"), "confidence", "lag_months").alias("impacts"))
+    events = (events_by_id.select("entity_code", "event_id").join(links, on="event_id", how="left")
+              .join(checked, on="event_id", how="left").withColumn("links", F.coalesce("links", F.lit(0))))
+    both = entities.unionByName(events, allowMissingColumns=True)
+    return both.select("entity_code", "event_id", "records", "events", "links", *[
+        F.coalesce(c, F.array().cast(both.schema[c].dataType)).alias(c) for c in ("associations", "validation", "impacts")])
 
 
 def validation_metrics(validation: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StringType
 
-from adoptcast.functions.text import has_word, parse_iso_date, squeeze_spaces, trimmed
+from adoptcast.functions.text import has_word, lower_code, parse_iso_date, squeeze_spaces, trimmed
 from adoptcast.operators import scan
-from adoptcast.schema import VALID_RECORD_TYPES
+from adoptcast.schema import EMPTY_FIELDS, REQUIRED_FIELDS, VALID_RECORD_TYPES
 from adoptcast.sources.tables import check_required_columns
 
 SERIES_KEYS = ["entity_code", "indicator_code"]
@@ -51,6 +52,29 @@ def validate_codes(cleaned: DataFrame, reference_codes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.min("record_id").alias("example_record_id"))
 
 
+def schema_compliance(latest: DataFrame) -> DataFrame:
+    """Records that lack a field their type requires or fill one it must leave empty.
+
+    ``latest`` holds the latest delivery of each record with all its raw columns.  A text of white space counts as
+    empty, and so does an observation date that is none.
+    """
+    kind = lower_code("record_type")
+
+    def empty(name: str) -> Column:
+        if name == "observation_date":
+            return parse_iso_date(name).isNull()
+        return trimmed(name).isNull() if latest.schema[name].dataType == StringType() else F.col(name).isNull()
+
+    def named(rules: dict, broken) -> Column:
+        fields = [F.when((kind == t) & broken(f), F.lit(f)) for f in sorted({f for r in rules.values() for f in r})
+                  for t in rules if f in rules[t]]
+        return F.array_compact(F.array(*fields))
+
+    return latest.select(
+        "record_id", kind.alias("record_type"), named(REQUIRED_FIELDS, empty).alias("missing"),
+        named(EMPTY_FIELDS, lambda f: ~empty(f)).alias("unexpected")).where((F.size("missing") > 0) | (F.size("unexpected") > 0))
+
+
 def records_of_type(cleaned: DataFrame, record_type: str = "event") -> DataFrame:
     return cleaned.where(F.col("record_type") == record_type)
 
@@ -139,11 +163,11 @@ def events_by_id(events: DataFrame) -> DataFrame:
             .withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first"))
 
 
-def observation_points(cleaned: DataFrame) -> DataFrame:
-    """Observations with entity, code, value and date all present."""
+def observation_points(cleaned: DataFrame, also=()) -> DataFrame:
+    """Observations with entity, code, value and date all present; ``also`` names further columns to keep."""
     return (cleaned.where(F.col("record_type") == "observation")
             .dropna(subset=["entity_code", "indicator_code", "value_numeric", "observation_date"])
-            .select("entity_code", "indicator_code", "record_id", "observation_date", "value_numeric"))
+            .select("entity_code", "indicator_code", "record_id", "observation_date", "value_numeric", *also))
 
 
 def target_series(cleaned: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import (adoption, backtest, crosscheck, forecast as fc, impact, profile, records as rec,
-                                 series, trend)
+                                 series, trend, yearly)
 from adoptcast.schema import CLEAN_COLUMNS, CLEAN_RECORDS
 from adoptcast.session import materialize, run_folder
 from adoptcast.sources import parameter_store, records as src, tables, writers
@@ -565,32 +565,28 @@ def build_impact_parameters(spark, data_dir):
 
 
 def impact_report(spark, data_dir):
-    """Nested impact report, one row per (entity, event): entity record counts, the event's
-    associations, and its estimate-versus-history checks.  Nesting stops at the event so
-    every array is bounded by the number of indicators."""
+    """Record counts per entity, and per event its associations, its check against history and its estimates, as JSON."""
     x = Inputs(spark, data_dir, ALL_TYPES)
-    counts = x.cleaned.where(F.col("entity_code").isNotNull()).groupBy("entity_code").agg(
-        F.struct(*[F.count_if(F.col("record_type") == t).alias(t) for t in
-                   ("observation", "event", "impact_link", "target")]).alias("record_counts"))
-    assoc = (impact.association_matrix(x.linked).where(F.col("event_entity").isNotNull())
-             .join(x.events_by_id.select(F.col("entity_code").alias("event_entity"), "event_name", "event_id"),
-                   on=["event_entity", "event_name"], how="inner")
-             .groupBy("event_id").agg(F.collect_list(F.struct("indicator_code", "links", "mean_magnitude",
-                                                               "modal_direction", "signed_magnitude"))
-                                      .alias("associations")))
-    checks = (x.validation.join(x.history.select("event_id", "indicator_code", "months", "confidence"),
-                                on=["event_id", "indicator_code"], how="left")
-              .groupBy("event_id").agg(F.collect_list(F.struct(
-                  "indicator_code", "estimate", F.col("historical").alias("actual"), "difference",
-                  "match_quality", "months", "confidence")).alias("validation")))
-    report = (x.events_by_id.select("entity_code", "event_id", "event_name", "event_date", "category")
-              .where(F.col("entity_code").isNotNull())
-              .join(counts, on="entity_code", how="left")
-              .join(assoc, on="event_id", how="left")
-              .join(checks, on="event_id", how="left"))
+    pair = ["event_id", "indicator_code"]
+    requested = x.table("review_pairs").select(*pair).distinct().withColumn("requested", F.lit(True))
+    pairs = requested.select(*pair).unionByName(
+        impact.event_indicator_pairs(x.events_by_id, impact.REPORTED_INDICATORS).select(*pair))
+    history = x.staged(impact.historical_impact(pairs, x.events_by_id, rec.observation_points(x.cleaned))
+                       .where(F.col("status") == "ok").select(*pair, "status", "change"), "history")
+    estimates = impact.estimate_pairs(history.select(*pair), x.events_by_id, x.linked, x.table("evidence"))
+    checks = (impact.validate_impacts(history, estimates, also=("confidence", "lag_months"))
+              .join(requested, on=pair, how="left").withColumn("requested", F.coalesce("requested", F.lit(False))))
+    report = impact.impact_report(x.cleaned, x.events_by_id, x.linked, checks)
     return writers.written_json_report(spark, report, run_folder(spark, "impact_report"))
 
 
+def impact_calibration(spark, data_dir):
+    """By what factor estimated impacts must be scaled to match what was observed after the events."""
+    x = Inputs(spark, data_dir, ALL_BUT_TARGETS)
+    history = impact.historical_impact(x.estimates, x.events_by_id, rec.observation_points(x.cleaned))
+    return impact.impact_calibration(history, x.estimates, x.events_by_id)
+
+
 # ---------------------------------------------------------------- trends and forecasts
 
 def fit_linear(spark, data_dir):
@@ -826,6 +822,40 @@ def event_study(spark, data_dir):
     return backtest.event_study(x.events_by_id, x.points)
 
 
+def forecast_revisions(spark, data_dir):
+    """How the 2027 forecast of each series changed from year to year as records arrived and were corrected."""
+    points = backtest.known_points(Inputs(spark, data_dir).raw)
+    return backtest.forecast_revisions(materialize(points, spark, "known_points"))
+
+
+def bottom_up_forecasts(spark, data_dir):
+    """Regional and national forecasts built up from the districts' by adult population, beside the area's own."""
+    x = Inputs(spark, data_dir, ALL_BUT_TARGETS)
+    return fc.bottom_up_forecasts(x.staged(x.forecast.select(*SERIES, "month_end", "forecast"), "forecast"), x.table("entities"))
+
+
+def growth_turning_points(spark, data_dir):
+    """The year in which the growth of each series changed most, and the events of that year."""
+    x = Inputs(spark, data_dir, OBSERVED + HAPPENED)
+    return yearly.growth_turning_points(x.points, x.events_by_id)
+
+
+def enabler_lead_times(spark, data_dir):
+    """Which enabler and infrastructure indicators run ahead of ownership and digital payments, and by how many years."""
+    return yearly.enabler_lead_times(Inputs(spark, data_dir, OBSERVED).points)
+
+
+def nowcast_ownership(spark, data_dir):
+    """Account ownership estimated for every year in which anything else was reported."""
+    x = Inputs(spark, data_dir, OBSERVED)
+    return yearly.nowcast_ownership(x.points)
+
+
+def schema_compliance(spark, data_dir):
+    """Records that lack a field their type requires, or fill one that it must leave empty."""
+    return rec.schema_compliance(src.latest_per_record(Inputs(spark, data_dir).raw))
+
+
 def adoption_panel_forecast(spark, data_dir, years=(2002, 2003, 2004)):
     """Yearly adoption series per nation from orders, fitted and projected over ``years``."""
     x = Inputs(spark, data_dir)

@@ -1283,3 +1283,118 @@ EVENT_DEPARTURES = _with(CLEANED_RECORDS, _EVENTS, _POINTS) + """
 )
 SELECT category, indicator_code, year_after::INTEGER AS year_after, count(*) AS events, median(effect) AS median_effect
 FROM effects GROUP BY ALL"""
+
+_YEARLY = """
+yearly AS (
+  SELECT entity_code, indicator_code, year(observation_date) AS year, avg(value_numeric) AS value
+  FROM points GROUP BY ALL
+)"""
+
+TURNING_POINTS = _with(CLEANED_RECORDS, _EVENTS, _POINTS, _YEARLY) + """
+, splits AS (
+  SELECT s.entity_code, s.indicator_code, s.year,
+         regr_slope(y.value, y.year) FILTER (WHERE y.year <= s.year) AS a,
+         regr_slope(y.value, y.year) FILTER (WHERE y.year > s.year) AS b,
+         regr_syy(y.value, y.year) FILTER (WHERE y.year <= s.year)
+           - a * regr_sxy(y.value, y.year) FILTER (WHERE y.year <= s.year)
+           + regr_syy(y.value, y.year) FILTER (WHERE y.year > s.year)
+           - b * regr_sxy(y.value, y.year) FILTER (WHERE y.year > s.year) AS error
+  FROM yearly s JOIN yearly y USING (entity_code, indicator_code) GROUP BY ALL
+  HAVING count(*) FILTER (WHERE y.year <= s.year) >= 3 AND count(*) FILTER (WHERE y.year > s.year) >= 3
+), chosen AS (
+  SELECT * FROM splits
+  QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code ORDER BY round(error, 9), year) = 1
+)
+SELECT entity_code, indicator_code, year AS turning_year, round(a, 6) AS slope_before, round(b, 6) AS slope_after,
+       round(b - a, 6) AS change,
+       CASE sign(round(b - a, 6)) WHEN -1 THEN 'slowdown' WHEN 1 THEN 'speed-up' ELSE 'steady' END AS pattern,
+       (SELECT count(*) FROM events_by_id e WHERE e.entity_code = c.entity_code AND year(e.event_date) = c.year) AS events
+FROM chosen c"""
+
+LEAD_TIMES = _with(CLEANED_RECORDS, _POINTS, _YEARLY) + """
+, changes AS (
+  SELECT y.entity_code, y.indicator_code, y.year, round(y.value - b.value, 9) AS change
+  FROM yearly y JOIN yearly b ON b.entity_code = y.entity_code AND b.indicator_code = y.indicator_code AND b.year = y.year - 1
+), pairs AS (
+  SELECT d.indicator_code AS driver_code, o.indicator_code AS outcome_code, o.year - d.year AS lag_years,
+         d.change AS driver, o.change AS outcome
+  FROM changes d JOIN changes o ON o.entity_code = d.entity_code AND o.year - d.year BETWEEN 0 AND 3
+  WHERE (d.indicator_code LIKE 'EN\\_%' ESCAPE '\\' OR d.indicator_code LIKE 'INF\\_%' ESCAPE '\\')
+    AND o.indicator_code IN ('ACC_OWNERSHIP', 'USG_DIGITAL_PAYMENT')
+), c AS (
+  SELECT driver_code, outcome_code, lag_years, count(*) AS pairs,
+         CASE WHEN max(driver) > min(driver) AND max(outcome) > min(outcome) THEN corr(driver, outcome) END AS correlation
+  FROM pairs GROUP BY ALL
+)
+SELECT *, correlation IS NOT NULL AND row_number() OVER (
+  PARTITION BY driver_code, outcome_code ORDER BY round(correlation, 9) DESC NULLS LAST, lag_years) = 1 AS best
+FROM c"""
+
+# Each vintage is cleaned as a copy of the records of its own, told apart by the beginning of the entity code.
+FORECAST_REVISIONS = _with(CLEANED_RECORDS.replace("FROM records", f"""FROM (
+      SELECT * REPLACE (v || '|' || record_id AS record_id, v || '|' || {_trim('entity_code')} AS entity_code)
+      FROM records, range(2020, 2026) t(v) WHERE year(ingested_at) <= v)"""), _TRENDS.split(",\neffects AS (")[0]) + """
+, yearly AS (
+  SELECT left(entity_code, 4)::INTEGER AS vintage, substr(entity_code, 6) AS entity_code, indicator_code, n AS points,
+         model_type, avg(base) AS forecast
+  FROM base WHERE year(month_end) = 2027 GROUP BY ALL
+)
+SELECT *, round(forecast - lag(forecast) OVER (PARTITION BY entity_code, indicator_code ORDER BY vintage), 4) AS revision
+FROM yearly"""
+
+BOTTOM_UP_FORECASTS = _FORECAST + """
+, yearly AS (
+  SELECT entity_code, indicator_code, year(month_end) AS year, avg(forecast) AS forecast FROM fc GROUP BY ALL
+), up AS (
+  SELECT a.entity_code, y.indicator_code, y.year, count(*) AS districts,
+         count(*) FILTER (WHERE coalesce(d.adult_population, 0) <= 0) AS unweighted,
+         sum(y.forecast * d.adult_population) FILTER (WHERE d.adult_population > 0)
+           / sum(d.adult_population) FILTER (WHERE d.adult_population > 0) AS bottom_up
+  FROM entities a JOIN entities d ON d.level = 'district' AND (a.level = 'national' OR d.parent_code = a.entity_code)
+  JOIN yearly y ON y.entity_code = d.entity_code
+  WHERE a.level IN ('region', 'national') GROUP BY ALL
+)
+SELECT up.*, y.forecast AS own_forecast, up.bottom_up - y.forecast AS difference
+FROM up LEFT JOIN yearly y USING (entity_code, indicator_code, year)"""
+
+IMPACT_CALIBRATION = _with(CLEANED_RECORDS, _EVENTS, _ESTIMATES) + ", pts AS (" + BEFORE_AFTER_CHANGE.split(
+    "\n, pts AS (", 1)[1].split("\nSELECT event_id, indicator_code, status,", 1)[0].replace("review_pairs", "estimates") + """
+, x AS (
+  SELECT coalesce(e.category, 'unknown') AS category, indicator_code, s.post_value - s.pre_value AS observed,
+         100 * m.magnitude * CASE WHEN coalesce(m.direction, 'positive') = 'positive' THEN 1 ELSE -1 END AS expected
+  FROM s JOIN estimates m USING (event_id, indicator_code) JOIN events_by_id e USING (event_id) WHERE s.status = 'ok'
+), f AS (
+  SELECT category, indicator_code, sum(expected * observed) / nullif(sum(expected * expected), 0) AS factor
+  FROM x GROUP BY ALL
+)
+SELECT category, indicator_code, count(*) AS pairs, any_value(factor) AS factor,
+       avg(abs(observed - expected)) AS mae_before, avg(abs(observed - factor * expected)) AS mae_after
+FROM x JOIN f USING (category, indicator_code) GROUP BY category, indicator_code"""
+
+
+def _breach(kind: str, column: str, empty: str, wanted: bool = True) -> str:
+    return f"CASE WHEN kind = '{kind}' AND {'' if wanted else 'NOT '}({empty}) THEN '{column}' END"
+
+
+_TEXT_EMPTY = {c: f"{_trim(c)} IS NULL" for c in (
+    "pillar", "indicator", "indicator_code", "source_name", "source_url", "confidence", "category", "parent_id",
+    "related_indicator", "impact_direction", "evidence_basis")}
+_EMPTY = {**_TEXT_EMPTY, "observation_date": f"{_date('observation_date')} IS NULL",
+          **{c: f"{c} IS NULL" for c in ("value_numeric", "impact_magnitude", "lag_months")}}
+_NEEDED = (
+    ("observation", "pillar indicator indicator_code value_numeric observation_date source_name source_url confidence"),
+    ("event", "category"),
+    ("impact_link", "parent_id pillar related_indicator impact_direction impact_magnitude lag_months evidence_basis"))
+
+SCHEMA_BREACHES = f"""
+WITH latest AS (
+  SELECT *, {_low('record_type')} AS kind FROM records
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1
+), x AS (
+  SELECT record_id, kind AS record_type,
+    list_sort(list_filter([{', '.join(_breach(k, c, _EMPTY[c]) for k, cs in _NEEDED for c in cs.split())}],
+                          lambda c: c IS NOT NULL)) AS missing,
+    list_filter([{_breach('event', 'pillar', _EMPTY['pillar'], wanted=False)}], lambda c: c IS NOT NULL) AS unexpected
+  FROM latest
+)
+SELECT * FROM x WHERE len(missing) + len(unexpected) > 0"""

@@ -27,6 +27,16 @@ REQUIRED_RECORD_COLUMNS = ("record_type", "indicator", "indicator_code")
 
 VALID_RECORD_TYPES = ("observation", "event", "impact_link", "target")
 
+# Fields that a record of each type must fill, and those it must leave empty.
+REQUIRED_FIELDS = {
+    "observation": ("pillar", "indicator", "indicator_code", "value_numeric", "observation_date", "source_name", "source_url",
+                    "confidence"),
+    "event": ("category",),
+    "impact_link": ("parent_id", "pillar", "related_indicator", "impact_direction", "impact_magnitude", "lag_months",
+                    "evidence_basis"),
+}
+EMPTY_FIELDS = {"event": ("pillar",)}
+
 # Cleaned (curated) records, in output order.
 CLEAN_RECORDS = T.StructType([
     T.StructField("record_id", S), T.StructField("record_type", S),

@@ -21,10 +21,10 @@ from adoptcast.sources.tables import check_required_columns
 QUARANTINE_COLUMNS = ["record_id", "ingested_at", "reason", "raw_record_type", "raw"]
 
 
-def normalize_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def normalize_rows(raw: DataFrame, keep_raw: bool = False, also=()) -> DataFrame:
     """Row-level cleaning of raw records; adds ``reason`` (null when the row is valid).
 
-    With ``keep_raw`` an invalid row also keeps its delivered form, as JSON.
+    With ``keep_raw`` an invalid row also keeps its delivered form, as JSON.  ``also`` names columns to pass on unchanged.
 
     ``record_type``, ``pillar``, ``category``, ``confidence`` and
     ``impact_direction`` are trimmed and lower-cased; ``indicator_code`` and
@@ -59,7 +59,7 @@ def normalize_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         "ingested_at": F.col("ingested_at"),
     }
     out = [cols[c].alias(c) for c in CLEAN_COLUMNS]
-    out += [reason.alias("reason"), F.col("record_type").alias("raw_record_type")]
+    out += [reason.alias("reason"), F.col("record_type").alias("raw_record_type"), *also]
     if keep_raw:
         out.append(F.when(reason.isNotNull(), F.to_json(F.struct(*[F.col(c) for c in raw.columns]))).alias("raw"))
     return raw.select(*out)

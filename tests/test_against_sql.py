@@ -96,6 +96,12 @@ CASES = [
     ("gender_gap", ref.GENDER_GAPS, ["entity_code", "year"]),
     ("forecast_backtest", ref.YEARLY_BACKTESTS, ["entity_code", "indicator_code", "year"]),
     ("event_study", ref.EVENT_DEPARTURES, ["category", "indicator_code", "year_after"]),
+    ("growth_turning_points", ref.TURNING_POINTS, ["entity_code", "indicator_code"]),
+    ("enabler_lead_times", ref.LEAD_TIMES, ["driver_code", "outcome_code", "lag_years"]),
+    ("forecast_revisions", ref.FORECAST_REVISIONS, ["entity_code", "indicator_code", "vintage"]),
+    ("bottom_up_forecasts", ref.BOTTOM_UP_FORECASTS, ["entity_code", "indicator_code", "year"]),
+    ("impact_calibration", ref.IMPACT_CALIBRATION, ["category", "indicator_code"]),
+    ("schema_compliance", ref.SCHEMA_BREACHES, ["record_id"]),
     ("stream_ingest_records", ref.INGESTED_RECORDS, ["record_id"]),
     ("refresh_forecasts_incremental", ref.TARGET_FORECASTS, ["entity_code", "indicator_code", "month_end"]),
 ]
