@@ -61,6 +61,25 @@ def test_similar_documents(docs):
     assert similarity_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_pairs_found_of_all_that_brute_force_finds(spark):
+    draw = np.random.default_rng(3)
+    texts = []
+    for _ in range(60):  # each text with copies in which more and more words are changed
+        words = [f"w{x}" for x in draw.integers(0, 5000, 300)]
+        for changes in (0, 1, 3, 5, 6, 7, 8):
+            copy = list(words)
+            for at in draw.integers(0, 300, changes):
+                copy[at] = f"new{draw.integers(0, 10**9)}"
+            texts.append(" ".join(copy))
+    grams = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    similar = [sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for a in grams]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for options in ({}, {"block_bytes": 4000}):
+        found = {r.id: r.partners for r in similarity_join.similar_documents(rows, **options).collect()}
+        assert all(found[i] <= n for i, n in enumerate(similar))
+        assert sum(found.values()) >= 0.99 * sum(similar) > 0
+
+
 def test_repeated_sentences_go_but_the_first(docs):
     out = {r.id: r for r in sentence_spans.remove_repeated(docs).collect()}
     assert out[8].text == ROWS[8][1] and out[8].n_removed == 0
