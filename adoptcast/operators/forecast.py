@@ -400,10 +400,10 @@ def bottom_up_forecasts(forecast: DataFrame, entities: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("districts"), F.count_if(F.col("_w").isNull()).alias("unweighted"),
         F.sum(F.col("_w") * F.col("own_forecast")).alias("_wf"), F.sum("_w").alias("_w"))
     national = regional.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("districts", "unweighted", "_wf", "_w")])
+    nations = entities.where(level == "national").agg(F.collect_list("entity_code"))
     areas = regional.withColumnRenamed("parent_code", "entity_code").join(
         entities.where(level == "region").select("entity_code"), on="entity_code", how="inner").unionByName(
-        national.withColumn("level", F.lit("national")).join(
-            entities.where(level == "national").select("entity_code", "level"), on="level", how="inner").drop("level"))
+        national.withColumn("entity_code", F.explode(nations.scalar())))
     x = areas.join(yearly, on=["entity_code", *key], how="left").withColumn("bottom_up", F.try_divide("_wf", "_w"))
     return x.select("entity_code", *key, "districts", "unweighted", "bottom_up", "own_forecast",
                     (F.col("bottom_up") - F.col("own_forecast")).alias("difference"))

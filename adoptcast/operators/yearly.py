@@ -80,8 +80,8 @@ def enabler_lead_times(points: DataFrame, drivers=DRIVER_PREFIXES, outcomes=OUTC
     return x.withColumn("best", (F.row_number().over(order) == 1) & F.col("correlation").isNotNull())
 
 
-def nowcast_ownership(points: DataFrame, code: str = OWNERSHIP) -> DataFrame:
-    """Estimate of account ownership for every entity and year in which anything else was reported.
+def nowcast_ownership(values: DataFrame, code: str = OWNERSHIP) -> DataFrame:
+    """Estimate of account ownership for every entity and year in which anything else was reported, from ``yearly_means``.
 
     The estimate starts from the straight line between the entity's nearest other surveys (before the first and after the
     last one, from the nearest) and adds a share of how far the entity's other indicators then were from their own
@@ -92,7 +92,6 @@ def nowcast_ownership(points: DataFrame, code: str = OWNERSHIP) -> DataFrame:
     No estimate uses a value of its own entity and year whose code starts with ``code``, so it can fairly be compared with
     ``reported``.
     """
-    values = yearly_means(points)
     own = values.where(F.col("indicator_code") == code).select("entity_code", "year", F.col("value").alias("reported"))
     # The movement of the other indicators: the mean of their changes, summed up over the years.
     w = Window.partitionBy(*SERIES_KEYS).orderBy("year")

@@ -848,7 +848,7 @@ def enabler_lead_times(spark, data_dir):
 def nowcast_ownership(spark, data_dir):
     """Account ownership estimated for every year in which anything else was reported."""
     x = Inputs(spark, data_dir, OBSERVED)
-    return yearly.nowcast_ownership(x.points)
+    return yearly.nowcast_ownership(x.staged(yearly.yearly_means(x.points), "yearly_means"))
 
 
 def schema_compliance(spark, data_dir):

@@ -45,13 +45,13 @@ def test_no_estimate_of_ownership_knows_its_own_survey(spark):
             out += _series(f"E{e}", "EN_X", growth) + _series(f"E{e}", "ACC_OWNERSHIP", surveys.get(e, [20 + 2 * g for g in growth]))
         return points_frame(spark, out + _series("NEW", "EN_X", [3.0]))
 
-    before = {(r.entity_code, r.year): r for r in yearly.nowcast_ownership(rows({})).collect()}
+    before = {(r.entity_code, r.year): r for r in yearly.nowcast_ownership(yearly.yearly_means(rows({}))).collect()}
     assert len(before) == 121 and all(0 <= r.nowcast <= 100 for r in before.values())
     assert before["NEW", 2010].reported is None and before["NEW", 2010].nowcast == pytest.approx(20.0)
     assert before["E3", 2015].nowcast == pytest.approx(before["E3", 2015].reported)
     changed = [20 + 2 * n * 1.3 for n in range(10)]
     changed[5] = 99.0
-    after = {(r.entity_code, r.year): r for r in yearly.nowcast_ownership(rows({3: changed})).collect()}
+    after = {(r.entity_code, r.year): r for r in yearly.nowcast_ownership(yearly.yearly_means(rows({3: changed}))).collect()}
     assert after["E3", 2015].reported == 99.0 and after["E3", 2015].nowcast == pytest.approx(before["E3", 2015].nowcast)
     assert after["E3", 2014].nowcast != pytest.approx(before["E3", 2014].nowcast)
 
