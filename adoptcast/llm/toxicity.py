@@ -8,6 +8,7 @@ and their beginnings then scores the text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ from adoptcast.session import materialize
 LABELLED_ROWS = 20_000  # most labelled documents the classifier is fitted on
 FEATURES = 4096
 CLEAR, LIFT = 4.0, 3.0  # a feature is this many standard errors, and times, commoner in toxic documents
-CONTEXTS = 1 << 20  # size of the language model's hashed trigram table
+OTHER = 0x2E80  # letters from here on, mostly ideographs and syllables, count as one
+ALPHABET = 52  # letters among which the language model spreads what it has not seen
 
 # What a sign can stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a",
@@ -35,52 +37,53 @@ _EDGES = ".,;:?\"'()[]{}<>«»“”‘’…-–—/\\*_~`^%&#="
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 
 
-def _code(a: int, b: int, c: int) -> int:
-    return (a * 961748927 + b * 982451653 + c * 15485863) % (CONTEXTS - 1)
+def _code(a, b, c):
+    """One number for a trigram; those that begin with the same two letters are neighbours."""
+    return (a << 28) + (b << 14) + c
 
 
 class LetterModel:
     """Character trigrams with add-one smoothing; a boundary counts as character 0."""
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.pairs: dict[tuple[int, int], float] = {}
+    def __init__(self, counts: tuple[np.ndarray, np.ndarray]):
+        self.codes, n = counts
+        self.sums = np.append(0, np.cumsum(n))
         self.costs: dict[tuple[int, int, int], float] = {}
-        self.letters = [0, *map(ord, "abcdefghijklmnopqrstuvwxyzäöüßàâçéèêëîïôùûñáíóú")]
+
+    def _seen(self, first: int, end: int) -> int:
+        a, b = np.searchsorted(self.codes, [first, end])
+        return int(self.sums[b] - self.sums[a])
 
     def cost(self, a: int, b: int, c: int) -> float:
         """Negative log probability of c after a and b."""
         found = self.costs.get((a, b, c))
         if found is None:
-            total = self.pairs.get((a, b))
-            if total is None:
-                total = self.pairs[a, b] = float(sum(self.counts[_code(a, b, x)] for x in self.letters)) + len(self.letters)
-            found = self.costs[a, b, c] = float(np.log(total) - np.log(min(self.counts[_code(a, b, c)] + 1.0, total)))
+            start = _code(min(a, OTHER), min(b, OTHER), 0)
+            code = start + min(c, OTHER)
+            found = self.costs[a, b, c] = (math.log(self._seen(start, start + (1 << 14)) + ALPHABET)
+                                           - math.log(self._seen(code, code + 1) + 1))
         return found
 
 
-def count_letters(docs: DataFrame) -> np.ndarray:
-    """Hashed trigram counts over the letters of all texts (column ``text``); a table of fixed size."""
+def count_letters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All letter trigrams of the texts (column ``text``), as sorted codes, and how often each occurs.
+
+    Their number grows with the alphabets and words in use, not with the length of the texts.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letter = np.zeros(0x110000, np.int64)
-        alphabetic = [c for c in range(0x110000) if chr(c).isalpha()]
-        letter[alphabetic] = alphabetic
-        total = np.zeros(CONTEXTS, np.int64)
+        letter = np.array([min(c, OTHER) if chr(c).isalpha() else 0 for c in range(0x110000)])
         for batch in batches:
-            for part in common.slices(batch, "text", 1 << 20):
-                joined = " " + " ".join(t for t in part.column(0).to_pylist() if t).lower() + " "
+            for part in common.slices(batch, "text", 2 << 20):
+                joined = "  " + " ".join(t for t in part.column(0).to_pylist() if t).lower() + " "
                 codes = letter[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")]
                 a, b, c = codes[:-2], codes[1:-1], codes[2:]
                 a = np.where(b == 0, 0, a)
-                seen = (b > 0) | (c > 0)
-                total += np.bincount(_code(a[seen], b[seen], c[seen]), minlength=CONTEXTS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["code", "n"])
-
-    counts = np.zeros(CONTEXTS)
-    for r in docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
-        counts[r["code"]] = r["n"]
-    return counts
+                found, n = np.unique(_code(a, b, c)[(b > 0) | (c > 0)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
+
+    counts = (docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+              .toArrow().sort_by("code"))
+    return counts["code"].to_numpy(), counts["n"].to_numpy()
 
 
 def restore(token: str, model: LetterModel) -> str:
