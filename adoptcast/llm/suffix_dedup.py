@@ -3,7 +3,8 @@
 Two equal strings of ``length`` bytes hold the same smallest fingerprint of their short substrings.  So each
 text is cut into segments of windows with one smallest fingerprint, segments whose fingerprint occurs only
 once anywhere are left out, and equal fingerprints meet in one shard.  The suffix array of a shard and its
-permuted longest common prefixes then show exactly which strings occur twice.
+permuted longest common prefixes then show exactly which strings occur twice.  Where a short passage stands in so many
+surroundings that its segments would not fit a shard, their windows are counted one by one instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -241,6 +242,32 @@ def _marks(fingerprints: DataFrame) -> np.ndarray:
     return marks.reshape(-1)
 
 
+def count_windows(segments: DataFrame, length: int) -> DataFrame:
+    """Windows that occur twice in ``segments`` (digest, content, n: how often it occurs), as ``digest`` and ``runs``.
+
+    Each window is known by a 128-bit hash, so the rows of one fingerprint need not meet in one task.
+    """
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digest, content, n in zip(*(c.to_pylist() for c in batch.columns)):
+                for first in range(0, len(content) - length + 1, 1 << 16):
+                    starts = range(first, min(first + (1 << 16), len(content) - length + 1))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([xxhash.xxh3_128_digest(content[i:i + length]) for i in starts], pa.binary()),
+                         pa.array([digest] * len(starts), pa.binary()), pa.array(starts, pa.int32()),
+                         pa.array([n] * len(starts), pa.int64())], ["window", "digest", "start", "n"])
+
+    distinct = segments.groupBy("digest").agg(F.first("content").alias("content"), F.sum("n").alias("n"))
+    windows = materialize(distinct.mapInArrow(hash_windows, "window binary, digest binary, start int, n long"),
+                          segments.sparkSession, "single_windows")
+    twice = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1")
+    found = (windows.join(twice, "window", "left_semi").groupBy("digest")
+             .agg(F.sort_array(F.collect_list("start")).alias("at")))
+    opens = F.filter("at", lambda x, i: F.coalesce(F.get("at", i - 1) < x - 1, F.lit(True)))
+    closes = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) > x + 1, F.lit(True)))
+    return found.select("digest", F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("first"), b.alias("last"))).alias("runs"))
+
+
 def find_repeated(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Windows of ``text`` that start at two places or more: ``key`` (MD5 of the text) and ``runs`` of window starts."""
     spark = docs.sparkSession
@@ -307,10 +334,18 @@ def find_repeated(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHAR
             yield sorted_shard()
 
     run_type = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-    runs = materialize(cuts.where("content is not null").select("fingerprint", "digest", "content", "n")
-                       .repartition("fingerprint").sortWithinPartitions("fingerprint")
-                       .mapInArrow(sort_shards, "digest binary, runs array<struct<first:int,last:int>>")
-                       .where(F.size("runs") > 0), spark, "repeated_windows")
+    found = cuts.where("content is not null").select("fingerprint", "digest", "content", "n")
+    large = materialize(found.groupBy("fingerprint").agg(F.sum(F.length("content")).alias("bytes"))
+                        .where(F.col("bytes") > shard_bytes).select("fingerprint"), spark, "large_shards")
+    counted = None
+    if not large.isEmpty():
+        # The bitmap may name a few small shards too; either way finds the same windows.
+        found = common.mark_possible(found, "fingerprint", large, "large")
+        counted = count_windows(found.where("large").select("digest", "content", "n"), length)
+        found = found.where("not large").drop("large")
+    runs = (found.repartition("fingerprint").sortWithinPartitions("fingerprint")
+            .mapInArrow(sort_shards, "digest binary, runs array<struct<first:int,last:int>>").where(F.size("runs") > 0))
+    runs = materialize(runs.unionByName(counted) if counted is not None else runs, spark, "repeated_windows")
     return (cuts.select("digest", "key", "start").distinct().join(runs, "digest")
             .select("key", F.explode("runs").alias("r"), "start")
             .groupBy("key").agg(F.collect_list(F.struct((F.col("start") + F.col("r.first")).alias("first"),
@@ -323,14 +358,14 @@ def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = LENGTH) -> DataFrame:
+                          length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every document without the bytes of strings of ``length`` bytes that also start anywhere else.
 
     Returns ``id``, ``n_bytes``, ``kept`` (what is left, as bytes) and ``removed`` (maximal runs of removed bytes as start and
     end).  All occurrences go, the first too.  Null texts count as empty; repeated rows count as repeated documents.
     """
     docs = common.columns(docs, id=id_col, text=text_col).withColumn("text", F.coalesce("text", F.lit("")))
-    runs = materialize(find_repeated(docs, length), docs.sparkSession, "repeated_strings")
+    runs = materialize(find_repeated(docs, length, shard_bytes), docs.sparkSession, "repeated_strings")
     removed = "array<struct<start:int,end:int>>"
     marked = common.mark_possible(docs.withColumn("key", F.unhex(F.md5("text"))), "key", runs.select("key"), "touched")
 

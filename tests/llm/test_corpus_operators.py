@@ -107,7 +107,8 @@ def test_repeated_passages_go_wherever_they_start(spark):
     assert 20 <= len(out[100].text.split()) <= 30  # the first occurrence stays whole
 
 
-def test_repeated_bytes_match_brute_force(docs):
+@pytest.mark.parametrize("shard_bytes", [suffix_dedup.SHARD_BYTES, 900, 0])
+def test_repeated_bytes_match_brute_force(docs, shard_bytes):
     texts = [(t or "").encode() for _, t in ROWS]
     seen = {}
     for t in texts:
@@ -120,7 +121,7 @@ def test_repeated_bytes_match_brute_force(docs):
             if seen.get(t[k:k + 99], 0) > 1:
                 gone[k:k + 99] = True
         want.append((str(i), bytes(b for b, g in zip(t, gone) if not g)))
-    got = suffix_dedup.remove_repeated_bytes(docs, length=99).collect()
+    got = suffix_dedup.remove_repeated_bytes(docs, length=99, shard_bytes=shard_bytes).collect()
     assert sorted((str(r.id), bytes(r.kept)) for r in got) == sorted(want)
 
 
@@ -185,6 +186,19 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert got == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
 
 
+def test_letter_counts_are_exact_in_any_script(spark):
+    texts = ["Да, да! Ещё", "ab1abc", None, "", "漢字 ß"]
+    codes, n = toxicity.count_letters(spark.createDataFrame([(t,) for t in texts], "text string"))
+    want = {}
+    for word in re.findall(r"[^\W\d_]+", " ".join(filter(None, texts)).lower()):
+        letters = [0, 0, *(min(ord(c), toxicity.OTHER) for c in word), 0]
+        for a, b, c in zip(letters, letters[1:], letters[2:]):
+            want[toxicity._code(a, b, c)] = want.get(toxicity._code(a, b, c), 0) + 1
+    assert dict(zip(codes.tolist(), n.tolist())) == want
+    model = toxicity.LetterModel((codes, n))
+    assert model.cost(0, ord("д"), ord("а")) < model.cost(0, ord("д"), ord("о"))
+
+
 def test_held_out_accuracy(spark, data_root):
     scores = toxicity.toxicity_scores(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
