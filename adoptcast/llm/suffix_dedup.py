@@ -258,9 +258,12 @@ def count_windows(segments: DataFrame, length: int) -> DataFrame:
                          pa.array([n] * len(starts), pa.int64())], ["window", "digest", "start", "n"])
 
     distinct = segments.groupBy("digest").agg(F.first("content").alias("content"), F.sum("n").alias("n"))
+    spark = segments.sparkSession
     windows = materialize(distinct.mapInArrow(hash_windows, "window binary, digest binary, start int, n long"),
-                          segments.sparkSession, "single_windows")
-    twice = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1")
+                          spark, "single_windows")
+    # Written out, so that the join can split the rows of a very common window.
+    twice = materialize(windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"),
+                        spark, "repeated_single_windows")
     found = (windows.join(twice, "window", "left_semi").groupBy("digest")
              .agg(F.sort_array(F.collect_list("start")).alias("at")))
     opens = F.filter("at", lambda x, i: F.coalesce(F.get("at", i - 1) < x - 1, F.lit(True)))
