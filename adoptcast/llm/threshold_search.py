@@ -28,6 +28,7 @@ from adoptcast.session import materialize
 LISTS = 2
 BLOCK = 4096  # queries, and rows, that one task compares at once
 CHUNK = 256  # queries of a block whose scores are in memory at once
+LARGEST = (1 << 63) - 1  # scores beyond 64 bits count as this or as its negative
 
 
 def _matrix(column: pa.ChunkedArray, width: int, kind: str) -> np.ndarray:
@@ -39,6 +40,18 @@ def _matrix(column: pa.ChunkedArray, width: int, kind: str) -> np.ndarray:
     return out
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All inner products; those of 64-bit integers are exact where they fit 64 bits, else the nearest that does."""
+    out = queries @ vectors.T
+    if out.dtype == np.int64:  # wrapped beyond 64 bits; the sign and size of the rounded product tell where
+        rounded = queries.astype(np.float64) @ vectors.T.astype(np.float64)
+        size = np.abs(rounded)
+        beyond = (size >= 1.5 * 2.0 ** 63) | ((size > 2.0 ** 62) & ((out < 0) != (rounded < 0)))
+        out[beyond] = np.where(rounded[beyond] > 0, LARGEST, -LARGEST)
+        np.maximum(out, -LARGEST, out=out)
+    return out
+
+
 class _Block:
     """Queries and rows of one block, the rows by ascending id, with their scores list by list."""
 
@@ -47,12 +60,12 @@ class _Block:
         self.asked = np.asarray(queries["row"])
         self.queries, self.vectors = (_matrix(t["vector"], width, kind) for t in (queries, self.rows))
         self.lists = lists
-        self.nothing = -np.inf if kind != "int64" else -(1 << 61) // lists
+        self.nothing = -np.inf if kind != "int64" else -LARGEST - 1
 
     def scores(self, chunk: slice) -> list[np.ndarray]:
         """What the queries of a chunk score with all rows in each list; a query's own row scores nothing."""
         own = self.asked[chunk, None] == np.asarray(self.rows["row"])
-        out = [self.queries[chunk, j::self.lists] @ self.vectors[:, j::self.lists].T for j in range(self.lists)]
+        out = [_inner_products(self.queries[chunk, j::self.lists], self.vectors[:, j::self.lists]) for j in range(self.lists)]
         for part in out:
             part[own] = self.nothing
         return out
@@ -65,11 +78,11 @@ class _Block:
         found = []
         for chunk in self.chunks():
             parts = self.scores(chunk)
-            most = min(k, len(self.vectors))
-            first = np.sort(np.hstack([np.argpartition(-p, most - 1, axis=1)[:, :most] for p in parts]), axis=1)
+            rest = max(len(self.vectors) - k, 0)
+            first = np.sort(np.hstack([np.argpartition(p, rest, axis=1)[:, rest:] for p in parts]), axis=1)
             total = sum(np.take_along_axis(p, first, axis=1) for p in parts)
             total[:, 1:][first[:, 1:] == first[:, :-1]] = self.nothing  # a pair can lead several lists
-            total = -np.sort(-total, axis=1)[:, :k]
+            total = np.sort(total, axis=1)[:, ::-1][:, :k]
             query, place = np.nonzero(total > self.nothing)
             found.append((self.asked[chunk][query], total[query, place]))
         return tuple(np.concatenate(x) for x in zip(*found))
@@ -100,7 +113,7 @@ def top_matches(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
     ``score``; equal scores rank by id, null ids last.  A query's own row is no match for it, but other rows with
     the same id or vector are, and a repeated query is answered once for each row.  Vectors that are null or hold
     null or non-finite components take no part; of vectors of different lengths the shorter one ends in zeros.
-    Scores must fit 64-bit integers.
+    Scores beyond 64-bit integers count as the nearest one.
     """
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -108,14 +121,17 @@ def top_matches(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(finite)
     rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "id", "asks", F.transform(
         "vector", lambda x: F.floor(x * F.lit(float(scale)))).alias("vector")), spark, "integer_vectors")
+    largest = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
     size = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries"), F.max(F.size("vector")).alias("width"),
-                    F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"))).alias("largest")).first()
-    width, highest = size["width"] or 0, (size["largest"] or 0) ** 2 * (size["width"] or 0) * lists
+                    F.max(largest).alias("largest")).first()
+    width, highest = size["width"] or 0, int(size["largest"] or 0) ** 2 * (size["width"] or 0) * lists
     kind = "float32" if highest < 1 << 24 else "float64" if highest < 1 << 53 else "int64"  # sums stay exact
+    lists = 1 if kind == "int64" else lists  # what a pair scores in one of several lists might not fit
     query_blocks, row_blocks = (-(-size[c] // block) or 1 for c in ("queries", "rows"))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(n)))
+        # Both sides number their blocks with the same type: equal numbers of other types go to other partitions.
+        return (df.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(n)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("query_block", "row_block"))
 
     asked = rows.where("asks").select("row", "vector")
@@ -132,7 +148,7 @@ def top_matches(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
             return pa.table({"query": pa.array([], pa.int64()), "row": pa.array([], pa.int64()),
                              "id": pa.array([], rows.schema.field("id").type), "score": pa.array([], pa.int64())})
         both = _Block(queries, rows, width, kind, lists)
-        cutoffs = np.asarray(queries["cutoff"].fill_null(-(1 << 61)))
+        cutoffs = np.asarray(queries["cutoff"].fill_null(-LARGEST))
         query, place, score = both.sufficient(cutoffs, k)
         chosen = both.rows.take(pa.array(place))
         return pa.table({"query": query, "row": chosen["row"], "id": chosen["id"], "score": score.astype(np.int64)})

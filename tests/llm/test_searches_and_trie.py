@@ -91,6 +91,31 @@ def test_top_matches(spark, stretch):
         assert sorted(map(tuple, found.collect()), key=str) == _nearest(vectors, 5)
 
 
+def test_top_matches_when_blocks_lie_in_partitions_of_their_own(spark):
+    rng = random.Random(4)
+    vectors = [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(200)]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        found = threshold_search.top_matches(rows, F.col("vec_id") % 20 == 0, k=5, block=64).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(map(tuple, found), key=str) == _nearest(vectors, 5)
+
+
+def test_top_matches_with_scores_near_and_beyond_64_bits(spark):
+    rng = random.Random(5)
+    vectors = [(i, [rng.gauss(0, 1) * 1e7 for _ in range(6)]) for i in range(100)] + [(200, [-1e15] * 6), (201, [1e15] * 6)]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = threshold_search.top_matches(rows, F.col("vec_id") % 20 == 0, k=101).collect()
+    largest = 2 ** 63 - 1
+    scores = {(q, i): max(-largest, min(largest, s)) for q, _, i, s in _nearest(vectors, 101)}
+    assert any(2 ** 61 < abs(s) < largest for s in scores.values()) and largest in map(abs, scores.values())
+    assert {(r["query_id"], r["id"]): r["score"] for r in found} == scores
+
+
 def test_top_matches_of_few_or_no_rows(spark):
     rows = spark.createDataFrame([(20, [1.0]), (3, [-2.0])], "vec_id long, embedding array<float>")
     ask = F.col("vec_id") % 20 == 0
