@@ -16,15 +16,15 @@ from adoptcast.operators.records import SERIES_KEYS, cohort_series, observation_
 def record_changes(raw: DataFrame) -> DataFrame:
     """What each delivery of a record added or changed, from the records as delivered.
 
-    Copies of a delivery (equal in ``record_id`` and ``ingested_at``) are one row and
-    are counted before any shuffle.  Texts are compared by a 64-bit hash of their exact
-    bytes, so long notes never leave the scan.
+    Copies of a delivery (equal in ``record_id`` and ``ingested_at``) are one row.  Rows are
+    shuffled once, by record, which serves both the copies and the order of the deliveries.
+    Texts are compared by a 64-bit hash of their exact bytes, so long notes never leave the scan.
     """
     kept = ("record_id", "ingested_at")
     compared = sorted(f.name for f in raw.schema.fields if f.name not in kept)
     # A null hashes like a constant, so it equals null only.
     marks = [F.xxhash64(F.col(c)).alias(f"_{c}") for c in compared]
-    deliveries = (raw.select(*kept, F.col("value_numeric").alias("_value"), *marks).groupBy(*kept).agg(
+    deliveries = (raw.select(*kept, F.col("value_numeric").alias("_value"), *marks).repartition("record_id").groupBy(*kept).agg(
         F.count(F.lit(1)).alias("copies"), F.max("_value").alias("new_value"),
         *[F.max(f"_{c}").alias(f"_{c}") for c in compared]))
     w = Window.partitionBy("record_id").orderBy("ingested_at")

@@ -20,6 +20,11 @@ def _raw(spark, rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in RAW_RECORDS.fields) for r in rows], RAW_RECORDS)
 
 
+def test_change_log_shuffles_the_records_once(spark, capsys):
+    crosscheck.record_changes(_raw(spark, [dict(record_id="a", ingested_at=dt.datetime(2024, 1, 1))])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_change_log_names_what_a_correction_changed(spark):
     first, second, third = (dt.datetime(2024, 1, day) for day in (1, 2, 3))
     a = dict(record_id="a", ingested_at=first, value_numeric=1.0, notes=None, unit="%")
