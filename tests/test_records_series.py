@@ -29,6 +29,21 @@ def test_parse_dates(spark):
     assert all(got[str(i)] is None for i in range(1, 7))
 
 
+def _plan(df, capsys):
+    """The physical plan with all columns, split at its shuffles from the last one down to the scan."""
+    df.sparkSession.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    df.explain()
+    df.sparkSession.conf.unset("spark.sql.debug.maxToStringFields")
+    return capsys.readouterr().out.split("Exchange")
+
+
+def test_records_are_sorted_after_the_shuffle_only(spark, capsys):
+    raw = raw_frame(spark, [dict(record_id="A", record_type="event")])
+    for df in (src.clean_records(raw), rec.schema_compliance(src.latest_per_record(raw))):
+        after, scan_part = _plan(df, capsys)
+        assert "Sort [" in after and "Sort [" not in scan_part
+
+
 def test_ingest_keeps_latest_and_quarantines(spark):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     raw = raw_frame(spark, [
