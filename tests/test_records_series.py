@@ -44,6 +44,12 @@ def test_records_are_sorted_after_the_shuffle_only(spark, capsys):
         assert "Sort [" in after and "Sort [" not in scan_part
 
 
+def test_only_invalid_rows_take_their_delivered_columns_through_the_shuffle(spark, capsys):
+    raw = raw_frame(spark, [dict(record_id="A", record_type="event", notes="n")])
+    after, scan_part = _plan(src.latest_deliveries(raw), capsys)
+    assert "notes#" not in after and "notes#" in scan_part
+
+
 def test_ingest_keeps_latest_and_quarantines(spark):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     raw = raw_frame(spark, [
