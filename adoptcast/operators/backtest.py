@@ -43,7 +43,7 @@ def known_points(raw: DataFrame, vintages=VINTAGES) -> DataFrame:
     """The series points as known at the end of each year, in ``vintage``, from the records as delivered.
 
     Of each record the latest delivery by then (UTC) counts.  It stays in force until the year of the next one, so a
-    delivery is cleaned once and its point repeated at most once for each vintage.
+    delivery is cleaned once and its point repeated at most once for each vintage, after points are dealt by series.
     """
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
     w = Window.partitionBy("record_id").orderBy("ingested_at")
@@ -51,7 +51,8 @@ def known_points(raw: DataFrame, vintages=VINTAGES) -> DataFrame:
     last = dated.withColumn("_until", F.coalesce(F.lead("_from").over(w) - 1, F.lit(max(vintages)))).where("_from <= _until")
     valid = normalize_rows(last, also=("_from", "_until")).where(F.col("reason").isNull())
     in_force = F.filter(F.array(*[F.lit(v) for v in vintages]), lambda v: v.between(F.col("_from"), F.col("_until")))
-    return observation_points(valid, ("_from", "_until")).withColumn("vintage", F.explode(in_force)).drop("_from", "_until")
+    points = observation_points(valid, ("_from", "_until")).repartition(*SERIES_KEYS)
+    return points.withColumn("vintage", F.explode(in_force)).drop("_from", "_until")
 
 
 def forecast_revisions(points: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:

@@ -65,3 +65,10 @@ def test_events_count_only_in_their_own_series_and_scenario(spark):
     rows = fc.custom_scenario(best, events, estimates, requests(spark)).where("month_end = date'2027-12-31'").collect()
     got = {(r.scenario_id, r.entity_code): (r.events_applied, r.forecast > r.base) for r in rows}
     assert got == {(1, "A"): (1, True), (1, "B"): (0, False), (2, "A"): (0, False), (2, "B"): (0, False)}
+
+
+def test_points_are_shuffled_once_to_fit_their_trends(spark, without_broadcasts):
+    points = spark.createDataFrame(
+        [("A", "ACC_OWNERSHIP", "r1", dt.date(2020, 12, 31), 20.0)],
+        "entity_code string, indicator_code string, record_id string, observation_date date, value_numeric double")
+    assert sum(text.startswith("Exchange ") for _, text in plan(trend.fit_all(points))) == 1
