@@ -42,7 +42,8 @@ def growth_turning_points(points: DataFrame, events_by_id: DataFrame) -> DataFra
         F.struct(F.round(error, 9), "year")).alias("s"))
     events = (events_by_id.where(F.col("entity_code").isNotNull())
               .groupBy("entity_code", F.year("event_date").alias("turning_year")).agg(F.count(F.lit(1)).alias("events")))
-    change = F.round(F.col("s.b") - F.col("s.a"), 6)
+    # Rounded twice, so that the last bits of a sum do not decide a value halfway between two results.
+    change = F.round(F.round(F.col("s.b") - F.col("s.a"), 9), 6)
     return (chosen.select(*SERIES_KEYS, F.col("s.year").alias("turning_year"), F.round("s.a", 6).alias("slope_before"),
                           F.round("s.b", 6).alias("slope_after"), change.alias("change"))
             .join(events, on=["entity_code", "turning_year"], how="left")

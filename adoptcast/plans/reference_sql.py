@@ -1306,8 +1306,8 @@ TURNING_POINTS = _with(CLEANED_RECORDS, _EVENTS, _POINTS, _YEARLY) + """
   QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code ORDER BY round(error, 9), year) = 1
 )
 SELECT entity_code, indicator_code, year AS turning_year, round(a, 6) AS slope_before, round(b, 6) AS slope_after,
-       round(b - a, 6) AS change,
-       CASE sign(round(b - a, 6)) WHEN -1 THEN 'slowdown' WHEN 1 THEN 'speed-up' ELSE 'steady' END AS pattern,
+       round(round(b - a, 9), 6) AS change,
+       CASE sign(round(round(b - a, 9), 6)) WHEN -1 THEN 'slowdown' WHEN 1 THEN 'speed-up' ELSE 'steady' END AS pattern,
        (SELECT count(*) FROM events_by_id e WHERE e.entity_code = c.entity_code AND year(e.event_date) = c.year) AS events
 FROM chosen c"""
 
