@@ -7,7 +7,7 @@ import pytest
 
 from adoptcast.operators import forecast as fc, impact, records as rec, series, trend
 from adoptcast.plans import jobs
-from adoptcast.session import run_folder
+from adoptcast.session import materialize, run_folder
 from adoptcast.sources import records as src, tables
 from tests.helpers import clean_rows, points_frame
 
@@ -49,6 +49,13 @@ def test_published_tables(spark, curated):
         assert counts[name] == (rows.count(), rows.where("entity_code is not null").select("entity_code").distinct().count())
 
 
+def test_published_tables_share_events_estimates_and_trends(spark, curated, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, session, name, *more: written.append(name) or materialize(df, session, name, *more))
+    jobs.publish_outputs(spark, curated[0])
+    assert [written.count(name) for name in ("events_by_id", "estimates", "fits")] == [1, 1, 1]
+
+
 def _event(i, date, **more):
     return {"record_id": f"V{i}", "record_type": "event", "entity_code": "D1", "event_id": f"EV-{i}", "event_name": f"Event {i}",
             "event_date": date, "category": "policy", **more}
