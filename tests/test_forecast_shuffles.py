@@ -60,6 +60,16 @@ def test_no_shuffle_carries_a_row_for_each_month(spark, without_broadcasts, fore
     assert months and not any(months)
 
 
+def test_targets_meet_scenarios_that_are_derived_once(spark, without_broadcasts):
+    best, events, estimates = inputs(spark)
+    targets = spark.createDataFrame([("t1", "A", "ACC_OWNERSHIP", dt.date(2026, 12, 31), 40.0)],
+                                    "record_id string, entity_code string, indicator_code string, observation_date date, "
+                                    "value_numeric double")
+    scenarios = fc.scenario_forecasts(best, events, estimates)
+    months = [len(shuffles_above(df, "Generate explode(", "month_end")) for df in (scenarios, fc.target_gap(targets, scenarios, best))]
+    assert months[0] == months[1] > 0
+
+
 def test_events_count_only_in_their_own_series_and_scenario(spark):
     best, events, estimates = inputs(spark)
     rows = fc.custom_scenario(best, events, estimates, requests(spark)).where("month_end = date'2027-12-31'").collect()
