@@ -19,24 +19,32 @@ DAYS_AFTER = ((1, 1, 365), (2, 366, 730), (3, 731, 1095))  # year after an event
 def forecast_backtest(points: DataFrame) -> DataFrame:
     """Error of the trend fitted before each year on that year's points, per series and year.
 
-    A point trains the fits of all later years in which its series reports, so it is
-    repeated at most once for each calendar year; a hot series is spread over its years.
+    A window that runs over the years of a series sums up what came before each of them, so no point is summed once for
+    each later year.  The fits of a series are then a list, one for each of its years, beside every point: points meet
+    the fits of their own and later years without a join, and are shuffled once.
     """
     fold = [*SERIES_KEYS, "year"]
-    dated = points.withColumn("_own", F.year("observation_date"))
-    years = dated.groupBy(*SERIES_KEYS).agg(F.collect_set("_own").alias("_years"))
-    training = (dated.join(years, on=SERIES_KEYS, how="inner")
-                .withColumn("year", F.explode(F.filter("_years", lambda y: y > F.col("_own")))).drop("_own", "_years"))
-    best = trend.select_best_trend(trend.fit_all(training, fold), fold).select(
-        *fold, "model_type", "alpha", "beta", "first_date", "last_value", F.col("n").alias("train_points"))
-    tested = dated.withColumnRenamed("_own", "year").join(best, on=fold, how="inner")
-    t = F.datediff("observation_date", "first_date") / trend.DAYS_PER_YEAR
-    error = F.col("value_numeric") - trend.predict(F.col("model_type"), F.col("alpha"), F.col("beta"), t)
-    return tested.withColumn("_e", error).groupBy(*fold, "train_points", "model_type").agg(
-        F.count(F.lit(1)).alias("test_points"), F.avg(F.abs("_e")).alias("mae"),
-        F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"), F.avg("_e").alias("bias"),
-        F.avg(F.abs(F.col("value_numeric") - F.col("last_value"))).alias("naive_mae")).select(
-        *fold, "train_points", "test_points", "model_type", "mae", "rmse", "bias", "naive_mae")
+    series = Window.partitionBy(*SERIES_KEYS)
+    by_year = series.orderBy("_own")
+    own = points.repartition(*SERIES_KEYS).withColumn("_own", F.year("observation_date"))
+    marked = own.withColumn("_first", F.coalesce(F.lag("_own").over(by_year) < F.col("_own"), F.lit(True)))
+    past = by_year.rangeBetween(Window.unboundedPreceding, -1)
+    x = trend.with_status(trend.with_moments(marked, over=past, also=("_own", "_first")))
+    # Per fit: what tells it apart, and its coefficients.
+    of_fit = ("n", "first_date", "last_value", "exp_status", "lgt_model")
+    fit = F.struct(F.col("_own").alias("year"), *of_fit, *[f"{p}_{c}" for p in trend.MODELS for c in ("alpha", "beta")])
+    fits = F.collect_list(F.when(F.col("_first") & (F.col("lin_status") == "ok"), fit)).over(series)
+    x = x.select(*SERIES_KEYS, "_own", "observation_date", "value_numeric", fits.alias("_fits"))
+    x = x.select(*SERIES_KEYS, "_own", "observation_date", "value_numeric", F.inline("_fits")).where("year >= _own")
+    v, t, tested = F.col("value_numeric"), trend.years_since_first(), F.col("year") == F.col("_own")
+    sums = [F.count_if(tested).alias("test_points"), F.avg(F.when(tested, F.abs(v - F.col("last_value")))).alias("naive_mae")]
+    for p, model in trend.MODELS.items():
+        e = v - trend.predict(F.lit(model), F.col(f"{p}_alpha"), F.col(f"{p}_beta"), t)
+        sums += [F.sqrt(F.avg(F.when(~tested, e * e))).alias(f"{p}_rmse"), F.avg(F.when(tested, F.abs(e))).alias(f"{p}_test_mae"),
+                 F.sqrt(F.avg(F.when(tested, e * e))).alias(f"{p}_test_rmse"), F.avg(F.when(tested, e)).alias(f"{p}_bias")]
+    return x.groupBy(*fold, *of_fit).agg(*sums).withColumn("_b", trend.best_model(("test_mae", "test_rmse", "bias"))).select(
+        *fold, F.col("n").alias("train_points"), "test_points", "_b.model_type", F.col("_b.test_mae").alias("mae"),
+        F.col("_b.test_rmse").alias("rmse"), "_b.bias", "naive_mae")
 
 
 def known_points(raw: DataFrame, vintages=VINTAGES) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from adoptcast.operators import forecast as fc, trend
+from adoptcast.operators import backtest, forecast as fc, trend
 
 
 @pytest.fixture
@@ -82,3 +82,10 @@ def test_points_are_shuffled_once_to_fit_their_trends(spark, without_broadcasts)
         [("A", "ACC_OWNERSHIP", "r1", dt.date(2020, 12, 31), 20.0)],
         "entity_code string, indicator_code string, record_id string, observation_date date, value_numeric double")
     assert sum(text.startswith("Exchange ") for _, text in plan(trend.fit_all(points))) == 1
+
+
+def test_points_are_shuffled_once_to_test_the_fits_of_all_years(spark, without_broadcasts):
+    points = spark.createDataFrame(
+        [("A", "ACC_OWNERSHIP", "r1", dt.date(2020, 12, 31), 20.0)],
+        "entity_code string, indicator_code string, record_id string, observation_date date, value_numeric double")
+    assert sum(text.startswith("Exchange ") for _, text in plan(backtest.forecast_backtest(points))) == 1
