@@ -8,8 +8,9 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
+from adoptcast.schema import RAW_RECORDS, VALID_RECORD_TYPES
 from adoptcast.session import run_folder
 from adoptcast.sources import records as src, tables
 from adoptcast.streaming import ingest, refresh
@@ -127,3 +128,20 @@ def test_refresh_follows_invalid_redeliveries_and_moved_events(spark):
     want = refresh.forecast_targets(src.clean_records(raw), evidence)
     key = lambda df: sorted((r.entity_code, str(r.month_end), round(r.forecast, 9)) for r in df.collect())
     assert key(got) == key(want) and got.count() == 72
+
+
+def test_rows_are_not_sorted_to_write_them_by_folder(spark, tmp_path, monkeypatch):
+    """Spark sorts all rows of a task by folder first unless it may keep enough files open."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, parquet = spark.conf.get(key), [], DataFrameWriter.parquet
+
+    def recorded(writer, path, *args, **kwargs):
+        during.append(int(spark.conf.get(key)))
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    rows = [{"record_id": "A", "record_type": "event"}, {"record_id": "B", "record_type": "obs"}]
+    raw = spark.createDataFrame([tuple(r.get(c) for c in RAW_RECORDS.names) for r in rows], RAW_RECORDS)
+    src.write_deliveries(raw, str(tmp_path / "deliveries"))
+    assert during and min(during) > len(VALID_RECORD_TYPES) and spark.conf.get(key) == before
+    assert {r.record_id for r in src.read_deliveries(spark, str(tmp_path / "deliveries")).collect()} == {"A", "B"}
