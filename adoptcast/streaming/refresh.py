@@ -20,7 +20,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptcast.operators import forecast as fc, impact, records as rec, trend
-from adoptcast.schema import CLEAN_COLUMNS
 from adoptcast.session import materialize
 from adoptcast.sources.records import latest_per_record, read_deliveries
 from adoptcast.streaming.ingest import start_ingest
@@ -53,18 +52,21 @@ def records_behind(deliveries: DataFrame, entities: DataFrame) -> DataFrame:
     links = (deliveries.where(F.col("record_type") == "impact_link")
              .join(events.withColumnRenamed("event_id", "parent_id"), on="parent_id", how="left_semi"))
     ids = own.select("record_id").unionByName(sharing.select("record_id")).unionByName(links.select("record_id")).distinct()
-    latest = latest_per_record(deliveries.join(ids, on="record_id", how="left_semi"))
-    return latest.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    columns = ["record_id", "record_type", *rec.columns_read()]
+    read = rec.only_read(deliveries).select(*columns, "ingested_at", "reason")
+    latest = latest_per_record(read.join(ids, on="record_id", how="left_semi"))
+    return latest.where(F.col("reason").isNull()).select(*columns)
 
 
 def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_YEARS,
                      entities: DataFrame | None = None) -> DataFrame:
     """Forecast rows of every series with a target (error row when it cannot be fitted), or only those of ``entities``."""
-    events = rec.events_by_id(rec.resolve_events(cleaned))
+    spark = cleaned.sparkSession
+    events = materialize(rec.events_by_id(rec.resolve_events(cleaned)), spark, "events_by_id")
     linked = impact.link_events(cleaned, events)
-    estimates = impact.estimate_impacts(events, linked, evidence)
+    estimates = materialize(impact.estimate_impacts(events, linked, evidence), spark, "estimates")
     facts = cleaned if entities is None else cleaned.join(entities, on="entity_code", how="left_semi")
-    best = trend.select_best_trend(trend.fit_all(rec.extract_series(facts)))
+    best = materialize(trend.select_best_trend(trend.fit_all(rec.observation_points(facts))), spark, "trends")
     forecast = fc.generate_forecast(best, events, estimates, years)
     return fc.forecast_all(rec.target_series(facts), forecast).select(*FORECAST_COLUMNS)
 
@@ -77,7 +79,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pa
     deliveries = read_deliveries(spark, table_path)
     keys = materialize(affected_keys(deliveries, batch.select("record_id").distinct()), spark, "affected_series")
     entities = keys.select("entity_code").distinct()
-    behind = materialize(records_behind(deliveries, entities), spark, "affected_records")
+    behind = materialize(records_behind(deliveries, entities), spark, "affected_records", ["record_type"])
     rows = forecast_targets(behind, evidence, years, entities)
     whole = keys.where("indicator_code is null").select("entity_code", F.lit(True).alias("_whole"))
     single = keys.dropna().withColumn("_single", F.lit(True))

@@ -145,3 +145,17 @@ def test_rows_are_not_sorted_to_write_them_by_folder(spark, tmp_path, monkeypatc
     src.write_deliveries(raw, str(tmp_path / "deliveries"))
     assert during and min(during) > len(VALID_RECORD_TYPES) and spark.conf.get(key) == before
     assert {r.record_id for r in src.read_deliveries(spark, str(tmp_path / "deliveries")).collect()} == {"A", "B"}
+
+
+def test_a_refresh_reads_only_what_forecasts_need(spark, tmp_path):
+    t = dt.datetime(2026, 1, 1)
+    rows = [{"record_id": "A", "record_type": " Observation", "entity_code": "E", "indicator": "long name", "indicator_code": "C"},
+            {"record_id": "B", "record_type": "event", "entity_code": "E", "indicator": "Launch", "pillar": "usage"},
+            {"record_id": "C", "record_type": "event", "entity_code": "E"}, {"record_id": "C", "record_type": "obs"}]
+    raw = spark.createDataFrame([tuple({**r, "ingested_at": t + dt.timedelta(i)}.get(c) for c in RAW_RECORDS.names)
+                                 for i, r in enumerate(rows)], RAW_RECORDS)
+    src.write_deliveries(raw, str(tmp_path / "deliveries"))
+    behind = refresh.records_behind(src.read_deliveries(spark, str(tmp_path / "deliveries")), raw.select("entity_code").distinct())
+    assert "pillar" not in behind.columns
+    # The last delivery of C is invalid, so C is no current record.
+    assert {r.record_id: (r.indicator, r.indicator_code) for r in behind.collect()} == {"A": (None, "C"), "B": ("Launch", None)}
