@@ -66,7 +66,7 @@ def forecast_targets(cleaned: DataFrame, evidence: DataFrame, years=fc.DEFAULT_Y
     linked = impact.link_events(cleaned, events)
     estimates = materialize(impact.estimate_impacts(events, linked, evidence), spark, "estimates")
     facts = cleaned if entities is None else cleaned.join(entities, on="entity_code", how="left_semi")
-    best = materialize(trend.select_best_trend(trend.fit_all(rec.observation_points(facts))), spark, "trends")
+    best = materialize(trend.select_best_trend(trend.fit_all(rec.observation_points(facts).repartition(*SERIES))), spark, "trends")
     forecast = fc.generate_forecast(best, events, estimates, years)
     return fc.forecast_all(rec.target_series(facts), forecast).select(*FORECAST_COLUMNS)
 
